@@ -1,0 +1,109 @@
+"""Document-store filters, such as ``{"status": {"$ne": "draft"}}``, as Spark conditions.
+
+A live store applies such filters itself. These conditions let the same config run against an
+export of the collection. Only comparisons and their combinations are covered; any other
+operator is refused rather than guessed at.
+"""
+
+import operator
+from collections.abc import Callable, Mapping
+from datetime import datetime, timezone
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quayline.errors import ConfigError
+from quayline.functions.columns import all_of, any_of
+from quayline.functions.extended_json import tagged_date, tagged_id
+from quayline.functions.json_text import as_array, as_string, field
+from quayline.functions.times import moment
+
+_COMPARISONS = {
+    "$eq": operator.eq,
+    "$gt": operator.gt,
+    "$gte": operator.ge,
+    "$lt": operator.lt,
+    "$lte": operator.le,
+}
+_NEGATIONS = {"$ne": "$eq", "$nin": "$in"}
+_NUMBER = "decimal(38,18)"
+
+
+def matches(document: Column, conditions: Mapping) -> Column:
+    """Whether a variant document passes a filter. Never null."""
+
+    def clause(key: str, operand: object) -> Column:
+        if key in ("$and", "$or", "$nor"):
+            parts = [matches(document, part) for part in operand]
+            return all_of(parts) if key == "$and" else any_of(parts) == (key == "$or")
+        if key.startswith("$"):
+            raise ConfigError(f"the filter operator {key} needs a live document store")
+        tests = operand if _is_operators(operand) else {"$eq": operand}
+        return all_of(_test(_values_at(document, key), *test) for test in tests.items())
+
+    return all_of(clause(*item) for item in conditions.items())
+
+
+def _is_operators(operand: object) -> bool:
+    return isinstance(operand, dict) and bool(operand) and not {"$date", "$oid"} & set(operand)
+
+
+def _values_at(document: Column, path: str) -> Column:
+    """All values that a path reaches. As in the store, an array stands for its elements too."""
+
+    def with_elements(value: Column) -> Column:
+        return F.concat(F.array(value), F.coalesce(as_array(value), F.array()))
+
+    def step(values: Column, key: str) -> Column:
+        members = F.transform(values, lambda value: field(value, key))
+        return F.array_compact(F.flatten(F.transform(members, with_elements)))
+
+    values = F.array(document)
+    for key in path.split("."):
+        if key.isdigit():
+            raise ConfigError(f"the array position in {path} needs a live document store")
+        values = step(values, key)
+    return values
+
+
+def _test(values: Column, name: str, operand: object) -> Column:
+    if name in _NEGATIONS:
+        return ~_test(values, _NEGATIONS[name], operand)
+    if name == "$in":
+        return any_of(_test(values, "$eq", option) for option in operand)
+    if name == "$exists":
+        return (F.size(values) > 0) == bool(operand)
+    if name == "$eq" and operand is None:
+        return (F.size(values) == 0) | F.exists(values, F.is_variant_null)
+    if name not in _COMPARISONS:
+        raise ConfigError(f"the filter operator {name} needs a live document store")
+    read, constant = _typed(operand)
+    compare = _COMPARISONS[name]
+    return F.exists(values, lambda value: compare(read(value), constant).eqNullSafe(True))
+
+
+def _typed(operand: object) -> tuple[Callable[[Column], Column], Column]:
+    """An operand as a literal, and how to read values of its type. Other types never match."""
+    if isinstance(operand, bool):
+        return _as_boolean, F.lit(operand)
+    if isinstance(operand, (int, float)):
+        return _as_number, F.lit(operand).cast(_NUMBER)
+    if isinstance(operand, str):
+        return as_string, F.lit(operand)
+    if isinstance(operand, dict) and set(operand) == {"$oid"}:
+        return tagged_id, F.lit(operand["$oid"])
+    if isinstance(operand, dict) and isinstance(operand.get("$date"), str):
+        time = datetime.fromisoformat(operand["$date"])
+        in_utc = time.astimezone(timezone.utc) if time.tzinfo else time
+        return tagged_date, moment(in_utc.replace(tzinfo=None))
+    raise ConfigError(f"comparing with {operand!r} needs a live document store")
+
+
+def _as_boolean(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
+def _as_number(value: Column) -> Column:
+    is_plain = F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    tagged = (field(value, tag) for tag in ("$numberDecimal", "$numberLong", "$numberDouble"))
+    return F.coalesce(F.when(is_plain, value), *tagged).try_cast(_NUMBER)
