@@ -1,10 +1,10 @@
 """Entity configs: the JSON that says how one dataset is extracted and loaded."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
-from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +21,15 @@ WATERMARK_TYPES = ("integer", "datetime")
 # What schedulers that cannot leave an argument out pass in its place.
 NOT_SET = "NOTSET"
 
-_PER_RUN_PLACEHOLDERS = ("{RUN_ID}", "{JOB_ID}", "{iteration}")
+# What SQL databases call the types that landed text can be restored to.
+_SQL_TYPE_NAMES = {
+    "string": r"string|text|n?(var)?char",
+    "bigint": r"(tiny|small|big)?int|integer",
+    "double": r"float|real|double( precision)?",
+    "boolean": r"bool(ean)?",
+    "date": r"date",
+    "timestamp": r"datetime2?|timestamp(_ntz)?",
+}
 
 
 @dataclass(frozen=True)
@@ -133,6 +141,11 @@ class EntityConfig:
     def watermark(self) -> Mapping:
         return _section(self.document, "watermark_start")
 
+    @property
+    def is_collection(self) -> bool:
+        """Whether the source is a document collection rather than something that answers SQL."""
+        return "date_field" in self.source or "date_fields" in self.source
+
     @property
     def extraction_type(self) -> str:
         mode = self.source.get("extraction_type")
@@ -157,19 +170,20 @@ class EntityConfig:
             "null_marker": self.source.get("null_marker"),
         }
         table = (self.target.get("target_schema"), self.target.get("target_table") or self.name)
+        columns = _section(self.target, "target_column_list")
         return Entity(
             self.name,
-            _section(self.target, "target_column_list"),
+            {name: declared_type(str(spelling)) for name, spelling in columns.items()},
             key=self.target.get("key"),
             table=".".join(filter(None, table)),
             **{name: value for name, value in optional.items() if value},
         )
 
-    def entity(self, server: str, default_file_type: str | None = None) -> Entity:
+    def entity(self, server: str) -> Entity:
         """The whole entity as it is extracted from one server."""
         entity = replace(
             self.target_entity(),
-            file_type=self.source.get("output_file_type", default_file_type),
+            file_type=self.source.get("output_file_type", "json" if self.is_collection else None),
             system=self.source.get("system", ""),
             server=server,
             database=self.source.get("source_database", ""),
@@ -224,6 +238,16 @@ def read_configs(table: DataFrame) -> list[EntityConfig]:
     return [parsed(*row) for row in rows]
 
 
+def declared_type(spelling: str) -> str:
+    """The column type for a SQL spelling such as ``VARCHAR(50)``. An unknown one stays as it is."""
+    name, _, rest = spelling.lower().partition("(")
+    if name.strip() in ("decimal", "numeric", "number"):
+        precision, scale, *_ = [*(re.findall(r"\d+", rest) or [38]), 0]
+        return f"decimal({precision},{scale})"
+    known = (kind for kind, names in _SQL_TYPE_NAMES.items() if re.fullmatch(names, name.strip()))
+    return next(known, spelling)
+
+
 def join_statement(fragments: str | Iterable[str] | None) -> str:
     """A statement that is given as text, or as a list of fragments with nothing between them."""
     return "".join(fragments or ())
@@ -239,11 +263,11 @@ def _day(text: str) -> date:
 
 
 def _folders(path_format: str | None, entity: Entity) -> tuple[str, ...]:
-    """The folders of a path template that all runs of the entity share."""
-    folders = (path_format or "").split("/")[:-1]
-    shared = takewhile(lambda part: not any(p in part for p in _PER_RUN_PLACEHOLDERS), folders)
-    try:
-        names = [name for part in shared if (name := part.format_map(entity.identity))]
-    except KeyError as error:
-        raise ConfigError(f"unknown placeholder {error} in output_path_format") from error
+    """The folders of a path template that depend on nothing but the entity's identity."""
+    names = [
+        part.format_map(entity.identity)
+        for part in (path_format or "").split("://")[-1].split("/")[:-1]
+        if set(re.findall(r"\{(\w*)\}", part)) <= entity.identity.keys()
+    ]
+    names = list(filter(None, names))
     return tuple(names if entity.name in names else [*names, entity.name])

@@ -28,13 +28,15 @@ _FIRST_MILLISECOND = (datetime.min - EPOCH) // MILLISECOND
 _LAST_MILLISECOND = (datetime.max - EPOCH) // MILLISECOND
 _TIMES = (T.TimestampNTZType, T.TimestampType, T.DateType)
 _FLOATS = (T.FloatType, T.DoubleType)
-_TAGGED = (*_TIMES, *_FLOATS, T.DecimalType, T.BinaryType)
 
 
 def tagged_date(value: Column) -> Column:
     """The time that a ``$date`` variant names; null for plain strings, numbers and the rest."""
     iso = F.try_variant_get(value, '$["$date"]', "string")
-    digits = as_string(field(value, "$date.$numberLong"))
+    return _named_time(iso, as_string(field(value, "$date.$numberLong")))
+
+
+def _named_time(iso: Column, digits: Column) -> Column:
     milliseconds = F.regexp_extract(digits, r"\A-?\d+\z", 0).try_cast("bigint")
     return F.when(iso.rlike(_ISO_TIME), F.rtrim(iso, F.lit("Z")).try_cast("timestamp_ntz")).when(
         milliseconds.between(_FIRST_MILLISECOND, _LAST_MILLISECOND),
@@ -62,14 +64,14 @@ def to_extended_json(schema: T.StructType, id_column: str) -> Column:
 
 def parse_tagged(text: Column, schema: T.StructType, id_column: str) -> Column:
     """The first half of reading Extended JSON: parse the schema's fields, leaving the tags on."""
-    others = [T.StructField(f.name, _tagged_type(f.dataType)) for f in schema if f.name != id_column]
-    return F.from_json(text, T.StructType([T.StructField(ID_FIELD, T.VariantType()), *others]))
+    others = _tagged_type(T.StructType([f for f in schema if f.name != id_column]))
+    return F.from_json(text, others.add(ID_FIELD, _tag_type("$oid")))
 
 
 def restore_columns(parsed: Column, schema: T.StructType, id_column: str) -> list[Column]:
     """The second half: one typed column per schema field from what ``parse_tagged`` gave."""
     return [
-        tagged_id(parsed[ID_FIELD]).alias(f.name)
+        parsed[ID_FIELD]["$oid"].alias(f.name)
         if f.name == id_column
         else _restore(parsed[f.name], f.dataType).alias(f.name)
         for f in schema
@@ -114,14 +116,29 @@ def _date_content(time: Column) -> Column:
     return F.when(has_iso_form, iso.cast("variant")).otherwise(F.to_variant_object(counted))
 
 
+def _tag_type(tag: str, content: T.DataType | None = None) -> T.StructType:
+    return T.StructType([T.StructField(tag, content or T.StringType())])
+
+
 def _tagged_type(data_type: T.DataType) -> T.DataType:
+    """Values that have two forms are read as strings, for which Spark gives an object's text."""
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_tagged_type(data_type.elementType))
     if isinstance(data_type, T.MapType):
         return T.MapType(T.StringType(), _tagged_type(data_type.valueType))
     if isinstance(data_type, T.StructType):
         return T.StructType([T.StructField(f.name, _tagged_type(f.dataType)) for f in data_type])
-    return T.VariantType() if isinstance(data_type, _TAGGED) else data_type
+    if isinstance(data_type, _TIMES):
+        return _tag_type("$date")
+    if isinstance(data_type, T.DecimalType):
+        return _tag_type("$numberDecimal")
+    if isinstance(data_type, T.BinaryType):
+        return _tag_type("$binary", _tag_type("base64"))
+    return T.StringType() if isinstance(data_type, _FLOATS) else data_type
+
+
+def _inner_text(value: Column, tag: str) -> Column:
+    return F.when(value.startswith("{"), F.get_json_object(value, f"$.{tag}"))
 
 
 def _restore(value: Column, data_type: T.DataType) -> Column:
@@ -133,11 +150,12 @@ def _restore(value: Column, data_type: T.DataType) -> Column:
         fields = (_restore(value[f.name], f.dataType).alias(f.name) for f in data_type)
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(data_type, _TIMES):
-        return tagged_date(value).cast(data_type)
+        content = value["$date"]
+        return _named_time(content, _inner_text(content, "$numberLong")).cast(data_type)
     if isinstance(data_type, T.DecimalType):
-        return tagged_decimal(value, data_type.simpleString())
+        return value["$numberDecimal"].try_cast(data_type)
     if isinstance(data_type, T.BinaryType):
-        return F.unbase64(as_string(field(value, "$binary.base64")))
+        return F.unbase64(value["$binary"]["base64"])
     if isinstance(data_type, _FLOATS):
-        return F.coalesce(field(value, "$numberDouble"), value).try_cast(data_type)
+        return F.coalesce(_inner_text(value, "$numberDouble"), value).try_cast(data_type)
     return value

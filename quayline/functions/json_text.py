@@ -44,6 +44,11 @@ def parse_record(text: Column) -> Column:
     return F.when(text.rlike(_FLAT_OBJECT), F.transform(F.array(parsed), unless_repeated)[0])
 
 
+def record_as_variant(text: Column) -> Column:
+    """The texts that ``parse_record`` accepts, as variants."""
+    return F.when(text.rlike(_FLAT_OBJECT), F.try_parse_json(text))
+
+
 def field(document: Column, path: str) -> Column:
     """The variant at a dotted, case-sensitive path; null if it is missing."""
     steps = "".join(f'["{key}"]' for key in path.split("."))

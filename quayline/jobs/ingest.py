@@ -64,15 +64,16 @@ def catch_up(lake: Lake, entity: Entity, run: Run, source: DataFrame, cursor: Cu
     reach, which only a backfill can cross.
     """
     target = lake.warehouse.tables().get(entity.target)
+    taken = target.labels if target else set()
     names = (f"{run.run_id}-{number}" for number in count(1))
     start = cursor.watermark(target and target.read())
     results = []
-    for name in (name for name in names if target is None or name not in target.labels):
+    for name in (name for name in names if entity.run_label(name) not in taken):
         results.append(_ingest_from(start, lake, entity, replace(run, run_id=name), source, cursor))
         if not results[-1].rows_loaded:
             break
         # The new watermark can only be in the part that was just added.
-        start = cursor.watermark(lake.warehouse.table(entity.target).only([name]).read())
+        start = cursor.watermark(_rows_of_run(lake, entity, name))
 
     stranded = source.where(named(cursor.column) > literal(start)).count()
     if stranded:
@@ -106,14 +107,18 @@ def ingest_with_lookback(
     time = target_name(cursor.column)
     overlap = named(time) >= literal(increment.start)
     load_new_versions(lake, entity, run, [target_name(entity.key), time], overlap)
-    loaded = lake.warehouse.table(entity.target).only([run.run_id]).read()
+    loaded = _rows_of_run(lake, entity, run.run_id)
     return increment.take(loaded, time).withColumn("was_late", named(time) <= literal(watermark))
 
 
+def _rows_of_run(lake: Lake, entity: Entity, run_id: str) -> DataFrame:
+    return lake.warehouse.table(entity.target).only([entity.run_label(run_id)]).read()
+
+
 def _rows_of_other_runs(lake: Lake, entity: Entity, run: Run) -> DataFrame | None:
     """A retry must not see its own first attempt, or it would take the next increment instead."""
     target = lake.warehouse.tables().get(entity.target)
-    return target and target.without([run.run_id]).read()
+    return target and target.without([entity.run_label(run.run_id)]).read()
 
 
 def _ingest_from(

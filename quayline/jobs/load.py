@@ -16,7 +16,7 @@ from quayline.jobs.logs import log_row_count, log_row_counts, logged_runs
 from quayline.model import Entity, Run
 from quayline.operators.shaping import REJECT_REASON, REJECTED_RECORD, bad_values, retype, screen
 from quayline.sources.lake import Lake
-from quayline.sources.warehouse import Parts, Warehouse
+from quayline.sources.warehouse import Parts, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -30,18 +30,20 @@ def load_run(lake: Lake, entity: Entity, run: Run, replace_table: bool = False)
     """
     landed = lake.landing.run(entity, run.run_id)
     records, landed_count = counted(landed.read().drop("source_file"))
-    with lake.warehouse.transaction() as commit:
-        staged = lake.warehouse.stage(retype(records, entity), run.run_id)
-        counts = {
-            "extracted": landed.row_count,
-            "landed": landed_count(),
-            "loaded": staged.read().count(),
-        }
-        if len(set(counts.values())) > 1:
-            raise CountMismatch(f"run {run.run_id} of {entity.name} does not add up: {counts}")
+    staged = lake.warehouse.stage(retype(records, entity), entity.run_label(run.run_id))
+    loaded = staged.read().count()
+    if not landed.row_count == landed_count() == loaded:
+        raise CountMismatch(
+            f"run {run.run_id} of {entity.name} extracted {landed.row_count} rows, "
+            f"landed {landed_count()} and would load {loaded}"
+        )
+
+    def publish(commit: Transaction) -> None:
         (commit.replace if replace_table else commit.put)(entity.target, staged)
-        log_row_count(commit, entity, run, counts["loaded"])
-    return counts["loaded"]
+        log_row_count(commit, entity, run, loaded)
+
+    lake.warehouse.commit_retrying(publish)
+    return loaded
 
 
 def load_new_versions(
@@ -53,11 +55,12 @@ def load_new_versions(
     the cost follows the size of the run and not that of the table.
     """
     rows = retype(lake.landing.run(entity, run.run_id).read(), entity)
+    label = entity.run_label(run.run_id)
     with lake.warehouse.transaction() as commit:
-        others = lake.warehouse.table(entity.target, rows.schema).without([run.run_id]).read()
+        others = lake.warehouse.table(entity.target, rows.schema).without([label]).read()
         known = others.where(overlap).select(*version).distinct()
         new, row_count = counted(rows.join(known, list(version), "left_anti").select(*rows.columns))
-        commit.put(entity.target, lake.warehouse.stage(new, run.run_id))
+        commit.put(entity.target, lake.warehouse.stage(new, label))
         log_row_count(commit, entity, run, row_count())
     return row_count()
 
@@ -87,7 +90,7 @@ def load_runs(
     stop between the two left undone. Returns ``good_records`` and ``bad_records`` per run.
     """
     with warehouse.transaction(autocommit) as commit:
-        good, bad = stage_screened(warehouse, screen(landed, entity), F.col("run_id"))
+        good, bad = stage_screened(warehouse, screen(landed, entity), _run_labels(entity))
         counts = _record_counts(good, bad)
         refused = bad.labels if all_or_nothing else set()
         commit.put(entity.quarantine, bad, dropping=good.labels)
@@ -95,7 +98,7 @@ def load_runs(
         totals = (counts.where("bad_records = 0") if all_or_nothing else counts).withColumns(
             {"entity": F.lit(entity.name), "total_rows_loaded": F.col("good_records")}
         )
-        log_row_counts(commit, entity.row_count_table, totals, run)
+        log_row_counts(commit, entity.row_count_table, totals, run, entity.server)
     if refused:
         _report_refusals(bad, entity)
     return counts
@@ -109,7 +112,7 @@ def quarantine_bad_records(
     # As a filter, the test would be pushed down as a second copy of all the parsing.
     only_if_bad = F.when(F.col(REJECT_REASON).isNotNull(), F.array(verdict))
     bad = screen(landed, entity).select(F.inline(only_if_bad))
-    stored = warehouse.put(entity.quarantine, bad, F.col("run_id"))
+    stored = warehouse.put(entity.quarantine, bad, _run_labels(entity))
     return bad_values(stored.select(f"{REJECTED_RECORD}.*"), entity, keep)
 
 
@@ -150,6 +153,10 @@ def without_superseded_jobs(landed: DataFrame) -> DataFrame:
     return _filter_by(landed, last_jobs(landed).select("run_id", "job_id"), "left_semi")
 
 
+def _run_labels(entity: Entity) -> Column:
+    return F.concat(F.lit(entity.run_label("")), "run_id")
+
+
 def _filter_by(landed: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return Lookup(ids).join(landed, ids.columns, how).select(*landed.columns)
 

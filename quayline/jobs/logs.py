@@ -62,22 +62,25 @@ def log_row_count(commit: Transaction, entity: Entity, run: Run, total: int) ->
         F.lit(run.run_id).alias("run_id"),
         F.lit(total).alias("total_rows_loaded"),
     )
-    entry = _signed(entry, run)
+    entry = _signed(entry, run, entity.server)
     earlier = warehouse.table(entity.row_count_table, entry.schema).only([entity.name]).read()
-    entries = earlier.where(F.col("run_id") != run.run_id).unionByName(entry)
+    is_replaced = (F.col("run_id") == run.run_id) & (F.col("source_server") == entity.server)
+    entries = earlier.where(~is_replaced).unionByName(entry)
     commit.put(entity.row_count_table, warehouse.stage(entries.coalesce(1), entity.name))
 
 
-def log_row_counts(commit: Transaction, table: str, totals: DataFrame, run: Run) -> None:
+def log_row_counts(
+    commit: Transaction, table: str, totals: DataFrame, run: Run, server: str = ""
+) -> None:
     """Log many rows of ``entity``, ``run_id`` and ``total_rows_loaded`` in the same way."""
     warehouse, by_entity = commit.warehouse, F.col("entity")
-    staged = warehouse.stage(_signed(totals, run), by_entity)
+    staged = warehouse.stage(_signed(totals, run, server), by_entity)
     entries = staged.read()
     empty_runs = entries.where("total_rows_loaded = 0").select("entity", "run_id")
     log_findings(logger, "a run loaded no rows", empty_runs)
     earlier = warehouse.table(table, staged.schema).only(staged.labels)
     if earlier.labels:
-        kept = earlier.read().join(entries, ["entity", "run_id"], "left_anti")
+        kept = earlier.read().join(entries, ["entity", "source_server", "run_id"], "left_anti")
         staged = warehouse.stage(kept.unionByName(entries).hint("rebalance", "entity"), by_entity)
     commit.put(table, staged)
 
@@ -88,9 +91,10 @@ def logged_runs(warehouse: Warehouse, table: str) -> DataFrame | None:
     return parts and parts.read().select("entity", "run_id")
 
 
-def _signed(totals: DataFrame, run: Run) -> DataFrame:
+def _signed(totals: DataFrame, run: Run, server: str) -> DataFrame:
     return totals.select(
         "entity",
+        F.lit(server).alias("source_server"),
         "run_id",
         F.col("total_rows_loaded").cast("bigint"),
         F.lit(run.job_id).alias("job_id"),

@@ -6,35 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.errors import CountMismatch
-from quayline.frames import collect_settings
+from quayline.frames import collect_settings, counted
 from quayline.functions.times import week_start
 from quayline.operators.versions import without_copies
 from quayline.session import concurrently
 from quayline.sources.locations import Location
 from quayline.sources.warehouse import Parts, Warehouse
 
-ARCHIVE_FILE_BYTES = 2**30
+# Some hundred megabytes of Parquet for records of the usual few hundred bytes.
+ARCHIVE_FILE_ROWS = 4_000_000
 
 
 def roll_back(warehouse: Warehouse, table: str, run_id: str) -> DataFrame:
     """Remove one run's rows from a table in one commit, and return them.
 
-    A run that has a part of its own is dropped without moving data. Of the parts that mix
-    several runs, only those that hold the run are rewritten.
+    Only the parts that hold the run are rewritten. If that is the run's own part, Parquet's
+    statistics show that no row stays, and no data moves.
     """
     in_run = F.col("run_id").eqNullSafe(run_id)
     with warehouse.transaction() as commit:
         parts = warehouse.table(table)
-        mixed = _parts_holding(parts.without([run_id]), in_run)
+        labels = _parts_holding(parts, in_run)
 
         def rewritten(label: str) -> Parts:
-            return warehouse.stage(parts.only([label]).read().where(~in_run), label)
+            kept, row_count = counted(parts.only([label]).read().where(~in_run))
+            staged = warehouse.stage(kept, label)
+            return staged if row_count() else staged.without([label])
 
-        for staged in concurrently(rewritten, mixed):
-            commit.put(table, staged)
-        if run_id in parts.labels:
-            commit.put(table, parts.only([]), dropping=[run_id])
-    return parts.only([run_id, *mixed]).read().where(in_run)
+        for label, staged in zip(labels, concurrently(rewritten, labels)):
+            commit.put(table, staged, dropping=[label])
+    return parts.only(labels).read().where(in_run)
 
 
 def _parts_holding(parts: Parts, condition: Column) -> list[str]:
@@ -59,28 +60,38 @@ def remove_copies(warehouse: Warehouse, table: str) -> DataFrame:
     return staged.read()
 
 
+def consolidate(warehouse: Warehouse, table: str) -> None:
+    """Rewrite an append-only table of many small parts, such as the audit table, as one part.
+
+    Its rows lose their labels, so do this only when their runs will not be retried any more.
+    """
+    with warehouse.transaction() as commit:
+        commit.replace(table, warehouse.stage(warehouse.read(table).hint("rebalance")))
+
+
 def archive(
-    warehouse: Warehouse, table: str, staged: DataFrame, file_bytes: int = ARCHIVE_FILE_BYTES
+    warehouse: Warehouse, table: str, staged: DataFrame, rows_per_file: int = ARCHIVE_FILE_ROWS
 ) -> None:
     """Add staged records to an archive that has a few large files per entity and week.
 
     Records whose ``record_id`` is archived already are not added again. Only the weeks that get
     records are rewritten, a crowded one by many tasks, and nothing is published unless the
-    files hold as many records as went in. ``file_bytes`` limits a file before compression.
+    files hold as many records as went in. Files aim at Spark's advisory partition size, and
+    never have more than ``rows_per_file`` records.
     """
-    records = staged.withColumn("week_start", week_start(F.col("landed_at")))
-    label = F.concat_ws("/", "entity", "week_start")
-    size = F.octet_length(F.concat_ws("", *staged.columns))
-    weeks = collect_settings(records.groupBy(label).agg(F.count("*"), F.sum(size)), "weeks")
-    expected, total_bytes = (sum(week[n] for week in weeks) for n in (1, 2))
-    rows_per_file = max(file_bytes * expected // max(total_bytes, 1), 1)
+
+    def written(rows: DataFrame) -> Parts:
+        gathered, expected = counted(rows.hint("rebalance", "entity", "week_start"))
+        parts = warehouse.stage(gathered, F.concat_ws("/", "entity", "week_start"), rows_per_file)
+        if (found := parts.read().count()) != expected():
+            raise CountMismatch(f"the archive would hold {found} records instead of {expected()}")
+        return parts
+
     with warehouse.transaction() as commit:
-        archived = warehouse.table(table, records.schema).only(week[0] for week in weeks)
+        new = written(staged.withColumn("week_start", week_start(F.col("landed_at"))))
+        archived = warehouse.table(table, new.schema).only(new.labels)
+        commit.put(table, new)
         if archived.labels:
-            kept = archived.read().join(records, "record_id", "left_anti")
-            records, expected = records.unionByName(kept), expected + kept.count()
-        gathered = records.hint("rebalance", "entity", "week_start")
-        written = warehouse.stage(gathered, label, rows_per_file)
-        if (found := written.read().count()) != expected:
-            raise CountMismatch(f"the archive would hold {found} records instead of {expected}")
-        commit.put(table, written)
+            added = new.only(archived.labels).read()
+            kept = archived.read().join(added, "record_id", "left_anti")
+            commit.put(table, written(added.unionByName(kept)))

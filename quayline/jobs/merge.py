@@ -58,8 +58,8 @@ class KeyedTable:
             stored = touched.read().withColumn("_is_incoming", F.lit(False))
             rows = self._best(stored.unionByName(rows).repartitionByRange(*self.keys))
         else:
-            rows = rows.repartitionByRange(*self.keys)
-        commit.put(self.name, warehouse.stage(rows.drop("_is_incoming"), label))
+            rows = rows.withColumn("_part", label).hint("rebalance", "_part")
+        commit.put(self.name, warehouse.stage(rows.drop("_is_incoming", "_part"), label))
 
     def fill(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """Create the table from these rows, unless it exists."""
@@ -102,7 +102,7 @@ def upsert(
 ) -> None:
     """Merge landed records, in one commit with their quarantine and their row count."""
     with warehouse.transaction() as commit:
-        merged = merge_landed(commit, table, entity, landed, run.run_id, keep)
+        merged = merge_landed(commit, table, entity, landed, entity.run_label(run.run_id), keep)
         log_row_count(commit, entity, run, merged.count())
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from quayline.frames import Lookup, union_all
 from quayline.functions.columns import named, or_zero
+from quayline.functions.json_text import record_as_variant
 from quayline.jobs.load import stage_screened
 from quayline.jobs.logs import log_row_counts, logged_runs
 from quayline.model import Entity, Run
 from quayline.operators.shaping import REJECT_REASON, REJECTED_RECORD
-from quayline.operators.staged import screen_payloads, with_fields
+from quayline.operators.staged import screen_payloads
 from quayline.session import concurrently
 from quayline.sources.warehouse import Parts, Transaction, Warehouse
 
@@ -132,8 +133,7 @@ def route_records(
 
 def _with_record(staged: DataFrame) -> DataFrame:
     """Add a readable payload as the variant ``record``."""
-    record = F.when(F.col("fields").isNotNull(), F.try_parse_json("payload"))
-    return with_fields(staged).withColumn("record", record).drop("fields")
+    return staged.withColumn("record", record_as_variant(F.col("payload")))
 
 
 def _unlogged(warehouse: Warehouse, count_tables: Iterable[str], rows: DataFrame) -> DataFrame:

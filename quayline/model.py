@@ -76,6 +76,10 @@ class Entity:
         """The warehouse table that keeps the records which could not be loaded."""
         return f"{self.target}_quarantine"
 
+    def run_label(self, run_id: str) -> str:
+        """The label of a run's part of a table. One run id may load from several servers."""
+        return f"{self.server}/{run_id}" if self.server else run_id
+
     @property
     def identity(self) -> dict[str, str]:
         """Where the entity comes from, under the names that configs and audit rows use."""

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from quayline.frames import Lookup, union_all
 from quayline.functions.columns import floor_quotient, money_sum, named, or_zero
-from quayline.functions.times import HOUR, MICROSECOND, interval, moment, period_number, period_start
+from quayline.functions.times import (
+    HOUR,
+    MICROSECOND,
+    interval,
+    moment,
+    period_number,
+    period_start,
+)
 from quayline.operators.increments import high_watermark
 from quayline.operators.shaping import as_landed
 from quayline.operators.versions import LOAD_ORDER, current_rows, newest
@@ -257,10 +264,11 @@ def orphan_references(
         for name in children
     )
     known = orphans.join(at_source, key, "left_semi").select(key, F.lit(True).alias("is_known"))
+    cause = F.when(F.col("is_known"), "not_loaded_yet").otherwise("unknown_at_source")
     return (
         references.groupBy(key)
         .agg(*counts, F.min("first").alias("first_seen_at"))
         .join(known, key, "left")
-        .withColumn("cause", F.when(F.col("is_known"), "not_loaded_yet").otherwise("unknown_at_source"))
+        .withColumn("cause", cause)
         .drop("is_known")
     )

@@ -126,6 +126,7 @@ def compare(log: DataFrame, catalog: DataFrame, target_server: str) -> DataFrame
     """
     difference = count_difference_percent(F.col("src.total"), F.col("tgt.total"))
     lag = elapsed(F.col("tgt.max_datetime"), F.col("tgt.log_datetime"), MINUTE)
+    behind = elapsed(F.col("tgt.max_datetime"), F.col("src.max_datetime"), MINUTE)
     results = {
         "health_check_datetime": F.col("tgt.log_datetime"),
         "tgt_table_id": F.col("table_id"),
@@ -137,7 +138,7 @@ def compare(log: DataFrame, catalog: DataFrame, target_server: str) -> DataFrame
         "tgt_max_datetime": F.col("tgt.max_datetime"),
         "data_freshness_difference_minutes": lag,
         "data_freshness_alarm": exceeds(lag, F.col("data_freshness_threshold")).cast("int"),
-        "minutes_behind_source": elapsed(F.col("tgt.max_datetime"), F.col("src.max_datetime"), MINUTE),
+        "minutes_behind_source": behind,
     }
     return (
         run_readings(log, target_server)

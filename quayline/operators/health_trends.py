@@ -134,12 +134,13 @@ def _lag_at(position: Column) -> Column:
 def weekly_freshness(log: DataFrame, catalog: DataFrame, target_server: str) -> DataFrame:
     """How often tables met their freshness thresholds, by database and week, with subtotals."""
     on_target = log.where(F.col("environment") == target_server)
-    readings = newest(on_target.select("run_id", *_READING, "max_datetime"), ["run_id", "table_id"], READING_ORDER)
+    narrow = on_target.select("run_id", *_READING, "max_datetime")
     threshold = F.col("data_freshness_threshold")
     groups = ["database_name", "week_start"]
     levels = [[*groups[:depth], "lag_minutes"] for depth in (2, 1, 0)]
     histogram = (
-        readings.join(target_entries(catalog, target_server).where(threshold.isNotNull()), "table_id")
+        newest(narrow, ["run_id", "table_id"], READING_ORDER)
+        .join(target_entries(catalog, target_server).where(threshold.isNotNull()), "table_id")
         .select(
             "database_name",
             week_start(F.col("log_datetime")).alias("week_start"),
@@ -150,8 +151,9 @@ def weekly_freshness(log: DataFrame, catalog: DataFrame, target_server: str) ->
         .agg(F.count("*").alias("readings"), F.count_if("is_fresh").alias("fresh"))
     )
     middles = (_lag_at(quotient(F.col("lag_count") + n, F.lit(2))) for n in (1, 2))
+    known_lags = F.when(F.col("lag_minutes").isNotNull(), F.col("readings"))
     return (
-        _with_positions(histogram, groups, F.when(F.col("lag_minutes").isNotNull(), F.col("readings")))
+        _with_positions(histogram, groups, known_lags)
         .groupBy(*groups)
         .agg(
             F.sum("readings").alias("reading_count"),
@@ -191,7 +193,8 @@ def learned_thresholds(
         .where(F.col("lag_count") >= min_readings)
         .withColumns({"lower_quartile": quartile(1), "upper_quartile": quartile(3)})
         .withColumn("learned_threshold", F.greatest(upper + (upper - lower) * spread, F.lit(1)))
-        .groupBy("table_id", F.col("lag_count").alias("train_count"), lower, upper, "learned_threshold")
+        .withColumnRenamed("lag_count", "train_count")
+        .groupBy("table_id", "train_count", lower, upper, "learned_threshold")
         .agg(
             F.sum("test").alias("test_count"),
             F.sum(F.when(is_alarm, F.col("test")).otherwise(0)).alias("test_alarms"),

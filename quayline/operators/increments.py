@@ -137,7 +137,7 @@ class SourceIncrements:
         self._source, self._size = source, interval(size * DAY)
         horizon = F.col("start") + interval(offset * DAY)
         end = F.when(horizon > moment(clock), moment(clock + CLOCK_ALLOWANCE)).otherwise(horizon)
-        self._bounds = Lookup(starts.select(source, F.col("start").alias("_start"), end.alias("_end")))
+        self._bounds = Lookup(starts.select(source, "start", end).toDF(source, "_start", "_end"))
 
     @property
     def sources(self) -> DataFrame:
@@ -187,7 +187,12 @@ def source_starts(
 
 
 def backlog(
-    rows: DataFrame, target: DataFrame, source: str, key: str, time: str, defaults: Mapping[str, Position]
+    rows: DataFrame,
+    target: DataFrame,
+    source: str,
+    key: str,
+    time: str,
+    defaults: Mapping[str, Position],
 ) -> DataFrame:
     """Each source's key and time watermarks, and how many of its rows wait behind each."""
     marks = Lookup(

@@ -10,7 +10,7 @@ a span time no longer matters, and one sort by ``max_datetime`` answers everyone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.frames import Lookup, union_all
+from quayline.frames import Lookup
 from quayline.functions.columns import or_zero
 from quayline.functions.times import DAY, MINUTE, elapsed
 from quayline.operators.health import READING_ORDER
@@ -29,7 +29,8 @@ def replication_delays(log: DataFrame, target_server: str) -> DataFrame:
         .withColumn("day", F.lit(0) if timeline.block is None else or_zero(timeline.block))
     )
     if timeline.block is not None:
-        readings = union_all([readings, _asking_a_later_day(readings.where(timeline.block.isNotNull()))])
+        of_heavy_tables = readings.where(timeline.block.isNotNull())
+        readings = readings.unionByName(_asking_a_later_day(of_heavy_tables))
     return (
         _answered_within_days(readings)
         .groupBy(*_READING)
@@ -77,7 +78,8 @@ def _answered_within_days(readings: DataFrame) -> DataFrame:
     has 0 and the other 1. So both join the span of each such bit and the bits above it.
     """
     is_target = F.col("is_target")
-    latest_first = Window.partitionBy("table_id", "day").orderBy(F.desc("log_datetime"), is_target.desc())
+    same_day = Window.partitionBy("table_id", "day")
+    latest_first = same_day.orderBy(F.desc("log_datetime"), is_target.desc())
     before = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = readings.withColumns(

@@ -82,12 +82,14 @@ def screen(landed: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataF
     """
     record = _Record(landed, entity)
     failing = F.concat_ws(",", *(F.when(record.fails(name), name) for name in record.fallible))
+    return with_verdict(record.parsed(keep), failing)
+
+
+def with_verdict(parsed: DataFrame, reason: Column) -> DataFrame:
+    """Add a ``reject_reason``. Where it is empty, both it and ``rejected_record`` become null."""
     is_bad = F.col(REJECT_REASON) != ""
-    return (
-        record.parsed(keep)
-        .withColumn(REJECT_REASON, failing)
-        .withColumns({name: F.when(is_bad, F.col(name)) for name in (REJECTED_RECORD, REJECT_REASON)})
-    )
+    only_if_bad = {name: F.when(is_bad, F.col(name)) for name in (REJECTED_RECORD, REJECT_REASON)}
+    return parsed.withColumn(REJECT_REASON, reason).withColumns(only_if_bad)
 
 
 def bad_values(landed: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:

@@ -124,6 +124,6 @@ def _first_at_least(bounds: Sequence[int], value: Column, offset: int = 0) -> Co
     if len(bounds) == 1:
         return F.lit(offset)
     half = len(bounds) // 2
-    return F.when(value <= bounds[half - 1], _first_at_least(bounds[:half], value, offset)).otherwise(
-        _first_at_least(bounds[half:], value, offset + half)
-    )
+    in_lower_half = _first_at_least(bounds[:half], value, offset)
+    in_upper_half = _first_at_least(bounds[half:], value, offset + half)
+    return F.when(value <= bounds[half - 1], in_lower_half).otherwise(in_upper_half)

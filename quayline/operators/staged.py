@@ -15,7 +15,7 @@ from quayline.functions import landed_text
 from quayline.functions.columns import evaluated_once, landed_name, named, target_name
 from quayline.functions.json_text import parse_record
 from quayline.model import LINEAGE, NULL_MARKER, Entity
-from quayline.operators.shaping import REJECT_REASON, REJECTED_RECORD
+from quayline.operators.shaping import REJECT_REASON, REJECTED_RECORD, with_verdict
 
 ColumnLists = Mapping[str, Iterable[str]]
 
@@ -50,12 +50,7 @@ def screen_payloads(staged: DataFrame, entity: Entity) -> DataFrame:
     )
     failing = (F.when(F.col("_has_text")[n] & named(n).isNull(), n) for n in listed)
     reason = F.when(F.col("_has_text").isNull(), "unreadable").otherwise(F.concat_ws(",", *failing))
-    is_bad = F.col(REJECT_REASON) != ""
-    return (
-        parsed.withColumn(REJECT_REASON, reason)
-        .withColumns({n: F.when(is_bad, F.col(n)) for n in (REJECTED_RECORD, REJECT_REASON)})
-        .drop("_has_text")
-    )
+    return with_verdict(parsed, reason).drop("_has_text")
 
 
 def _typed_names(columns: Iterable[str]) -> list[str]:
@@ -101,7 +96,7 @@ def column_verdicts(staged: DataFrame, column_lists: ColumnLists) -> DataFrame:
     )
 
     def only_in(these: Column, those: Column) -> Column:
-        return F.when(expected.isNotNull(), F.concat_ws(",", F.sort_array(F.array_except(these, those))))
+        return F.array_join(F.sort_array(F.array_except(these, those)), ",")
 
     return _with_expected_names(files, column_lists).select(
         "entity",
@@ -135,11 +130,12 @@ def field_drift(
     form of. One extra entry per record counts the records, so payloads are parsed only once.
     """
     record_entry = F.lit(None).cast("struct<key:string,value:string>")
+    entries = F.inline(F.array_append(F.map_entries("fields"), record_entry))
     value = F.col("value")
     fits = {declared: f"fits_{n}" for n, declared in enumerate(CANDIDATE_TYPES)}
     fields = (
         with_fields(staged)
-        .select("entity", "landed_at", F.inline(F.array_append(F.map_entries("fields"), record_entry)))
+        .select("entity", "landed_at", entries)
         .where(F.col("key").isNull() | ~F.col("key").isin(LINEAGE_KEYS))
         .groupBy("entity", F.col("key").alias("field_name"))
         .agg(
@@ -153,7 +149,8 @@ def field_drift(
         .where(F.col("field_name").isNotNull())
     )
     needed = F.col("value_count") * fit_percent
-    fitting = F.coalesce(*(F.when(F.col(n) * 100 >= needed, t) for t, n in fits.items()), F.lit("string"))
+    good_enough = (F.when(F.col(n) * 100 >= needed, declared) for declared, n in fits.items())
+    fitting = F.coalesce(*good_enough, F.lit("string"))
     return _with_expected_names(fields, column_lists).select(
         "entity",
         "field_name",

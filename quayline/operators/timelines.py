@@ -61,7 +61,7 @@ class Timeline:
         The structs ``previous`` and ``following`` hold those columns of the row before and after,
         and are null at the ends. Each total sums its column up to and including the row.
         """
-        totals = totals or {}
+        totals = {name: or_zero(value) for name, value in (totals or {}).items()}
         parts = list(self.keys)
         if self.block is not None:
             rows, parts = rows.withColumn(_BLOCK, self.block), [*parts, _BLOCK]
@@ -78,13 +78,11 @@ class Timeline:
             return scanned
 
         carried = F.col("_carried")
-        joined_up = {
-            name: F.col(name) + carried[name] if name in totals else F.coalesce(name, carried[name])
-            for name in added
-        }
+        joined_up = {name: F.coalesce(name, carried[name]) for name in added}
+        joined_up |= {name: F.col(name) + or_zero(carried[name]) for name in totals}
         return (
             scanned.join(self._carried(rows, previous, following, totals), parts, "left")
-            .withColumns({n: F.coalesce(value, F.col(n)) for n, value in joined_up.items()})
+            .withColumns(joined_up)
             .drop(_BLOCK, "_carried")
         )
 
@@ -99,7 +97,7 @@ class Timeline:
         across = Window.partitionBy(*self.keys).orderBy(_BLOCK)
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         position = F.struct(*self.order)
-        carried = [or_zero(F.sum(F.sum(v)).over(earlier)).alias(n) for n, v in totals.items()]
+        carried = [F.sum(F.sum(value)).over(earlier).alias(name) for name, value in totals.items()]
         if previous:
             last_row = F.max_by(F.struct(*previous), position)
             carried.append(F.lag(last_row).over(across).alias("previous"))

@@ -47,7 +47,7 @@ def _read_typed(landed: LandedRun, shipments: TypedCollection, *columns: str) ->
 
 
 def shipments_in_range(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Land the shipments of a date range but for drafts in seven-hour slices, and read them back."""
+    """Land a date range of shipments, drafts aside, in seven-hour slices, and read them back."""
     shipments = _shipments(spark, data_dir)
     selection = DocumentSelection(
         SHIPMENT_DATES,
@@ -131,7 +131,7 @@ def shipment_batches(spark: SparkSession, data_dir: str, lake: Lake | None = Non
 def capped_shipment_files(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Land the shipments by day of creation in files of bounded size, and check each day's files."""
+    """Land the shipments by day of creation in files of bounded size, and check the files."""
     shipments, lake = _shipments(spark, data_dir), lake or Lake.scratch(spark)
     batch_size = slicing.batch_size_for(shipments.rows.count(), batches=100)
     selection = DocumentSelection(("created_at",), ALL_DAYS, DAY_MINUTES, batch_size=batch_size)
@@ -150,7 +150,7 @@ def ingest_shipments(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     jobs.extract_documents(lake, SHIPMENTS, RUN, shipments, selection)
     jobs.load_nested_documents(lake, SHIPMENTS, RUN, shipments.rows.schema, {"parcels": "parcels"})
     parents, parcels = (
-        lake.warehouse.table(name).only([RUN.run_id]).read()
+        lake.warehouse.table(name).only([SHIPMENTS.run_label(RUN.run_id)]).read()
         for name in (SHIPMENTS.target, "parcels")
     )
     return parents.join(parcels, "object_id", "left").select(
@@ -191,14 +191,11 @@ def latest_tickets(spark: SparkSession, data_dir: str, lake: Lake | None = None)
 
 
 def ticket_comments(fetches: DataFrame) -> DataFrame:
-    """One row per comment, from rows of ``object_id``, ``fetched_at`` and a variant ``document``."""
+    """One row per comment, from ``object_id``, ``fetched_at`` and a variant ``document``."""
     ticket, comment = F.col(DOCUMENT), F.col("comment")
-    return fetches.select(
-        "object_id",
-        "fetched_at",
-        as_string(field(ticket, "requester.locale")).alias("requester_locale"),
-        as_array(field(ticket, "comments")).alias("comments"),
-    ).select("*", F.posexplode("comments").alias("comment_index", "comment")).select(
+    comments = F.posexplode(as_array(field(ticket, "comments"))).alias("comment_index", "comment")
+    tickets = fetches.withColumn("requester_locale", as_string(field(ticket, "requester.locale")))
+    return tickets.select("*", comments).select(
         "object_id",
         "fetched_at",
         "comment_index",
@@ -239,7 +236,8 @@ def _select_shipments(
     times = [F.col(name) for name in selection.date_fields]
     in_range = [F.when(selection.dates.holds(time), time) for time in times]
     wanted = slicing.is_selected(times, selection.dates, selection.filters)
-    return _shipments(spark, data_dir).rows.where(wanted).select(
+    selected = _shipments(spark, data_dir).rows.where(wanted)
+    return selected.select(
         "object_id",
         sum(time.isNotNull().cast("int") for time in in_range).alias("matched_fields"),
         F.array_min(F.array(*in_range)).alias("first_match"),

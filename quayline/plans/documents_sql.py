@@ -180,7 +180,8 @@ SELECT field_path,
        CASE WHEN json_keys(node) = ['$oid'] THEN 'objectId'
             WHEN json_keys(node) = ['$date'] THEN 'date'
             WHEN json_keys(node) = ['$numberDecimal'] THEN 'decimal'
-            WHEN json_type(node) IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') THEN lower(json_type(node))
+            WHEN json_type(node) IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL')
+            THEN lower(json_type(node))
             WHEN json_type(node) = 'VARCHAR' THEN 'string' ELSE 'number' END AS value_type,
        count(*) AS value_count, count(DISTINCT object_id) AS document_count,
        min(fetched_at) AS first_fetched_at

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.config import NOT_SET, Overrides, Step, read_configs
-from quayline.jobs.configured import extract_entities
+from quayline.jobs.configured_extract import extract_entities
 from quayline.jobs.extract import extract, extract_sources, read_back
 from quayline.jobs.ingest import Cursor
 from quayline.jobs.logs import job_values
@@ -103,14 +103,14 @@ def backfill_payments(
 def configured_entities(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Extract every entity of the ledger system by its stored config, and report the outcomes."""
     data = Dataset(spark, data_dir)
-    tables = data.named("src_payments", "src_accounts", "wh_payments")
+    views = data.views("src_payments", "src_accounts", "wh_payments")
     configs = read_configs(data["entity_configs"])
     return extract_entities(
         lake or Lake.scratch(spark),
         (config for config in configs if config.source.get("system") == "ledger"),
         RUN,
         SOURCE_SERVER,
-        lambda: SparkSql(spark, tables),
+        lambda: SparkSql(spark, views),
     )
 
 
@@ -129,7 +129,7 @@ def segment_orders(
 ) -> DataFrame:
     """Prepare and land one market segment's orders with SQL steps, and read them back."""
     parameters = {"CONFIG_PARAMETER_01": segment}
-    engine = SparkSql(spark, Dataset(spark, data_dir).named("customer", "orders", "lineitem"))
+    engine = SparkSql(spark, Dataset(spark, data_dir).views("customer", "orders", "lineitem"))
     values = job_values(SEGMENT_ORDERS, RUN, parameters)
     rows = persisted_result(engine, SEGMENT_ORDER_STEPS, values)
     landed = extract(lake or Lake.scratch(spark), SEGMENT_ORDERS, RUN, rows, parameters)

@@ -27,7 +27,8 @@ FROM src_payments p JOIN chunks ON payment_id > lo AND payment_id <= lo + 100000
 
 CHANGED_PAYMENTS = f"""
 WITH chunks AS (
-    SELECT n, origin + to_days(3 * n) AS lo, least(origin + to_days(3 * n + 3), {_horizon(30)}) AS hi
+    SELECT n, origin + to_days(3 * n) AS lo,
+           least(origin + to_days(3 * n + 3), {_horizon(30)}) AS hi
     FROM (SELECT coalesce(max(modified_at), {FIRST_TIME}) AS origin, unnest(range(11)) AS n
           FROM wh_payments)
 )

@@ -30,7 +30,7 @@ def _check(data: Dataset, fail_on_alarm: bool = False) -> HealthCheck:
 
 
 def _tenant_prober(data: Dataset, tables: tuple[str, ...]) -> SharedTableProber:
-    return SharedTableProber(data.named(*tables), "tenant_db", "modified_at")
+    return SharedTableProber({name: data[name] for name in tables}, "tenant_db", "modified_at")
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def land_source_probes(spark: SparkSession, data_dir: str, lake: Lake | None = N
 def land_custom_probes(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Run and land the report server's hand-written probes, and say which of them failed."""
     data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
-    check, prober = _check(data), StatementProber(SparkSql(spark, data.named(*_SOURCE_TABLES)))
+    check, prober = _check(data), StatementProber(SparkSql(spark, data.views(*_SOURCE_TABLES)))
     readings = read_back(check.extract_sources(lake, RUN, prober, REPORT_SERVER), PROBES)
     return (
         health.source_entries(check.catalog, REPORT_SERVER)

@@ -240,6 +240,7 @@ WITH {TARGET_ENTRIES}, judged AS (
     WHERE environment = 'warehouse' AND data_freshness_threshold IS NOT NULL
 )
 SELECT table_id, job_id, is_stale,
-       lag(is_stale, 1, false) OVER (PARTITION BY table_id ORDER BY log_datetime, job_id) AS baseline
+       lag(is_stale, 1, false) OVER (PARTITION BY table_id ORDER BY log_datetime, job_id)
+           AS baseline
 FROM judged QUALIFY log_datetime >= DATE '2024-01-17'
 """

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from quayline.config import read_configs
 from quayline.frames import union_all
+from quayline.functions.columns import or_zero
 from quayline.functions.landed_text import column_list
 from quayline.jobs.extract import extract, read_back
 from quayline.jobs.load import quarantine_bad_records
 from quayline.jobs.logs import audit
 from quayline.model import LINEAGE, Entity
 from quayline.operators import shaping, staged
-from quayline.operators.increments import ITERATION, Increment, high_watermark
-from quayline.plans.ledger import ACCOUNTS, FIRST_KEY, PAYMENTS, RUN
+from quayline.operators.increments import ITERATION, Increment
+from quayline.plans.ledger import ACCOUNTS, PAYMENTS, RUN
 from quayline.session import concurrently
 from quayline.sources.dataset import Dataset
 from quayline.sources.lake import Lake
@@ -69,10 +70,10 @@ def long_text_as_csv(spark: SparkSession, data_dir: str, lake: Lake | None = Non
 
 
 def payment_chunks(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Land all payments in key chunks, and describe each chunk's folder. Empty chunks have none."""
+    """Land all payments in 24 key chunks, and describe each one's folder. Empty ones have none."""
     payments = Dataset(spark, data_dir)["src_payments"]
-    increment = Increment(FIRST_KEY, high_watermark(payments, "payment_id", FIRST_KEY), 500_000_000)
-    rows = increment.take(payments, "payment_id")
+    least, greatest = payments.agg(*(or_zero(end("payment_id")) for end in (F.min, F.max))).first()
+    rows = Increment(least - 1, greatest, (greatest - least) // 24 + 1).take(payments, "payment_id")
     return (
         read_back(extract(lake or Lake.scratch(spark), PAYMENTS, RUN, rows), PAYMENTS)
         .groupBy("run_id", ITERATION)
@@ -104,7 +105,7 @@ def decoded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_values(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Quarantine the landed payments that cannot be loaded, and list each value that is to blame."""
+    """Quarantine the landed payments that cannot be loaded, and list the values to blame."""
     warehouse = (lake or Lake.scratch(spark)).warehouse
     landed = Dataset(spark, data_dir)["landed_payments"]
     return quarantine_bad_records(warehouse, PAYMENTS, landed, keep=["record_id"])

@@ -42,9 +42,11 @@ FROM (
 """
 
 PAYMENT_CHUNKS = """
-SELECT 'run-1' AS run_id, (payment_id // 500000000)::INT AS iteration, count(*) AS row_count,
-       min(payment_id) AS min_payment_id, max(payment_id) AS max_payment_id
-FROM src_payments WHERE payment_id >= 0 GROUP BY iteration
+SELECT 'run-1' AS run_id, ((payment_id - lo) // ((hi - lo) // 24 + 1))::INT AS iteration,
+       count(*) AS row_count, min(payment_id) AS min_payment_id, max(payment_id) AS max_payment_id
+FROM (SELECT payment_id, min(payment_id) OVER () AS lo, max(payment_id) OVER () AS hi
+      FROM src_payments)
+GROUP BY iteration
 """
 
 STAMPED_ACCOUNTS = f"SELECT *, {LINEAGE} FROM src_accounts"

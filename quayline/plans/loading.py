@@ -186,7 +186,7 @@ def catch_up_payments(spark: SparkSession, data_dir: str, lake: Lake | None = No
 def payment_summary(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Rebuild the current payments and their summary by country, month and status with SQL."""
     warehouse = (lake or Lake.scratch(spark)).warehouse
-    tables = Dataset(spark, data_dir).named("wh_payments", "wh_accounts")
+    views = Dataset(spark, data_dir).views("wh_payments", "wh_accounts")
     values = {
         "payments_table": "wh_payments",
         "accounts_table": "wh_accounts",
@@ -195,7 +195,7 @@ def payment_summary(spark: SparkSession, data_dir: str, lake: Lake | None = None
         "RUN_ID": RUN.run_id,
     }
     with warehouse.transaction() as commit:
-        transform(commit, RUN, PAYMENT_SUMMARY_STEPS, tables, values)
+        transform(commit, RUN.run_id, PAYMENT_SUMMARY_STEPS, views, values)
     return warehouse.read(values["summary_table"])
 
 
@@ -203,7 +203,7 @@ def country_turnover(
     spark: SparkSession, data_dir: str, country: str = "XA", status: str = "settled"
 ) -> DataFrame:
     """The payments of one status summed per account of one country, by templated SQL steps."""
-    engine = SparkSql(spark, Dataset(spark, data_dir).named("src_payments", "src_accounts"))
+    engine = SparkSql(spark, Dataset(spark, data_dir).views("src_payments", "src_accounts"))
     tables = {"payments_table": "src_payments", "accounts_table": "src_accounts"}
     values = {**tables, "country": country, "status": status}
     return persisted_result(engine, COUNTRY_TURNOVER_STEPS, values)

@@ -29,7 +29,8 @@ def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def differing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments whose values differ, and whether the next run will bring them in line."""
-    return comparison.value_differences(*_payments(spark, data_dir), _KEY, "modified_at", FIRST_TIME)
+    source, target = _payments(spark, data_dir)
+    return comparison.value_differences(source, target, _KEY, "modified_at", FIRST_TIME)
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def chunk_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mismatch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small key ranges that cover every differing payment and are cheap to extract again."""
-    return key_ranges.mismatch_ranges(*_payments(spark, data_dir), _KEY, _VITAL_COLUMNS, max_keys=64)
+    source, target = _payments(spark, data_dir)
+    return key_ranges.mismatch_ranges(source, target, _KEY, _VITAL_COLUMNS, max_keys=64)
 
 
 def spot_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,8 @@ SELECT payment_id,
        0::BIGINT AS target_rows, tenant_db, created_at
 FROM src_payments ANTI JOIN wh_payments USING (payment_id)
 UNION ALL
-SELECT payment_id, 'deleted', (SELECT count(*) FROM wh_payments w WHERE w.payment_id = c.payment_id),
-       tenant_db, created_at
+SELECT payment_id, 'deleted',
+       (SELECT count(*) FROM wh_payments w WHERE w.payment_id = c.payment_id), tenant_db, created_at
 FROM current_payments c ANTI JOIN src_payments USING (payment_id)
 """
 
@@ -118,7 +118,8 @@ FROM missed ASOF JOIN openings ON lo >= window_start GROUP BY window_start
 
 def _profile(side: str, table: str, name: str) -> str:
     is_text = name in ("tenant_db", "status", "memo")
-    lossy = {"fx_rate": "isnan(fx_rate)"}.get(name, f"{name} = 'NULL_VALUE'" if is_text else "false")
+    is_nan = "isnan(fx_rate)" if name == "fx_rate" else "false"
+    lossy = f"{name} = 'NULL_VALUE'" if is_text else is_nan
     return f"""
     SELECT '{side}' AS side, '{name}' AS column_name, count(*) AS row_count,
            count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count,

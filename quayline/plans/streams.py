@@ -35,7 +35,9 @@ def newest_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None
     lake = lake or Lake.scratch(spark)
     rank, totals = ("modified_at", "record_id"), ("records_seen",)
     table = KeyedTable("payments_newest", ["payment_id"], payment_parts(), rank, totals)
-    job = partial(loading.upsert_landed, lake=lake, entity=PAYMENTS, table=table, keep=["record_id"])
+    job = partial(
+        loading.upsert_landed, lake=lake, entity=PAYMENTS, table=table, keep=["record_id"]
+    )
     replay(Dataset(spark, data_dir)["landed_payments"], job, split_by="job_id")
     return lake.warehouse.read(table.name).select(
         "payment_id", "record_id", "status", "amount", "modified_at", "run_id", *totals

@@ -1,9 +1,15 @@
 """A folder of Parquet tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayline.sources.locations import Location
+
+_SUFFIX = ".parquet"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -16,7 +22,11 @@ class Dataset:
         return self.spark.read.parquet(self.path(name))
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
-    def named(self, *names: str) -> dict[str, DataFrame]:
-        return {name: self[name] for name in names}
+        return f"{self.folder}/{name}{_SUFFIX}"
+
+    def views(self, *names: str) -> dict[str, Callable[[], DataFrame]]:
+        """The named tables, or else all, for use in SQL. None is opened before it is used."""
+        if not names:
+            found = Location(self.spark, self.folder).names()
+            names = tuple(name.removesuffix(_SUFFIX) for name in found if name.endswith(_SUFFIX))
+        return {name: partial(self.__getitem__, name) for name in names}

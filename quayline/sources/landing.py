@@ -148,6 +148,8 @@ def read_foreign_runs(
     scans = [no_rows(spark, schema)]
     for file_format in sorted(set(formats.values())):
         folders = [folder for folder, found in formats.items() if found == file_format]
-        rows = read_text_files(spark, folders, file_format, columns, {"recursiveFileLookup": "true"})
+        rows = read_text_files(
+            spark, folders, file_format, columns, {"recursiveFileLookup": "true"}
+        )
         scans.append(rows.withColumn("file_format", F.lit(file_format)))
     return union_all(scans)

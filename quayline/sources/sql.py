@@ -1,8 +1,9 @@
 """Running a user's SQL text with parameters."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from threading import Lock
 from typing import Protocol
 from uuid import uuid4
 
@@ -12,6 +13,9 @@ from quayline.errors import ConfigError
 
 Values = Mapping[str, object]
 
+# Table names, each with a function that opens the table. Opening one lists all of its files.
+Views = Mapping[str, Callable[[], DataFrame]]
+
 _PLACEHOLDER = re.compile(r"\{\{|\}\}|\{([A-Za-z_]\w*)\}")
 _NUMBER_OR_NAME = re.compile(r"|-?[0-9]+(\.[0-9]+)?|[A-Za-z_]\w*(\.[A-Za-z_]\w*)*")
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
@@ -85,21 +89,21 @@ def _as_text(value: object) -> str:
 
 
 class SparkSql:
-    """Runs SQL over named DataFrames in a session of its own.
+    """Runs SQL in a session of its own, over tables that it opens when they are first named.
 
     Views that the statements create are seen by later statements and by nobody else, so the
     configs of several entities can run at the same time. Besides ``{name}`` placeholders,
     statements may use Spark's ``:name`` and ``IDENTIFIER(:name)``.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame] | None = None) -> None:
+    def __init__(self, spark: SparkSession, views: Views | None = None) -> None:
+        self._unopened = dict(views or {})
+        self._opening = Lock()
         self._session = spark.newSession()
         inherited = self._session.conf.getAll
         for key, value in (spark.conf.getAll | _SESSION_SETTINGS).items():
             if inherited.get(key) != value and spark.conf.isModifiable(key):
                 self._session.conf.set(key, value)
-        for name, rows in (tables or {}).items():
-            self.register(name, rows)
 
     def register(self, name: str, rows: DataFrame) -> None:
         """Let statements read these rows by a name. A global view carries them across sessions."""
@@ -108,17 +112,21 @@ class SparkSql:
         rows.createGlobalTempView(carrier)
         self._session.table(f"{database}.{carrier}").createOrReplaceTempView(f"`{name}`")
         self._session.catalog.dropGlobalTempView(carrier)
+        self._unopened.pop(name, None)
 
     def run(self, statement: str, values: Values | None = None) -> DataFrame:
         """Run any statement. A command takes effect at once, a query when its result is used."""
-        if values is None:
-            return self._session.sql(statement)
+        text = statement if values is None else render(statement, values, backslash_escapes=True)
         markers = {
             name: _as_text(value) if isinstance(value, (datetime, Fragment)) else value
-            for name, value in values.items()
+            for name, value in (values or {}).items()
             if f":{name}" in statement
         }
-        return self._session.sql(render(statement, values, backslash_escapes=True), markers or None)
+        mentioned = f"{text} {markers}".lower()
+        with self._opening:
+            for name in [name for name in self._unopened if name.lower() in mentioned]:
+                self.register(name, self._unopened[name]())
+        return self._session.sql(text, markers or None)
 
     def execute(self, statement: str, values: Values | None = None) -> None:
         self.run(statement, values)

@@ -6,8 +6,8 @@ retry safe, and what lets a merge leave most of a large table unread.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 from uuid import uuid4
@@ -23,6 +23,7 @@ from quayline.sources.manifest import Manifest
 
 WHOLE_TABLE = "*"
 
+_RETRIES = 20
 _LABEL = "part_label"
 _ROUTE = "part_route"
 _EMPTY_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -87,12 +88,9 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def views(self, without_run: str | None = None) -> dict[str, DataFrame]:
-        """All tables for use in SQL, each under the last part of its dotted name."""
-        return {
-            name.rpartition(".")[2]: parts.without([without_run]).read()
-            for name, parts in self.tables().items()
-        }
+    def views(self) -> dict[str, Callable[[], DataFrame]]:
+        """All tables for use in SQL, each under its ``view_name``."""
+        return {view_name(name): parts.read for name, parts in self.tables().items()}
 
     def last_batch(self, stream: str) -> int:
         """The number of the last batch that a stream has committed; -1 before its first."""
@@ -157,6 +155,15 @@ class Warehouse:
         yield transaction
         transaction.commit()
 
+    def commit_retrying(self, change: Callable[["Transaction"], None]) -> None:
+        """Commit a change that is cheap to redo, starting it over if another job gets in first."""
+        for _ in range(_RETRIES):
+            with suppress(CommitConflict):
+                with self.transaction() as commit:
+                    change(commit)
+                return
+        raise CommitConflict(f"other jobs kept changing the same tables in {self._root.path}")
+
     def unreferenced(self) -> list[str]:
         """The data folders that no table shows, for a retention policy to remove.
 
@@ -229,6 +236,11 @@ class Transaction:
         return {"tables": tables, "streams": manifest.get("streams", {}) | self._batches}
 
 
+def view_name(table: str) -> str:
+    """What SQL calls a warehouse table: the last part of its dotted name."""
+    return table.rpartition(".")[2]
+
+
 def _parts_of(manifest: dict, table: str) -> dict[str, str]:
     return manifest.get("tables", {}).get(table, {}).get("parts", {})
 
