@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--source-connection", help="JSON file with the source's options")
     backfill = extract.add_argument_group("overrides for a backfill")
     backfill.add_argument("--start", help="resume here instead of at the target's watermark")
-    backfill.add_argument("--watermark-type", help="integer or datetime")
+    backfill.add_argument("--watermark-type", help="integer or datetime, if not the config's")
     backfill.add_argument("--time-format", help="the strptime format of --start; ISO by default")
     backfill.add_argument("--offset", help="how many keys or days to take")
     extract.set_defaults(command=_extract)
@@ -98,15 +98,14 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
         landed = extract_documents(lake, entity, run, collection, selection)
     else:
         earlier = views_before_run(lake, entity, run)
+        kind = options.watermark_type or config.watermark.get("type")
         landed = Extraction(
             config,
             run,
             options.server,
             source=_engine(spark, options, options.source_connection, {}),
             target=_engine(spark, options, options.target_connection, earlier),
-            overrides=Overrides.parse(
-                options.start, options.watermark_type, options.time_format, options.offset
-            ),
+            overrides=Overrides.parse(options.start, kind, options.time_format, options.offset),
             parameters=_parameters(options),
         ).land_in(lake)
     logger.info("landed %d rows in %s", landed.row_count, landed.folder.path)

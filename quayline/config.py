@@ -269,5 +269,5 @@ def _folders(path_format: str | None, entity: Entity) -> tuple[str, ...]:
         for part in (path_format or "").split("://")[-1].split("/")[:-1]
         if set(re.findall(r"\{(\w*)\}", part)) <= entity.identity.keys()
     ]
-    names = list(filter(None, names))
-    return tuple(names if entity.name in names else [*names, entity.name])
+    names = tuple(filter(None, names))
+    return names if not names or entity.name in names else (*names, entity.name)

@@ -21,6 +21,10 @@ class UnfinishedRun(QuaylineError):
     """A run was asked for that no job has finished landing."""
 
 
+class OvertakenRun(QuaylineError):
+    """A run was started again after other runs had moved the target's watermark."""
+
+
 class MissingTable(QuaylineError, LookupError):
     """The warehouse has no table of that name."""
 

@@ -101,6 +101,7 @@ def ingest_with_lookback(
     run never sees it. Returns the loaded rows with their ``iteration`` and ``was_late``.
     """
     watermark = cursor.watermark(_rows_of_other_runs(lake, entity, run))
+    lake.landing.run(entity, run.run_id).resume_at(watermark)
     ahead = cursor.increment(watermark, run.clock)
     increment = replace(ahead, start=watermark - lookback, include_start=True)
     extract(lake, entity, run, increment.take(source, cursor.column))
@@ -124,6 +125,7 @@ def _rows_of_other_runs(lake: Lake, entity: Entity, run: Run) -> DataFrame | Non
 def _ingest_from(
     start: Position, lake: Lake, entity: Entity, run: Run, source: DataFrame, cursor: Cursor
 ) -> Ingested:
+    lake.landing.run(entity, run.run_id).resume_at(start)
     rows = cursor.increment(start, run.clock).take(source, cursor.column)
     landed = extract(lake, entity, run, rows)
     return Ingested(start, load_run(lake, entity, run), len(landed.chunks))

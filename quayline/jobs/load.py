@@ -112,7 +112,7 @@ def quarantine_bad_records(
     # As a filter, the test would be pushed down as a second copy of all the parsing.
     only_if_bad = F.when(F.col(REJECT_REASON).isNotNull(), F.array(verdict))
     bad = screen(landed, entity).select(F.inline(only_if_bad))
-    stored = warehouse.put(entity.quarantine, bad, _run_labels(entity))
+    stored = warehouse.put(entity.quarantine, bad, _run_labels(entity)).read()
     return bad_values(stored.select(f"{REJECTED_RECORD}.*"), entity, keep)
 
 

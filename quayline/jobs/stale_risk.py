@@ -114,8 +114,9 @@ def train_and_score(
     else:
         logger.warning("too little history to train on, so the baseline is used")
         scored = later.withColumn("risk", F.col("was_stale").cast("double"))
-    scores = warehouse.replace(SCORE_TABLE, scored.drop("inputs"))
+    scores = warehouse.replace(SCORE_TABLE, scored.drop("inputs")).read()
     scorers = {"model": F.col("risk"), "baseline": F.col("was_stale")}
-    for scorer, area in warehouse.replace(QUALITY_TABLE, roc_areas(scores, scorers)).take(2):
+    quality = warehouse.replace(QUALITY_TABLE, roc_areas(scores, scorers)).read()
+    for scorer, area in quality.take(len(scorers)):
         logger.info("area under the ROC curve of the %s: %s", scorer, area)
     return scores

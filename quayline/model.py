@@ -43,7 +43,8 @@ class Entity:
     """One dataset on its way from a source system to a warehouse table.
 
     ``columns`` is the column list: names mapped to declared types, in order. ``key`` names the
-    column that must not be null. ``folders`` is the entity's place in the landing area.
+    column that must not be null. ``folders`` is the entity's place in the landing area, and by
+    default its ``identity``.
     """
 
     name: str

@@ -48,5 +48,5 @@ def missing_keys(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     """Nearly all payments that the warehouse lacks, found from a stored summary of its keys."""
     data, warehouse = Dataset(spark, data_dir), (lake or Lake.scratch(spark)).warehouse
     summary = KeyFilter.of(data["wh_payments"], "payment_id")
-    stored = KeyFilter(warehouse.replace("payment_key_filter", summary.blocks))
+    stored = KeyFilter(warehouse.replace("payment_key_filter", summary.blocks).read())
     return stored.absent(data["src_payments"].select("payment_id", "tenant_db"), "payment_id")

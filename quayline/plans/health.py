@@ -13,7 +13,6 @@ from quayline.operators.replication import replication_delays
 from quayline.plans.ledger import AS_OF, RUN, SOURCE_SERVER, TARGET_SERVER
 from quayline.sources.dataset import Dataset
 from quayline.sources.lake import Lake
-from quayline.sources.locations import scratch
 from quayline.sources.sql import SparkSql
 
 REPORT_SERVER = "erp-reports"
@@ -101,7 +100,7 @@ def log_target_probes(spark: SparkSession, data_dir: str, lake: Lake | None = No
 def past_results(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the alert history of every logged run, and return it as stored."""
     data, warehouse = Dataset(spark, data_dir), (lake or Lake.scratch(spark)).warehouse
-    return _check(data).save_results(warehouse, data["measurement_log"])
+    return _check(data).save_results(warehouse, data["measurement_log"]).read()
 
 
 def past_alarms(
@@ -186,8 +185,8 @@ def learned_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staleness_risk(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Train a model on the earlier readings, and score each later one's risk of being stale."""
-    warehouse = (lake or Lake.scratch(spark)).warehouse
+    lake = lake or Lake.scratch(spark)
     examples = stale_risk.examples(*_log_and_catalog(spark, data_dir), TARGET_SERVER)
-    model_path = scratch(spark, "stale-risk-model").path
-    scores = stale_risk.train_and_score(warehouse, examples, HOLD_OUT_FROM, model_path)
+    model_path = lake.new_model_path("stale_risk")
+    scores = stale_risk.train_and_score(lake.warehouse, examples, HOLD_OUT_FROM, model_path)
     return scores.select("table_id", "job_id", "is_stale", "risk")

@@ -15,7 +15,7 @@ from quayline.jobs.logs import audit
 from quayline.model import LINEAGE, Entity
 from quayline.operators import shaping, staged
 from quayline.operators.increments import ITERATION, Increment
-from quayline.plans.ledger import ACCOUNTS, PAYMENTS, RUN
+from quayline.plans.ledger import ACCOUNTS, PAYMENTS, RUN, landed_payments
 from quayline.session import concurrently
 from quayline.sources.dataset import Dataset
 from quayline.sources.lake import Lake
@@ -99,7 +99,7 @@ def encoded_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decoded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed payment with its types restored, and its malformed columns if it has any."""
-    landed = Dataset(spark, data_dir)["landed_payments"]
+    landed = landed_payments(Dataset(spark, data_dir))
     screened = shaping.screen(landed, replace(PAYMENTS, key=None), keep=["record_id"])
     return screened.drop(shaping.REJECTED_RECORD)
 
@@ -107,7 +107,7 @@ def decoded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_values(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Quarantine the landed payments that cannot be loaded, and list the values to blame."""
     warehouse = (lake or Lake.scratch(spark)).warehouse
-    landed = Dataset(spark, data_dir)["landed_payments"]
+    landed = landed_payments(Dataset(spark, data_dir))
     return quarantine_bad_records(warehouse, PAYMENTS, landed, keep=["record_id"])
 
 

@@ -15,7 +15,15 @@ from quayline.jobs.merge import KeyedTable, upsert
 from quayline.jobs.sql_steps import persisted_result, transform
 from quayline.model import Entity
 from quayline.operators.versions import LOAD_ORDER
-from quayline.plans.ledger import ACCOUNTS, FIRST_KEY, FIRST_TIME, PAYMENTS, RUN, payment_parts
+from quayline.plans.ledger import (
+    ACCOUNTS,
+    FIRST_KEY,
+    FIRST_TIME,
+    PAYMENTS,
+    RUN,
+    landed_payments,
+    payment_parts,
+)
 from quayline.sources.dataset import Dataset
 from quayline.sources.lake import Lake
 from quayline.sources.sql import SparkSql
@@ -71,7 +79,7 @@ def append_landed_runs(spark: SparkSession, data_dir: str, lake: Lake | None = N
     """Append the landed runs that the warehouse lacks, and return the whole payments table."""
     data = Dataset(spark, data_dir)
     warehouse = _lake_with(data, lake, PAYMENTS).warehouse
-    new_runs = load.unloaded_runs(warehouse, PAYMENTS, data["landed_payments"])
+    new_runs = load.unloaded_runs(warehouse, PAYMENTS, landed_payments(data))
     load.load_runs(warehouse, PAYMENTS, RUN, new_runs)
     return warehouse.read(PAYMENTS.target)
 
@@ -100,14 +108,14 @@ def merge_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     rank = ("modified_at", *LOAD_ORDER, "record_id")
     table = KeyedTable("payments_latest", ["payment_id"], payment_parts(), rank)
     table.fill(warehouse, data["wh_payments"].withColumn("record_id", F.lit(None).cast("bigint")))
-    upsert(warehouse, table, PAYMENTS, RUN, data["landed_payments"], keep=["record_id"])
+    upsert(warehouse, table, PAYMENTS, RUN, landed_payments(data), keep=["record_id"])
     return warehouse.read(table.name).drop("record_id")
 
 
 def load_clean_runs(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load only the landed runs that have no bad record, and show what became of each run."""
     warehouse = (lake or Lake.scratch(spark)).warehouse
-    landed = Dataset(spark, data_dir)["landed_payments"]
+    landed = landed_payments(Dataset(spark, data_dir))
     counts = load.load_runs(warehouse, PAYMENTS, RUN, landed, all_or_nothing=True)
     stored = (
         warehouse.read(PAYMENTS.target)

@@ -84,7 +84,8 @@ def account_changes(spark: SparkSession, data_dir: str, lake: Lake | None = None
     """Store what changed since the loaded snapshot of the accounts, and list the changes."""
     data, warehouse = Dataset(spark, data_dir), (lake or Lake.scratch(spark)).warehouse
     changes = comparison.snapshot_changes(data["src_accounts"], data["wh_accounts"], "account_id")
-    return warehouse.put("account_changes", changes, RUN.run_id).drop("old_values", "new_values")
+    stored = warehouse.put("account_changes", changes, RUN.run_id).read()
+    return stored.drop("old_values", "new_values")
 
 
 def repair_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -120,7 +121,7 @@ def payment_history(spark: SparkSession, data_dir: str, lake: Lake | None = None
     """Store each version of each payment with the period that it was valid in, and return them."""
     target = Dataset(spark, data_dir)["wh_payments"]
     history = versions.version_history(target, _KEY, ["account_id", "status", "amount"])
-    return (lake or Lake.scratch(spark)).warehouse.replace("payment_history", history)
+    return (lake or Lake.scratch(spark)).warehouse.replace("payment_history", history).read()
 
 
 def payment_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from quayline.frames import union_all
 from quayline.functions.columns import money_sum
 from quayline.jobs.merge import KeyedTable
 from quayline.jobs.stage import DEAD_LETTERS, raw_table
-from quayline.plans.ledger import PAYMENTS, TARGET_SERVER, payment_parts
+from quayline.plans.ledger import PAYMENTS, TARGET_SERVER, landed_payments, payment_parts
 from quayline.sources.dataset import Dataset
 from quayline.sources.lake import Lake
 from quayline.streaming import documents, health, loading
@@ -26,7 +26,7 @@ def append_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None
     """Load each file of landed payments once, as it arrives."""
     lake = lake or Lake.scratch(spark)
     job = partial(loading.append_landed, lake=lake, entity=PAYMENTS, keep=["record_id"])
-    replay(Dataset(spark, data_dir)["landed_payments"], job, split_by="job_id")
+    replay(landed_payments(Dataset(spark, data_dir)), job, split_by="job_id")
     return lake.warehouse.read(PAYMENTS.target)
 
 
@@ -38,7 +38,7 @@ def newest_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None
     job = partial(
         loading.upsert_landed, lake=lake, entity=PAYMENTS, table=table, keep=["record_id"]
     )
-    replay(Dataset(spark, data_dir)["landed_payments"], job, split_by="job_id")
+    replay(landed_payments(Dataset(spark, data_dir)), job, split_by="job_id")
     return lake.warehouse.read(table.name).select(
         "payment_id", "record_id", "status", "amount", "modified_at", "run_id", *totals
     )
@@ -80,7 +80,8 @@ def shipment_totals(spark: SparkSession, data_dir: str, lake: Lake | None = None
     job = partial(
         documents.total_by_slice, lake=lake, table=table, times=times, minutes=50, totals=totals
     )
-    replay(Dataset(spark, data_dir)["shipment_docs"], job, split_by="object_id")
+    shipments = Dataset(spark, data_dir)["shipment_docs"]
+    replay(shipments.select("object_id", *times, "declared_value"), job, split_by="object_id")
     return lake.warehouse.read(table)
 
 
@@ -105,5 +106,5 @@ def landing_sessions(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     """Find each entity's bursts of arriving files, which end after half an hour of quiet."""
     lake = lake or Lake.scratch(spark)
     job = partial(loading.track_sessions, lake=lake, quiet=timedelta(minutes=30))
-    replay(Dataset(spark, data_dir)["staged_records"], job, split_by="file_path")
+    replay(Dataset(spark, data_dir)["staged_records"].drop("payload"), job, split_by="file_path")
     return lake.warehouse.read(loading.SESSIONS)

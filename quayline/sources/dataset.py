@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayline.errors import ConfigError
 from quayline.sources.locations import Location
 
 _SUFFIX = ".parquet"
@@ -21,6 +22,10 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def read(self, name: str, schema: str) -> DataFrame:
+        """A table under a declared schema. Reading fails if a column is stored as another type."""
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}{_SUFFIX}"
 
@@ -29,4 +34,6 @@ class Dataset:
         if not names:
             found = Location(self.spark, self.folder).names()
             names = tuple(name.removesuffix(_SUFFIX) for name in found if name.endswith(_SUFFIX))
+        if not names:
+            raise ConfigError(f"there are no tables in {self.folder}")
         return {name: partial(self.__getitem__, name) for name in names}

@@ -1,5 +1,7 @@
 """The storage that jobs write to."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from quayline.sources.landing import LandingArea
@@ -8,7 +10,7 @@ from quayline.sources.warehouse import Warehouse
 
 
 class Lake:
-    """A landing area, a warehouse and stream checkpoints under one shared folder."""
+    """A landing area, a warehouse, models and stream checkpoints under one shared folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -21,6 +23,10 @@ class Lake:
         """A new, empty lake in the cluster's checkpoint folder."""
         return cls(spark, scratch(spark, "lake").path)
 
+    def new_model_path(self, name: str) -> str:
+        """Where to save another version of a trained model."""
+        return (self.root / "models" / folder_name(name) / uuid4().hex).path
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream keeps its progress and state."""
         return (self.root / "checkpoints" / folder_name(stream_name)).path

@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.errors import UnfinishedRun
+from quayline.errors import OvertakenRun, UnfinishedRun
 from quayline.model import LINEAGE, Entity
 from quayline.frames import no_rows, union_all
 from quayline.sources.formats import read_text_files, text_schema
@@ -81,6 +81,20 @@ class LandedRun:
         lines = reader.text(folders, lineSep="\n")
         return lines.withColumn("source_file", F.col("_metadata.file_path")).drop(_BATCH, SHELF)
 
+    def resume_at(self, watermark: object) -> None:
+        """Note where the run starts, and refuse a retry that would start anywhere else.
+
+        Such a retry would take another increment, and its load would replace this one's rows.
+        """
+        first = self._manifest.read().get("start")
+        if first is None:
+            self._manifest.update(lambda manifest: manifest | {"start": str(watermark)})
+        elif first != str(watermark):
+            raise OvertakenRun(
+                f"{self.folder.path} started at {first}, but other runs have moved the watermark "
+                f"to {watermark}; use a new run id, or a backfill"
+            )
+
     def new_batch_name(self, job_id: str) -> str:
         return f"{_BATCH}={folder_name(job_id)}-{uuid4().hex[:12]}"
 
@@ -97,7 +111,7 @@ class LandedRun:
     def finish(self, batches: Sequence[Batch], **layout: object) -> None:
         """Offer these batches as the whole run. ``layout`` is what it takes to read them."""
         finished = {"batches": [asdict(batch) for batch in batches], **layout}
-        self._manifest.update(lambda _: {"finished": finished})
+        self._manifest.update(lambda manifest: manifest | {"finished": finished, "progress": {}})
 
     def unreferenced(self) -> list[str]:
         """Batch folders that were replaced or never completed, for a retention policy."""
@@ -133,7 +147,8 @@ class LandingArea:
         return [run_id for run_id in run_ids if self.run(entity, run_id).is_finished]
 
     def _entity_folder(self, entity: Entity) -> Location:
-        return self._root / "/".join(map(folder_name, entity.folders or [entity.name]))
+        names = entity.folders or filter(None, entity.identity.values())
+        return self._root / "/".join(map(folder_name, names))
 
 
 def read_foreign_runs(

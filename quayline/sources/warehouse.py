@@ -106,19 +106,19 @@ class Warehouse:
                 schema = self.spark.read.parquet(path).schema
                 commit.put(name, Parts(self.spark, schema, {WHOLE_TABLE: path}))
 
-    def put(self, name: str, rows: DataFrame, label: str | Column) -> DataFrame:
+    def put(self, name: str, rows: DataFrame, label: str | Column) -> Parts:
         """Commit rows to a table under a label, and return them as stored."""
         with self.transaction() as commit:
             staged = self.stage(rows, label)
             commit.put(name, staged)
-        return staged.read()
+        return staged
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> Parts:
         """Commit rows as a table's whole content, and return them as stored."""
         with self.transaction() as commit:
             staged = self.stage(rows)
             commit.replace(name, staged)
-        return staged.read()
+        return staged
 
     def stage(
         self, rows: DataFrame, label: str | Column = WHOLE_TABLE, rows_per_file: int | None = None

@@ -22,7 +22,7 @@ def drop_redelivered(
     """Append each distinct text of each document once, with its ``doc_sha256``.
 
     The stream's state holds ids and hashes, not documents, and never expires, because a
-    redelivery can come at any time. Use Spark's RocksDB state store for a large collection.
+    redelivery can come at any time. ``build_session`` therefore keeps state in RocksDB.
     """
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from quayline.operators.health_trends import staleness_changes, with_staleness
 from quayline.operators.versions import newest
 from quayline.sources.lake import Lake
 from quayline.sources.warehouse import Transaction
-from quayline.streaming.sinks import commit_batches, journal, revise
+from quayline.streaming.sinks import Journal, commit_batches, revise
 
 PAIRS = "reading_pairs"
 TRANSITIONS = "alarm_transitions"
@@ -28,9 +28,9 @@ def pair_readings(
     """
 
     def update(commit: Transaction, batch: DataFrame, label: str) -> None:
-        readings, since = journal(commit, f"{table}_input", batch, label, "log_datetime")
-        recent = readings.where(F.col("log_datetime") >= moment(since - within)).distinct()
-        revise(commit, table, _pairs(recent, within), "target_logged_at", since)
+        readings = Journal(commit, f"{table}_input", batch, label, "log_datetime")
+        recent = readings.since(readings.earliest - within).distinct()
+        revise(commit, table, _pairs(recent, within), "target_logged_at", readings.earliest)
 
     is_target = (F.col("environment") == target_server).alias("is_target")
     narrow = log.select("table_id", "run_id", *READING_ORDER, "total", is_target)
@@ -67,11 +67,12 @@ def notify_staleness(
     """
 
     def update(commit: Transaction, batch: DataFrame, label: str) -> None:
-        readings, since = journal(commit, f"{table}_input", batch, label, "log_datetime")
-        is_recent = F.col("log_datetime") >= moment(since)
-        replayed = readings.where(is_recent)
+        readings = Journal(commit, f"{table}_input", batch, label, "log_datetime")
+        since = readings.earliest
+        replayed = readings.since(since)
         if stored := commit.warehouse.tables().get(table):
-            states = newest(stored.read().where(~is_recent), ["table_id"], READING_ORDER)
+            earlier = stored.read().where(F.col("log_datetime") < moment(since))
+            states = newest(earlier, ["table_id"], READING_ORDER)
             states = states.withColumn("is_stale", F.col("transition") == "raised")
             replayed = replayed.unionByName(states.drop("transition"))
         transition = F.when(F.col("is_stale"), "raised").otherwise("cleared")

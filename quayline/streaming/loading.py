@@ -19,7 +19,7 @@ from quayline.model import Entity
 from quayline.operators.shaping import screen
 from quayline.sources.lake import Lake
 from quayline.sources.warehouse import Transaction
-from quayline.streaming.sinks import commit_batches, journal, revise
+from quayline.streaming.sinks import Journal, commit_batches, revise
 
 SESSIONS = "landing_sessions"
 
@@ -72,14 +72,13 @@ def track_sessions(
             F.max("landed_at").alias("last_landed_at"),
             F.count("*").alias("record_count"),
         )
-        arrivals, earliest = journal(commit, f"{table}_input", new, label, "first_landed_at")
-        since = earliest - quiet
+        arrivals = Journal(commit, f"{table}_input", new, label, "first_landed_at")
+        earliest, since = arrivals.earliest, arrivals.earliest - quiet
         if stored := commit.warehouse.tables().get(table):
             within_reach = stored.read().where(F.col("last_landed_at") >= moment(since))
             (reopened,) = within_reach.agg(F.min("first_landed_at")).first()
             earliest = min(earliest, reopened or earliest)
-        recent = arrivals.where(F.col("last_landed_at") >= moment(earliest))
-        revise(commit, table, _sessions(recent, quiet), "last_landed_at", since)
+        revise(commit, table, _sessions(arrivals.since(earliest), quiet), "last_landed_at", since)
 
     return commit_batches(staged.select("entity", "file_path", "landed_at"), lake, table, update)
 

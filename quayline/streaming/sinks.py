@@ -1,6 +1,7 @@
 """Committing micro-batches to the warehouse exactly once."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -44,17 +45,27 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def journal(
-    commit: Transaction, table: str, rows: DataFrame, label: str, time: str
-) -> tuple[DataFrame, datetime]:
-    """Append a batch to the table of a stream's input.
+class Journal:
+    """The table of a stream's input so far, opened by adding a batch to it.
 
-    Returns the whole table and the batch's earliest time, or the far future if it has no rows.
+    ``earliest`` is the batch's earliest time, or the far future if it has no rows. Each part's
+    label starts with its latest time, so looking back opens only the batches that matter.
     """
-    staged = commit.warehouse.stage(rows, label)
-    commit.put(table, staged)
-    earliest = staged.read().agg(F.min(time)).first()[0]
-    return commit.preview(table).read(), earliest or _FAR_FUTURE
+
+    def __init__(
+        self, commit: Transaction, table: str, batch: DataFrame, label: str, time: str
+    ) -> None:
+        staged = commit.warehouse.stage(batch, label)
+        earliest, latest = staged.read().agg(F.min(time), F.max(time)).first()
+        folders = {f"{latest} {label}": staged.folders[label]} if latest else {}
+        commit.put(table, replace(staged, folders=folders))
+        self.earliest = earliest or _FAR_FUTURE
+        self._parts, self._time = commit.preview(table), time
+
+    def since(self, start: datetime) -> DataFrame:
+        """All rows so far whose time is not before ``start``."""
+        recent = self._parts.only(label for label in self._parts.labels if label >= str(start))
+        return recent.read().where(F.col(self._time) >= moment(start))
 
 
 def revise(commit: Transaction, table: str, rows: DataFrame, time: str, since: datetime) -> None:

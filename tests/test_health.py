@@ -90,6 +90,7 @@ def test_the_history_is_saved_before_the_job_fails_and_never_doubled(frame, lake
         ("run-1", None, "COVERAGE", None, None),
         ("run-1", 1, "ROW_COUNT", 50.0, 5.0),
     ]
+    assert rows(lake.warehouse.read("alarms")) == rows(report.alarms)
     assert rows(lake.warehouse.read("alert_history")) == history
     assert lake.warehouse.read("measurement_log").count() == 5
     assert "could not be probed: {'table_id': 4" in caplog.text and "COVERAGE" in caplog.text

@@ -4,7 +4,7 @@ from datetime import timedelta
 import pytest
 
 from quayline import Entity
-from quayline.errors import CountMismatch, UnfinishedRun
+from quayline.errors import CountMismatch, OvertakenRun, UnfinishedRun
 from quayline.jobs import load
 from quayline.jobs.extract import extract
 from quayline.jobs.ingest import Cursor, catch_up, ingest, ingest_with_lookback
@@ -105,11 +105,13 @@ def test_only_the_last_job_of_a_run_counts(frame):
     assert rows(load.without_superseded_jobs(records)) == [later, landed(4, run_id="b")]
 
 
-def test_a_retried_ingest_takes_the_same_increment(lake, items):
+def test_a_retried_ingest_takes_the_same_increment_or_none(lake, items):
     source, cursor = items(*range(10)), Cursor("id", -1, size=2, offset=4)
     first = ingest(lake, ITEMS, RUN, source, cursor)
     assert ingest(lake, ITEMS, replace(RUN, job_id="job-2"), source, cursor) == first
     assert ingest(lake, ITEMS, replace(RUN, run_id="run-2"), source, cursor).start == 3
+    with pytest.raises(OvertakenRun):
+        ingest(lake, ITEMS, RUN, source, cursor)
     assert stored(lake) == [(key, "run-1" if key < 4 else "run-2") for key in range(8)]
     assert logged(lake) == [("run-1", 4), ("run-2", 4)]
 

@@ -80,8 +80,8 @@ def test_configured_entities_land_what_their_sql_selects(spark, data_dir, lake):
 def test_custom_probes_give_what_duckdb_gives(spark, data_dir):
     expected = {}
     with connect(data_dir) as connection:
-        probes = "SELECT table_id, sql_statement FROM check_catalog WHERE server_name = 'erp-reports'"
-        for table_id, statement in connection.execute(probes).fetchall():
+        probes = "SELECT table_id, sql_statement FROM check_catalog WHERE server_name = ?"
+        for table_id, statement in connection.execute(probes, ["erp-reports"]).fetchall():
             try:
                 expected[table_id] = ("measured", *connection.execute(statement).fetchall()[0])
             except duckdb.Error:
