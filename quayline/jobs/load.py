@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayline.errors import CountMismatch
 from quayline.frames import Lookup, counted
-from quayline.jobs.logs import log_row_count, log_row_counts, logged_runs
+from quayline.jobs.logs import log_row_count, log_row_counts, logged_totals
 from quayline.model import Entity, Run
 from quayline.operators.shaping import REJECT_REASON, REJECTED_RECORD, bad_values, retype, screen
 from quayline.sources.lake import Lake
@@ -126,9 +126,7 @@ def unloaded_runs(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> Da
 
 def unlogged_runs(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> DataFrame:
     """The landed records of the runs whose load never got as far as logging its row count."""
-    logged = logged_runs(warehouse, entity.row_count_table)
-    if logged is None:
-        return landed
+    logged = logged_totals(warehouse, entity.row_count_table)
     run_ids = logged.where(F.col("entity") == entity.name).select("run_id")
     return _filter_by(landed, run_ids, "left_anti")
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayline.frames import log_findings
 from quayline.functions.times import moment
@@ -85,10 +86,10 @@ def log_row_counts(
     commit.put(table, staged)
 
 
-def logged_runs(warehouse: Warehouse, table: str) -> DataFrame | None:
-    """The ``entity`` and ``run_id`` of the loads that have finished; none before the first."""
-    parts = warehouse.tables().get(table)
-    return parts and parts.read().select("entity", "run_id")
+def logged_totals(warehouse: Warehouse, table: str) -> DataFrame:
+    """The ``entity``, ``run_id`` and ``total_rows_loaded`` of the loads that have finished."""
+    schema = StructType.fromDDL("entity string, run_id string, total_rows_loaded bigint")
+    return warehouse.table(table, schema).read().select(*schema.names)
 
 
 def _signed(totals: DataFrame, run: Run, server: str) -> DataFrame:

@@ -56,7 +56,8 @@ class KeyedTable:
         rows = self._best(changes.withColumn("_is_incoming", F.lit(True)))
         if touched.labels:
             stored = touched.read().withColumn("_is_incoming", F.lit(False))
-            rows = self._best(stored.unionByName(rows).repartitionByRange(*self.keys))
+            both = stored.unionByName(rows, allowMissingColumns=True)
+            rows = self._best(both.repartitionByRange(*self.keys))
         else:
             rows = rows.withColumn("_part", label).hint("rebalance", "_part")
         commit.put(self.name, warehouse.stage(rows.drop("_is_incoming", "_part"), label))

@@ -1,16 +1,20 @@
-"""Loading from a stage that holds the JSON records of many entities."""
+"""Loading from a stage that holds the JSON records of many entities.
 
-from collections.abc import Iterable, Sequence
+Files of one run can arrive days apart. A load therefore logs each file that it takes, in the same
+commit as the rows, and the next load takes only the files that are not in that log.
+"""
+
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.frames import Lookup, union_all
-from quayline.functions.columns import named, or_zero
+from quayline.functions.columns import named
 from quayline.functions.json_text import record_as_variant
 from quayline.jobs.load import stage_screened
-from quayline.jobs.logs import log_row_counts, logged_runs
+from quayline.jobs.logs import log_row_counts, logged_totals
 from quayline.model import Entity, Run
 from quayline.operators.shaping import REJECT_REASON, REJECTED_RECORD
 from quayline.operators.staged import screen_payloads
@@ -18,9 +22,12 @@ from quayline.session import concurrently
 from quayline.sources.warehouse import Parts, Transaction, Warehouse
 
 QUARANTINE = "stage_quarantine"
+LOADED_FILES = "stage_files"
 DEAD_LETTERS = "dead_letters"
 
 _RUN = ["entity", "run_id"]
+_FILE = [*_RUN, "file_path"]
+_FIGURES = ("rows_loaded", "rows_rejected", "null_values")
 
 
 def load_entities(
@@ -28,74 +35,69 @@ def load_entities(
 ) -> DataFrame:
     """Load each entity's records into its typed table, and all others into the quarantine.
 
-    Runs whose row count is logged are skipped. The stage is first split by entity, so it is read
-    twice in all and not once per entity, and then the entities load side by side. Everything
-    commits together. Returns ``rows_loaded``, ``rows_rejected`` and ``null_values`` per run.
+    The stage is first split by entity, so it is read twice in all and not once per entity, and
+    then the entities load side by side. Returns ``rows_loaded``, ``rows_rejected`` and
+    ``null_values`` of every run so far.
     """
     label = uuid4().hex
-    names = [entity.name for entity in entities]
-    count_tables = {entity.row_count_table for entity in entities} | {Entity.row_count_table}
-    route = F.when(F.col("entity").isin(names), F.col("entity")).otherwise("")
+    is_listed = F.col("entity").isin([entity.name for entity in entities])
+    sums = [F.sum(name).alias(name) for name in _FIGURES]
     with warehouse.transaction() as commit:
-        by_entity = warehouse.stage_routes(_unlogged(warehouse, count_tables, staged), route, label)
+        new = _in_new_files(warehouse, LOADED_FILES, staged)
+        route = F.when(is_listed, F.col("entity")).otherwise("")
+        by_entity = warehouse.stage_routes(new, route, label)
 
         def screened(entity: Entity) -> tuple[Parts, Parts]:
             rows = screen_payloads(by_entity[entity.name].read(), entity)
             return stage_screened(warehouse, rows, f"{entity.name}/{label}")
 
-        unlisted = by_entity[""].read().select(
-            "run_id",
-            F.lit("no_column_list").alias(REJECT_REASON),
-            F.struct("*").alias(REJECTED_RECORD),
-        )
-        rejected = [warehouse.stage(unlisted, label)]
-        tallies = []
         present = [entity for entity in entities if entity.name in by_entity]
+        rejected, tallies = [warehouse.stage(_as_unlisted(by_entity[""].read()), label)], []
         for entity, (good, bad) in zip(present, concurrently(screened, present)):
-            commit.put(entity.target, good)
+            commit.put(entity.target, good.drop("file_path"))
             rejected.append(bad)
             tallies.append(_tally_loaded(entity, good))
         for bad in rejected:
             commit.put(QUARANTINE, bad)
             tallies.append(_tally_rejected(bad))
 
-        figures = ("rows_loaded", "rows_rejected", "null_values")
-        totals = union_all(tallies, fill_missing=True).groupBy(*_RUN)
-        report = warehouse.stage(totals.agg(*(or_zero(F.sum(n)).alias(n) for n in figures))).read()
-        entries = report.withColumnRenamed("rows_loaded", "total_rows_loaded")
-        for table in sorted(count_tables):
-            log_row_counts(commit, table, entries.where(_count_table_of(entities) == table), run)
+        files = union_all(tallies).groupBy(*_FILE).agg(*sums)
+        commit.put(LOADED_FILES, warehouse.stage(files, label))
+        report = commit.preview(LOADED_FILES).read().groupBy(*_RUN).agg(*sums)
+        totals = report.withColumnRenamed("rows_loaded", "total_rows_loaded")
+        own_tables = (F.when(F.col("entity") == e.name, e.row_count_table) for e in present)
+        count_table = F.coalesce(*own_tables, F.lit(Entity.row_count_table))
+        for table in {entity.row_count_table for entity in present} | {Entity.row_count_table}:
+            _log_changed_totals(commit, table, totals.where(count_table == table), run)
     return report
 
 
 def load_raw(
     warehouse: Warehouse, table: str, run: Run, staged: DataFrame, audit: DataFrame
 ) -> DataFrame:
-    """Load the readable records into a semi-structured table, and count them by file and run.
+    """Load the readable records into a semi-structured table, and count every file and run so far.
 
-    Runs whose row count is logged are skipped. A run of a staged entity that is in ``audit`` but
-    left no record is reported too, with a null ``file_path``.
+    A run of a staged entity that is in ``audit`` but left no record is reported too, with a null
+    ``file_path``.
     """
-    count_table = Entity.row_count_table
+    label, file_log = uuid4().hex, f"{table}_files"
     with warehouse.transaction() as commit:
-        records = _with_record(_unlogged(warehouse, [count_table], staged)).drop("payload")
+        records = _with_record(_in_new_files(warehouse, file_log, staged)).drop("payload")
         route = F.when(F.col("record").isNull(), "unreadable").otherwise("loaded")
-        routes = warehouse.stage_routes(records, route, uuid4().hex)
+        routes = warehouse.stage_routes(records, route, label)
         commit.put(table, routes["loaded"])
 
         seen = union_all(
             routes[name].read().withColumn("is_loaded", F.lit(name == "loaded"))
             for name in ("loaded", "unreadable")
         )
-        files = seen.groupBy(*_RUN, "file_path").agg(
-            F.count("*").alias("rows_parsed"), F.count_if("is_loaded").alias("rows_loaded")
-        )
-        files = warehouse.stage(files).read()
+        counts = (F.count("*").alias("rows_parsed"), F.count_if("is_loaded").alias("rows_loaded"))
+        commit.put(file_log, warehouse.stage(seen.groupBy(*_FILE).agg(*counts), label))
+        files = commit.preview(file_log).read()
         staged_runs = files.groupBy(*_RUN).agg(F.sum("rows_loaded").alias("total_rows_loaded"))
-        started = _unlogged(warehouse, [count_table], audit.select(*_RUN).distinct())
-        expected = started.join(staged_runs, "entity", "left_semi")
+        expected = audit.select(*_RUN).distinct().join(staged_runs, "entity", "left_semi")
         totals = Lookup(staged_runs.join(expected, _RUN, "full").fillna(0))
-        log_row_counts(commit, count_table, totals.rows, run)
+        _log_changed_totals(commit, Entity.row_count_table, totals.rows, run)
     without_files = totals.rows.join(staged_runs, _RUN, "left_anti")
     return (
         union_all([totals.join(files, _RUN), without_files], fill_missing=True)
@@ -136,24 +138,31 @@ def _with_record(staged: DataFrame) -> DataFrame:
     return staged.withColumn("record", record_as_variant(F.col("payload")))
 
 
-def _unlogged(warehouse: Warehouse, count_tables: Iterable[str], rows: DataFrame) -> DataFrame:
-    logs = [log for table in count_tables if (log := logged_runs(warehouse, table)) is not None]
-    if not logs:
-        return rows
-    return Lookup(union_all(logs)).join(rows, _RUN, "left_anti").select(*rows.columns)
+def _in_new_files(warehouse: Warehouse, file_log: str, staged: DataFrame) -> DataFrame:
+    loaded = warehouse.tables().get(file_log)
+    if loaded is None:
+        return staged
+    new = Lookup(loaded.read().select(*_FILE)).join(staged, _FILE, "left_anti")
+    return new.select(*staged.columns)
+
+
+def _log_changed_totals(commit: Transaction, table: str, totals: DataFrame, run: Run) -> None:
+    logged = logged_totals(commit.warehouse, table)
+    log_row_counts(commit, table, totals.join(logged, logged.columns, "left_anti"), run)
 
 
-def _count_table_of(entities: Sequence[Entity]) -> Column:
-    tables = (F.when(F.col("entity") == e.name, e.row_count_table) for e in entities)
-    return F.coalesce(*tables, F.lit(Entity.row_count_table))
+def _as_unlisted(staged: DataFrame) -> DataFrame:
+    reason = F.lit("no_column_list").alias(REJECT_REASON)
+    return staged.select("run_id", reason, F.struct("*").alias(REJECTED_RECORD))
 
 
 def _tally_loaded(entity: Entity, good: Parts) -> DataFrame:
-    nulls = sum(F.count("*") - F.count(named(name)) for name in good.drop("run_id").schema.names)
-    runs = good.read().groupBy(F.lit(entity.name).alias("entity"), "run_id")
-    return runs.agg(F.count("*").alias("rows_loaded"), nulls.alias("null_values"))
+    listed = good.drop("run_id", "file_path").schema.names
+    nulls = sum(named(name).isNull().cast("int") for name in listed)
+    tally = good.read().select(F.lit(entity.name), "run_id", "file_path", F.lit(1), F.lit(0), nulls)
+    return tally.toDF(*_FILE, *_FIGURES)
 
 
 def _tally_rejected(bad: Parts) -> DataFrame:
-    counts = {"rows_loaded": F.lit(0), "rows_rejected": F.lit(1), "null_values": F.lit(0)}
-    return bad.read().select(f"{REJECTED_RECORD}.entity", "run_id").withColumns(counts)
+    file = (F.col(REJECTED_RECORD)[name] for name in _FILE)
+    return bad.read().select(*file, F.lit(0), F.lit(1), F.lit(0)).toDF(*_FILE, *_FIGURES)

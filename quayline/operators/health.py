@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.frames import union_all
+from quayline.frames import Lookup, union_all
 from quayline.functions.columns import or_zero
 from quayline.functions.times import MINUTE, elapsed, moment
 from quayline.operators.versions import newest
@@ -186,7 +186,7 @@ def unmeasured(log: DataFrame, catalog: DataFrame, target_server: str) -> DataFr
     runs = log.select("run_id").distinct()
     page_count = runs.count() // _RUNS_PER_PAGE + 1
     page = F.pmod(F.hash("run_id"), F.lit(page_count)).alias("page")
-    pages = runs.groupBy(page).agg(F.collect_set("run_id").alias("all_runs"))
+    pages = Lookup(runs.groupBy(page).agg(F.collect_set("run_id").alias("all_runs")))
     on_target = F.col("environment") == target_server
     measured = log.groupBy("table_id", page).agg(
         F.collect_set(F.when(~on_target, F.col("run_id"))).alias("source_runs"),
@@ -203,13 +203,15 @@ def unmeasured(log: DataFrame, catalog: DataFrame, target_server: str) -> DataFr
         .when(F.array_contains("target_runs", F.col("run_id")), "source_missing")
         .otherwise("both_missing")
     )
-    return (
+    entries = (
         target_entries(catalog, target_server)
         .select("table_id", full_table_name().alias("table_name"))
         .join(sources, "table_id", "left")
         .withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(page_count - 1))))
         .join(measured, ["table_id", "page"], "left")
-        .join(pages, "page")
+    )
+    return (
+        pages.join(entries, "page")
         .withColumn("run_id", F.explode(F.array_except("all_runs", compared)))
         .select("run_id", "table_id", "table_name", reason.alias("reason"))
     )

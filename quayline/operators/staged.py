@@ -31,9 +31,10 @@ def with_fields(staged: DataFrame) -> DataFrame:
 
 
 def screen_payloads(staged: DataFrame, entity: Entity) -> DataFrame:
-    """One entity's records as typed columns and ``run_id``, with bad ones marked as by ``screen``.
+    """One entity's records as its typed columns, ``run_id`` and ``file_path``.
 
-    Fields are found by name, so their order and any further fields don't matter.
+    Bad records are marked as by ``screen``. Fields are found by name, so their order and any
+    further fields don't matter.
     """
     listed = dict(zip(_typed_names(entity.columns), entity.columns.items()))
     texts = {name: F.col("fields")[landed_name(column)] for name, (column, _) in listed.items()}
@@ -45,6 +46,7 @@ def screen_payloads(staged: DataFrame, entity: Entity) -> DataFrame:
     parsed = with_fields(staged).select(
         *values,
         "run_id",
+        "file_path",
         F.struct(*staged.columns).alias(REJECTED_RECORD),
         F.when(F.col("fields").isNotNull(), has_text).alias("_has_text"),
     )
@@ -55,12 +57,12 @@ def screen_payloads(staged: DataFrame, entity: Entity) -> DataFrame:
 
 def _typed_names(columns: Iterable[str]) -> list[str]:
     """Target names, with underscores added to any that is taken."""
-    taken = ["run_id", REJECTED_RECORD, REJECT_REASON]
+    names = []
     for name in map(target_name, columns):
-        while name in taken:
+        while name in (*names, "run_id", "file_path", REJECTED_RECORD, REJECT_REASON):
             name += "_"
-        taken.append(name)
-    return taken[3:]
+        names.append(name)
+    return names
 
 
 def _with_expected_names(rows: DataFrame, column_lists: ColumnLists) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayline.errors import CommitConflict, MissingTable
+from quayline.errors import ColumnMismatch, CommitConflict, MissingTable
 from quayline.frames import no_rows
 from quayline.sources.locations import Location, without_wildcards
 from quayline.sources.manifest import Manifest
@@ -232,7 +232,10 @@ class Transaction:
             if any(before.get(label) != now.get(label) for label in changes):
                 raise CommitConflict(f"another job changed the same parts of {table!r}")
             parts = {label: folder for label, folder in (now | changes).items() if folder}
-            tables[table] = {"schema": self._schemas[table], "parts": parts}
+            schema = self._schemas[table]
+            if now.keys() - changes.keys():
+                schema = _widened(tables[table]["schema"], schema)
+            tables[table] = {"schema": schema, "parts": parts}
         return {"tables": tables, "streams": manifest.get("streams", {}) | self._batches}
 
 
@@ -245,6 +248,17 @@ def _parts_of(manifest: dict, table: str) -> dict[str, str]:
     return manifest.get("tables", {}).get(table, {}).get("parts", {})
 
 
+def _widened(stored: dict, added: dict) -> dict:
+    """One schema for old and new parts. A part reads the columns that it lacks as null."""
+    columns = {column["name"].lower(): column for column in stored["fields"]}
+    for column in added["fields"]:
+        known = columns.get(column["name"].lower(), column)["type"]
+        if isinstance(known, str) and known != column["type"]:
+            raise ColumnMismatch(f"{column['name']} is stored as {known}, not as {column['type']}")
+        columns[column["name"].lower()] = column
+    return stored | {"fields": list(columns.values())}
+
+
 def _as_parts(spark: SparkSession, table: dict) -> Parts:
     return Parts(spark, StructType.fromJson(table["schema"]), table["parts"])
 

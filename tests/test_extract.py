@@ -154,7 +154,9 @@ def test_a_database_applies_each_chunks_bounds_itself(frame, database):
 @pytest.mark.parametrize("ids", [[], [None], [None, -5, 0, 1000]])
 def test_a_whole_database_table_is_read_once(frame, database, ids):
     database.append(frame(zip(ids), "ID bigint"), "ITEMS")
-    assert rows(database.read_table("ITEMS", "ID")) == list(zip(ids))
+    result = replace(database, split_by="ID").query("SELECT * FROM ITEMS -- all of them")
+    assert rows(result) == list(zip(ids))
+    assert result.rdd.getNumPartitions() == (database.max_connections if any(ids) else 1)
 
 
 def test_a_database_does_not_show_its_secrets(database):

@@ -8,7 +8,7 @@ import pytest
 
 from quayline.operators import timelines
 from tests.tables import connect, data_folder
-from tests.test_plans import check_plan
+from tests.test_plans import check_selected_plans
 
 _ODD_PAYMENT = """
     CASE hash(payment_id) % 19 WHEN 0 THEN NULL WHEN 1 THEN 'NULL_VALUE' ELSE status END AS status,
@@ -86,14 +86,21 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(autouse=True)
-def small_keys_count_as_heavy(monkeypatch):
-    monkeypatch.setattr(timelines, "HEAVY_ROWS", 200)
+@pytest.fixture(scope="module", autouse=True)
+def small_keys_count_as_heavy():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(timelines, "HEAVY_ROWS", 200)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_dir):
+    return check_selected_plans(request, spark, odd_dir)
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_matches_its_sql(spark, odd_dir, name):
-    check_plan(spark, name, odd_dir)
+def test_plan_matches_its_sql(checks, name):
+    checks[name].result()
 
 
 def test_the_hot_key_is_spread_over_many_blocks_and_no_other_is(spark, odd_dir):

@@ -1,5 +1,6 @@
 """Every plan against its SQL definition, on the ledger dataset."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import duckdb
@@ -41,9 +42,22 @@ def check_plan(spark, name, folder):
     assert_matches_sql(PLANS[name](spark, folder), sql, folder, ignored)
 
 
+def check_selected_plans(request, spark, folder):
+    """Check the plans of a module's selected tests side by side, as they mostly wait."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = [test.callspec.params["name"] for test in tests if "name" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check_plan, spark, name, folder) for name in names}
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir):
+    return check_selected_plans(request, spark, data_dir)
+
+
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - WITHOUT_SQL))
-def test_plan_matches_its_sql(spark, data_dir, name):
-    check_plan(spark, name, data_dir)
+def test_plan_matches_its_sql(checks, name):
+    checks[name].result()
 
 
 def test_checksums_are_short_and_equal_only_in_sync(spark, data_dir):

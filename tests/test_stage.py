@@ -18,10 +18,10 @@ PARTS = Entity("parts", {"Part Id": "bigint", "Run_Id": "string", "Weight": "dec
 
 @pytest.fixture
 def records(frame):
-    def build(*payloads, entity="parts", run_id="a"):
+    def build(*payloads, entity="parts", file="file"):
         texts = (json.dumps(each) if isinstance(each, dict) else each for each in payloads)
         landed_at = datetime(2024, 1, 1)
-        return frame([(entity, run_id, "file", landed_at, text) for text in texts], STAGE_SCHEMA)
+        return frame([(entity, "a", file, landed_at, text) for text in texts], STAGE_SCHEMA)
 
     return build
 
@@ -58,26 +58,26 @@ def test_a_type_fits_from_exactly_95_percent_on(records):
     ]
 
 
-def test_entities_load_by_their_column_lists_and_only_once(lake, records, caplog):
+def test_each_file_loads_once_by_its_entitys_column_list(lake, records, caplog):
     first = records({"WEIGHT": "1.5", "PARTID": "1.0", "RUN_ID": "own"}, {"WEIGHT": "100"}, "{")
     first = first.union(records({}, entity="unlisted"))
     report = stage.load_entities(lake.warehouse, [PARTS], RUN, first)
     assert rows(report) == [("parts", "a", 1, 2, 0), ("unlisted", "a", 0, 1, 0)]
     assert "a run loaded no rows" in caplog.text
 
-    grown = first.union(records({"partid": "2"}, run_id="b"))
+    grown = first.union(records({"partid": "2"}, file="late"))
     report = stage.load_entities(lake.warehouse, [PARTS], RUN, grown)
-    assert rows(report) == [("parts", "b", 1, 0, 3)]
+    assert rows(report) == [("parts", "a", 2, 2, 3), ("unlisted", "a", 0, 1, 0)]
     parts = lake.warehouse.read("parts")
     assert parts.columns == ["partid", "run_id_", "weight", "run_id"]
-    assert rows(parts) == [(None, None, None, "b"), (1, "own", 1.5, "a")]
+    assert rows(parts) == [(None, None, None, "a"), (1, "own", 1.5, "a")]
     quarantine = lake.warehouse.read(stage.QUARANTINE)
     assert rows(quarantine.select("reject_reason", "rejected_record.payload")) == [
         ("no_column_list", "{}"),
         ("unreadable", "{"),
         ("weight", '{"WEIGHT": "100"}'),
     ]
-    assert lake.warehouse.read("row_counts").count() == 3
+    assert rows(lake.warehouse.read("row_counts").select("total_rows_loaded")) == [(0,), (2,)]
 
 
 def test_raw_loads_count_runs_that_left_nothing(lake, frame, records):
@@ -85,11 +85,11 @@ def test_raw_loads_count_runs_that_left_nothing(lake, frame, records):
         [("parts", "a"), ("parts", "lost"), ("other", "c")], "entity string, run_id string"
     )
     files = records({"ID": "1"}, '{"ID": 1}')
-    assert rows(stage.load_raw(lake.warehouse, "raw", RUN, files, audit)) == [
-        ("parts", "a", "file", 2, 1, 1, False),
-        ("parts", "lost", None, 0, 0, 0, True),
-    ]
-    assert stage.load_raw(lake.warehouse, "raw", RUN, files, audit).isEmpty()
+    for _ in range(2):
+        assert rows(stage.load_raw(lake.warehouse, "raw", RUN, files, audit)) == [
+            ("parts", "a", "file", 2, 1, 1, False),
+            ("parts", "lost", None, 0, 0, 0, True),
+        ]
     assert rows(lake.warehouse.read("raw").select(F.to_json("record"))) == [('{"ID":"1"}',)]
     counts = lake.warehouse.read("row_counts").select("run_id", "total_rows_loaded")
     assert rows(counts) == [("a", 1), ("lost", 0)]

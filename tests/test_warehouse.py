@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayline import Lake, frames
-from quayline.errors import CommitConflict, ConfigError, MissingTable
+from quayline.errors import ColumnMismatch, CommitConflict, ConfigError, MissingTable
 from quayline.session import concurrently
 from quayline.sources.locations import folder_name, scratch
 from tests.support import ITEM_SCHEMA, data_files, plan_of, rows
@@ -58,6 +58,16 @@ def test_writers_of_different_parts_all_get_in(spark, lake):
     assert rows(lake.warehouse.read("t")) == [(number,) for number in range(8)]
 
 
+def test_columns_can_come_and_go_but_not_change_their_type(frame, warehouse):
+    warehouse.put("t", frame([(1, "n")], ITEM_SCHEMA), "first")
+    warehouse.put("t", frame([(True, 2)], "flag boolean, id bigint"), "second")
+    with pytest.raises(ColumnMismatch, match="id is stored as long"):
+        warehouse.put("t", frame([("3",)], "id string"), "third")
+    assert rows(warehouse.read("t")) == [(1, "n", None), (2, None, True)]
+    warehouse.replace("t", frame([("3",)], "id string"))
+    assert rows(warehouse.read("t")) == [("3",)]
+
+
 def test_any_text_can_be_a_label(frame, warehouse):
     labels = ["", "007", "a/b", "a=b", "{A-1}", "*", "100%25", "..", "_hidden", "a b"]
     warehouse.put("t", frame(enumerate(labels), ITEM_SCHEMA), F.col("name"))
