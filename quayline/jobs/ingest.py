@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from quayline.frames import literal_rows
 from quayline.functions.columns import named, target_name
@@ -30,10 +31,8 @@ class Cursor:
     size: int
     offset: int
 
-    def watermark(self, target: DataFrame | None) -> Position:
+    def watermark(self, target: DataFrame) -> Position:
         """How far a target is loaded."""
-        if target is None:
-            return self.default
         return high_watermark(target, target_name(self.column), self.default)
 
     def increment(self, start: Position, clock: datetime) -> Increment:
@@ -52,7 +51,7 @@ class Ingested:
 
 def ingest(lake: Lake, entity: Entity, run: Run, source: DataFrame, cursor: Cursor) -> Ingested:
     """Extract the next increment, load it from the landed files, and check that no row is lost."""
-    start = cursor.watermark(_rows_of_other_runs(lake, entity, run))
+    start = _resume_position(lake, entity, run, cursor)
     return _ingest_from(start, lake, entity, run, source, cursor)
 
 
@@ -63,17 +62,17 @@ def catch_up(lake: Lake, entity: Entity, run: Run, source: DataFrame, cursor: Cu
     already. If the last one has ``rows_remaining``, the source has a gap wider than a run's
     reach, which only a backfill can cross.
     """
-    target = lake.warehouse.tables().get(entity.target)
-    taken = target.labels if target else set()
-    names = (f"{run.run_id}-{number}" for number in count(1))
-    start = cursor.watermark(target and target.read())
-    results = []
-    for name in (name for name in names if entity.run_label(name) not in taken):
-        results.append(_ingest_from(start, lake, entity, replace(run, run_id=name), source, cursor))
-        if not results[-1].rows_loaded:
-            break
+    taken = lake.warehouse.table(entity.target, StructType()).labels
+    numbered = (replace(run, run_id=f"{run.run_id}-{number}") for number in count(1))
+    new_runs = (each for each in numbered if entity.run_label(each.run_id) not in taken)
+    current = next(new_runs)
+    results = [ingest(lake, entity, current, source, cursor)]
+    start = results[0].start
+    while results[-1].rows_loaded:
         # The new watermark can only be in the part that was just added.
-        start = cursor.watermark(_rows_of_run(lake, entity, name))
+        start = cursor.watermark(_rows_of_run(lake, entity, current.run_id))
+        current = next(new_runs)
+        results.append(_ingest_from(start, lake, entity, current, source, cursor))
 
     stranded = source.where(named(cursor.column) > literal(start)).count()
     if stranded:
@@ -100,7 +99,7 @@ def ingest_with_lookback(
     A transaction that commits late carries a time behind the watermark, and a plain incremental
     run never sees it. Returns the loaded rows with their ``iteration`` and ``was_late``.
     """
-    watermark = cursor.watermark(_rows_of_other_runs(lake, entity, run))
+    watermark = _resume_position(lake, entity, run, cursor)
     lake.landing.run(entity, run.run_id).resume_at(watermark)
     ahead = cursor.increment(watermark, run.clock)
     increment = replace(ahead, start=watermark - lookback, include_start=True)
@@ -116,10 +115,20 @@ def _rows_of_run(lake: Lake, entity: Entity, run_id: str) -> DataFrame:
     return lake.warehouse.table(entity.target).only([entity.run_label(run_id)]).read()
 
 
-def _rows_of_other_runs(lake: Lake, entity: Entity, run: Run) -> DataFrame | None:
-    """A retry must not see its own first attempt, or it would take the next increment instead."""
-    target = lake.warehouse.tables().get(entity.target)
-    return target and target.without([entity.run_label(run.run_id)]).read()
+def _resume_position(lake: Lake, entity: Entity, run: Run, cursor: Cursor) -> Position:
+    """The watermark without the run's own rows, so that a retry does not take the next increment.
+
+    It is nearly always in the part that was added last. The other parts are searched only for
+    greater values, which Parquet's statistics rule out without any row being read.
+    """
+    target = lake.warehouse.table(entity.target, StructType())
+    labels = [label for label in target.folders if label != entity.run_label(run.run_id)]
+    column, found = target_name(cursor.column), None
+    for some in filter(None, (labels[-1:], labels[:-1])):
+        rows = target.only(some).read()
+        candidates = rows if found is None else rows.where(named(column) > literal(found))
+        found = high_watermark(candidates, column, found)
+    return cursor.default if found is None else found
 
 
 def _ingest_from(

@@ -6,12 +6,13 @@ again replaces that part, so a retry never adds rows.
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.errors import CountMismatch
-from quayline.frames import Lookup, counted
+from quayline.frames import Lookup, collect_settings, counted, literal_rows
 from quayline.jobs.logs import log_row_count, log_row_counts, logged_totals
 from quayline.model import Entity, Run
 from quayline.operators.shaping import REJECT_REASON, REJECTED_RECORD, bad_values, retype, screen
@@ -46,6 +47,13 @@ def load_run(lake: Lake, entity: Entity, run: Run, replace_table: bool = False)
     return loaded
 
 
+def load_waiting_runs(lake: Lake, entity: Entity, job: Run) -> dict[str, int]:
+    """Load every finished run that has no row count yet, and return the rows of each."""
+    finished = literal_rows(lake.spark, zip(lake.landing.finished_runs(entity)), "run_id string")
+    waiting = collect_settings(unlogged_runs(lake.warehouse, entity, finished), "runs")
+    return {run_id: load_run(lake, entity, replace(job, run_id=run_id)) for (run_id,) in waiting}
+
+
 def load_new_versions(
     lake: Lake, entity: Entity, run: Run, version: Sequence[str], overlap: Column
 ) -> int:
@@ -119,16 +127,13 @@ def quarantine_bad_records(
 def unloaded_runs(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> DataFrame:
     """The landed records of the runs that have no row in the target."""
     target = warehouse.tables().get(entity.target)
-    if target is None:
-        return landed
-    return _filter_by(landed, target.read().select("run_id").distinct(), "left_anti")
+    return landed if target is None else _without_runs_of(target.read(), landed)
 
 
 def unlogged_runs(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> DataFrame:
     """The landed records of the runs whose load never got as far as logging its row count."""
-    logged = logged_totals(warehouse, entity.row_count_table)
-    run_ids = logged.where(F.col("entity") == entity.name).select("run_id")
-    return _filter_by(landed, run_ids, "left_anti")
+    logged = logged_totals(warehouse, entity.row_count_table, entity.server)
+    return _without_runs_of(logged.where(F.col("entity") == entity.name), landed)
 
 
 def last_jobs(landed: DataFrame) -> DataFrame:
@@ -148,15 +153,22 @@ def last_jobs(landed: DataFrame) -> DataFrame:
 
 def without_superseded_jobs(landed: DataFrame) -> DataFrame:
     """The records that each run's last job landed."""
-    return _filter_by(landed, last_jobs(landed).select("run_id", "job_id"), "left_semi")
+    kept = Lookup(last_jobs(landed)).join(landed, ["run_id", "job_id"], "left_semi")
+    return kept.select(*landed.columns)
 
 
 def _run_labels(entity: Entity) -> Column:
     return F.concat(F.lit(entity.run_label("")), "run_id")
 
 
-def _filter_by(landed: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    return Lookup(ids).join(landed, ids.columns, how).select(*landed.columns)
+def _without_runs_of(table: DataFrame, landed: DataFrame) -> DataFrame:
+    """Unlike a join, a list of run ids lets both scans skip the files of all other runs."""
+
+    def is_run_of(rows: DataFrame) -> Column:
+        runs = collect_settings(rows.select("run_id").distinct(), "runs")
+        return F.col("run_id").isin([run_id for (run_id,) in runs])
+
+    return landed.where(~is_run_of(table.where(is_run_of(landed))))
 
 
 def _record_counts(good: Parts, bad: Parts) -> DataFrame:

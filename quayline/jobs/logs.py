@@ -86,10 +86,12 @@ def log_row_counts(
     commit.put(table, staged)
 
 
-def logged_totals(warehouse: Warehouse, table: str) -> DataFrame:
-    """The ``entity``, ``run_id`` and ``total_rows_loaded`` of the loads that have finished."""
-    schema = StructType.fromDDL("entity string, run_id string, total_rows_loaded bigint")
-    return warehouse.table(table, schema).read().select(*schema.names)
+def logged_totals(warehouse: Warehouse, table: str, server: str = "") -> DataFrame:
+    """The ``entity``, ``run_id`` and ``total_rows_loaded`` of the finished loads from a server."""
+    columns = "entity string, source_server string, run_id string, total_rows_loaded bigint"
+    entries = warehouse.table(table, StructType.fromDDL(columns)).read()
+    from_server = entries.where(F.col("source_server") == server)
+    return from_server.select("entity", "run_id", "total_rows_loaded")
 
 
 def _signed(totals: DataFrame, run: Run, server: str) -> DataFrame:

@@ -33,7 +33,7 @@ def literal(value: Position | Distance) -> Column:
     return interval(value) if isinstance(value, timedelta) else F.lit(value).cast("bigint")
 
 
-def high_watermark(target: DataFrame, column: str, default: Position) -> Position:
+def high_watermark(target: DataFrame, column: str, default: Position | None) -> Position | None:
     """The greatest value of a column. The default applies only if there is none: 0 stays 0."""
     greatest = target.agg(F.max(named(column))).first()[0]
     return default if greatest is None else greatest

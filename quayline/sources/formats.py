@@ -67,7 +67,11 @@ def stream_text_files(
     columns: Sequence[str],
     files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """Read the files that arrive anywhere below a folder as a stream of all-text rows."""
+    """Read the files that arrive anywhere below a folder as a stream of all-text rows.
+
+    Every file counts, so this is for folders that are only added to. A ``LandingArea`` also holds
+    replaced and unfinished files; follow that with ``load_waiting_runs``.
+    """
     reader = _configure(spark.readStream, file_format, columns)
     rows = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).load(folder)
     return _restore_empty_text(rows, file_format, columns)

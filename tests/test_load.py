@@ -31,6 +31,13 @@ def test_a_run_that_has_not_landed_cannot_be_loaded(lake):
         load.load_run(lake, ITEMS, RUN)
 
 
+def test_waiting_runs_are_loaded_once_and_unfinished_ones_not_at_all(lake, items):
+    extract(lake, ITEMS, RUN, items(1, 2))
+    lake.landing.run(ITEMS, "only started").resume_at(2)
+    assert load.load_waiting_runs(lake, ITEMS, RUN) == {"run-1": 2}
+    assert load.load_waiting_runs(lake, ITEMS, RUN) == {}
+
+
 def test_a_snapshot_that_fails_to_load_leaves_the_old_one(lake, frame, items):
     extract(lake, ITEMS, RUN, items(1))
     load.load_run(lake, ITEMS, RUN, replace_table=True)
@@ -116,6 +123,12 @@ def test_a_retried_ingest_takes_the_same_increment_or_none(lake, items):
     assert logged(lake) == [("run-1", 4), ("run-2", 4)]
 
 
+def test_a_backfill_does_not_move_the_watermark_back(lake, items):
+    lake.warehouse.put("items", items(7), "earlier")
+    lake.warehouse.put("items", items(2), "backfill")
+    assert ingest(lake, ITEMS, RUN, items(2, 7), Cursor("id", -1, size=2, offset=4)).start == 7
+
+
 def test_catching_up_stalls_at_a_gap_and_goes_on_once_it_is_filled(lake, items, caplog):
     cursor = Cursor("id", -1, size=2, offset=4)
     runs = catch_up(lake, ITEMS, RUN, items(0, 3, 9), cursor)
