@@ -30,7 +30,7 @@ class MissingTable(QuaylineError, LookupError):
 
 
 class CommitConflict(QuaylineError):
-    """Another job changed the same rows first. Nothing was committed, so retry the job."""
+    """The warehouse is not in the state that a change builds on, so nothing was committed."""
 
 
 class HealthCheckFailed(QuaylineError):

@@ -67,7 +67,8 @@ def mismatch_ranges(
         sides_differ().cast("int").alias("differing_keys"),
     )
     local = _gathered(keys, _LOCAL_BITS)
-    local_totals = _totals(local.withColumn("range_start", F.col("block")), "range_start")
+    # Using the same columns as the narrow ranges do lets both share one join and shuffle.
+    local_totals = local.groupBy("block").agg(F.min("range_start").alias("range_start"), *_sums())
     narrow = _final_ranges(local, range(0, _LOCAL_BITS, _CUT_BITS), max_keys)
     wide_bits = range(_LOCAL_BITS, _WIDEST_BITS + 1, _CUT_BITS)
     wide = _final_ranges(_gathered(local_totals, _WIDEST_BITS), wide_bits, max_keys)
@@ -83,10 +84,8 @@ def _gathered(ranges: DataFrame, bits: int) -> DataFrame:
     return ranges.withColumn("block", _start_of_range(F.lit(2**bits))).repartition("block")
 
 
-def _totals(ranges: DataFrame, *by: str) -> DataFrame:
-    return ranges.groupBy(*by).agg(
-        F.sum("key_count").alias("key_count"), F.sum("differing_keys").alias("differing_keys")
-    )
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("key_count", "differing_keys")]
 
 
 def _final_ranges(gathered: DataFrame, bits: Sequence[int], max_keys: int) -> DataFrame:
@@ -98,16 +97,12 @@ def _final_ranges(gathered: DataFrame, bits: Sequence[int], max_keys: int) -> Da
     width, keys, differing = F.col("range_width"), F.col("key_count"), F.col("differing_keys")
     reachable = [2**n for n in bits if n == _WIDEST_BITS or 2 ** (n + _CUT_BITS) > max_keys]
     widened = gathered.withColumn("range_width", F.explode(F.lit(reachable).cast("array<bigint>")))
-    ranges = _totals(
-        widened.withColumn("range_start", _start_of_range(width)),
-        "block",
-        "range_width",
-        "range_start",
-    )
     parent = Window.partitionBy("block", "range_width", _start_of_range(width * 2**_CUT_BITS))
     parent_is_cut = is_cut(F.sum(keys).over(parent), F.sum(differing).over(parent))
     return (
-        ranges.withColumn("is_reached", (width == 2**_WIDEST_BITS) | parent_is_cut)
+        widened.groupBy("block", "range_width", _start_of_range(width).alias("range_start"))
+        .agg(*_sums())
+        .withColumn("is_reached", (width == 2**_WIDEST_BITS) | parent_is_cut)
         .where(F.col("is_reached") & (differing > 0) & ~is_cut(keys, differing))
         .select("range_start", "range_width", "key_count", "differing_keys")
     )

@@ -70,7 +70,7 @@ class Warehouse:
 
     def __init__(self, root: Location) -> None:
         self.spark = root.spark
-        self._root = root
+        self._root = Location(root.spark, root.qualified_path())
         self._manifest = Manifest(root)
 
     def tables(self) -> dict[str, Parts]:
@@ -104,7 +104,8 @@ class Warehouse:
         with self.transaction() as commit:
             if name not in self.tables():
                 schema = self.spark.read.parquet(path).schema
-                commit.put(name, Parts(self.spark, schema, {WHOLE_TABLE: path}))
+                folders = {WHOLE_TABLE: Location(self.spark, path).qualified_path()}
+                commit.put(name, Parts(self.spark, schema, folders))
 
     def put(self, name: str, rows: DataFrame, label: str | Column) -> Parts:
         """Commit rows to a table under a label, and return them as stored."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quayline.errors import CommitConflict
 from quayline.functions.times import moment, month_label
 from quayline.sources.lake import Lake
 from quayline.sources.warehouse import Transaction
@@ -28,7 +29,10 @@ def commit_batches(stream: DataFrame, lake: Lake, name: str, step: BatchStep) ->
     warehouse = lake.warehouse
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        if number <= warehouse.last_batch(name):
+        committed = warehouse.last_batch(name)
+        if number < committed:
+            raise CommitConflict(f"the checkpoint of {name!r} is behind the warehouse or was lost")
+        if number == committed:
             # Stateful steps save their state only if the batch is read.
             batch.write.format("noop").mode("append").save()
             return

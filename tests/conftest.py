@@ -21,7 +21,8 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails gets another attempt.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the session's zone, so the tests use one with summer time.

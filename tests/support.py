@@ -74,7 +74,7 @@ def entry(table_id: int, side: str, **changes: object) -> tuple:
 
 
 def data_files(folder: str) -> list[Path]:
-    return sorted(Path(folder).rglob("part-*"))
+    return sorted(Path(folder.removeprefix("file:")).rglob("part-*"))
 
 
 def failing_at(source: DataFrame, key: int) -> DataFrame:

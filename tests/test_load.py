@@ -2,6 +2,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from quayline import Entity
 from quayline.errors import CountMismatch, OvertakenRun, UnfinishedRun
@@ -123,6 +124,19 @@ def test_a_retried_ingest_takes_the_same_increment_or_none(lake, items):
     assert logged(lake) == [("run-1", 4), ("run-2", 4)]
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, lake):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    source = spark.range(50_000, numPartitions=2).selectExpr("id", "'n' AS name")
+    flaky = source.mapInArrow(dying_once, ITEM_SCHEMA)
+    extract(lake, ITEMS, RUN, flaky)
+    assert load.load_run(lake, ITEMS, RUN) == 50_000
+    assert lake.warehouse.read("items").select("id").distinct().count() == 50_000
+
+
 def test_a_backfill_does_not_move_the_watermark_back(lake, items):
     lake.warehouse.put("items", items(7), "earlier")
     lake.warehouse.put("items", items(2), "backfill")

@@ -60,6 +60,13 @@ def test_a_repeated_batch_is_not_merged_twice(lake, deliver):
     assert rows(lake.warehouse.read("newest").select("id", "name", "seen")) == [(1, "b", 3)]
 
 
+def test_a_stream_that_has_lost_its_checkpoint_stops_rather_than_skip_rows(lake, deliver):
+    with lake.warehouse.transaction() as commit:
+        commit.record_batch("append_items", 5)
+    with pytest.raises(Exception, match="behind the warehouse"):
+        deliver(partial(loading.append_landed, lake=lake, entity=ITEMS), LANDED_SCHEMA, [landed(1)])
+
+
 def test_redeliveries_are_remembered_across_a_crash(lake, deliver):
     schema = "id string, body string"
     job = partial(documents.drop_redelivered, lake=lake, table="states", identity="id", text="body")
