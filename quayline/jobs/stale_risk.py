@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,7 +13,7 @@ from quayline.functions.columns import or_zero
 from quayline.functions.times import MINUTE, elapsed, moment
 from quayline.operators.health import READING_ORDER
 from quayline.operators.health_trends import with_staleness
-from quayline.operators.timelines import Timeline
+from quayline.operators.timelines import Timeline, along_timelines, heavy_keys
 from quayline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,11 +38,13 @@ def examples(log: DataFrame, catalog: DataFrame, target_server: str) -> DataFram
     def against_threshold(minutes: Column) -> Column:
         return F.log1p(F.greatest(minutes, F.lit(0))) - F.log1p(F.greatest("threshold", F.lit(0)))
 
-    history = Timeline.splitting_heavy_keys(log, "table_id", READING_ORDER).scan(
-        readings.distinct(),
+    with_history = partial(
+        Timeline.scan,
         previous=["is_stale", "lag_minutes", "max_datetime"],
         totals={"seen": F.lit(1), "seen_stale": stale},
     )
+    heavy = heavy_keys(log, "table_id")
+    history = along_timelines(with_history, readings.distinct(), "table_id", READING_ORDER, heavy)
     was_stale = F.col("previous.is_stale").eqNullSafe(True)
     stale_before = F.col("seen_stale") - stale
     fresh_before = F.col("seen") - 1 - stale_before

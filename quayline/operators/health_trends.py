@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from quayline.operators.health import (
     run_readings,
     target_entries,
 )
-from quayline.operators.timelines import Timeline
+from quayline.operators.timelines import Timeline, along_timelines, heavy_keys
 from quayline.operators.versions import newest
 
 _READING = ("table_id", *READING_ORDER)
+_CHECK_ORDER = ("time", "run_id")
 
 
 def alarm_episodes(log: DataFrame, catalog: DataFrame, target_server: str) -> DataFrame:
@@ -34,17 +36,21 @@ def alarm_episodes(log: DataFrame, catalog: DataFrame, target_server: str) -> Da
             (F.col("row_count_alarm") == 1).alias("alarms"),
         )
     )
-    timeline = Timeline.splitting_heavy_keys(log, "table_id", ["time", "run_id"])
-    alarming = timeline.scan(checks, previous=["alarms"], following=["time"]).where("alarms")
     starts = (~F.col("previous.alarms").eqNullSafe(True)).cast("int")
+
+    def numbered_alarms(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        alarming = timeline.scan(rows, previous=["alarms"], following=["time"]).where("alarms")
+        return timeline.scan(alarming, totals={"episode": starts})
+
+    heavy = heavy_keys(log, "table_id")
     return (
-        timeline.scan(alarming, totals={"episode": starts})
+        along_timelines(numbered_alarms, checks, "table_id", _CHECK_ORDER, heavy)
         .groupBy("table_id", F.col("episode").cast("int").alias("episode_number"))
         .agg(
             F.min("time").alias("started_at"),
             F.max("time").alias("last_alarm_at"),
             F.count("*").alias("alarm_count"),
-            F.max_by("following.time", F.struct(*timeline.order)).alias("recovered_at"),
+            F.max_by("following.time", F.struct(*_CHECK_ORDER)).alias("recovered_at"),
         )
     )
 
@@ -71,9 +77,10 @@ def count_movements(log: DataFrame, target_server: str) -> DataFrame:
         .when((target_change == 0) & (source_change > 0), "target_stalled")
         .when(overshot, "target_overshot")
     )
+    with_previous = partial(Timeline.scan, previous=["source", "target"])
+    heavy = heavy_keys(log, "table_id")
     return (
-        Timeline.splitting_heavy_keys(log, "table_id", ["time", "run_id"])
-        .scan(checks, previous=["source", "target"])
+        along_timelines(with_previous, checks, "table_id", _CHECK_ORDER, heavy)
         .select(
             "table_id",
             "run_id",
@@ -104,10 +111,11 @@ def with_staleness(log: DataFrame, catalog: DataFrame, target_server: str) -> Da
 
 
 def staleness_changes(readings: DataFrame) -> DataFrame:
-    """The distinct readings at which ``is_stale`` flips. Every table starts out fresh."""
-    timeline = Timeline.splitting_heavy_keys(readings, "table_id", READING_ORDER)
+    """The readings at which ``is_stale`` flips. Every table starts out fresh."""
+    with_previous = partial(Timeline.scan, previous=["is_stale"])
+    heavy = heavy_keys(readings, "table_id")
     return (
-        timeline.scan(readings.distinct(), previous=["is_stale"])
+        along_timelines(with_previous, readings, "table_id", READING_ORDER, heavy)
         .where(F.col("is_stale") != F.col("previous.is_stale").eqNullSafe(True))
         .select(*readings.columns)
     )

@@ -11,28 +11,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.frames import Lookup
-from quayline.functions.columns import or_zero
 from quayline.functions.times import DAY, MINUTE, elapsed
 from quayline.operators.health import READING_ORDER
-from quayline.operators.timelines import Timeline
+from quayline.operators.timelines import Timeline, along_timelines, heavy_keys
 
 _READING = ("table_id", "job_id", "log_datetime", "max_datetime")
 
 
 def replication_delays(log: DataFrame, target_server: str) -> DataFrame:
     """For each source reading, when the target was first seen to have caught up with it."""
-    timeline = Timeline.splitting_heavy_keys(log, "table_id", READING_ORDER, DAY)
     readings = (
         log.where(F.col("max_datetime").isNotNull())
         .select(*_READING, (F.col("environment") == target_server).alias("is_target"))
         .distinct()
-        .withColumn("day", F.lit(0) if timeline.block is None else or_zero(timeline.block))
     )
-    if timeline.block is not None:
-        of_heavy_tables = readings.where(timeline.block.isNotNull())
-        readings = readings.unionByName(_asking_a_later_day(of_heavy_tables))
+    heavy = heavy_keys(log, "table_id")
     return (
-        _answered_within_days(readings)
+        along_timelines(_answered, readings, "table_id", READING_ORDER, heavy, DAY)
         .groupBy(*_READING)
         .agg(F.min("caught_up_at").alias("caught_up_at"))
         .withColumn("delay_minutes", elapsed(F.col("log_datetime"), F.col("caught_up_at"), MINUTE))
@@ -46,8 +41,16 @@ def replication_delays(log: DataFrame, target_server: str) -> DataFrame:
     )
 
 
+def _answered(timeline: Timeline, readings: DataFrame) -> DataFrame:
+    """An ordinary table is searched as if it had a single day, a heavy one day by day."""
+    if timeline.block is None:
+        return _answered_within_days(readings.withColumn("day", F.lit(0)))
+    by_day = readings.withColumn("day", timeline.block)
+    return _answered_within_days(by_day.unionByName(_asking_a_later_day(by_day)))
+
+
 def _asking_a_later_day(readings: DataFrame) -> DataFrame:
-    """A heavy table's source readings again, moved to the first later day that can answer them.
+    """The source readings again, moved to the first later day that can answer them.
 
     The list that is searched has one element per day of the calendar.
     """

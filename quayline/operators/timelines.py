@@ -4,7 +4,7 @@ A window sends all rows of a key to one task. Here a long timeline is cut into b
 scanned in parallel, and only one summary row per block is put in order across the whole key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -26,29 +26,14 @@ _BLOCK = "_block"
 class Timeline:
     """Rows ordered within non-null keys.
 
-    ``block`` must not decrease along the order. Where it is null, or if there is none, a key's
-    rows are scanned in one piece. Blocks change where the work is done, never its result.
+    ``block`` must not be null or decrease along the order. Without one, a key's rows are scanned
+    in one piece. Blocks change where the work is done, never its result.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     block: Column | None = None
 
-    @classmethod
-    def splitting_heavy_keys(
-        cls, sample: DataFrame, key: str, order: Sequence[str], period: timedelta = HOUR
-    ) -> "Timeline":
-        """Cut the keys that are heavy in ``sample`` into periods of the first order column.
-
-        This costs one pass over the key column. Without heavy keys, scans are plain windows.
-        """
-        frequent = frequent_values(sample, [key], HEAVY_SHARE)
-        heavy = frequent.where(F.col("estimated_rows") >= HEAVY_ROWS)
-        typed = heavy.select(F.col("key_value").cast(sample.schema[key].dataType))
-        values = [value for (value,) in typed.collect()]
-        block = F.when(F.col(key).isin(values), period_number(F.col(order[0]), period))
-        return cls([key], order, block if values else None)
-
     def scan(
         self,
         rows: DataFrame,
@@ -81,7 +66,7 @@ class Timeline:
         joined_up = {name: F.coalesce(name, carried[name]) for name in added}
         joined_up |= {name: F.col(name) + or_zero(carried[name]) for name in totals}
         return (
-            scanned.join(self._carried(rows, previous, following, totals), parts, "left")
+            scanned.join(self._carried(rows, previous, following, totals), parts)
             .withColumns(joined_up)
             .drop(_BLOCK, "_carried")
         )
@@ -104,5 +89,32 @@ class Timeline:
         if following:
             first_row = F.min_by(F.struct(*following), position)
             carried.append(F.lead(first_row).over(across).alias("following"))
-        blocks = rows.where(F.col(_BLOCK).isNotNull()).groupBy(*self.keys, _BLOCK)
-        return blocks.agg(F.struct(*carried).alias("_carried"))
+        return rows.groupBy(*self.keys, _BLOCK).agg(F.struct(*carried).alias("_carried"))
+
+
+def heavy_keys(rows: DataFrame, key: str) -> list:
+    """The values of a column that are too frequent for one task, found in one pass over it."""
+    heavy = frequent_values(rows, [key], HEAVY_SHARE).where(F.col("estimated_rows") >= HEAVY_ROWS)
+    typed = heavy.select(F.col("key_value").cast(rows.schema[key].dataType))
+    return [value for (value,) in typed.take(int(2 / HEAVY_SHARE))]
+
+
+def along_timelines(
+    step: Callable[[Timeline, DataFrame], DataFrame],
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    heavy: Sequence,
+    period: timedelta = HOUR,
+) -> DataFrame:
+    """Apply a step that works key by key, giving it the right timeline for each key's size.
+
+    Ordinary keys get plain windows and so a single shuffle. The ``heavy`` ones are cut into
+    periods of the first order column, and lose their repeated rows, which would share a block.
+    """
+    is_heavy = F.col(key).isin(heavy)
+    ordinary = step(Timeline([key], order), rows.where(~is_heavy))
+    if not heavy:
+        return ordinary
+    in_blocks = Timeline([key], order, period_number(F.col(order[0]), period))
+    return ordinary.unionByName(step(in_blocks, rows.where(is_heavy).distinct()))

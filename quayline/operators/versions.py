@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.columns import named
 from quayline.model import LINEAGE
-from quayline.operators.timelines import Timeline
+from quayline.operators.timelines import Timeline, along_timelines, heavy_keys
 
 # The order in which extraction jobs saw the rows of one key.
 LOAD_ORDER = ("job_run_at", "job_id")
@@ -56,14 +56,14 @@ def without_copies(target: DataFrame) -> DataFrame:
 
 def version_history(target: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """One row per change of the tracked columns, valid from its load until the next change."""
-    timeline = Timeline.splitting_heavy_keys(target, key, LOAD_ORDER)
-    rows = target.select(key, *tracked, *LINEAGE)
-    if timeline.block is not None:
-        # Copies never start a version, but a heavy key's copies would all share one block.
-        rows = rows.distinct()
     is_change = ~F.col("previous").eqNullSafe(F.struct(*tracked))
-    changes = timeline.scan(rows, previous=tracked).where(is_change)
-    versions = timeline.scan(changes, following=["job_run_at"], totals={"number": F.lit(1)})
+
+    def numbered_changes(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        changes = timeline.scan(rows, previous=tracked).where(is_change)
+        return timeline.scan(changes, following=["job_run_at"], totals={"number": F.lit(1)})
+
+    narrow = target.select(key, *tracked, *LINEAGE)
+    versions = along_timelines(numbered_changes, narrow, key, LOAD_ORDER, heavy_keys(target, key))
     return versions.select(
         key,
         F.col("number").cast("int").alias("version_number"),

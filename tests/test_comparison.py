@@ -65,7 +65,7 @@ def test_blocks_do_not_change_what_a_timeline_gives(frame, values):
         result = timeline.scan(table, ["value"], ["value"], {"total": F.col("value")})
         return rows(result.select("n", "previous", "following", "total"))
 
-    assert scanned(F.when(F.col("key") > 0, F.floor(F.col("n") / 4))) == scanned(None)
+    assert scanned(F.floor(F.col("n") / 4)) == scanned(None)
 
 
 def test_a_comparison_reads_only_the_columns_that_it_needs(spark, data_dir):

@@ -5,6 +5,7 @@ place and extreme in others, and nulls, ties and repeated rows are everywhere.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayline.operators import timelines
 from tests.tables import connect, data_folder
@@ -105,8 +106,12 @@ def test_plan_matches_its_sql(checks, name):
 
 def test_the_hot_key_is_spread_over_many_blocks_and_no_other_is(spark, odd_dir):
     payments = spark.read.parquet(f"{odd_dir}/wh_payments.parquet")
-    timeline = timelines.Timeline.splitting_heavy_keys(payments, "payment_id", ["job_run_at"])
-    blocks = payments.where(timeline.block.isNotNull()).groupBy("payment_id", timeline.block)
-    sizes = blocks.count().collect()
-    assert {block.payment_id for block in sizes} == {-7}
-    assert max(block["count"] for block in sizes) < 25
+    heavy = timelines.heavy_keys(payments, "payment_id")
+    assert heavy == [-7]
+
+    def group_sizes(timeline, rows):
+        block = F.lit(timeline.block).alias("block")
+        return rows.groupBy(*timeline.keys, block).count().select("count")
+
+    sizes = timelines.along_timelines(group_sizes, payments, "payment_id", ["job_run_at"], heavy)
+    assert max(size for (size,) in sizes.collect()) < 25
