@@ -153,7 +153,9 @@ def _engine(
 ) -> SqlEngine:
     if connection:
         settings = json.loads(_read(spark, connection))
-        return Database(spark, settings.pop("url"), settings)
+        if "url" not in settings:
+            raise ConfigError(f"{connection} has no JDBC url")
+        return Database(spark, settings.pop("url"), {k: str(v) for k, v in settings.items()})
     tables = Dataset(spark, options.tables).views() if options.tables else {}
     return SparkSql(spark, {**tables, **views})
 
