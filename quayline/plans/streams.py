@@ -26,7 +26,8 @@ def append_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None
     """Load each file of landed payments once, as it arrives."""
     lake = lake or Lake.scratch(spark)
     job = partial(loading.append_landed, lake=lake, entity=PAYMENTS, keep=["record_id"])
-    replay(landed_payments(Dataset(spark, data_dir)), job, split_by="job_id")
+    landed = landed_payments(Dataset(spark, data_dir))
+    replay(landed, job, lake.inbox(PAYMENTS.target), split_by="job_id")
     return lake.warehouse.read(PAYMENTS.target)
 
 
@@ -38,7 +39,8 @@ def newest_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None
     job = partial(
         loading.upsert_landed, lake=lake, entity=PAYMENTS, table=table, keep=["record_id"]
     )
-    replay(landed_payments(Dataset(spark, data_dir)), job, split_by="job_id")
+    landed = landed_payments(Dataset(spark, data_dir))
+    replay(landed, job, lake.inbox(table.name), split_by="job_id")
     return lake.warehouse.read(table.name).select(
         "payment_id", "record_id", "status", "amount", "modified_at", "run_id", *totals
     )
@@ -50,7 +52,7 @@ def distinct_tickets(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     job = partial(
         documents.drop_redelivered, lake=lake, table=table, identity="object_id", text="doc_json"
     )
-    replay(Dataset(spark, data_dir)["ticket_docs"], job, split_by="fetched_at")
+    replay(Dataset(spark, data_dir)["ticket_docs"], job, lake.inbox(table), split_by="fetched_at")
     return lake.warehouse.read(table).select("object_id", "doc_sha256", "fetched_at")
 
 
@@ -59,7 +61,7 @@ def routed_records(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
     entities = [config.name for config in read_configs(data["entity_configs"])]
     job = partial(loading.route_staged, lake=lake, entities=entities)
-    replay(data["staged_records"], job, split_by="file_path")
+    replay(data["staged_records"], job, lake.inbox("stage"), split_by="file_path")
 
     tables, shown = lake.warehouse.tables(), ("entity", "run_id", "landed_at")
     routed = [tables[DEAD_LETTERS].read().select(*shown, F.col("reason").alias("route"))]
@@ -81,7 +83,8 @@ def shipment_totals(spark: SparkSession, data_dir: str, lake: Lake | None = None
         documents.total_by_slice, lake=lake, table=table, times=times, minutes=50, totals=totals
     )
     shipments = Dataset(spark, data_dir)["shipment_docs"]
-    replay(shipments.select("object_id", *times, "declared_value"), job, split_by="object_id")
+    narrow = shipments.select("object_id", *times, "declared_value")
+    replay(narrow, job, lake.inbox(table), split_by="object_id")
     return lake.warehouse.read(table)
 
 
@@ -89,7 +92,8 @@ def paired_readings(spark: SparkSession, data_dir: str, lake: Lake | None = None
     """Pair each target reading with the source readings of the hour before it."""
     lake, hour = lake or Lake.scratch(spark), timedelta(hours=1)
     job = partial(health.pair_readings, lake=lake, target_server=TARGET_SERVER, within=hour)
-    replay(Dataset(spark, data_dir)["measurement_log"], job, split_by="job_id")
+    log = Dataset(spark, data_dir)["measurement_log"]
+    replay(log, job, lake.inbox(health.PAIRS), split_by="job_id")
     return lake.warehouse.read(health.PAIRS).drop("target_logged_at")
 
 
@@ -98,7 +102,7 @@ def alarm_transitions(spark: SparkSession, data_dir: str, lake: Lake | None = No
     data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
     catalog = data["check_catalog"]
     job = partial(health.notify_staleness, catalog=catalog, lake=lake, target_server=TARGET_SERVER)
-    replay(data["measurement_log"], job, split_by="job_id")
+    replay(data["measurement_log"], job, lake.inbox(health.TRANSITIONS), split_by="job_id")
     return lake.warehouse.read(health.TRANSITIONS)
 
 
@@ -106,5 +110,6 @@ def landing_sessions(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     """Find each entity's bursts of arriving files, which end after half an hour of quiet."""
     lake = lake or Lake.scratch(spark)
     job = partial(loading.track_sessions, lake=lake, quiet=timedelta(minutes=30))
-    replay(Dataset(spark, data_dir)["staged_records"].drop("payload"), job, split_by="file_path")
+    arrivals = Dataset(spark, data_dir)["staged_records"].drop("payload")
+    replay(arrivals, job, lake.inbox(loading.SESSIONS), split_by="file_path")
     return lake.warehouse.read(loading.SESSIONS)

@@ -10,7 +10,7 @@ from quayline.sources.warehouse import Warehouse
 
 
 class Lake:
-    """A landing area, a warehouse, models and stream checkpoints under one shared folder."""
+    """A landing area, a warehouse, models and the files of streams under one shared folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -27,6 +27,10 @@ class Lake:
         """Where to save another version of a trained model."""
         return (self.root / "models" / folder_name(name) / uuid4().hex).path
 
+    def inbox(self, stream_name: str) -> Location:
+        """Where files can be delivered to a stream."""
+        return self.root / "inboxes" / folder_name(stream_name)
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream keeps its progress and state."""
         return (self.root / "checkpoints" / folder_name(stream_name)).path

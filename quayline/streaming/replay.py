@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayline.sources.locations import scratch
+from quayline.sources.locations import Location
 from quayline.streaming.sinks import drain
 
 DELIVERIES = 3
@@ -15,6 +15,7 @@ DELIVERIES = 3
 def replay(
     rows: DataFrame,
     job: Callable[[DataFrame], DataStreamWriter],
+    inbox: Location,
     split_by: str,
     deliveries: int = DELIVERIES,
 ) -> None:
@@ -22,11 +23,13 @@ def replay(
 
     Rows are dealt out by a hash of ``split_by``, so they arrive in no particular order. The job
     is stopped between deliveries, and picks up from its checkpoint as a scheduled one would.
+    Deliveries that are in ``inbox`` already are not made again, so a replay can be repeated.
     """
     spark = rows.sparkSession
-    inbox = scratch(spark, "inbox")
     delivery = F.pmod(F.xxhash64(split_by), F.lit(deliveries))
     for number in range(deliveries):
-        rows.where(delivery == number).write.parquet((inbox / f"delivery_{number}").path)
+        folder = inbox / f"delivery_{number}"
+        if not (folder / "_SUCCESS").exists():
+            rows.where(delivery == number).write.parquet(folder.path)
         arrivals = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         drain(job(arrivals.parquet(inbox.path)))

@@ -6,14 +6,16 @@ from importlib import import_module
 import duckdb
 import pytest
 
+from quayline import Lake
 from quayline.cli import available_plans
 from quayline.plans import extraction, health, reconciliation
 from quayline.plans.documents_sql import SHIPMENT_BATCHES
 from quayline.plans.extraction_sql import CHANGED_PAYMENTS, NEW_PAYMENTS
 from quayline.plans.reconciliation_sql import CHUNKS_IN_SYNC
 from quayline.plans.streams_sql import DISTINCT_TICKETS
+from quayline.session import concurrently
 from tests.support import rows
-from tests.tables import assert_matches_sql, connect
+from tests.tables import assert_matches_sql, connect, data_folder
 
 PLANS = available_plans()
 
@@ -32,14 +34,26 @@ WITHOUT_SQL = {
     *(name for name in PLANS if name.startswith("estimates.")),
 }
 
+# Plans that change a table, where doing the work twice would show in the result.
+REPEATED = [
+    "health.health_check",
+    "loading.append_landed_runs",
+    "loading.ingest_late_payments",
+    "loading.ingest_payments",
+    "loading.merge_payments",
+    "loading.replace_accounts",
+    "reconciliation.repair_payments",
+    "streams.append_payments",
+]
 
-def check_plan(spark, name, folder):
+
+def check_plan(spark, name, folder, *lake):
     module, function = name.split(".")
     sql, ignored = PARTLY_OPEN.get(name) or (
         getattr(import_module(f"quayline.plans.{module}_sql"), function.upper()),
         [],
     )
-    assert_matches_sql(PLANS[name](spark, folder), sql, folder, ignored)
+    assert_matches_sql(PLANS[name](spark, folder, *lake), sql, folder, ignored)
 
 
 def check_selected_plans(request, spark, folder):
@@ -60,6 +74,14 @@ def test_plan_matches_its_sql(checks, name):
     checks[name].result()
 
 
+def test_running_a_plan_again_on_its_lake_changes_nothing(spark, tmp_path):
+    def check_twice(name):
+        for _ in range(2):
+            check_plan(spark, name, data_folder("sf0.001"), Lake(spark, str(tmp_path / name)))
+
+    concurrently(check_twice, REPEATED)
+
+
 def test_checksums_are_short_and_equal_only_in_sync(spark, data_dir):
     for chunk in reconciliation.chunk_checksums(spark, data_dir).collect():
         assert 0 < len(chunk.src_checksum) <= 64 and 0 < len(chunk.tgt_checksum) <= 64
