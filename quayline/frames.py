@@ -1,10 +1,10 @@
 """General DataFrame helpers, each with an explicit bound on what it moves or holds."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,22 +71,32 @@ def log_findings(logger: logging.Logger, headline: str, findings: DataFrame) ->
     return bool(shown)
 
 
-class Lookup:
+class Staged:
+    """Rows that are computed once, counted, and kept in shared scratch space.
+
+    What reads them no longer depends on the plan or on the executors that made them.
+    """
+
+    def __init__(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> None:
+        self.folder = scratch(rows.sparkSession, "staged")
+        observed, row_count = counted(rows)
+        observed.write.options(**options or {}).parquet(self.folder.path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self.folder.path)
+        self.row_count = row_count()
+
+
+class Lookup(Staged):
     """The smaller side of a join whose other side may have a very hot key.
 
-    Its size is measured, not guessed: it is written to shared scratch space, which also keeps
-    it from being computed again. Within the limits it is broadcast, and the large side never
+    Its size is measured, not guessed: it is staged without compression or dictionaries, so the
+    files are as large as the values. Within the limits it is broadcast, and the large side never
     moves. Beyond them the join shuffles two plain scans, which is the shape in which adaptive
     execution splits a hot key over many tasks.
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        folder = scratch(rows.sparkSession, "lookup")
-        observed, row_count = counted(rows)
-        observed.write.parquet(folder.path)
-        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-        self.row_count = row_count()
-        self.is_small = fits_broadcast(self.row_count, folder.size())
+        super().__init__(rows, {"compression": "none", "parquet.enable.dictionary": "false"})
+        self.is_small = fits_broadcast(self.row_count, self.folder.size())
 
     def join(self, large: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
         """``large`` joined with the lookup rows on its right."""
@@ -96,3 +106,27 @@ class Lookup:
 def fits_broadcast(row_count: int, stored_bytes: int) -> bool:
     """Whether a table of this measured size may be sent to every executor."""
     return row_count <= MAX_BROADCAST_ROWS and stored_bytes <= MAX_BROADCAST_BYTES
+
+
+def numbered(rows: DataFrame, within: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's position in its group, from 0 without gaps, however large a group is.
+
+    The rows are cut into ranges of the whole sort order and numbered inside each range. Only the
+    ranges' sizes meet in a window, so no task holds a group.
+    """
+    ranges = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    placed = Staged(
+        ranges.select(
+            F.struct("*").alias("row"),
+            F.struct(*within).alias("group"),
+            F.spark_partition_id().alias("range"),
+            F.monotonically_increasing_id().alias("place"),
+        )
+    ).rows
+    runs = placed.groupBy("group", "range").agg(
+        F.count("*").alias("size"), F.min("place").alias("first")
+    )
+    before = F.sum("size").over(Window.partitionBy("group").orderBy("range")) - F.col("size")
+    shifts = Lookup(runs.select("group", "range", (before - F.col("first")).alias("shift")))
+    position = F.col("place") + F.col("shift")
+    return shifts.join(placed, ["group", "range"]).select("row.*", position.alias(name))

@@ -3,6 +3,7 @@
 import re
 import tempfile
 from functools import cached_property
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,11 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> "Location":
+        """The location of a file as Spark reports it, with its special characters escaped."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
