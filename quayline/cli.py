@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from quayline.config import NOT_SET, EntityConfig, Overrides
 from quayline.errors import ConfigError, QuaylineError
 from quayline.jobs.configured_extract import Extraction
 from quayline.jobs.configured_load import load_entity, views_before_run
-from quayline.jobs.documents import extract_documents
+from quayline.jobs.documents import extract_configured
 from quayline.model import Run
 from quayline.session import build_session
 from quayline.sources.database import Database
@@ -93,9 +94,8 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     lake, config, run = _job(spark, options)
     entity = config.entity(options.server)
     if config.is_collection:
-        selection = config.document_selection(run.clock.date())
-        collection = _collection(spark, options, config)
-        landed = extract_documents(lake, entity, run, collection, selection)
+        collection = partial(_collection, spark, options, config)
+        landed = extract_configured(lake, config, run, options.server, run.clock.date(), collection)
     else:
         earlier = views_before_run(lake, entity, run)
         kind = options.watermark_type or config.watermark.get("type")
@@ -108,7 +108,8 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
             overrides=Overrides.parse(options.start, kind, options.time_format, options.offset),
             parameters=_parameters(options),
         ).land_in(lake)
-    logger.info("landed %d rows in %s", landed.row_count, landed.folder.path)
+    if landed:
+        logger.info("landed %d rows in %s", landed.row_count, landed.folder.path)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -9,8 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from quayline.errors import ConfigError
-from quayline.frames import collect_settings
-from quayline.functions.landed_text import is_declarable
+from quayline.functions.landed_text import is_scalar
 from quayline.model import Entity
 from quayline.operators.increments import Position
 from quayline.operators.slicing import BATCH_SIZE, DateRange
@@ -29,6 +28,10 @@ _SQL_TYPE_NAMES = {
     "boolean": r"bool(ean)?",
     "date": r"date",
     "timestamp": r"datetime2?|timestamp(_ntz)?",
+    "timestamp_tz": r"timestamp_?l?tz|datetimeoffset|timestamp with( local)? time zone",
+    "time": r"time",
+    "binary": r"(var)?binary|bytea|blob",
+    "variant": r"variant|object|array|jsonb?",
 }
 
 
@@ -158,9 +161,9 @@ class EntityConfig:
 
     @property
     def column_list(self) -> Mapping[str, str] | None:
-        """The target's columns, if there are any and all have a type that can be restored."""
+        """The target's columns, if there are any and all have a plain scalar type."""
         columns = _section(self.target, "target_column_list")
-        return columns if columns and all(map(is_declarable, columns.values())) else None
+        return columns if columns and all(map(is_scalar, columns.values())) else None
 
     def target_entity(self) -> Entity:
         """The entity as far as a load needs it: its columns and tables."""
@@ -168,6 +171,8 @@ class EntityConfig:
             "row_count_table": self.target.get("row_count_table"),
             "audit_table": self.document.get("audit_table"),
             "null_marker": self.source.get("null_marker"),
+            "server_column": self.target.get("server_column"),
+            "gather": self.chunk.get("gather"),
         }
         table = (self.target.get("target_schema"), self.target.get("target_table") or self.name)
         columns = _section(self.target, "target_column_list")
@@ -227,20 +232,25 @@ class EntityConfig:
 
 def read_configs(table: DataFrame) -> list[EntityConfig]:
     """The configs in a table of ``entity`` and ``config_json``. An unreadable one is empty."""
+    return [_parsed(*row) for row in table.select("entity", "config_json").toLocalIterator()]
 
-    def parsed(name: str, text: str) -> EntityConfig:
-        try:
-            return EntityConfig.parse(text, name)
-        except ConfigError:
-            return EntityConfig(name)
 
-    rows = collect_settings(table.select("entity", "config_json"), "configs")
-    return [parsed(*row) for row in rows]
+def read_jobs(table: DataFrame, kind: str) -> list[tuple[EntityConfig, str]]:
+    """The configs of one ``kind`` in such a table, each with its ``source_server``."""
+    rows = table.where(table["kind"] == kind).select("entity", "config_json", "source_server")
+    return [(_parsed(name, text), server) for name, text, server in rows.toLocalIterator()]
+
+
+def _parsed(name: str, text: str) -> EntityConfig:
+    try:
+        return EntityConfig.parse(text, name)
+    except ConfigError:
+        return EntityConfig(name)
 
 
 def declared_type(spelling: str) -> str:
     """The column type for a SQL spelling such as ``VARCHAR(50)``. An unknown one stays as it is."""
-    name, _, rest = spelling.lower().partition("(")
+    name, rest = re.sub(r"\s*\(.*\)", "", spelling.lower()), spelling.partition("(")[2]
     if name.strip() in ("decimal", "numeric", "number"):
         precision, scale, *_ = [*(re.findall(r"\d+", rest) or [38]), 0]
         return f"decimal({precision},{scale})"

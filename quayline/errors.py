@@ -33,5 +33,9 @@ class CommitConflict(QuaylineError):
     """The warehouse is not in the state that a change builds on, so nothing was committed."""
 
 
+class StepFailed(QuaylineError):
+    """One of a config's SQL steps failed, and the steps after it were not run."""
+
+
 class HealthCheckFailed(QuaylineError):
     """A health check raised alarms and was configured to fail on them."""

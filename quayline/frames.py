@@ -1,21 +1,17 @@
 """General DataFrame helpers, each with an explicit bound on what it moves or holds."""
 
-import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayline.errors import ConfigError
-from quayline.sources.locations import scratch
+from quayline.sources.locations import scratch, without_wildcards
 
-MAX_SETTINGS_ROWS = 100_000
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
-LOGGED_ROWS = 20
 
 
 def _struct(schema: StructType | str) -> StructType:
@@ -53,26 +49,8 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
 
 
-def collect_settings(rows: DataFrame, what: str) -> list[Row]:
-    """Fetch rows that say which jobs to plan, such as configs. Fails rather than fetch data."""
-    fetched = rows.take(MAX_SETTINGS_ROWS + 1)
-    if len(fetched) > MAX_SETTINGS_ROWS:
-        raise ConfigError(f"more than {MAX_SETTINGS_ROWS} {what}; split them over several jobs")
-    return fetched
-
-
-def log_findings(logger: logging.Logger, headline: str, findings: DataFrame) -> bool:
-    """Warn about the first few findings, and tell whether there were any."""
-    shown = findings.take(LOGGED_ROWS + 1)
-    for row in shown[:LOGGED_ROWS]:
-        logger.warning("%s: %s", headline, row.asDict())
-    if len(shown) > LOGGED_ROWS:
-        logger.warning("%s: more than %d, the rest is not logged", headline, LOGGED_ROWS)
-    return bool(shown)
-
-
 class Staged:
-    """Rows that are computed once, counted, and kept in shared scratch space.
+    """Rows that are computed once, counted, and kept in shared scratch space until the end.
 
     What reads them no longer depends on the plan or on the executors that made them.
     """
@@ -81,7 +59,9 @@ class Staged:
         self.folder = scratch(rows.sparkSession, "staged")
         observed, row_count = counted(rows)
         observed.write.options(**options or {}).parquet(self.folder.path)
-        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self.folder.path)
+        self.folder.remove_at_exit()
+        reader = rows.sparkSession.read.schema(rows.schema)
+        self.rows = reader.parquet(without_wildcards(self.folder.path))
         self.row_count = row_count()
 
 

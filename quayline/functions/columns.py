@@ -1,5 +1,6 @@
 """Column names and small expression builders."""
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -18,11 +19,24 @@ def target_name(name: str) -> str:
     return landed_name(name).lower()
 
 
+def free_name(wanted: str, columns: Iterable[str]) -> str:
+    """A name for a helper column, with underscores added until no column can land under it."""
+    taken = set(map(landed_name, columns))
+    while landed_name(wanted) in taken:
+        wanted += "_"
+    return wanted
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A nested constant as one literal, instead of one expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by OR; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

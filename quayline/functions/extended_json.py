@@ -19,7 +19,15 @@ from pyspark.sql import types as T
 from quayline.functions import landed_text
 from quayline.functions.columns import named
 from quayline.functions.json_text import as_string, field
-from quayline.functions.times import EPOCH, MILLISECOND, moment, period_number, period_start
+from quayline.functions.times import (
+    EPOCH,
+    MILLISECOND,
+    as_instant,
+    moment,
+    period_number,
+    period_start,
+    zoneless,
+)
 
 ID_FIELD = "_id"
 
@@ -90,7 +98,7 @@ def _write(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StructType):
         written = F.struct(*(_write(value[f.name], f.dataType).alias(f.name) for f in data_type))
     elif isinstance(data_type, _TIMES):
-        written = _tag("$date", _date_content(value.cast("timestamp_ntz")))
+        written = _tag("$date", _date_content(zoneless(value, data_type)))
     elif isinstance(data_type, T.DecimalType):
         written = _tag("$numberDecimal", value.try_cast("string"))
     elif isinstance(data_type, T.BinaryType):
@@ -151,7 +159,8 @@ def _restore(value: Column, data_type: T.DataType) -> Column:
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(data_type, _TIMES):
         content = value["$date"]
-        return _named_time(content, _inner_text(content, "$numberLong")).cast(data_type)
+        time = _named_time(content, _inner_text(content, "$numberLong"))
+        return as_instant(time) if isinstance(data_type, T.TimestampType) else time.cast(data_type)
     if isinstance(data_type, T.DecimalType):
         return value["$numberDecimal"].try_cast(data_type)
     if isinstance(data_type, T.BinaryType):

@@ -15,11 +15,11 @@ _FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?+\}
 _END_OF_TEXT = "end-4f1c9b7e"
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant if it is one valid JSON object that has no key twice at any depth.
+def parse_value(text: Column) -> Column:
+    """The text as a variant if it is one valid JSON value that has no key twice at any depth.
 
     The text is parsed as the first element of an array. The element put behind it comes second
-    only if nothing else follows the object.
+    only if nothing else follows the value.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]')))
 
@@ -27,8 +27,12 @@ def parse_document(text: Column) -> Column:
         is_alone = F.try_variant_get(pair, "$[1]", "string") == _END_OF_TEXT
         return F.when(is_alone, F.try_variant_get(pair, "$[0]", "variant"))
 
-    is_object = text.rlike(rf"\A{_SPACE}\{{")
-    return F.when(is_object, F.transform(F.array(wrapped), first_if_alone)[0])
+    return F.transform(F.array(wrapped), first_if_alone)[0]
+
+
+def parse_document(text: Column) -> Column:
+    """``parse_value`` for texts that are an object; null for all others."""
+    return F.when(text.rlike(rf"\A{_SPACE}\{{"), parse_value(text))
 
 
 def parse_record(text: Column) -> Column:

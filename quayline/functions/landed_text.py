@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayline.errors import ConfigError
+from quayline.functions.json_text import parse_value
+from quayline.functions.times import EPOCH, TIME_OF_DAY, as_instant, in_utc, moment
 from quayline.model import NULL_MARKER
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_OFFSET = "Z|[+-][0-9][0-9]:[0-9][0-9]"
 
 # The text that each declared type accepts, besides the null marker. Integers may end in ".0"
 # and timestamps may be bare dates, because that is how pandas-based extractors print them.
@@ -22,7 +26,21 @@ _FORMS = {
     "double": r"-?(?:inf|Infinity|\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)",
     "boolean": r"(?i:true|false)",
     "date": _DATE,
-    "timestamp": _DATE + r"(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?",
+    "timestamp": f"{_DATE}(?: {_TIME})?",
+}
+
+# A zoned timestamp without an offset is in UTC. Bytes are hex digits, and a variant is JSON.
+_RICH_FORMS = {
+    "timestamp_tz": f"{_DATE}(?: {_TIME}(?:{_OFFSET})?)?",
+    "time": _TIME,
+    "binary": r"(?:[0-9A-Fa-f]{2})*+",
+    "variant": r"(?s:.*+)",
+}
+_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 # The Spark types that have a value which landing turns into null.
@@ -45,9 +63,14 @@ def _form(declared: str) -> str | None:
     return f"-?{whole}{fraction}"
 
 
+def is_scalar(declared: object) -> bool:
+    """Whether this is a type of text, numbers, truth values, dates or zone-less timestamps."""
+    return isinstance(declared, str) and (declared == "string" or _form(declared) is not None)
+
+
 def is_declarable(declared: object) -> bool:
     """Whether a column list may use this type."""
-    return isinstance(declared, str) and (declared == "string" or _form(declared) is not None)
+    return is_scalar(declared) or declared in list(_RICH_FORMS)
 
 
 def column_list(schema: T.StructType) -> dict[str, str]:
@@ -58,6 +81,12 @@ def column_list(schema: T.StructType) -> dict[str, str]:
             return "bigint"
         if isinstance(data_type, _FLOATS):
             return "double"
+        if isinstance(data_type, _NESTED):
+            return "variant"
+        if isinstance(data_type, T.TimestampType):
+            return "timestamp_tz"
+        if data_type.simpleString() == TIME_OF_DAY:
+            return "time"
         name = data_type.simpleString().removesuffix("_ntz")
         return name if is_declarable(name) else "string"
 
@@ -72,19 +101,46 @@ def parse(text: Column, declared: str, marker: str = NULL_MARKER) -> Column:
         return F.when(text != marker, text)
     if declared == "bigint":
         value = F.substring_index(text, ".", 1).try_cast("bigint")
+    elif declared == "timestamp_tz":
+        in_own_zone = F.when(text.rlike(f"({_OFFSET})$"), text.try_cast("timestamp_ltz"))
+        value = in_own_zone.otherwise(as_instant(text.try_cast("timestamp_ntz")))
+    elif declared == "binary":
+        value = F.unhex(text)
+    elif declared == "variant":
+        value = parse_value(text)
     else:
-        value = text.try_cast("timestamp_ntz" if declared == "timestamp" else declared)
-    return F.when((text != marker) & text.rlike(rf"\A{_form(declared)}\z"), value)
+        value = text.try_cast(_spark_type(declared))
+    form = _RICH_FORMS.get(declared) or _form(declared)
+    return F.when((text != marker) & text.rlike(rf"\A{form}\z"), value)
+
+
+def restoring_sql(text: str, declared: str) -> str:
+    """Spark SQL that turns the landed text in an expression into its type, or fails."""
+    special = {
+        "timestamp_tz": f"CAST({text} || if({text} RLIKE '({_OFFSET})$', '', 'Z') AS TIMESTAMP_LTZ)",
+        "binary": f"to_binary({text}, 'hex')",
+        "variant": f"parse_json({text})",
+    }
+    return special.get(declared, f"CAST({text} AS {_spark_type(declared)})")
+
+
+def _spark_type(declared: str) -> str:
+    return {"timestamp": "timestamp_ntz", "time": TIME_OF_DAY}.get(declared, declared)
 
 
 def encode(value: Column, data_type: T.DataType, marker: str = NULL_MARKER) -> Column:
-    """A value as landed text. Null and NaN become the marker, nested values JSON, bytes hex."""
+    """A value as landed text. Null and NaN become the marker, and zoned timestamps are in UTC."""
     if isinstance(data_type, _FLOATS):
         text = F.when(~F.isnan(value), value.cast("string"))
     elif isinstance(data_type, _NESTED):
-        text = F.to_json(value, {"ignoreNullFields": "false"})
+        text = F.to_json(value, _JSON_OPTIONS)
     elif isinstance(data_type, T.BinaryType):
         text = F.hex(value)
+    elif isinstance(data_type, T.TimestampType):
+        text = in_utc(value).cast("string")
+    elif data_type.simpleString() == TIME_OF_DAY:
+        # A span that is no time of day keeps its date, and so is refused when it is loaded.
+        text = F.replace((moment(EPOCH) + value).cast("string"), F.lit(f"{EPOCH.date()} "))
     else:
         # Unlike cast, try_cast never prints a decimal with an exponent, ANSI mode or not.
         text = value.try_cast("string")

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
 
 from quayline.functions.columns import floor_quotient, quotient
 
@@ -19,6 +20,9 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# Spark's own TIME type is still switched off by default, so a time is the span since midnight.
+TIME_OF_DAY = "interval hour to second"
+
 
 def moment(value: datetime | date) -> Column:
     """A zone-less timestamp literal. A date stands for its midnight."""
@@ -50,6 +54,21 @@ def week_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "week")
 
 
-def month_label(time: Column) -> Column:
-    """The month of a date or timestamp as ``YYYY-MM``."""
-    return F.substring(time.cast("date").cast("string"), 1, 7)
+def in_utc(instant: Column) -> Column:
+    """A zoned timestamp as the zone-less time that it is in UTC."""
+    return period_start(F.unix_micros(instant), MICROSECOND)
+
+
+def as_instant(time: Column) -> Column:
+    """A zone-less time that means UTC as a zoned timestamp."""
+    return F.timestamp_micros(elapsed(moment(EPOCH), time, MICROSECOND))
+
+
+def zoneless(value: Column, data_type: DataType) -> Column:
+    """A date or a timestamp of either kind as a zone-less time in UTC."""
+    return in_utc(value) if isinstance(data_type, TimestampType) else value.cast("timestamp_ntz")
+
+
+def time_of_day(time: Column) -> Column:
+    """How long after its midnight a zone-less time is."""
+    return (time - time.cast("date").cast("timestamp_ntz")).cast(TIME_OF_DAY)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.frames import counted
-from quayline.functions.columns import named, or_zero
+from quayline.functions.columns import free_name, named, or_zero
 from quayline.jobs.logs import audit
 from quayline.model import Entity, Run
 from quayline.operators.increments import ITERATION, Distance, Increment, SourceIncrements
@@ -92,16 +92,21 @@ def land(lake: Lake, entity: Entity, run: Run, pieces: Pieces) -> LandedRun:
 
 
 def read_back(landed: LandedRun, entity: Entity) -> DataFrame:
-    """A landed run as a load sees it: typed columns, lineage and ``iteration``."""
-    typed = retype(landed.read(), entity, keep=[ITERATION])
-    return typed.select(*map(named, typed.columns[1:]), ITERATION)
+    """A landed run as a load sees it: typed columns, lineage and the chunk number."""
+    typed = retype(landed.read(), entity, keep=[landed.chunk_column])
+    return typed.select(*map(named, typed.columns[1:]), landed.chunk_column)
 
 
 def _write_batch(landed: LandedRun, entity: Entity, run: Run, rows: DataFrame) -> Batch:
-    if rows.columns[-1:] != [ITERATION]:
-        rows = rows.select("*", F.lit(0).alias(ITERATION))
-    stamped = stamp(conform(rows, entity.columns, keep=[ITERATION]), run)
-    text, row_count = counted(encode(stamped, entity.null_marker, keep=[ITERATION]))
+    chunk = free_name(ITERATION, entity.columns)
+    is_listed = chunk != ITERATION and len(rows.columns) <= len(entity.columns)
+    if rows.columns[-1:] == [ITERATION] and not is_listed:
+        rows = rows.toDF(*rows.columns[:-1], chunk)
+    else:
+        rows = rows.select("*", F.lit(0).alias(chunk))
+    rows = conform(rows, entity.columns, keep=[chunk])
+    stamped = stamp(rows.hint("rebalance", chunk) if entity.gather else rows, run)
+    text, row_count = counted(encode(stamped, entity.null_marker, keep=[chunk]))
     name = landed.new_batch_name(run.job_id)
-    write_text_files(text, (landed.folder / name).path, entity.file_type, [ITERATION])
+    write_text_files(text, (landed.folder / name).path, entity.file_type, [chunk])
     return Batch(name, row_count())

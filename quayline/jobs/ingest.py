@@ -1,6 +1,7 @@
 """Extraction and load under one run id, resuming from what the target holds."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from itertools import count
@@ -11,10 +12,12 @@ from pyspark.sql.types import StructType
 from quayline.frames import literal_rows
 from quayline.functions.columns import named, target_name
 from quayline.jobs.extract import extract
-from quayline.jobs.load import load_new_versions, load_run
+from quayline.jobs.load import earlier_parts, load_new_versions, load_run
 from quayline.model import Entity, Run
 from quayline.operators.increments import Increment, Position, high_watermark, literal
+from quayline.session import concurrently
 from quayline.sources.lake import Lake
+from quayline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +47,7 @@ class Cursor:
 class Ingested:
     """What one run did."""
 
-    start: Position
+    start: Position | None
     rows_loaded: int
     chunks_landed: int
 
@@ -55,6 +58,34 @@ def ingest(lake: Lake, entity: Entity, run: Run, source: DataFrame, cursor: Curs
     return _ingest_from(start, lake, entity, run, source, cursor)
 
 
+def ingest_servers(
+    lake: Lake, entity: Entity, run: Run, sources: Mapping[str, DataFrame], cursor: Cursor | None
+) -> dict[str, Ingested]:
+    """Ingest an entity from several servers side by side into one target, under one run id.
+
+    With a ``cursor`` each server resumes from its own rows. Without one, its source is a snapshot
+    that replaces its own rows. Any server can also be run, or run again, alone.
+    """
+
+    def from_server(server: str) -> Ingested:
+        own = replace(entity, server=server)
+        if cursor:
+            return ingest(lake, own, run, sources[server], cursor)
+        landed = extract(lake, own, run, sources[server])
+        return Ingested(None, load_run(lake, own, run, replace_table=True), len(landed.chunks))
+
+    return dict(zip(sources, concurrently(from_server, sources)))
+
+
+def start_shared_target(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> None:
+    """Create a target, unless it exists, from earlier rows that have the ``server_column``."""
+    with warehouse.transaction(entity.target) as commit:
+        if entity.target not in commit.table_names:
+            parts = warehouse.stage(rows, named(entity.server_column))
+            by_server = parts.relabelled(lambda server: replace(entity, server=server).run_label(""))
+            commit.put(entity.target, by_server)
+
+
 def catch_up(lake: Lake, entity: Entity, run: Run, source: DataFrame, cursor: Cursor) -> DataFrame:
     """Ingest until a run loads nothing, and return a row per run.
 
@@ -116,13 +147,13 @@ def _rows_of_run(lake: Lake, entity: Entity, run_id: str) -> DataFrame:
 
 
 def _resume_position(lake: Lake, entity: Entity, run: Run, cursor: Cursor) -> Position:
-    """The watermark without the run's own rows, so that a retry does not take the next increment.
+    """The server's watermark without the run's own rows, so that a retry takes the same increment.
 
     It is nearly always in the part that was added last. The other parts are searched only for
     greater values, which Parquet's statistics rule out without any row being read.
     """
-    target = lake.warehouse.table(entity.target, StructType())
-    labels = [label for label in target.folders if label != entity.run_label(run.run_id)]
+    target = earlier_parts(lake.warehouse, entity, run.run_id)
+    labels = list(target.folders)
     column, found = target_name(cursor.column), None
     for some in filter(None, (labels[-1:], labels[:-1])):
         rows = target.only(some).read()

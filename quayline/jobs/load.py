@@ -10,14 +10,16 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayline.errors import CountMismatch
-from quayline.frames import Lookup, collect_settings, counted, literal_rows
+from quayline.frames import Lookup, counted, literal_rows
+from quayline.functions.columns import named
 from quayline.jobs.logs import log_row_count, log_row_counts, logged_totals
 from quayline.model import Entity, Run
 from quayline.operators.shaping import REJECT_REASON, REJECTED_RECORD, bad_values, retype, screen
 from quayline.sources.lake import Lake
-from quayline.sources.warehouse import Parts, Transaction, Warehouse
+from quayline.sources.warehouse import Parts, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -27,46 +29,63 @@ def load_run(lake: Lake, entity: Entity, run: Run, replace_table: bool = False)
 
     A malformed value fails the load, and so does a difference between the rows extracted, the
     rows found in the files and the rows stored. With ``replace_table`` the run is a snapshot
-    that takes the place of everything else.
+    that takes the place of everything but the rows loaded from other servers.
     """
     landed = lake.landing.run(entity, run.run_id)
-    records, landed_count = counted(landed.read().drop("source_file"))
-    staged = lake.warehouse.stage(retype(records, entity), entity.run_label(run.run_id))
+    records, landed_count = counted(landed.records())
+    rows = _with_server(retype(records, entity), entity)
+    staged = lake.warehouse.stage(rows, entity.run_label(run.run_id))
     loaded = staged.read().count()
     if not landed.row_count == landed_count() == loaded:
         raise CountMismatch(
             f"run {run.run_id} of {entity.name} extracted {landed.row_count} rows, "
             f"landed {landed_count()} and would load {loaded}"
         )
-
-    def publish(commit: Transaction) -> None:
-        (commit.replace if replace_table else commit.put)(entity.target, staged)
+    with lake.warehouse.transaction(entity.target) as commit:
+        stored = commit.table(entity.target, staged.schema).labels if replace_table else set()
+        commit.put(entity.target, staged, dropping=stored - entity.other_servers(stored))
         log_row_count(commit, entity, run, loaded)
+    return loaded
 
-    lake.warehouse.commit_retrying(publish)
+
+def load_good_records(lake: Lake, entity: Entity, run: Run) -> int:
+    """Load one finished run with its bad records to quarantine, and return the rows loaded."""
+    label = entity.run_label(run.run_id)
+    screened = _with_server(screen(lake.landing.run(entity, run.run_id).records(), entity), entity)
+    with lake.warehouse.transaction(entity.target) as commit:
+        good, bad = stage_screened(lake.warehouse, screened, label)
+        commit.put(entity.target, good, dropping=[label])
+        commit.put(entity.quarantine, bad, dropping=[label])
+        log_row_count(commit, entity, run, loaded := good.read().count())
     return loaded
 
 
 def load_waiting_runs(lake: Lake, entity: Entity, job: Run) -> dict[str, int]:
     """Load every finished run that has no row count yet, and return the rows of each."""
     finished = literal_rows(lake.spark, zip(lake.landing.finished_runs(entity)), "run_id string")
-    waiting = collect_settings(unlogged_runs(lake.warehouse, entity, finished), "runs")
+    waiting = unlogged_runs(lake.warehouse, entity, finished).orderBy("run_id").toLocalIterator()
     return {run_id: load_run(lake, entity, replace(job, run_id=run_id)) for (run_id,) in waiting}
 
 
+def earlier_parts(warehouse: Warehouse, entity: Entity, run_id: str) -> Parts:
+    """The parts of the target that a run resumes from: neither its own nor another server's."""
+    target = warehouse.table(entity.target, StructType())
+    return target.without([*entity.other_servers(target.labels), entity.run_label(run_id)])
+
+
 def load_new_versions(
     lake: Lake, entity: Entity, run: Run, version: Sequence[str], overlap: Column
 ) -> int:
-    """Load the rows of a run whose ``version`` columns no other run has loaded yet.
+    """Load the rows of a run whose ``version`` columns no other run has loaded from its server.
 
     ``overlap`` says which target rows can be in the run at all. It prunes the target's files, so
     the cost follows the size of the run and not that of the table.
     """
-    rows = retype(lake.landing.run(entity, run.run_id).read(), entity)
+    rows = _with_server(retype(lake.landing.run(entity, run.run_id).records(), entity), entity)
     label = entity.run_label(run.run_id)
-    with lake.warehouse.transaction() as commit:
-        others = lake.warehouse.table(entity.target, rows.schema).without([label]).read()
-        known = others.where(overlap).select(*version).distinct()
+    with lake.warehouse.transaction(entity.target) as commit:
+        others = replace(earlier_parts(lake.warehouse, entity, run.run_id), schema=rows.schema)
+        known = others.read().where(overlap).select(*version).distinct()
         new, row_count = counted(rows.join(known, list(version), "left_anti").select(*rows.columns))
         commit.put(entity.target, lake.warehouse.stage(new, label))
         log_row_count(commit, entity, run, row_count())
@@ -97,8 +116,10 @@ def load_runs(
     With ``autocommit`` rows and counts commit separately; ``unlogged_runs`` then finds what a
     stop between the two left undone. Returns ``good_records`` and ``bad_records`` per run.
     """
-    with warehouse.transaction(autocommit) as commit:
-        good, bad = stage_screened(warehouse, screen(landed, entity), _run_labels(entity))
+    landed = landed.hint("rebalance", "run_id") if entity.gather else landed
+    with warehouse.transaction(entity.target, autocommit) as commit:
+        screened = _with_server(screen(landed, entity), entity)
+        good, bad = stage_screened(warehouse, screened, run_labels(entity))
         counts = _record_counts(good, bad)
         refused = bad.labels if all_or_nothing else set()
         commit.put(entity.quarantine, bad, dropping=good.labels)
@@ -120,19 +141,20 @@ def quarantine_bad_records(
     # As a filter, the test would be pushed down as a second copy of all the parsing.
     only_if_bad = F.when(F.col(REJECT_REASON).isNotNull(), F.array(verdict))
     bad = screen(landed, entity).select(F.inline(only_if_bad))
-    stored = warehouse.put(entity.quarantine, bad, _run_labels(entity)).read()
+    stored = warehouse.put(entity.quarantine, bad, run_labels(entity)).read()
     return bad_values(stored.select(f"{REJECTED_RECORD}.*"), entity, keep)
 
 
 def unloaded_runs(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> DataFrame:
     """The landed records of the runs that have no row in the target."""
-    target = warehouse.tables().get(entity.target)
-    return landed if target is None else _without_runs_of(target.read(), landed)
+    target = warehouse.table(entity.target, StructType())
+    return _without_runs_of(target.read(), landed) if target.labels else landed
 
 
 def unlogged_runs(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> DataFrame:
     """The landed records of the runs whose load never got as far as logging its row count."""
-    logged = logged_totals(warehouse, entity.row_count_table, entity.server)
+    with warehouse.transaction(entity.target) as commit:
+        logged = logged_totals(commit, entity.row_count_table, entity.server)
     return _without_runs_of(logged.where(F.col("entity") == entity.name), landed)
 
 
@@ -157,18 +179,21 @@ def without_superseded_jobs(landed: DataFrame) -> DataFrame:
     return kept.select(*landed.columns)
 
 
-def _run_labels(entity: Entity) -> Column:
+def run_labels(entity: Entity) -> Column:
+    """``Entity.run_label`` for each row's ``run_id``."""
     return F.concat(F.lit(entity.run_label("")), "run_id")
 
 
-def _without_runs_of(table: DataFrame, landed: DataFrame) -> DataFrame:
-    """Unlike a join, a list of run ids lets both scans skip the files of all other runs."""
+def _with_server(rows: DataFrame, entity: Entity) -> DataFrame:
+    column = entity.server_column
+    return rows.withColumn(column, F.lit(entity.server)) if column else rows
 
-    def is_run_of(rows: DataFrame) -> Column:
-        runs = collect_settings(rows.select("run_id").distinct(), "runs")
-        return F.col("run_id").isin([run_id for (run_id,) in runs])
 
-    return landed.where(~is_run_of(table.where(is_run_of(landed))))
+def _without_runs_of(table: DataFrame, landed: DataFrame) -> DataFrame:
+    """The range of the landed run ids lets the scan skip the files of all older runs."""
+    first, last = landed.agg(F.min("run_id"), F.max("run_id")).first()
+    known = table.select("run_id").where(F.col("run_id").between(first, last)).distinct()
+    return Lookup(known).join(landed, "run_id", "left_anti").select(*map(named, landed.columns))
 
 
 def _record_counts(good: Parts, bad: Parts) -> DataFrame:

@@ -3,14 +3,14 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayline.frames import log_findings
 from quayline.functions.times import moment
 from quayline.model import Entity, Run
-from quayline.sources.warehouse import Transaction, Warehouse
+from quayline.sources.sql import Name
+from quayline.sources.warehouse import LABEL, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -21,7 +21,8 @@ FREE_PARAMETERS = {f"CONFIG_PARAMETER_{number:02}": "" for number in range(1, 6)
 def job_values(entity: Entity, run: Run, parameters: Mapping[str, str] | None = None) -> dict:
     """The values that every SQL statement of a job can refer to."""
     ids = {"RUN_ID": run.run_id, "JOB_ID": run.job_id}
-    return {**FREE_PARAMETERS, **(parameters or {}), **entity.identity, **ids}
+    names = {key: Name(value) for key, value in entity.identity.items()}
+    return {**FREE_PARAMETERS, **(parameters or {}), **names, **ids}
 
 
 def audit(
@@ -49,51 +50,60 @@ def audit(
         F.to_json(F.struct(*(value.alias(n) for n, value in data.items()))).alias("data_json"),
         moment(run.clock).alias("created_at"),
     )
-    label = "/".join([entity.name, entity.server, run.run_id, run.job_id])
-    warehouse.put(entity.audit_table, rows, label)
+    entry = entity.name, f"from-{entity.server}", run.run_id, run.job_id
+    warehouse.append(entity.audit_table, rows, *entry)
 
 
 def log_row_count(commit: Transaction, entity: Entity, run: Run, total: int) -> None:
     """Log one run's total as part of a commit, in place of any earlier entry of that run."""
     if total == 0:
         logger.warning("run %s loaded no rows of %s", run.run_id, entity.name)
-    warehouse = commit.warehouse
+    warehouse, label = commit.warehouse, f"{entity.name}/{entity.server}/{run.run_id}"
     entry = warehouse.spark.range(0, 1, numPartitions=1).select(
         F.lit(entity.name).alias("entity"),
         F.lit(run.run_id).alias("run_id"),
         F.lit(total).alias("total_rows_loaded"),
     )
-    entry = _signed(entry, run, entity.server)
-    earlier = warehouse.table(entity.row_count_table, entry.schema).only([entity.name]).read()
-    is_replaced = (F.col("run_id") == run.run_id) & (F.col("source_server") == entity.server)
-    entries = earlier.where(~is_replaced).unionByName(entry)
-    commit.put(entity.row_count_table, warehouse.stage(entries.coalesce(1), entity.name))
+    commit.put(entity.row_count_table, warehouse.stage(_signed(entry, run, entity.server), label))
 
 
 def log_row_counts(
     commit: Transaction, table: str, totals: DataFrame, run: Run, server: str = ""
 ) -> None:
     """Log many rows of ``entity``, ``run_id`` and ``total_rows_loaded`` in the same way."""
-    warehouse, by_entity = commit.warehouse, F.col("entity")
-    staged = warehouse.stage(_signed(totals, run, server), by_entity)
-    entries = staged.read()
-    empty_runs = entries.where("total_rows_loaded = 0").select("entity", "run_id")
-    log_findings(logger, "a run loaded no rows", empty_runs)
-    earlier = warehouse.table(table, staged.schema).only(staged.labels)
-    if earlier.labels:
-        kept = earlier.read().join(entries, ["entity", "source_server", "run_id"], "left_anti")
-        staged = warehouse.stage(kept.unionByName(entries).hint("rebalance", "entity"), by_entity)
-    commit.put(table, staged)
-
-
-def logged_totals(warehouse: Warehouse, table: str, server: str = "") -> DataFrame:
-    """The ``entity``, ``run_id`` and ``total_rows_loaded`` of the finished loads from a server."""
+    seen, tasks = Observation(), totals.sparkSession.sparkContext.defaultParallelism
+    entries = _signed(totals, run, server).repartition(tasks, "entity", "run_id")
+    entries = entries.observe(seen, F.count_if(F.col("total_rows_loaded") == 0).alias("empty"))
+    label = F.concat_ws("/", "entity", "source_server", "run_id")
+    commit.put(table, commit.warehouse.stage(entries, label))
+    if empty := seen.get["empty"]:
+        logger.warning("%d runs loaded no rows; the table %s has them all", empty, table)
+
+
+def logged_totals(commit: Transaction, table: str, server: str = "") -> DataFrame:
+    """The ``entity``, ``run_id`` and ``total_rows_loaded`` of an owner's loads from a server."""
     columns = "entity string, source_server string, run_id string, total_rows_loaded bigint"
-    entries = warehouse.table(table, StructType.fromDDL(columns)).read()
+    entries = commit.table(table, StructType.fromDDL(columns)).read()
     from_server = entries.where(F.col("source_server") == server)
     return from_server.select("entity", "run_id", "total_rows_loaded")
 
 
+def log_rollback(commit: Transaction, entity: Entity, run_id: str) -> None:
+    """Mark a run's entries, from whichever server, as ``rolled_back`` and as holding no rows.
+
+    They stay in the table, so that a job which loads all waiting runs leaves this one alone.
+    """
+    if entity.row_count_table in commit.table_names:
+        parts = commit.table(entity.row_count_table)
+        entries = parts.only(label for label in parts.labels if f"/{run_id}" in label).labelled()
+        is_undone = (F.col("entity") == entity.name) & (F.col("run_id") == run_id)
+        was_undone = F.col("rolled_back") if "rolled_back" in entries.columns else F.lit(False)
+        total = F.when(is_undone, 0).otherwise(F.col("total_rows_loaded"))
+        marks = {"total_rows_loaded": total, "rolled_back": is_undone | was_undone}
+        staged = commit.warehouse.stage(entries.withColumns(marks), F.col(LABEL))
+        commit.put(entity.row_count_table, staged)
+
+
 def _signed(totals: DataFrame, run: Run, server: str) -> DataFrame:
     return totals.select(
         "entity",
@@ -102,4 +112,5 @@ def _signed(totals: DataFrame, run: Run, server: str) -> DataFrame:
         F.col("total_rows_loaded").cast("bigint"),
         F.lit(run.job_id).alias("job_id"),
         moment(run.clock).alias("loaded_at"),
+        F.lit(False).alias("rolled_back"),
     )

@@ -1,74 +1,47 @@
 """Putting stored data right: undoing a run, removing double loads, archiving small files."""
 
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.errors import CountMismatch
-from quayline.frames import collect_settings, counted
+from quayline.frames import counted
 from quayline.functions.times import week_start
+from quayline.jobs.logs import log_rollback
+from quayline.model import Entity
 from quayline.operators.versions import without_copies
-from quayline.session import concurrently
-from quayline.sources.locations import Location
-from quayline.sources.warehouse import Parts, Warehouse
+from quayline.sources.warehouse import DOOMED, LABEL, Parts, Warehouse
 
 # Some hundred megabytes of Parquet for records of the usual few hundred bytes.
 ARCHIVE_FILE_ROWS = 4_000_000
 
 
-def roll_back(warehouse: Warehouse, table: str, run_id: str) -> DataFrame:
-    """Remove one run's rows from a table in one commit, and return them.
+def roll_back(warehouse: Warehouse, entity: Entity, run_id: str) -> DataFrame:
+    """Remove one run's rows from an entity's table, and return them.
 
-    Only the parts that hold the run are rewritten. If that is the run's own part, Parquet's
-    statistics show that no row stays, and no data moves.
+    The same commit marks the run's row counts as rolled back. Only the parts that hold the run
+    are rewritten. If that is the run's own part, no row stays and no data moves.
     """
-    in_run = F.col("run_id").eqNullSafe(run_id)
-    with warehouse.transaction() as commit:
-        parts = warehouse.table(table)
-        labels = _parts_holding(parts, in_run)
-
-        def rewritten(label: str) -> Parts:
-            kept, row_count = counted(parts.only([label]).read().where(~in_run))
-            staged = warehouse.stage(kept, label)
-            return staged if row_count() else staged.without([label])
-
-        for label, staged in zip(labels, concurrently(rewritten, labels)):
-            commit.put(table, staged, dropping=[label])
-    return parts.only(labels).read().where(in_run)
-
-
-def _parts_holding(parts: Parts, condition: Column) -> list[str]:
-    """The labels of the parts in which a row meets the condition, found in one scan."""
-    hits = parts.read(with_file_names=True).where(condition)
-    folder = F.regexp_replace("file_name", "/[^/]*$", "")
-    found = collect_settings(hits.select(folder).distinct(), "folders")
-    folders = {Location(parts.spark, unquote(uri)).qualified_path() for (uri,) in found}
-    paths = {label: Location(parts.spark, p).qualified_path() for label, p in parts.folders.items()}
-    # An adopted part can be a single file.
-    return [label for label, path in paths.items() if folders & {path, path.rpartition("/")[0]}]
+    table, in_run = entity.target, F.col("run_id").eqNullSafe(run_id)
+    with warehouse.transaction(warehouse.owner(table)) as commit:
+        before = commit.delete(table, commit.table(table), lambda t: t.withColumn(DOOMED, in_run))
+        if before.labels:
+            log_rollback(commit, entity, run_id)
+    return before.read().where(in_run)
 
 
 def remove_copies(warehouse: Warehouse, table: str) -> DataFrame:
     """Rewrite a table without the rows that differ from an earlier one only in lineage.
 
-    Returns the rows that stay, with the number of ``copies`` that each stood for.
+    Returns the rows that stay, with the number of ``copies`` that each stood for. Each stays in
+    the part of its run, so a retry of that run still replaces it.
     """
-    with warehouse.transaction() as commit:
-        staged = warehouse.stage(without_copies(warehouse.read(table)))
+    with warehouse.transaction(warehouse.owner(table)) as commit:
+        kept = without_copies(commit.table(table).labelled(), [LABEL])
+        staged = warehouse.stage(kept.hint("rebalance", LABEL), F.col(LABEL))
         commit.replace(table, staged.drop("copies"))
     return staged.read()
 
 
-def consolidate(warehouse: Warehouse, table: str) -> None:
-    """Rewrite an append-only table of many small parts, such as the audit table, as one part.
-
-    Its rows lose their labels, so do this only when their runs will not be retried any more.
-    """
-    with warehouse.transaction() as commit:
-        commit.replace(table, warehouse.stage(warehouse.read(table).hint("rebalance")))
-
-
 def archive(
     warehouse: Warehouse, table: str, staged: DataFrame, rows_per_file: int = ARCHIVE_FILE_ROWS
 ) -> None:
@@ -87,9 +60,9 @@ def archive(
             raise CountMismatch(f"the archive would hold {found} records instead of {expected()}")
         return parts
 
-    with warehouse.transaction() as commit:
+    with warehouse.transaction(table) as commit:
         new = written(staged.withColumn("week_start", week_start(F.col("landed_at"))))
-        archived = warehouse.table(table, new.schema).only(new.labels)
+        archived = commit.table(table, new.schema).only(new.labels)
         commit.put(table, new)
         if archived.labels:
             added = new.only(archived.labels).read()

@@ -2,75 +2,113 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
-from quayline.frames import collect_settings
-from quayline.functions.columns import floor_quotient, named
+from quayline.frames import Lookup
+from quayline.functions.columns import constant, named
 from quayline.jobs.load import stage_screened
 from quayline.jobs.logs import log_row_count
 from quayline.model import Entity, Run
 from quayline.operators.comparison import SOURCE, TARGET
 from quayline.operators.shaping import as_landed, screen
 from quayline.operators.versions import newest
-from quayline.sources.warehouse import Transaction, Warehouse
+from quayline.sources.warehouse import LABEL, Transaction, Warehouse
 
-MAX_PARTS = 4096
+# A part aims at this many rows for each part of its table, so both grow with the table, up to
+# a size of some hundred megabytes.
+ROWS_PER_PART_AND_PART = 512
+MAX_ROWS_PER_PART = 2_000_000
 
+_FIRST, _FROM = "first", "from "
+_INCOMING = "_is_incoming"
 
-def key_ranges(key: str, width: int) -> Column:
-    """Divide a table by ranges of an integer key. Changes to recent keys then touch few parts."""
-    return F.pmod(floor_quotient(named(key), width), F.lit(MAX_PARTS))
 
+class KeyRanges:
+    """The ranges into which labelled first keys cut the values of a column."""
 
-def key_prefixes(key: str, length: int) -> Column:
-    """Divide a table by the start of a text key, for ids that begin with their creation time."""
-    return F.pmod(F.xxhash64(F.substring(named(key), 1, length)), F.lit(MAX_PARTS))
+    def __init__(self, column: StructField, labels: set[str]) -> None:
+        order = Decimal if isinstance(column.dataType, NumericType) else str
+        self._starts = sorted((label.removeprefix(_FROM) for label in labels - {_FIRST}), key=order)
+        self._column = column
+
+    def label(self, number: int | str) -> str:
+        return _FROM + self._starts[int(number) - 1] if int(number) else _FIRST
+
+    def number(self) -> Column:
+        """The number of each row's range, by binary search. Null is in the first."""
+        starts = constant(self._starts, "array<string>")
+        starts = starts.cast(f"array<{self._column.dataType.simpleString()}>")
+        steps = [2**bit for bit in reversed(range(len(self._starts).bit_length()))]
+
+        def advance(passed: Column, step: Column) -> Column:
+            is_reached = F.get(starts, passed + step - 1) <= named(self._column.name)
+            return F.when(is_reached, passed + step).otherwise(passed)
+
+        return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A warehouse table that keeps the best row of each key.
+    """A warehouse table that keeps the best row of each key. Keys must not be null.
 
-    ``part`` is computed from the key and divides the table; a merge rewrites only the parts that
-    its changes fall in. The row with the greatest ``rank`` columns wins, nulls being lowest, and
-    on a tie the incoming one. The columns in ``totals`` are summed over all rows of the key.
+    The row with the greatest ``rank`` columns wins, nulls being lowest, and on a tie the incoming
+    one. The columns in ``totals`` are summed over all rows of the key.
+
+    The table is divided into ranges of the first key column. A key starts a new range if its hash
+    is small enough, so ranges split as they fill, however the keys are spread, without a sort.
     """
 
     name: str
     keys: Sequence[str]
-    part: Column
     rank: Sequence[str] = ()
     totals: Sequence[str] = ()
 
     def merge(self, commit: Transaction, changes: DataFrame) -> None:
-        """Insert new keys and update the others. ``changes`` is read twice, so pass stored rows."""
-        warehouse, label = commit.warehouse, self.part.cast("string")
-        touched = warehouse.table(self.name, changes.schema)
-        if touched.labels:
-            labels = collect_settings(changes.select(label).distinct(), "table parts")
-            touched = touched.only(value for (value,) in labels)
-
-        # After this no key has more than two rows, so the range shuffle below cannot be skewed.
-        rows = self._best(changes.withColumn("_is_incoming", F.lit(True)))
-        if touched.labels:
-            stored = touched.read().withColumn("_is_incoming", F.lit(False))
-            both = stored.unionByName(rows, allowMissingColumns=True)
-            rows = self._best(both.repartitionByRange(*self.keys))
-        else:
-            rows = rows.withColumn("_part", label).hint("rebalance", "_part")
-        commit.put(self.name, warehouse.stage(rows.drop("_is_incoming", "_part"), label))
+        """Insert new keys and update the others. ``changes`` is read twice, so pass stored rows.
+
+        Only the ranges with a change are read. Of their rows, only those of changed keys are
+        aggregated; the others are carried over by an anti-join.
+        """
+        keys, column = list(self.keys), changes.schema[self.keys[0]]
+        stored = commit.table(self.name, changes.schema)
+        changed = Lookup(changes.select(*map(named, keys)).distinct())
+        before = KeyRanges(column, stored.labels)
+        start = self._new_start(len(stored.labels), changed.row_count)
+        # One row for each range that is touched and for each that is started.
+        hits = changed.rows.select(before.number(), start).distinct().collect()
+        touched = stored.only(before.label(number) for number, _ in hits)
+        after = KeyRanges(column, stored.labels | {label for _, label in hits if label})
+
+        rows = changes.withColumn(_INCOMING, F.lit(True))
+        rivals = changed.join(touched.read(), keys, "left_semi").withColumn(_INCOMING, F.lit(False))
+        rows = rows.unionByName(rivals, allowMissingColumns=True)
+        sums = {name: F.sum(name) for name in self.totals}
+        winners = newest(rows, keys, [*self.rank, _INCOMING], sums).drop(_INCOMING)
+        winners = winners.withColumn(LABEL, after.number()).hint("rebalance", LABEL)
+        carried = changed.join(touched.read(), keys, "left_anti").withColumn(LABEL, after.number())
+        rows = winners.unionByName(carried, allowMissingColumns=True)
+        staged = commit.warehouse.stage(rows, F.col(LABEL)).relabelled(after.label)
+        commit.put(self.name, staged, dropping=touched.labels)
+        # Two merges must not start ranges side by side, so the later one is made to conflict.
+        commit.swap_note(self.name, min(staged.folders.values(), default=None))
 
     def fill(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """Create the table from these rows, unless it exists."""
-        with warehouse.transaction() as commit:
-            if self.name not in warehouse.tables():
+        with warehouse.transaction(self.name) as commit:
+            if self.name not in commit.table_names:
                 self.merge(commit, rows)
 
-    def _best(self, rows: DataFrame) -> DataFrame:
-        sums = {name: F.sum(name) for name in self.totals}
-        return newest(rows, self.keys, [*self.rank, "_is_incoming"], sums)
+    def _new_start(self, parts: int, changed_keys: int) -> Column:
+        """The label of the range that a row's key starts, if it starts one."""
+        table_rows = ROWS_PER_PART_AND_PART * parts**2 + changed_keys + 1
+        part_rows = min(isqrt(ROWS_PER_PART_AND_PART * table_rows), MAX_ROWS_PER_PART)
+        is_start = F.shiftrightunsigned(F.xxhash64(*map(named, self.keys)), 2) < 2**62 // part_rows
+        return F.when(is_start, F.concat(F.lit(_FROM), named(self.keys[0]).cast("string")))
 
 
 def merge_landed(
@@ -102,7 +140,7 @@ def upsert(
     keep: Sequence[str] = (),
 ) -> None:
     """Merge landed records, in one commit with their quarantine and their row count."""
-    with warehouse.transaction() as commit:
+    with warehouse.transaction(table.name) as commit:
         merged = merge_landed(commit, table, entity, landed, entity.run_label(run.run_id), keep)
         log_row_count(commit, entity, run, merged.count())
 
@@ -128,9 +166,10 @@ def repair(warehouse: Warehouse, table: KeyedTable, source: DataFrame, run: Run)
         .when(~is_live, "inserted")
         .when(F.col(SOURCE) != F.col(TARGET), "updated")
     )
-    with warehouse.transaction() as commit:
+    with warehouse.transaction(table.name) as commit:
         wanted = as_landed(source, columns).select(*keys, values.alias(SOURCE))
-        pairs = warehouse.read(table.name).join(wanted, keys, "full").withColumn("stored", values)
+        pairs = commit.table(table.name).read().join(wanted, keys, "full")
+        pairs = pairs.withColumn("stored", values)
         changes = (
             as_landed(pairs, columns)
             .withColumn(TARGET, values)

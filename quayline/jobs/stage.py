@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayline.errors import ColumnMismatch
 from quayline.frames import Lookup, union_all
 from quayline.functions.columns import named
 from quayline.functions.json_text import record_as_variant
@@ -24,12 +25,31 @@ from quayline.sources.warehouse import Parts, Transaction, Warehouse
 QUARANTINE = "stage_quarantine"
 LOADED_FILES = "stage_files"
 DEAD_LETTERS = "dead_letters"
+MISMATCHES = "column_mismatches"
 
 _RUN = ["entity", "run_id"]
 _FILE = [*_RUN, "file_path"]
 _FIGURES = ("rows_loaded", "rows_rejected", "null_values")
 
 
+def require_matching_columns(warehouse: Warehouse, verdicts: DataFrame) -> None:
+    """The strict form of ``column_verdicts``: fail on any verdict but ``match``.
+
+    Every mismatch is stored first. The error counts them and names all missing and extra columns.
+    """
+    mismatches = warehouse.replace(MISMATCHES, verdicts.where("verdict <> 'match'")).read()
+
+    def names(column: str) -> str:
+        each = mismatches.select(F.explode(F.split(column, ",")).alias("name")).where("name <> ''")
+        return ",".join(name for (name,) in each.distinct().orderBy("name").toLocalIterator())
+
+    if count := mismatches.count():
+        raise ColumnMismatch(
+            f"{count} layouts of files do not match, with missing [{names('missing_columns')}] "
+            f"and extra [{names('extra_columns')}]; the table {MISMATCHES} has them all"
+        )
+
+
 def load_entities(
     warehouse: Warehouse, entities: Sequence[Entity], run: Run, staged: DataFrame
 ) -> DataFrame:
@@ -42,8 +62,8 @@ def load_entities(
     label = uuid4().hex
     is_listed = F.col("entity").isin([entity.name for entity in entities])
     sums = [F.sum(name).alias(name) for name in _FIGURES]
-    with warehouse.transaction() as commit:
-        new = _in_new_files(warehouse, LOADED_FILES, staged)
+    with warehouse.transaction(LOADED_FILES) as commit:
+        new = _in_new_files(commit, LOADED_FILES, staged)
         route = F.when(is_listed, F.col("entity")).otherwise("")
         by_entity = warehouse.stage_routes(new, route, label)
 
@@ -63,7 +83,7 @@ def load_entities(
 
         files = union_all(tallies).groupBy(*_FILE).agg(*sums)
         commit.put(LOADED_FILES, warehouse.stage(files, label))
-        report = commit.preview(LOADED_FILES).read().groupBy(*_RUN).agg(*sums)
+        report = commit.table(LOADED_FILES).read().groupBy(*_RUN).agg(*sums)
         totals = report.withColumnRenamed("rows_loaded", "total_rows_loaded")
         own_tables = (F.when(F.col("entity") == e.name, e.row_count_table) for e in present)
         count_table = F.coalesce(*own_tables, F.lit(Entity.row_count_table))
@@ -81,8 +101,8 @@ def load_raw(
     ``file_path``.
     """
     label, file_log = uuid4().hex, f"{table}_files"
-    with warehouse.transaction() as commit:
-        records = _with_record(_in_new_files(warehouse, file_log, staged)).drop("payload")
+    with warehouse.transaction(table) as commit:
+        records = _with_record(_in_new_files(commit, file_log, staged)).drop("payload")
         route = F.when(F.col("record").isNull(), "unreadable").otherwise("loaded")
         routes = warehouse.stage_routes(records, route, label)
         commit.put(table, routes["loaded"])
@@ -93,7 +113,7 @@ def load_raw(
         )
         counts = (F.count("*").alias("rows_parsed"), F.count_if("is_loaded").alias("rows_loaded"))
         commit.put(file_log, warehouse.stage(seen.groupBy(*_FILE).agg(*counts), label))
-        files = commit.preview(file_log).read()
+        files = commit.table(file_log).read()
         staged_runs = files.groupBy(*_RUN).agg(F.sum("rows_loaded").alias("total_rows_loaded"))
         expected = audit.select(*_RUN).distinct().join(staged_runs, "entity", "left_semi")
         totals = Lookup(staged_runs.join(expected, _RUN, "full").fillna(0))
@@ -138,16 +158,15 @@ def _with_record(staged: DataFrame) -> DataFrame:
     return staged.withColumn("record", record_as_variant(F.col("payload")))
 
 
-def _in_new_files(warehouse: Warehouse, file_log: str, staged: DataFrame) -> DataFrame:
-    loaded = warehouse.tables().get(file_log)
-    if loaded is None:
+def _in_new_files(commit: Transaction, file_log: str, staged: DataFrame) -> DataFrame:
+    if file_log not in commit.table_names:
         return staged
-    new = Lookup(loaded.read().select(*_FILE)).join(staged, _FILE, "left_anti")
+    new = Lookup(commit.table(file_log).read().select(*_FILE)).join(staged, _FILE, "left_anti")
     return new.select(*staged.columns)
 
 
 def _log_changed_totals(commit: Transaction, table: str, totals: DataFrame, run: Run) -> None:
-    logged = logged_totals(commit.warehouse, table)
+    logged = logged_totals(commit, table)
     log_row_counts(commit, table, totals.join(logged, logged.columns, "left_anti"), run)
 
 

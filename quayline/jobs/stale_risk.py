@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayline.frames import Staged, literal_rows
 from quayline.functions.columns import or_zero
 from quayline.functions.times import MINUTE, elapsed, moment
 from quayline.operators.health import READING_ORDER
@@ -23,6 +24,7 @@ QUALITY_TABLE = "stale_risk_quality"
 
 # Risks are kept to this many decimals, which also bounds the work of judging them.
 _RISK_DECIMALS = 4
+_INPUT_COUNT = 6
 
 
 def examples(log: DataFrame, catalog: DataFrame, target_server: str) -> DataFrame:
@@ -67,7 +69,14 @@ def examples(log: DataFrame, catalog: DataFrame, target_server: str) -> DataFram
 
 
 def train(rows: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression to examples and save it at a path that does not exist yet."""
+    """Fit a logistic regression to examples and save it at a path that does not exist yet.
+
+    A stale and a fresh example without any signal are added as a weak prior. History that is
+    empty or has only one outcome then still gives a model, which is close to a constant.
+    """
+    neutral = [([0.0] * _INPUT_COUNT, is_stale) for is_stale in (False, True)]
+    prior = literal_rows(rows.sparkSession, neutral, "inputs array<double>, is_stale boolean")
+    rows = rows.select(*prior.columns).union(prior)
     labelled = rows.select(
         array_to_vector("inputs").alias("features"), F.col("is_stale").cast("double").alias("label")
     )
@@ -105,18 +114,12 @@ def train_and_score(
 ) -> DataFrame:
     """Train on the examples before a date, score the others, and store scores and quality.
 
-    The model is measured against the baseline "stale if it was stale last time". That baseline
-    is also the score as long as there are not both stale and fresh readings to learn from.
+    The model is measured against the baseline "stale if it was stale last time".
     """
-    stored = warehouse.stage(rows).read()
+    stored = Staged(rows).rows
     is_training = F.col("log_datetime") < moment(score_from)
-    training, later = stored.where(is_training), stored.where(~is_training)
-    if training.select("is_stale").distinct().count() == 2:
-        train(training, model_path)
-        scored = score(later, model_path)
-    else:
-        logger.warning("too little history to train on, so the baseline is used")
-        scored = later.withColumn("risk", F.col("was_stale").cast("double"))
+    train(stored.where(is_training), model_path)
+    scored = score(stored.where(~is_training), model_path)
     scores = warehouse.replace(SCORE_TABLE, scored.drop("inputs")).read()
     scorers = {"model": F.col("risk"), "baseline": F.col("was_stale")}
     quality = warehouse.replace(QUALITY_TABLE, roc_areas(scores, scorers)).read()

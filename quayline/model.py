@@ -1,8 +1,9 @@
 """What a job works on (an entity) and under which identity it works (a run)."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from urllib.parse import quote
 from uuid import uuid4
 
 from quayline.errors import ConfigError
@@ -15,6 +16,8 @@ NULL_MARKER = "NULL_VALUE"
 # The columns that say which job extracted a row. They follow the entity's own columns.
 LINEAGE = {"run_id": "string", "job_id": "string", "job_run_at": "timestamp"}
 
+_FROM_SERVER = "server-"
+
 
 def _utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -44,7 +47,9 @@ class Entity:
 
     ``columns`` is the column list: names mapped to declared types, in order. ``key`` names the
     column that must not be null. ``folders`` is the entity's place in the landing area, and by
-    default its ``identity``.
+    default its ``identity``. ``server_column`` names a column in which loads keep the server.
+    ``gather`` shuffles rows by chunk or run before they are written, for a source whose rows are
+    in no such order and would otherwise give a file per task and chunk.
     """
 
     name: str
@@ -60,6 +65,8 @@ class Entity:
     null_marker: str = NULL_MARKER
     audit_table: str = "run_audit"
     row_count_table: str = "row_counts"
+    server_column: str | None = None
+    gather: bool = False
 
     def __post_init__(self) -> None:
         if not self.name:
@@ -79,7 +86,12 @@ class Entity:
 
     def run_label(self, run_id: str) -> str:
         """The label of a run's part of a table. One run id may load from several servers."""
-        return f"{self.server}/{run_id}" if self.server else run_id
+        return f"{_FROM_SERVER}{quote(self.server, safe='')}/{run_id}"
+
+    def other_servers(self, labels: Iterable[str]) -> set[str]:
+        """Those labels of a table's parts that were loaded from another server than this."""
+        from_servers = (label for label in labels if label.startswith(_FROM_SERVER))
+        return {label for label in from_servers if not label.startswith(self.run_label(""))}
 
     @property
     def identity(self) -> dict[str, str]:

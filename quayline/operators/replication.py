@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.frames import Lookup
-from quayline.functions.times import DAY, MINUTE, elapsed
-from quayline.operators.health import READING_ORDER
+from quayline.functions.times import MINUTE, elapsed
 from quayline.operators.timelines import Timeline, along_timelines, heavy_keys
 
 _READING = ("table_id", "job_id", "log_datetime", "max_datetime")
@@ -27,7 +26,7 @@ def replication_delays(log: DataFrame, target_server: str) -> DataFrame:
     )
     heavy = heavy_keys(log, "table_id")
     return (
-        along_timelines(_answered, readings, "table_id", READING_ORDER, heavy, DAY)
+        along_timelines(_answered, readings, "table_id", ["log_datetime", "is_target"], heavy)
         .groupBy(*_READING)
         .agg(F.min("caught_up_at").alias("caught_up_at"))
         .withColumn("delay_minutes", elapsed(F.col("log_datetime"), F.col("caught_up_at"), MINUTE))
@@ -42,47 +41,47 @@ def replication_delays(log: DataFrame, target_server: str) -> DataFrame:
 
 
 def _answered(timeline: Timeline, readings: DataFrame) -> DataFrame:
-    """An ordinary table is searched as if it had a single day, a heavy one day by day."""
+    """An ordinary table is searched as if it had a single block, a heavy one block by block."""
     if timeline.block is None:
-        return _answered_within_days(readings.withColumn("day", F.lit(0)))
-    by_day = readings.withColumn("day", timeline.block)
-    return _answered_within_days(by_day.unionByName(_asking_a_later_day(by_day)))
+        return _answered_within_blocks(readings.withColumn("block", F.lit(0)))
+    by_block = readings.withColumn("block", timeline.block)
+    return _answered_within_blocks(by_block.unionByName(_asking_a_later_block(by_block)))
 
 
-def _asking_a_later_day(readings: DataFrame) -> DataFrame:
-    """The source readings again, moved to the first later day that can answer them.
+def _asking_a_later_block(readings: DataFrame) -> DataFrame:
+    """The source readings again, moved to the first later block that can answer them.
 
-    The list that is searched has one element per day of the calendar.
+    The list that is searched has one element per block, and blocks are limited in number.
     """
-    days = Lookup(
+    blocks = Lookup(
         readings.where("is_target")
-        .groupBy("table_id", "day")
+        .groupBy("table_id", "block")
         .agg(F.max("max_datetime").alias("newest"))
         .groupBy("table_id")
-        .agg(F.collect_list(F.struct("day", "newest")).alias("days"))
+        .agg(F.collect_list(F.struct("block", "newest")).alias("blocks"))
     )
 
     def can_answer(other: Column) -> Column:
-        return (other["day"] > F.col("day")) & (other["newest"] >= F.col("max_datetime"))
+        return (other["block"] > F.col("block")) & (other["newest"] >= F.col("max_datetime"))
 
     return (
-        days.join(readings.where(~F.col("is_target")), "table_id")
-        .withColumn("day", F.array_min(F.filter("days", can_answer))["day"])
-        .where(F.col("day").isNotNull())
-        .drop("days")
+        blocks.join(readings.where(~F.col("is_target")), "table_id")
+        .withColumn("block", F.array_min(F.filter("blocks", can_answer))["block"])
+        .where(F.col("block").isNotNull())
+        .drop("blocks")
     )
 
 
-def _answered_within_days(readings: DataFrame) -> DataFrame:
-    """Source readings with candidates for ``caught_up_at`` from the same table and day.
+def _answered_within_blocks(readings: DataFrame) -> DataFrame:
+    """Source readings with candidates for ``caught_up_at`` from the same table and block.
 
     Target readings are numbered from the latest, and a source reading may use those numbered
     below its ``later``. A number is below another if, at the highest bit where they differ, it
     has 0 and the other 1. So both join the span of each such bit and the bits above it.
     """
     is_target = F.col("is_target")
-    same_day = Window.partitionBy("table_id", "day")
-    latest_first = same_day.orderBy(F.desc("log_datetime"), is_target.desc())
+    same_block = Window.partitionBy("table_id", "block")
+    latest_first = same_block.orderBy(F.desc("log_datetime"), is_target.desc())
     before = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = readings.withColumns(
@@ -93,7 +92,7 @@ def _answered_within_days(readings: DataFrame) -> DataFrame:
     )
     upper_bits = F.call_function("shiftright", F.col("later"), F.col("bit"))
     newest_first = (
-        Window.partitionBy("table_id", "day", "bit", F.shiftright(upper_bits, 1))
+        Window.partitionBy("table_id", "block", "bit", F.shiftright(upper_bits, 1))
         .orderBy(F.desc("max_datetime"), is_target.desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -6,20 +6,22 @@ scanned in parallel, and only one summary row per block is put in order across t
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import or_zero
-from quayline.functions.times import HOUR, period_number
+from quayline.frames import Staged, numbered
+from quayline.functions.columns import or_zero, quotient
 from quayline.operators.sketches import frequent_values
 
 # A key is heavy from this share and this number of rows on, so few keys can be.
 HEAVY_SHARE = 0.001
 HEAVY_ROWS = 1000
+# Blocks have this many rows, or more if there would be over MAX_BLOCKS of them.
+BLOCK_ROWS = 10_000
+MAX_BLOCKS = 10_000
 
-_BLOCK = "_block"
+_BLOCK, _POSITION, _TIE = "_block", "_place_in_order", "_tie"
 
 
 @dataclass(frozen=True)
@@ -105,16 +107,19 @@ def along_timelines(
     key: str,
     order: Sequence[str],
     heavy: Sequence,
-    period: timedelta = HOUR,
 ) -> DataFrame:
     """Apply a step that works key by key, giving it the right timeline for each key's size.
 
-    Ordinary keys get plain windows and so a single shuffle. The ``heavy`` ones are cut into
-    periods of the first order column, and lose their repeated rows, which would share a block.
+    Ordinary keys get plain windows and so a single shuffle. The ``heavy`` ones are cut into blocks
+    of equally many rows along the whole order, so a burst at one time is split like any other
+    stretch. The step sees the same rows either way.
     """
     is_heavy = F.col(key).isin(heavy)
     ordinary = step(Timeline([key], order), rows.where(~is_heavy))
     if not heavy:
         return ordinary
-    in_blocks = Timeline([key], order, period_number(F.col(order[0]), period))
-    return ordinary.unionByName(step(in_blocks, rows.where(is_heavy).distinct()))
+    crowd = Staged(rows.where(is_heavy).withColumn(_TIE, F.monotonically_increasing_id()))
+    placed = numbered(crowd.rows, [key], [*order, _TIE], _POSITION).drop(_TIE)
+    block_rows = max(BLOCK_ROWS, crowd.row_count // MAX_BLOCKS)
+    in_blocks = Timeline([key], [_POSITION], quotient(F.col(_POSITION), F.lit(block_rows)))
+    return ordinary.unionByName(step(in_blocks, placed).drop(_POSITION))

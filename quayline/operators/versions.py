@@ -42,10 +42,10 @@ def current_rows(target: DataFrame, key: str, columns: Sequence[str]) -> DataFra
     return current.select(*map(named, dict.fromkeys([key, *columns])))
 
 
-def without_copies(target: DataFrame) -> DataFrame:
+def without_copies(target: DataFrame, more_lineage: Sequence[str] = ()) -> DataFrame:
     """Keep the earliest of the rows that differ only in lineage, and count them as ``copies``."""
-    content = [named(name) for name in target.columns if name not in LINEAGE]
-    earliest = F.min(F.struct(*LOAD_ORDER, "run_id"))
+    content = [named(name) for name in target.columns if name not in (*LINEAGE, *more_lineage)]
+    earliest = F.min(F.struct(*LOAD_ORDER, "run_id", *more_lineage))
     return (
         target.groupBy(*content)
         .agg(earliest.alias("_earliest"), F.count("*").alias("copies"))

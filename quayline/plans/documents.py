@@ -6,15 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.config import DocumentSelection
+from quayline.frames import union_all
 from quayline.functions.extended_json import tagged_date, tagged_decimal, tagged_id
 from quayline.functions.json_text import as_array, as_integer, as_object, as_string, field
+from quayline.functions.landed_text import column_list
 from quayline.functions.slices import DAY_MINUTES
+from quayline.functions.times import EPOCH, as_instant, moment, time_of_day
 from quayline.jobs import documents as jobs
-from quayline.jobs.merge import KeyedTable, key_prefixes
+from quayline.jobs.extract import extract
+from quayline.jobs.load import load_run
+from quayline.jobs.merge import KeyedTable
+from quayline.model import FILE_TYPES, Entity
 from quayline.operators import documents, slicing
 from quayline.operators.documents import DOCUMENT, readable
 from quayline.operators.slicing import SLICE, DateRange
 from quayline.plans.ledger import LAST_DAY, RUN, SHIPMENTS, TICKETS
+from quayline.session import concurrently
 from quayline.sources.dataset import Dataset
 from quayline.sources.documents import Collection, JsonCollection, TypedCollection
 from quayline.sources.lake import Lake
@@ -78,13 +85,17 @@ def recent_tickets(spark: SparkSession, data_dir: str, lake: Lake | None = None)
 def urgent_tickets(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, store: Collection | None = None
 ) -> DataFrame:
-    """Land this year's urgent tickets by day, chosen by filters in the store's query language.
+    """Land this year's urgent tickets by day: those not closed with a high priority or a refund.
 
-    A live ``store`` is sent the filters as they are. Without one they are applied to the
-    dataset's export of the collection.
+    A live ``store`` is sent that filter in its own query language. Without one, the dataset's
+    export of the collection is filtered by Spark.
     """
+    status, priority, refund = (field(F.col(DOCUMENT), n) for n in ("status", "priority", "refund"))
+    is_pressing = as_string(priority).isNull() & (priority.try_cast("double") >= 3)
+    in_spark = (as_string(status) != "closed", is_pressing | refund.isNotNull())
     tickets = store or JsonCollection(_tickets(spark, data_dir), "doc_json")
-    selection = DocumentSelection(TICKET_DATES, THIS_YEAR, DAY_MINUTES, URGENT_TICKETS)
+    filters = URGENT_TICKETS if store else in_spark
+    selection = DocumentSelection(TICKET_DATES, THIS_YEAR, DAY_MINUTES, filters)
     return _land_tickets(lake or Lake.scratch(spark), tickets, selection)
 
 
@@ -97,18 +108,50 @@ def shipment_tags(spark: SparkSession, data_dir: str, lake: Lake | None = None)
 
 
 def shipments_as_json(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """A value of every tagged type from each shipment, after a trip through Extended JSON."""
+    """Every field of every shipment, a row per parcel, after a trip through Extended JSON."""
     shipments = _shipments(spark, data_dir)
     landed = jobs.land_collection(lake or Lake.scratch(spark), SHIPMENTS, RUN, shipments)
-    return _read_typed(landed, shipments).select(
-        "object_id",
-        "created_at",
-        "delivery.delivered_at",
-        "delivery.address.city",
-        "declared_value",
+    parcels = F.posexplode_outer("parcels").alias("parcel_index", "parcel")
+    restored = _read_typed(landed, shipments).select("*", parcels)
+    return restored.select(
+        *("object_id", "account_id", "status", "created_at", "updated_at", "delivery.carrier"),
+        *("delivery.delivered_at", "delivery.address.*", "declared_value", "tags"),
         F.hex("signature").alias("signature_hex"),
-        F.get("parcels", 0)["weight_kg"].alias("first_weight_kg"),
-        F.array_size("tags").alias("tag_count"),
+        "parcel_index",
+        "parcel.*",
+    )
+
+
+def shipments_as_table(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Land the shipments as a table in each file type, load them, and list their parcels.
+
+    The targets hold the nested columns as variants, and bytes, a time of day and a zoned timestamp
+    under their own types.
+    """
+    lake, created, updated = lake or Lake.scratch(spark), F.col("created_at"), F.col("updated_at")
+    times = {"updated_at": as_instant(updated), "created_time": time_of_day(created)}
+    source = _shipments(spark, data_dir).rows.withColumns(times)
+
+    def loaded(file_type: str) -> DataFrame:
+        entity = Entity(f"shipments_{file_type}", column_list(source.schema), file_type, "object_id")
+        extract(lake, entity, RUN, source)
+        load_run(lake, entity, RUN)
+        return lake.warehouse.read(entity.target).withColumn("file_type", F.lit(file_type))
+
+    nested = {n: F.col(n).cast(source.schema[n].dataType) for n in ("delivery", "parcels", "tags")}
+    clock = F.substring((moment(EPOCH) + F.col("created_time")).cast("string"), 12, 15)
+    return (
+        union_all(concurrently(loaded, FILE_TYPES))
+        .withColumns(nested)
+        .withColumn("parcel_count", F.array_size("parcels"))
+        .select("*", F.posexplode_outer("parcels").alias("parcel_index", "parcel"))
+        .select(
+            *("file_type", "object_id", "parcel_index", "parcel.*", "parcel_count"),
+            *("delivery.carrier", "delivery.delivered_at", "delivery.address.city", "tags"),
+            F.lower(F.hex("signature")).alias("signature_hex"),
+            F.overlay(F.lit("00:00:00.000000"), clock, 1).alias("created_time"),
+            F.unix_micros("updated_at").alias("updated_micros"),
+        )
     )
 
 
@@ -183,8 +226,7 @@ def _ticket_columns(ticket: Column) -> dict[str, Column]:
 def latest_tickets(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge all fetches into a typed table of each ticket's newest state, and return it."""
     warehouse = (lake or Lake.scratch(spark)).warehouse
-    parts = key_prefixes("object_id", 3)
-    table = KeyedTable(TICKETS.target, ["object_id"], parts, rank=("updated_at", "fetched_at"))
+    table = KeyedTable(TICKETS.target, ["object_id"], rank=("updated_at", "fetched_at"))
     fetches = _tickets(spark, data_dir)
     jobs.upsert_documents(warehouse, table, TICKETS, RUN, fetches, "doc_json", _ticket_columns)
     return warehouse.read(table.name).drop("doc_json")
@@ -206,10 +248,10 @@ def ticket_comments(fetches: DataFrame) -> DataFrame:
     )
 
 
-def ticket_outline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each readable fetch of a ticket, read without a schema: its id, requester and size."""
+def ticket_outline(fetches: DataFrame) -> DataFrame:
+    """Each such fetch's id, requester and number of fields."""
     ticket = F.col(DOCUMENT)
-    return readable(_tickets(spark, data_dir), "doc_json").select(
+    return fetches.select(
         "object_id",
         "fetched_at",
         tagged_id(field(ticket, "_id")).alias("oid"),
@@ -218,6 +260,19 @@ def ticket_outline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def claim_outline(claims: DataFrame) -> DataFrame:
+    """Claims that were loaded whole, as JSON text beside a few of their fields."""
+    claim = F.col(DOCUMENT)
+    return claims.select(
+        *("run_id", "object_id", "copies", "file_id"),
+        F.size(as_object(claim)).alias("field_count"),
+        as_string(field(claim, "status")).alias("status"),
+        as_string(field(claim, "subject")).alias("subject"),
+        F.array_size(as_array(field(claim, "items"))).alias("item_count"),
+        F.to_json(claim).alias("doc_json"),
+    )
+
+
 def ticket_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path that occurs in the tickets, with its types and how common they are."""
     return documents.schema_profile(_tickets(spark, data_dir), "object_id", "doc_json")

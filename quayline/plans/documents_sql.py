@@ -95,12 +95,29 @@ SELECT * FROM (
 WHERE tagged_text IS NOT NULL
 """
 
-SHIPMENTS_AS_JSON = """
-SELECT object_id, date_trunc('millisecond', created_at) AS created_at,
+_WITH_PARCELS = """shipment_docs LEFT JOIN (
+    SELECT object_id, unnest(parcels) AS parcel, generate_subscripts(parcels, 1) AS place
+    FROM shipment_docs
+) USING (object_id)"""
+_PARCEL = """(place - 1)::INT AS parcel_index, parcel.sku AS sku, parcel.quantity AS quantity,
+       parcel.weight_kg AS weight_kg"""
+
+SHIPMENTS_AS_JSON = f"""
+SELECT object_id, account_id, status, date_trunc('millisecond', created_at) AS created_at,
+       date_trunc('millisecond', updated_at) AS updated_at, delivery.carrier AS carrier,
        date_trunc('millisecond', delivery.delivered_at) AS delivered_at,
-       delivery.address.city AS city, declared_value, hex(signature) AS signature_hex,
-       parcels[1].weight_kg AS first_weight_kg, len(tags)::INT AS tag_count
-FROM shipment_docs
+       delivery.address.city AS city, delivery.address.country AS country, declared_value, tags,
+       hex(signature) AS signature_hex, {_PARCEL}
+FROM {_WITH_PARCELS}
+"""
+
+SHIPMENTS_AS_TABLE = f"""
+SELECT unnest(['csv', 'json', 'parquet']) AS file_type, object_id, {_PARCEL},
+       len(parcels)::INT AS parcel_count, delivery.carrier AS carrier,
+       delivery.delivered_at AS delivered_at, delivery.address.city AS city, tags,
+       lower(hex(signature)) AS signature_hex, strftime(created_at, '%H:%M:%S.%f') AS created_time,
+       epoch_us(updated_at) AS updated_micros
+FROM {_WITH_PARCELS}
 """
 
 # Without the file names, which Spark chooses.
@@ -154,14 +171,6 @@ QUALIFY 1 = row_number() OVER (
     PARTITION BY object_id ORDER BY updated_at DESC NULLS LAST, fetched_at DESC)
 """
 
-TICKET_OUTLINE = f"""
-WITH {READABLE_TICKETS}
-SELECT object_id, fetched_at, {_OID} AS oid,
-       {string_at("doc", "requester.locale")} AS requester_locale,
-       len(json_keys(doc))::INT AS field_count
-FROM tickets
-"""
-
 TICKET_SCHEMA = f"""
 WITH RECURSIVE {READABLE_TICKETS}, nodes AS (
     SELECT DISTINCT object_id, fetched_at, NULL::VARCHAR AS field_path, doc AS node FROM tickets

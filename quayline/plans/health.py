@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quayline.jobs import stale_risk
 from quayline.jobs.extract import read_back
-from quayline.jobs.health import PROBES, HealthCheck, SharedTableProber, StatementProber
+from quayline.jobs.health import PROBES, HealthCheck
+from quayline.jobs.probes import SharedTableProber, StatementProber
 from quayline.operators import health, health_trends
 from quayline.operators.replication import replication_delays
 from quayline.plans.ledger import AS_OF, RUN, SOURCE_SERVER, TARGET_SERVER

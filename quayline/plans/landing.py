@@ -12,6 +12,7 @@ from quayline.functions.landed_text import column_list
 from quayline.jobs.extract import extract, read_back
 from quayline.jobs.load import quarantine_bad_records
 from quayline.jobs.logs import audit
+from quayline.jobs.stage import require_matching_columns
 from quayline.model import LINEAGE, Entity
 from quayline.operators import shaping, staged
 from quayline.operators.increments import ITERATION, Increment
@@ -116,12 +117,14 @@ def _column_lists(data: Dataset) -> staged.ColumnLists:
     return {config.name: config.column_list for config in configs if config.column_list}
 
 
-def staged_file_columns(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def staged_file_columns(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, strict: bool = False
+) -> DataFrame:
     """Whether each staged file has its entity's columns. With ``strict``, fail if one has not."""
     data = Dataset(spark, data_dir)
     verdicts = staged.column_verdicts(data["staged_records"], _column_lists(data))
     if strict:
-        staged.require_matching_columns(verdicts)
+        require_matching_columns((lake or Lake.scratch(spark)).warehouse, verdicts)
     return verdicts
 
 

@@ -7,9 +7,8 @@ and ``staged_records`` what waits in between, and ``*_docs`` the document collec
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from quayline.jobs.merge import key_ranges
 from quayline.model import LINEAGE, Entity, Run
 from quayline.sources.dataset import Dataset
 
@@ -66,6 +65,7 @@ ACCOUNTS = Entity(
 )
 
 SHIPMENTS = Entity("shipments", file_type="json", key="object_id")
+CLAIMS = Entity("claims", file_type="json", key="object_id")
 TICKETS = Entity("tickets", file_type="json", key="object_id")
 
 
@@ -73,8 +73,3 @@ def landed_payments(data: Dataset) -> DataFrame:
     """The landed records under their declared schema, in which every value is text."""
     text = ", ".join(f"{name} string" for name in [*PAYMENTS.columns, *LINEAGE])
     return data.read("landed_payments", f"record_id bigint, {text}, iteration int")
-
-
-def payment_parts() -> Column:
-    """How keyed tables of payments are divided."""
-    return key_ranges("payment_id", 2**30)

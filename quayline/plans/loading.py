@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.config import Step, read_configs
+from quayline.frames import Lookup, literal_rows, union_all
 from quayline.functions.columns import money_sum, or_zero
 from quayline.functions.landed_text import column_list
 from quayline.jobs import ingest, load, stage
@@ -22,12 +23,14 @@ from quayline.plans.ledger import (
     PAYMENTS,
     RUN,
     landed_payments,
-    payment_parts,
 )
+from quayline.session import concurrently
 from quayline.sources.dataset import Dataset
 from quayline.sources.lake import Lake
 from quayline.sources.sql import SparkSql
 
+BY_KEY = ingest.Cursor("payment_id", FIRST_KEY, size=500_000_000, offset=6_000_000_000)
+
 # Payments are summed per account before the join, because a few accounts have most of them.
 PAYMENT_SUMMARY_STEPS = (
     Step(
@@ -59,12 +62,13 @@ COUNTRY_TURNOVER_STEPS = (
         """CREATE TEMPORARY VIEW turnover AS
            SELECT account_id, count(*) AS payment_count,
                   sum(CAST(amount AS DECIMAL(28, 2))) AS amount_total
-           FROM {payments_table} WHERE status = '{status}' GROUP BY account_id""",
+           FROM {payments_table:name} WHERE status = '{status}' GROUP BY account_id""",
     ),
     Step(
         2,
         """SELECT account_id, holder_name, payment_count, amount_total
-           FROM {accounts_table} JOIN turnover USING (account_id) WHERE country = '{country}'""",
+           FROM {accounts_table:name} JOIN turnover USING (account_id)
+           WHERE country = '{country}'""",
     ),
 )
 
@@ -106,7 +110,7 @@ def merge_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     """Merge the landed payments into a table of each payment's newest version, and return it."""
     data, warehouse = Dataset(spark, data_dir), (lake or Lake.scratch(spark)).warehouse
     rank = ("modified_at", *LOAD_ORDER, "record_id")
-    table = KeyedTable("payments_latest", ["payment_id"], payment_parts(), rank)
+    table = KeyedTable("payments_latest", ["payment_id"], rank)
     table.fill(warehouse, data["wh_payments"].withColumn("record_id", F.lit(None).cast("bigint")))
     upsert(warehouse, table, PAYMENTS, RUN, landed_payments(data), keep=["record_id"])
     return warehouse.read(table.name).drop("record_id")
@@ -122,7 +126,7 @@ def load_clean_runs(spark: SparkSession, data_dir: str, lake: Lake | None = None
         .groupBy("run_id")
         .agg(F.count("*").alias("rows"), money_sum(F.col("amount")).alias("amount_in_target"))
     )
-    logged = warehouse.table(PAYMENTS.row_count_table).only([PAYMENTS.name]).read()
+    logged = warehouse.read(PAYMENTS.row_count_table).where(F.col("entity") == PAYMENTS.name)
     return (
         counts.join(stored, "run_id", "left")
         .join(logged, "run_id", "left")
@@ -157,8 +161,7 @@ def ingest_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None
     """Extract, land, load and verify the next payments: how many came in, and for how much?"""
     data = Dataset(spark, data_dir)
     lake = _lake_with(data, lake, PAYMENTS)
-    cursor = ingest.Cursor("payment_id", FIRST_KEY, size=500_000_000, offset=6_000_000_000)
-    ingest.ingest(lake, PAYMENTS, RUN, data["src_payments"], cursor)
+    ingest.ingest(lake, PAYMENTS, RUN, data["src_payments"], BY_KEY)
     is_new = F.col("run_id") == RUN.run_id
     return (
         lake.warehouse.read(PAYMENTS.target)
@@ -172,6 +175,43 @@ def ingest_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None
     )
 
 
+def consolidate_servers(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Ingest payments and accounts from all source servers into shared targets, and count each.
+
+    The catalogue says which server holds a tenant. Payments resume from each server's own greatest
+    key, and a server's accounts replace only those that came from it.
+    """
+    data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
+    warehouse, server = lake.warehouse, "source_server"
+    tenants = data["check_catalog"].where("table_type = 'source'").groupBy("database_name")
+    homes = Lookup(tenants.agg(F.min("server_name")).toDF("tenant_db", server))
+
+    def with_server(rows: DataFrame) -> DataFrame:
+        home = F.coalesce(server, F.lit("unassigned")).alias(server)
+        return homes.join(rows, "tenant_db", "left").select(*rows.columns, home)
+
+    def consolidated(job: tuple[Entity, ingest.Cursor | None]) -> DataFrame:
+        entity, cursor = replace(job[0], server_column=server), job[1]
+        earlier = with_server(data[entity.target])
+        ingest.start_shared_target(warehouse, entity, earlier)
+        before = dict(earlier.groupBy(server).count().collect())
+        # One pass divides the source, so that each server's job reads only its own rows.
+        split = warehouse.stage(with_server(data[f"src_{entity.name}"]), F.col(server)).drop(server)
+        sources = {name: split.only([name]).read() for name in split.labels | before.keys()}
+        results = [
+            (entity.name, name, result.start, before.get(name, 0), result.rows_loaded)
+            for name, result in ingest.ingest_servers(lake, entity, RUN, sources, cursor).items()
+        ]
+        counts = "start_watermark bigint, rows_before bigint, rows_loaded bigint"
+        report = literal_rows(spark, results, f"entity string, {server} string, {counts}")
+        stored = warehouse.read(entity.target).groupBy(server)
+        stored = stored.agg(F.count("*").alias("rows"), F.max(entity.key).alias("max_key"))
+        after = or_zero("rows").alias("rows_after")
+        return report.join(stored, server, "left").select(*report.columns, after, "max_key")
+
+    return union_all(concurrently(consolidated, [(PAYMENTS, BY_KEY), (ACCOUNTS, None)]))
+
+
 def ingest_late_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Read two weeks behind the watermark again, and return the versions that were missing."""
     data = Dataset(spark, data_dir)
@@ -202,7 +242,7 @@ def payment_summary(spark: SparkSession, data_dir: str, lake: Lake | None = None
         "summary_table": "payment_summary",
         "RUN_ID": RUN.run_id,
     }
-    with warehouse.transaction() as commit:
+    with warehouse.transaction(values["summary_table"]) as commit:
         transform(commit, RUN.run_id, PAYMENT_SUMMARY_STEPS, views, values)
     return warehouse.read(values["summary_table"])
 

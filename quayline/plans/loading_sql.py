@@ -144,3 +144,27 @@ SELECT account_id, holder_name, count(*) AS payment_count, sum(amount) AS amount
 FROM src_payments JOIN src_accounts USING (account_id)
 WHERE status = 'settled' AND country = 'XA' GROUP BY ALL
 """
+
+CONSOLIDATE_SERVERS = """
+WITH homes AS (
+    SELECT database_name AS tenant_db, min(server_name) AS server
+    FROM check_catalog WHERE table_type = 'source' GROUP BY ALL
+), keys AS (
+    SELECT entity, coalesce(server, 'unassigned') AS source_server, is_stored, key,
+           CASE WHEN entity = 'payments' THEN coalesce(
+               max(key) FILTER (is_stored) OVER (PARTITION BY entity, source_server), -1
+           ) END AS start_watermark,
+           NOT is_stored AND (key - start_watermark BETWEEN 1 AND 6000000000) IS NOT FALSE AS is_new,
+           is_new OR (is_stored AND entity = 'payments') AS stays
+    FROM (SELECT 'payments' AS entity, tenant_db, true AS is_stored, payment_id AS key
+          FROM wh_payments
+          UNION ALL SELECT 'payments', tenant_db, false, payment_id FROM src_payments
+          UNION ALL SELECT 'accounts', tenant_db, true, account_id FROM wh_accounts
+          UNION ALL SELECT 'accounts', tenant_db, false, account_id FROM src_accounts)
+    LEFT JOIN homes USING (tenant_db)
+)
+SELECT entity, source_server, start_watermark, count(*) FILTER (is_stored) AS rows_before,
+       count(*) FILTER (is_new) AS rows_loaded, count(*) FILTER (stays) AS rows_after,
+       max(key) FILTER (stays) AS max_key
+FROM keys GROUP BY ALL
+"""

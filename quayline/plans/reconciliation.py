@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayline.jobs import maintenance, merge
 from quayline.operators import comparison, key_ranges, lineage, profiles, versions
-from quayline.plans.ledger import FIRST_TIME, PAYMENTS, RUN, payment_parts
+from quayline.plans.ledger import FIRST_TIME, PAYMENTS, RUN
 from quayline.sources.dataset import Dataset
 from quayline.sources.lake import Lake
 
@@ -92,7 +92,7 @@ def repair_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None
     """Bring a keyed table of the current payments in line with the source, and return it."""
     source, target = _payments(spark, data_dir)
     warehouse = (lake or Lake.scratch(spark)).warehouse
-    table = merge.KeyedTable("payments_keyed", [_KEY], payment_parts())
+    table = merge.KeyedTable("payments_keyed", [_KEY])
     current = versions.current_rows(target, _KEY, [*source.columns, "run_id"])
     table.fill(warehouse, merge.repairable(current))
     merge.repair(warehouse, table, source, replace(RUN, run_id="repair-1"))
@@ -112,7 +112,7 @@ def roll_back_run(
     """Remove one run from the payments table, and show what that does to each of its payments."""
     warehouse = (lake or Lake.scratch(spark)).warehouse
     warehouse.adopt(PAYMENTS.target, Dataset(spark, data_dir).path(PAYMENTS.target))
-    removed = maintenance.roll_back(warehouse, PAYMENTS.target, run_id)
+    removed = maintenance.roll_back(warehouse, PAYMENTS, run_id)
     remaining = warehouse.read(PAYMENTS.target)
     return lineage.removal_effects(removed, remaining, _KEY, ["run_id", "status", "amount"])
 

@@ -4,6 +4,7 @@ Each plan replays a table in several deliveries, restarting the stream between t
 the table that the stream has built.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 from quayline.config import read_configs
 from quayline.frames import union_all
 from quayline.functions.columns import money_sum
+from quayline.jobs.extract import extract
 from quayline.jobs.merge import KeyedTable
 from quayline.jobs.stage import DEAD_LETTERS, raw_table
-from quayline.plans.ledger import PAYMENTS, TARGET_SERVER, landed_payments, payment_parts
+from quayline.plans.ledger import AS_OF, PAYMENTS, RUN, TARGET_SERVER, landed_payments
 from quayline.sources.dataset import Dataset
 from quayline.sources.lake import Lake
 from quayline.streaming import documents, health, loading
 from quayline.streaming.replay import replay
+from quayline.streaming.sinks import drain
 
 
 def append_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -31,11 +34,21 @@ def append_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None
     return lake.warehouse.read(PAYMENTS.target)
 
 
+def followed_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Extract last year's payments and then the rest, while a stream loads each run as it lands."""
+    lake, payments = lake or Lake.scratch(spark), Dataset(spark, data_dir)["src_payments"]
+    is_old = (F.year("created_at") < AS_OF.year).eqNullSafe(True)
+    for run_id, selection in (("backfill-1", is_old), (RUN.run_id, ~is_old)):
+        extract(lake, PAYMENTS, replace(RUN, run_id=run_id), payments.where(selection))
+        drain(loading.follow_landing(lake, PAYMENTS))
+    return lake.warehouse.read(PAYMENTS.target)
+
+
 def newest_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep each payment's newest state, and how many records of it have arrived."""
     lake = lake or Lake.scratch(spark)
     rank, totals = ("modified_at", "record_id"), ("records_seen",)
-    table = KeyedTable("payments_newest", ["payment_id"], payment_parts(), rank, totals)
+    table = KeyedTable("payments_newest", ["payment_id"], rank, totals)
     job = partial(
         loading.upsert_landed, lake=lake, entity=PAYMENTS, table=table, keep=["record_id"]
     )

@@ -1,6 +1,8 @@
 """What the plans of ``streams`` return, as DuckDB SQL over the whole input at once."""
 
 from quayline.plans.ledger_sql import (
+    CLOCK,
+    PAYMENT_AFTER_LANDING,
     PAYMENT_COLUMNS,
     STAGED,
     TARGET_ENTRIES,
@@ -14,6 +16,12 @@ WITH {TYPED_PAYMENTS}
 SELECT record_id, {PAYMENT_COLUMNS}, run_id, job_id, job_run_at FROM typed_payments WHERE NOT is_bad
 """
 
+FOLLOWED_PAYMENTS = f"""
+SELECT {PAYMENT_AFTER_LANDING}, if(created_at < DATE '2024-01-01', 'backfill-1', 'run-1') AS run_id,
+       'job-1' AS job_id, {CLOCK} AS job_run_at
+FROM src_payments
+"""
+
 NEWEST_PAYMENTS = f"""
 WITH {TYPED_PAYMENTS}
 SELECT payment_id, record_id, status, amount, modified_at, run_id,

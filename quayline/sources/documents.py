@@ -1,6 +1,7 @@
 """Document collections: typed tables, exported JSON text, and live document stores."""
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -8,13 +9,15 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 from quayline.config import DocumentSelection
-from quayline.functions import json_text, store_filters
+from quayline.errors import ConfigError
+from quayline.functions import json_text
 from quayline.functions.columns import evaluated_once
 from quayline.functions.extended_json import ID_FIELD, tagged_date, to_extended_json
-from quayline.operators.documents import DOCUMENT, readable, with_document
+from quayline.functions.times import zoneless
+from quayline.operators.documents import DOCUMENT, with_document, with_fields
 from quayline.operators.slicing import is_selected
 
 
@@ -25,16 +28,24 @@ class Collection(Protocol):
         """The selected documents, and the rows that cannot be read.
 
         ``text`` is one line of Extended JSON, ``times`` the values of the date fields, and
-        ``is_readable`` tells the two kinds of row apart. A filter is a column, Spark SQL text,
-        or a dictionary in the document store's query language.
+        ``is_readable`` tells the two kinds of row apart. A filter is a column or Spark SQL text.
+        Only a live store also takes dictionaries in its own query language.
         """
 
 
-def _conditions(selection: DocumentSelection, document: Column) -> list[Column | str]:
-    return [
-        store_filters.matches(document, each) if isinstance(each, Mapping) else each
-        for each in selection.filters
-    ]
+def _conditions(selection: DocumentSelection) -> tuple[Column | str, ...]:
+    if any(isinstance(each, Mapping) for each in selection.filters):
+        raise ConfigError("only a live document store takes filters in its query language")
+    return selection.filters
+
+
+def _time_at(schema: StructType, path: str) -> Column:
+    """A date field in UTC. One that the documents lack, or that is no time, matches nothing."""
+    found = schema
+    for key in path.split("."):
+        found = found[key].dataType if key in getattr(found, "names", ()) else None
+    is_time = isinstance(found, (DateType, TimestampNTZType, TimestampType))
+    return zoneless(F.col(path), found) if is_time else F.lit(None).cast("timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -49,16 +60,18 @@ class TypedCollection:
         return to_extended_json(self.rows.schema, self.id_column)
 
     def select(self, selection: DocumentSelection) -> DataFrame:
-        text, times = self.text, [F.col(name) for name in selection.date_fields]
-        conditions = _conditions(selection, F.parse_json(text))
-        return self.rows.where(is_selected(times, selection.dates, conditions)).select(
+        text, times = self.text, [_time_at(self.rows.schema, n) for n in selection.date_fields]
+        return self.rows.where(is_selected(times, selection.dates, _conditions(selection))).select(
             text.alias("text"), F.array(*times).alias("times"), F.lit(True).alias("is_readable")
         )
 
 
 @dataclass(frozen=True)
 class JsonCollection:
-    """Schemaless documents as Extended JSON text. They land as written, key order included."""
+    """Schemaless documents as Extended JSON text. They land as written, key order included.
+
+    Filters see the variant ``document``, and those in SQL also its fields by name.
+    """
 
     rows: DataFrame
     text_column: str
@@ -70,9 +83,10 @@ class JsonCollection:
         # Valid JSON has line breaks only between tokens, where a space does as well.
         one_line = F.regexp_replace(self.text_column, r"[\r\n]", " ")
         whole_row = F.to_json(F.struct(*self.rows.columns), {"ignoreNullFields": "false"})
-        wanted = is_selected(times, selection.dates, _conditions(selection, document))
+        wanted = is_selected(times, selection.dates, _conditions(selection))
+        sql = " ".join(each for each in selection.filters if isinstance(each, str))
         return (
-            with_document(self.rows, self.text_column)
+            with_fields(with_document(self.rows, self.text_column), re.findall(r"\w+", sql))
             .withColumn("times", evaluated_once(F.array(*dates)))
             .where(document.isNull() | wanted)
             .select(
@@ -88,14 +102,18 @@ class DocumentStore:
     """A live collection, read in parallel through the store's Spark connector.
 
     ``options`` are the connector's, such as ``connection.uri``, ``database`` and ``collection``.
-    Without a ``schema`` the connector infers one from a sample, and rare fields may be lost.
+    The ``schema`` is required: the connector would infer one from a sample and lose rare fields.
     """
 
     spark: SparkSession = field(repr=False)
     options: Mapping[str, str] = field(repr=False)
-    schema: StructType | str | None = None
+    schema: StructType | str
     connector: str = "mongodb"
 
+    def __post_init__(self) -> None:
+        if not self.schema:
+            raise ConfigError("a live collection needs a document_schema")
+
     def select(self, selection: DocumentSelection) -> DataFrame:
         pipeline = json.dumps([{"$match": store_query(selection)}])
         reader = self.spark.read.options(**self.options).option("aggregation.pipeline", pipeline)
@@ -113,8 +131,3 @@ def store_query(selection: DocumentSelection) -> dict:
     in_range = {"$gte": midnight(selection.dates.start), "$lt": midnight(selection.dates.end)}
     any_field = {"$or": [{name: in_range} for name in selection.date_fields]}
     return {"$and": [any_field, *(each for each in selection.filters if isinstance(each, Mapping))]}
-
-
-def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The readable lines of JSON files as the variant ``document``, with no declared schema."""
-    return readable(spark.read.text(path, lineSep="\n"), "value").select(DOCUMENT)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayline.errors import ConfigError
-from quayline.functions.columns import landed_name, named
+from quayline.functions.columns import free_name, landed_name, named
 from quayline.sources.locations import without_wildcards
 
+SOURCE_FILE = "source_file"
+
 # RFC 4180 with a line feed as line end. Naming the line end keeps carriage returns in values.
 _CSV = {
     "header": "true",
@@ -52,11 +54,12 @@ def read_text_files(
 ) -> DataFrame:
     """Read the named columns as text, adding the ``source_file`` that each row came from.
 
-    No type is inferred and no other folder is opened. A damaged file fails the read.
+    No type is inferred and no other folder is opened. A damaged file fails the read. If a column
+    is itself called ``source_file``, the added one gets a trailing underscore.
     """
     reader = _configure(spark.read, file_format, columns).options(**(options or {}))
     rows = reader.load([without_wildcards(folder) for folder in folders])
-    traced = rows.withColumn("source_file", F.col("_metadata.file_path"))
+    traced = rows.withColumn(free_name(SOURCE_FILE, columns), F.col("_metadata.file_path"))
     return _restore_empty_text(traced, file_format, columns)
 
 
@@ -70,7 +73,7 @@ def stream_text_files(
     """Read the files that arrive anywhere below a folder as a stream of all-text rows.
 
     Every file counts, so this is for folders that are only added to. A ``LandingArea`` also holds
-    replaced and unfinished files; follow that with ``load_waiting_runs``.
+    replaced and unfinished files; follow that with ``follow_landing``.
     """
     reader = _configure(spark.readStream, file_format, columns)
     rows = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).load(folder)

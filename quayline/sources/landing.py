@@ -4,9 +4,11 @@
     <entity>/landed_run=<run id>/landed_batch=<job id>-<token>/shelf=documents/slice_date=.../...
 
 Every write gets a batch folder of its own, and a run's manifest lists the batches that make up
-the run. A rerun therefore replaces its own run in one step, and can touch no other.
+the run. A rerun therefore replaces its own run in one step, and can touch no other. Each job that
+finishes also leaves a notice in ``<entity>/finished_runs``, which a stream can follow.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
@@ -16,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.errors import OvertakenRun, UnfinishedRun
-from quayline.model import LINEAGE, Entity
 from quayline.frames import no_rows, union_all
-from quayline.sources.formats import read_text_files, text_schema
+from quayline.functions.columns import free_name
+from quayline.model import LINEAGE, Entity
+from quayline.operators.increments import ITERATION
+from quayline.sources.formats import SOURCE_FILE, read_text_files, text_schema
 from quayline.sources.locations import Location, folder_name, without_wildcards
 from quayline.sources.manifest import Manifest
 
@@ -27,6 +31,7 @@ SHELF, DOCUMENTS, UNREADABLE = "shelf", "documents", "unreadable"
 
 _RUN = "landed_run"
 _BATCH = "landed_batch"
+_NOTICES = "finished_runs"
 
 
 @dataclass(frozen=True)
@@ -40,9 +45,10 @@ class Batch:
 class LandedRun:
     """The files of one entity and run id."""
 
-    def __init__(self, folder: Location) -> None:
-        self.folder = folder
-        self._manifest = Manifest(folder)
+    def __init__(self, entity_folder: Location, run_id: str) -> None:
+        self.folder = entity_folder / f"{_RUN}={folder_name(run_id)}"
+        self._manifest = Manifest(self.folder / "_manifests")
+        self._run_id, self._notices = run_id, entity_folder / _NOTICES
 
     @property
     def is_finished(self) -> bool:
@@ -53,27 +59,41 @@ class LandedRun:
         """The rows that the extraction saw on their way into the files."""
         return sum(batch["rows"] for batch in self._finished()["batches"])
 
+    @property
+    def chunk_column(self) -> str:
+        """``iteration``, or ``iteration_`` if the entity has such a column of its own."""
+        return free_name(ITERATION, self._finished()["columns"])
+
     @property
     def chunks(self) -> list[int]:
         """The numbers of the chunks that hold rows."""
-        names = {name for batch in self._batches() for name in batch.names("iteration=")}
+        names = {name for batch in self.batches() for name in batch.names(f"{self.chunk_column}=")}
         return sorted(int(name.partition("=")[2]) for name in names)
 
+    def batches(self) -> list[Location]:
+        """The folders that hold the run's rows."""
+        return [self.folder / b["folder"] for b in self._finished()["batches"] if b["rows"]]
+
     def read(self) -> DataFrame:
-        """A relational run's all-text rows, then ``iteration`` and ``source_file``."""
+        """A relational run's all-text rows, then the ``chunk_column`` and the source file."""
         finished = self._finished()
         spark, columns = self.folder.spark, [*finished["columns"], *LINEAGE]
-        folders = [batch.path for batch in self._batches()]
+        folders = [batch.path for batch in self.batches()]
         if not folders:
-            schema = text_schema(columns).add("iteration", "integer").add("source_file", "string")
-            return no_rows(spark, schema)
+            schema = text_schema(columns).add(self.chunk_column, "integer")
+            return no_rows(spark, schema.add(free_name(SOURCE_FILE, columns), "string"))
         options = {"basePath": self.folder.path}
         return read_text_files(spark, folders, finished["file_type"], columns, options).drop(_BATCH)
 
+    def records(self) -> DataFrame:
+        """A relational run's all-text rows with their lineage, and nothing else."""
+        rows = self.read()
+        return rows.drop(*rows.columns[-2:])
+
     def read_documents(self, shelf: str = DOCUMENTS) -> DataFrame:
         """A document run's lines as ``text``, with its folder columns and ``source_file``."""
         spark, schema = self.folder.spark, self._finished()["schema"]
-        shelves = (batch / f"{SHELF}={shelf}" for batch in self._batches())
+        shelves = (batch / f"{SHELF}={shelf}" for batch in self.batches())
         folders = [without_wildcards(folder.path) for folder in shelves if folder.exists()]
         if not folders:
             return no_rows(spark, f"{schema}, source_file string")
@@ -112,6 +132,7 @@ class LandedRun:
         """Offer these batches as the whole run. ``layout`` is what it takes to read them."""
         finished = {"batches": [asdict(batch) for batch in batches], **layout}
         self._manifest.update(lambda manifest: manifest | {"finished": finished, "progress": {}})
+        (self._notices / f"{uuid4().hex}.json").publish_text(json.dumps({"run_id": self._run_id}))
 
     def unreferenced(self) -> list[str]:
         """Batch folders that were replaced or never completed, for a retention policy."""
@@ -127,9 +148,6 @@ class LandedRun:
             raise UnfinishedRun(f"no job has finished landing {self.folder.path}")
         return finished
 
-    def _batches(self) -> list[Location]:
-        return [self.folder / b["folder"] for b in self._finished()["batches"] if b["rows"]]
-
 
 class LandingArea:
     """All landed runs under one folder."""
@@ -138,7 +156,7 @@ class LandingArea:
         self._root = root
 
     def run(self, entity: Entity, run_id: str) -> LandedRun:
-        return LandedRun(self._entity_folder(entity) / f"{_RUN}={folder_name(run_id)}")
+        return LandedRun(self._entity_folder(entity), run_id)
 
     def finished_runs(self, entity: Entity) -> list[str]:
         """The ids of the runs that are ready to load."""
@@ -146,6 +164,13 @@ class LandingArea:
         run_ids = [unquote(name.partition("=")[2]) for name in names]
         return [run_id for run_id in run_ids if self.run(entity, run_id).is_finished]
 
+    def arrivals(self, entity: Entity) -> DataFrame:
+        """A stream with a ``run_id`` for each time that a job has finished landing a run."""
+        notices = self._entity_folder(entity) / _NOTICES
+        notices.make_folder()
+        reader = self._root.spark.readStream.schema("run_id string")
+        return reader.json(without_wildcards(notices.path), pathGlobFilter="*.json")
+
     def _entity_folder(self, entity: Entity) -> Location:
         names = entity.folders or filter(None, entity.identity.values())
         return self._root / "/".join(map(folder_name, names))
@@ -159,12 +184,12 @@ def read_foreign_runs(
     There is one scan per format, however many runs there are. Rows get their ``source_file``
     and ``file_format``.
     """
-    schema = text_schema(columns).add("source_file", "string").add("file_format", "string")
-    scans = [no_rows(spark, schema)]
+    file, kind = (free_name(name, columns) for name in (SOURCE_FILE, "file_format"))
+    scans = [no_rows(spark, text_schema(columns).add(file, "string").add(kind, "string"))]
     for file_format in sorted(set(formats.values())):
         folders = [folder for folder, found in formats.items() if found == file_format]
         rows = read_text_files(
             spark, folders, file_format, columns, {"recursiveFileLookup": "true"}
         )
-        scans.append(rows.withColumn("file_format", F.lit(file_format)))
+        scans.append(rows.withColumn(kind, F.lit(file_format)))
     return union_all(scans)

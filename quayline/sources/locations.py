@@ -6,7 +6,8 @@ from functools import cached_property
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.errors import ConfigError
 
@@ -22,6 +23,11 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def path_of_uri(uri: Column) -> Column:
+    """A file's URI as Spark reports it, in the spelling of ``Location.qualified_path``."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), ":///", ":/")
+
+
 class Location:
     """A file or folder. There is deliberately no way to delete one."""
 
@@ -60,6 +66,10 @@ class Location:
         found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if name.startswith(prefix))
 
+    def make_folder(self) -> None:
+        if not self.exists():
+            self._file_system.mkdirs(self._hadoop_path)
+
     def size(self) -> int:
         """The bytes of all files at or below this location."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -82,7 +92,18 @@ class Location:
         return not self.exists() and self._file_system.rename(draft._hadoop_path, self._hadoop_path)
 
 
-def scratch(spark: SparkSession, purpose: str) -> Location:
+class Scratch(Location):
+    """A folder under a new, random name, which this application alone writes to."""
+
+    def __init__(self, parent: Location, purpose: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{folder_name(purpose)}-{uuid4().hex}")
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, once it is written, removed when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+
+def scratch(spark: SparkSession, purpose: str) -> Scratch:
     """A new folder that every executor can reach, under ``spark.checkpoint.dir``.
 
     Only a local session that has no such setting falls back to a temporary folder.
@@ -94,4 +115,4 @@ def scratch(spark: SparkSession, purpose: str) -> Location:
             raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="quayline-"))
         shared = context.getCheckpointDir()
-    return Location(spark, shared) / "quayline" / f"{purpose}-{uuid4().hex}"
+    return Scratch(Location(spark, shared) / "quayline", purpose)

@@ -1,4 +1,4 @@
-"""The commit point of landed runs and warehouse tables.
+"""The commit point of a landed run or of an entity's tables.
 
 Spark cannot swap the content of a plain folder atomically: an overwrite deletes first and
 writes second. So jobs write into new folders only, and then publish a small JSON manifest that
@@ -7,40 +7,52 @@ says which folders count. A job that dies before that has changed nothing.
 
 import json
 from collections.abc import Callable
+from functools import lru_cache
 from threading import Lock
 
 from quayline.errors import CommitConflict
 from quayline.sources.locations import Location
 
 _ATTEMPTS = 100
-_PUBLISHING = Lock()
+# A local rename overwrites, so the threads that publish to one folder take turns.
+_LOCKS = [Lock() for _ in range(64)]
 
 
 class Manifest:
-    """A JSON document, kept as numbered files of which the highest is current."""
+    """A JSON object that is changed by publishing the next numbered file.
 
-    def __init__(self, owner: Location) -> None:
-        self._folder = owner / "_manifests"
+    File ``n`` holds only what differs from version ``n & (n - 1)``, so most files are tiny and
+    reading the object takes one file per set bit of ``n``.
+    """
+
+    def __init__(self, folder: Location) -> None:
+        self._folder = folder
         self._known_version = 0
+        self._load = lru_cache(lambda version: json.loads(self._file(version).read_text()))
 
     def read(self) -> dict:
-        """The current document; empty before the first update."""
-        return self._current()[1]
+        """The current object; empty before the first update."""
+        return self._at(self._version())
 
     def update(self, change: Callable[[dict], dict]) -> None:
-        """Publish ``change(current document)``, starting over if another writer gets in first."""
-        with _PUBLISHING:
+        """Publish ``change(current object)``, starting over if another writer gets in first."""
+        with _LOCKS[hash(self._folder.path) % len(_LOCKS)]:
             for _ in range(_ATTEMPTS):
-                version, document = self._current()
-                if self._file(version + 1).publish_text(json.dumps(change(document))):
-                    self._known_version = version + 1
+                version = self._version()
+                new, old = change(self._at(version)), self._at(version & (version + 1))
+                differing = {key: new.get(key) for key in old | new if old.get(key) != new.get(key)}
+                if self._file(version + 1).publish_text(json.dumps(differing)):
                     return
         raise CommitConflict(f"could not publish a manifest in {self._folder.path}")
 
     def _file(self, version: int) -> Location:
         return self._folder / f"{version:012}.json"
 
-    def _current(self) -> tuple[int, dict]:
+    def _at(self, version: int) -> dict:
+        merged = self._at(version & (version - 1)) | self._load(version) if version else {}
+        return {key: value for key, value in merged.items() if value is not None}
+
+    def _version(self) -> int:
         # Versions have no gaps, so the newest is found in a few probes without listing them all.
         version, step = self._known_version, 1
         while step:
@@ -49,4 +61,4 @@ class Manifest:
             else:
                 step //= 2
         self._known_version = version
-        return version, json.loads(self._file(version).read_text()) if version else {}
+        return version

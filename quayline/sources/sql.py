@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from decimal import Decimal
 from threading import Lock
 from typing import Protocol
 from uuid import uuid4
@@ -16,8 +17,8 @@ Values = Mapping[str, object]
 # Table names, each with a function that opens the table. Opening one lists all of its files.
 Views = Mapping[str, Callable[[], DataFrame]]
 
-_PLACEHOLDER = re.compile(r"\{\{|\}\}|\{([A-Za-z_]\w*)\}")
-_NUMBER_OR_NAME = re.compile(r"|-?[0-9]+(\.[0-9]+)?|[A-Za-z_]\w*(\.[A-Za-z_]\w*)*")
+_PLACEHOLDER = re.compile(r"\{\{|\}\}|\{([A-Za-z_]\w*)(?::(name|number))?\}")
+_PLAIN = {"number": r"-?[0-9]+(\.[0-9]+)?", "name": r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*"}
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 
 # User SQL is read as standard SQL, and its timestamps are zone-less like those of the tables.
@@ -33,9 +34,16 @@ class Fragment(str):
     """SQL text, as opposed to a value: it goes into a statement as it is."""
 
 
+class Name(str):
+    """The name of a table or the like: outside quotes it is an identifier, not a string."""
+
+
 class SqlEngine(Protocol):
     """Something that runs SQL: Spark itself, or a database."""
 
+    def render(self, statement: str, values: Values | None) -> str:
+        """A statement with its placeholders filled in for this engine."""
+
     def execute(self, statement: str, values: Values | None = None) -> None:
         """Run a statement for its effect."""
 
@@ -46,8 +54,9 @@ class SqlEngine(Protocol):
 def render(template: str, values: Values, backslash_escapes: bool = False) -> str:
     """Fill in ``{name}`` placeholders so that no value can add SQL of its own.
 
-    Between quotes a value is escaped. Elsewhere numbers and plain names stand as they are, and
-    any other value becomes a string literal. ``{{`` and ``}}`` are literal braces.
+    Between quotes a value is escaped. Elsewhere a number stands as it is, a list gives its items,
+    and text becomes a string literal unless it is a ``Name`` or the placeholder says otherwise:
+    ``{table:name}``, ``{limit:number}``. ``{{`` and ``}}`` are literal braces.
     """
     inside = r"\\.|[^\\{0}]" if backslash_escapes else "[^{0}]"
     quoted = "|".join(f"{quote}(?:{inside.format(quote)})*{quote}" for quote in "'\"")
@@ -56,21 +65,29 @@ def render(template: str, values: Values, backslash_escapes: bool = False) -> st
         doubled = text.replace(quote, quote * 2)
         return doubled.replace("\\", "\\\\") if backslash_escapes else doubled
 
+    def standing_alone(value: object, kind: str | None) -> str:
+        if isinstance(value, list):
+            return ", ".join(standing_alone(item, kind) for item in value)
+        text = _as_text(value)
+        if isinstance(value, Fragment):
+            return text
+        if isinstance(value, Name) and not re.fullmatch(_PLAIN["name"], text):
+            return '"' + text.replace('"', '""') + '"'
+        if kind and not re.fullmatch(_PLAIN[kind], text):
+            raise ConfigError(f"{text!r} is not a plain {kind}")
+        if not kind and not isinstance(value, (Name, int, float, Decimal)):
+            return "'" + escaped(text, "'") + "'"
+        # After a minus sign, another one would start a comment.
+        return f" {text}" if text.startswith("-") else text
+
     def filled(match: re.Match, quote: str) -> str:
-        name = match.group(1)
+        name, kind = match.groups()
         if name is None:
             return match.group()[0]
         if name not in values:
             raise ConfigError(f"no value for the placeholder {{{name}}}")
-        text = _as_text(values[name])
-        if quote:
-            return escaped(text, quote)
-        if isinstance(values[name], Fragment):
-            return text
-        if not _NUMBER_OR_NAME.fullmatch(text):
-            return "'" + escaped(text, "'") + "'"
-        # After a minus sign, another one would start a comment.
-        return f" {text}" if text.startswith("-") else text
+        value = values[name]
+        return escaped(_as_text(value), quote) if quote else standing_alone(value, kind)
 
     def rendered(piece: str, is_delimited: bool) -> str:
         quote = piece[0] if is_delimited else ""
@@ -98,6 +115,7 @@ class SparkSql:
 
     def __init__(self, spark: SparkSession, views: Views | None = None) -> None:
         self._unopened = dict(views or {})
+        self._dotted = {name for name in self._unopened if "." in name}
         self._opening = Lock()
         self._session = spark.newSession()
         inherited = self._session.conf.getAll
@@ -113,12 +131,21 @@ class SparkSql:
         self._session.table(f"{database}.{carrier}").createOrReplaceTempView(f"`{name}`")
         self._session.catalog.dropGlobalTempView(carrier)
         self._unopened.pop(name, None)
+        if "." in name:
+            self._dotted = self._dotted | {name}
+
+    def render(self, statement: str, values: Values | None) -> str:
+        return statement if values is None else render(statement, values, backslash_escapes=True)
 
     def run(self, statement: str, values: Values | None = None) -> DataFrame:
         """Run any statement. A command takes effect at once, a query when its result is used."""
-        text = statement if values is None else render(statement, values, backslash_escapes=True)
+        text = self.render(statement, values)
+        # A view has no schema, so a dotted name is turned into one identifier.
+        for name in self._dotted:
+            outside_strings = rf"(?is)('(?:\\.|[^\\'])*')|(?<![\w.`]){re.escape(name)}(?![\w`])"
+            text = re.sub(outside_strings, lambda match: match[1] or f"`{match[0]}`", text)
         markers = {
-            name: _as_text(value) if isinstance(value, (datetime, Fragment)) else value
+            name: _as_text(value) if isinstance(value, (datetime, str)) else value
             for name, value in (values or {}).items()
             if f":{name}" in statement
         }

@@ -1,14 +1,19 @@
-"""Parquet tables whose changes commit together or not at all.
+"""Parquet tables whose changes become visible together or not at all.
 
 A table is a set of labelled folders, its parts. A label says what a part holds, such as a run
 or a key range, and putting a part under a label that exists replaces it. That is what makes a
 retry safe, and what lets a merge leave most of a large table unread.
+
+Parts are listed in the manifest of their owner, which is named after the main table of a job. A
+load thus commits its rows, quarantine and row count in one step that involves no other entity.
+Logs that are only added to, such as the audit, are plain Parquet without a manifest.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cache, partial, reduce
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -17,14 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayline.errors import ColumnMismatch, CommitConflict, MissingTable
-from quayline.frames import no_rows
-from quayline.sources.locations import Location, without_wildcards
+from quayline.frames import literal_rows, no_rows
+from quayline.functions.columns import named
+from quayline.sources.locations import Location, folder_name, path_of_uri, without_wildcards
 from quayline.sources.manifest import Manifest
 
 WHOLE_TABLE = "*"
+LABEL = "part_label"
+DOOMED = "part_row_is_doomed"
 
-_RETRIES = 20
-_LABEL = "part_label"
 _ROUTE = "part_route"
 _EMPTY_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -42,11 +48,14 @@ class Parts:
         return set(self.folders)
 
     def only(self, labels: Iterable[str]) -> "Parts":
-        kept = sorted(self.labels.intersection(labels))
-        return replace(self, folders={label: self.folders[label] for label in kept})
+        return self.without(self.labels.difference(labels))
 
     def without(self, labels: Iterable[str]) -> "Parts":
-        return self.only(self.labels.difference(labels))
+        gone = set(labels)
+        return replace(self, folders={k: v for k, v in self.folders.items() if k not in gone})
+
+    def relabelled(self, new_label: Callable[[str], str]) -> "Parts":
+        return replace(self, folders={new_label(k): v for k, v in self.folders.items()})
 
     def select(self, *columns: str) -> "Parts":
         return replace(self, schema=StructType([self.schema[name] for name in columns]))
@@ -54,15 +63,24 @@ class Parts:
     def drop(self, *columns: str) -> "Parts":
         return self.select(*(name for name in self.schema.names if name not in columns))
 
-    def read(self, with_file_names: bool = False) -> DataFrame:
-        """The rows of all parts, optionally with the ``file_name`` that each is stored under."""
+    def read(self, file_column: str | None = None) -> DataFrame:
+        """The rows of all parts, optionally with a column for the file that each is stored in."""
         if self.folders:
             paths = map(without_wildcards, self.folders.values())
             rows = self.spark.read.schema(self.schema).parquet(*paths)
-            file_name = F.col("_metadata.file_path")
+            file = path_of_uri(F.col("_metadata.file_path"))
         else:
-            rows, file_name = no_rows(self.spark, self.schema), F.lit("")
-        return rows.withColumn("file_name", file_name) if with_file_names else rows
+            rows, file = no_rows(self.spark, self.schema), F.lit("")
+        return rows.withColumn(file_column, file) if file_column else rows
+
+    def labelled(self) -> DataFrame:
+        """The rows of all parts, each with its part's label in the column ``LABEL``."""
+        file = F.col(_ROUTE)
+        # An adopted part can be a single file.
+        is_part = file == self.folders.get(WHOLE_TABLE, "")
+        folder = F.when(is_part, file).otherwise(F.regexp_replace(file, "/[^/]*+$", ""))
+        labels = literal_rows(self.spark, self.folders.items(), f"{LABEL} string, {_ROUTE} string")
+        return self.read(_ROUTE).withColumn(_ROUTE, folder).join(labels, _ROUTE).drop(_ROUTE)
 
 
 class Warehouse:
@@ -71,52 +89,73 @@ class Warehouse:
     def __init__(self, root: Location) -> None:
         self.spark = root.spark
         self._root = Location(root.spark, root.qualified_path())
-        self._manifest = Manifest(root)
+        self.manifest = cache(lambda owner: Manifest(self._root / "commits" / folder_name(owner)))
 
     def tables(self) -> dict[str, Parts]:
-        """All tables as of one commit, for reading several of them consistently."""
-        tables = self._manifest.read().get("tables", {})
-        return {name: _as_parts(self.spark, table) for name, table in tables.items()}
+        """All tables that are made of parts."""
+        return {name: self.table(name) for name in self._names("tables") if self.shares(name)}
+
+    def shares(self, name: str) -> dict[str, Parts]:
+        """A table's parts by their owner; empty if there is no such table."""
+        owners = self._names(f"tables/{folder_name(name)}")
+        found = {owner: _parts(self.spark, self.manifest(owner).read(), name) for owner in owners}
+        return {owner: parts for owner, parts in found.items() if parts}
+
+    def owner(self, name: str) -> str:
+        """The one owner of a table, in whose transactions it can be rewritten."""
+        first, *others = self.shares(name) or [name]
+        if others:
+            raise CommitConflict(f"{name!r} is written by {[first, *others]}, not by one owner")
+        return first
 
     def table(self, name: str, default_schema: StructType | None = None) -> Parts:
         """A table's parts. With a default schema, a table that does not exist yet is empty."""
-        table = self.tables().get(name)
-        if table is None and default_schema is None:
-            raise MissingTable(f"no table {name!r} in {self._root.path}")
-        return table or Parts(self.spark, default_schema, {})
+        shares = self.shares(name)
+        if len(shares) < 2:
+            return next(iter(shares.values()), None) or _absent(self.spark, name, default_schema)
+        folders = {f"{k} of {owner}": v for owner in shares for k, v in shares[owner].folders.items()}
+        return Parts(self.spark, reduce(_widened, (p.schema for p in shares.values())), folders)
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table or a log."""
+        log = self._root / "logs" / folder_name(name)
+        if log.exists():
+            return self.spark.read.parquet(without_wildcards(log.path), recursiveFileLookup=True)
         return self.table(name).read()
 
     def views(self) -> dict[str, Callable[[], DataFrame]]:
-        """All tables for use in SQL, each under its ``view_name``."""
-        return {view_name(name): parts.read for name, parts in self.tables().items()}
+        """All tables and logs for use in SQL, under their ``view_names``."""
+        names = [*self._names("tables"), *self._names("logs")]
+        return {view: partial(self.read, name) for name in names for view in view_names(name)}
 
-    def last_batch(self, stream: str) -> int:
-        """The number of the last batch that a stream has committed; -1 before its first."""
-        return self._manifest.read().get("streams", {}).get(stream, -1)
+    def append(self, log: str, rows: DataFrame, *entry: str) -> DataFrame:
+        """Add rows to a log, unless the entry with these names is in it. Returns them as stored."""
+        folder = self._root / "logs" / "/".join(map(folder_name, filter(None, (log, *entry))))
+        if not (folder / "_SUCCESS").exists():
+            rows.write.mode("append").parquet(folder.path)
+        return Parts(self.spark, rows.schema, {log: folder.path}).read()
 
     def adopt(self, name: str, path: str) -> None:
         """Start a table, unless it exists, as a copy of an unpartitioned Parquet dataset.
 
         No data moves: parts are never changed in place, so the table can share the files.
         """
-        with self.transaction() as commit:
-            if name not in self.tables():
+        with self.transaction(name) as commit:
+            if not self.shares(name):
                 schema = self.spark.read.parquet(path).schema
                 folders = {WHOLE_TABLE: Location(self.spark, path).qualified_path()}
                 commit.put(name, Parts(self.spark, schema, folders))
 
     def put(self, name: str, rows: DataFrame, label: str | Column) -> Parts:
         """Commit rows to a table under a label, and return them as stored."""
-        with self.transaction() as commit:
+        with self.transaction(name) as commit:
             staged = self.stage(rows, label)
             commit.put(name, staged)
         return staged
 
     def replace(self, name: str, rows: DataFrame) -> Parts:
         """Commit rows as a table's whole content, and return them as stored."""
-        with self.transaction() as commit:
+        with self.transaction(self.owner(name)) as commit:
             staged = self.stage(rows)
             commit.replace(name, staged)
         return staged
@@ -130,40 +169,35 @@ class Warehouse:
         if isinstance(label, str):
             rows.write.options(**options).parquet(folder.path)
             return Parts(self.spark, rows.schema, {label: folder.path})
-        labelled = rows.withColumn(_LABEL, label)
-        labelled.write.options(**options).partitionBy(_LABEL).parquet(folder.path)
-        return self._parts_in(folder, rows.schema)
+        labelled = rows.withColumn(LABEL, label)
+        labelled.write.options(**options).partitionBy(LABEL).parquet(folder.path)
+        return self._parts_in(folder, rows.drop(LABEL).schema)
 
     def stage_routes(
         self, rows: DataFrame, route: Column, label: str | Column
     ) -> Mapping[str, Parts]:
         """Stage rows for several tables in one pass. A route that no row took has no parts."""
         folder = self._new_folder()
-        routed = rows.withColumns({_ROUTE: route, _LABEL: F.lit(label)})
-        routed.write.partitionBy(_ROUTE, _LABEL).parquet(folder.path)
+        routed = rows.withColumns({_ROUTE: route, LABEL: F.lit(label)})
+        routed.write.partitionBy(_ROUTE, LABEL).parquet(folder.path)
         routes = defaultdict(lambda: Parts(self.spark, rows.schema, {}))
         for name in folder.names(f"{_ROUTE}="):
             routes[_folder_value(name)] = self._parts_in(folder / name, rows.schema)
         return routes
 
     @contextmanager
-    def transaction(self, autocommit: bool = False) -> Iterator["Transaction"]:
-        """Collect changes, and commit them when the block ends without an error.
+    def transaction(self, owner: str, autocommit: bool = False) -> Iterator["Transaction"]:
+        """Collect changes to an owner's parts, and commit them if the block ends without an error.
 
         With ``autocommit`` each change is committed at once instead.
         """
-        transaction = Transaction(self, self._manifest, autocommit)
+        transaction = Transaction(self, owner, autocommit)
         yield transaction
         transaction.commit()
 
-    def commit_retrying(self, change: Callable[["Transaction"], None]) -> None:
-        """Commit a change that is cheap to redo, starting it over if another job gets in first."""
-        for _ in range(_RETRIES):
-            with suppress(CommitConflict):
-                with self.transaction() as commit:
-                    change(commit)
-                return
-        raise CommitConflict(f"other jobs kept changing the same tables in {self._root.path}")
+    def enrol(self, table: str, owner: str) -> None:
+        """Tell readers of a table to look into this owner's manifest."""
+        (self._root / "tables" / folder_name(table) / folder_name(owner)).make_folder()
 
     def unreferenced(self) -> list[str]:
         """The data folders that no table shows, for a retention policy to remove.
@@ -175,93 +209,120 @@ class Warehouse:
         live = {name for path in paths for name in path.split("/")}
         return [(data / name).path for name in data.names() if name not in live]
 
+    def _names(self, folder: str) -> list[str]:
+        return [unquote(name) for name in (self._root / folder).names()]
+
     def _new_folder(self) -> Location:
         return self._root / "data" / uuid4().hex
 
     def _parts_in(self, folder: Location, schema: StructType) -> Parts:
-        names = folder.names(f"{_LABEL}=")
+        names = folder.names(f"{LABEL}=")
         return Parts(self.spark, schema, {_folder_value(n): (folder / n).path for n in names})
 
 
 class Transaction:
-    """Changes to any number of tables that become visible together.
+    """Changes to one owner's parts, of any number of tables, that become visible together.
 
     The commit fails if another job has meanwhile changed a part that this one changes, so read
-    the rows that a change builds on after opening the transaction.
+    the rows that a change builds on through ``table``.
     """
 
-    def __init__(self, warehouse: Warehouse, manifest: Manifest, autocommit: bool) -> None:
-        self.warehouse = warehouse
-        self._manifest = manifest
-        self._autocommit = autocommit
-        self._start_over()
+    def __init__(self, warehouse: Warehouse, owner: str, autocommit: bool) -> None:
+        self.warehouse, self._owner, self._autocommit = warehouse, owner, autocommit
+        self._base = warehouse.manifest(owner).read()
+        self._changes: dict[str, object] = {}
+        self._schemas: dict[str, StructType] = {}
+
+    @property
+    def table_names(self) -> list[str]:
+        return [unquote(key) for key in self._applied_to(self._base) if "/" not in key]
+
+    def table(self, name: str, default_schema: StructType | None = None) -> Parts:
+        """The owner's parts of a table, with the changes so far."""
+        spark = self.warehouse.spark
+        found = _parts(spark, self._applied_to(self._base), name)
+        return found or _absent(spark, name, default_schema)
 
     def put(self, table: str, parts: Parts, dropping: Iterable[str] = ()) -> None:
         """Add parts in place of those with the same labels, and drop the ones named."""
-        self._schemas[table] = parts.schema.jsonValue()
-        self._changes[table] |= dict.fromkeys(dropping) | dict(parts.folders)
+        changes = dict.fromkeys(dropping) | dict(parts.folders)
+        self._changes |= {f"{folder_name(table)}/{label}": path for label, path in changes.items()}
+        self._schemas[table] = parts.schema
         if self._autocommit:
             self.commit()
 
     def replace(self, table: str, parts: Parts) -> None:
-        """Make these parts the table's whole content."""
-        self.put(table, parts, dropping=[*_parts_of(self._base, table), *self._changes[table]])
+        """Make these parts the whole content of a table to which no other owner has added."""
+        if others := self.warehouse.shares(table).keys() - {self._owner}:
+            raise CommitConflict(f"{table!r} cannot be replaced: {sorted(others)} write to it too")
+        self.put(table, parts, dropping=self.table(table, parts.schema).labels)
 
-    def record_batch(self, stream: str, number: int) -> None:
-        """Note that these changes are a stream's batch with this number."""
-        self._batches[stream] = number
+    def delete(self, table: str, parts: Parts, mark: Callable[[DataFrame], DataFrame]) -> Parts:
+        """Remove from some parts the rows for which ``mark`` adds a true column ``DOOMED``.
 
-    def preview(self, table: str) -> Parts:
-        """A table as it will be once this transaction has committed."""
-        return _as_parts(self.warehouse.spark, self._applied_to(self._base)["tables"][table])
+        Only parts that lose a row are rewritten, under their labels. Returns those as they were.
+        """
+        if parts.labels:
+            hit = mark(parts.labelled()).where(DOOMED).select(LABEL).distinct()
+            parts = parts.only(label for (label,) in hit.take(len(parts.labels)))
+        if parts.labels:
+            kept = mark(parts.labelled()).where(~F.col(DOOMED).eqNullSafe(True))
+            kept = kept.select(*map(named, parts.schema.names), LABEL)
+            self.put(table, self.warehouse.stage(kept, F.col(LABEL)), dropping=parts.labels)
+        return parts
+
+    def swap_note(self, name: str, value: object) -> object:
+        """Commit a JSON value along with the changes, and return the one that it replaces."""
+        self._changes[f"/{name}"] = value
+        return self._base.get(f"/{name}")
 
     def commit(self) -> None:
-        if self._changes or self._batches:
-            self._manifest.update(self._applied_to)
-            self._start_over()
-
-    def _start_over(self) -> None:
-        self._base = self._manifest.read()
-        self._batches: dict[str, int] = {}
-        self._schemas: dict[str, dict] = {}
-        self._changes: dict[str, dict[str, str | None]] = defaultdict(dict)
+        if self._changes or self._schemas:
+            for table in self._schemas:
+                self.warehouse.enrol(table, self._owner)
+            self.warehouse.manifest(self._owner).update(self._applied_to)
+            self._base, self._changes, self._schemas = self._applied_to(self._base), {}, {}
 
     def _applied_to(self, manifest: dict) -> dict:
-        tables = dict(manifest.get("tables", {}))
-        for table, changes in self._changes.items():
-            before, now = _parts_of(self._base, table), _parts_of(manifest, table)
-            if any(before.get(label) != now.get(label) for label in changes):
-                raise CommitConflict(f"another job changed the same parts of {table!r}")
-            parts = {label: folder for label, folder in (now | changes).items() if folder}
-            schema = self._schemas[table]
-            if now.keys() - changes.keys():
-                schema = _widened(tables[table]["schema"], schema)
-            tables[table] = {"schema": schema, "parts": parts}
-        return {"tables": tables, "streams": manifest.get("streams", {}) | self._batches}
+        """A manifest maps ``table`` to its schema, ``table/label`` to a folder, ``/name`` to a note."""
+        for key, value in self._changes.items():
+            if manifest.get(key) != self._base.get(key) and (value or key in manifest):
+                raise CommitConflict(f"another job changed {key!r} in the meantime")
+        kept = {key: value for key, value in manifest.items() if key not in self._changes}
+        for table, schema in self._schemas.items():
+            others = _parts(self.warehouse.spark, kept, table)
+            schema = _widened(others.schema, schema) if others and others.labels else schema
+            kept[folder_name(table)] = schema.jsonValue()
+        return kept | {key: value for key, value in self._changes.items() if value}
 
 
-def view_name(table: str) -> str:
-    """What SQL calls a warehouse table: the last part of its dotted name."""
-    return table.rpartition(".")[2]
+def view_names(table: str) -> set[str]:
+    """What SQL calls a warehouse table: its dotted name, or just the last part of that."""
+    return {table, table.rpartition(".")[2]}
 
 
-def _parts_of(manifest: dict, table: str) -> dict[str, str]:
-    return manifest.get("tables", {}).get(table, {}).get("parts", {})
+def _parts(spark: SparkSession, manifest: dict, table: str) -> Parts | None:
+    name = folder_name(table)
+    keys = (key for key in manifest if key.startswith(f"{name}/"))
+    folders = {key.partition("/")[2]: manifest[key] for key in keys}
+    return Parts(spark, StructType.fromJson(manifest[name]), folders) if name in manifest else None
 
 
-def _widened(stored: dict, added: dict) -> dict:
-    """One schema for old and new parts. A part reads the columns that it lacks as null."""
-    columns = {column["name"].lower(): column for column in stored["fields"]}
-    for column in added["fields"]:
-        known = columns.get(column["name"].lower(), column)["type"]
-        if isinstance(known, str) and known != column["type"]:
-            raise ColumnMismatch(f"{column['name']} is stored as {known}, not as {column['type']}")
-        columns[column["name"].lower()] = column
-    return stored | {"fields": list(columns.values())}
+def _absent(spark: SparkSession, name: str, default_schema: StructType | None) -> Parts:
+    if default_schema is None:
+        raise MissingTable(f"the warehouse has no table {name!r}")
+    return Parts(spark, default_schema, {})
 
 
-def _as_parts(spark: SparkSession, table: dict) -> Parts:
-    return Parts(spark, StructType.fromJson(table["schema"]), table["parts"])
+def _widened(stored: StructType, added: StructType) -> StructType:
+    """One schema for old and new parts. A part reads the columns that it lacks as null."""
+    columns = {column.name.lower(): column for column in stored}
+    for column in added:
+        known, new = (c.dataType.jsonValue() for c in (columns.get(column.name.lower(), column), column))
+        if isinstance(known, str) and known != new:
+            raise ColumnMismatch(f"{column.name} is stored as {known}, not as {new}")
+        columns[column.name.lower()] = column
+    return StructType(list(columns.values()))
 
 
 def _folder_value(name: str) -> str:

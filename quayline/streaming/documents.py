@@ -1,14 +1,12 @@
 """Streams of documents."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayline.functions.times import month_label
+from quayline.frames import Lookup
 from quayline.jobs.merge import KeyedTable
 from quayline.operators.slicing import SLICE, fan_out
 from quayline.sources.lake import Lake
@@ -21,27 +19,22 @@ def drop_redelivered(
 ) -> DataStreamWriter:
     """Append each distinct text of each document once, with its ``doc_sha256``.
 
-    The stream's state holds ids and hashes, not documents, and never expires, because a
-    redelivery can come at any time. ``build_session`` therefore keeps state in RocksDB.
+    A redelivery can come at any time, so the table itself is the memory. Only its ids and hashes
+    are read, within the range of the batch's ids, and only new documents are shuffled.
     """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            states = batch.column("_state")
-            yield batch.take(pc.index_in(states.unique(), value_set=states))
+    state = [identity, "doc_sha256"]
 
     def append(commit: Transaction, batch: DataFrame, label: str) -> None:
-        commit.put(table, commit.warehouse.stage(batch, label))
+        if table in commit.table_names:
+            delivered = Lookup(batch.select(*state).distinct())
+            first, last = delivered.rows.agg(F.min(identity), F.max(identity)).first()
+            stored = commit.table(table).read().where(F.col(identity).between(first, last))
+            seen = Lookup(delivered.join(stored.select(*state), state, "left_semi"))
+            batch = seen.join(batch, state, "left_anti").select(*batch.columns)
+        commit.put(table, commit.warehouse.stage(batch.dropDuplicates(state), label))
 
-    hashed = (
-        fetches.where(F.col(text).isNotNull())
-        .withColumn("doc_sha256", F.sha2(text, 256))
-        .withColumn("_state", F.concat(F.unhex("doc_sha256"), F.col(identity).cast("binary")))
-    )
-    # Streaming deduplication has no map-side step, so all copies of a much repeated document
-    # would meet in one task. Thinning each Arrow batch first keeps that from happening.
-    thinned = hashed.mapInArrow(first_of_each, hashed.schema)
-    return commit_batches(thinned.dropDuplicates(["_state"]).drop("_state"), lake, table, append)
+    hashed = fetches.where(F.col(text).isNotNull()).withColumn("doc_sha256", F.sha2(text, 256))
+    return commit_batches(hashed, lake, table, append)
 
 
 def total_by_slice(
@@ -52,8 +45,8 @@ def total_by_slice(
     minutes: int,
     totals: Mapping[str, Column],
 ) -> DataStreamWriter:
-    """Keep running aggregates per time slice. A batch rewrites only the months that it changed."""
-    slices = KeyedTable(table, SLICE, month_label(F.col("slice_date")))
+    """Keep running aggregates per time slice. A batch rewrites only the ranges that it changed."""
+    slices = KeyedTable(table, SLICE)
 
     def merge(commit: Transaction, changed: DataFrame, label: str) -> None:
         slices.merge(commit, commit.warehouse.stage(changed, label).read())

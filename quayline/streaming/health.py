@@ -2,20 +2,23 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayline.functions.times import interval, moment, period_number
+from quayline.frames import Lookup, Staged
+from quayline.functions.times import interval, period_number
 from quayline.operators.health import READING_ORDER
 from quayline.operators.health_trends import staleness_changes, with_staleness
 from quayline.operators.versions import newest
 from quayline.sources.lake import Lake
 from quayline.sources.warehouse import Transaction
-from quayline.streaming.sinks import Journal, commit_batches, revise
+from quayline.streaming.revisions import Affected, TimedTable
+from quayline.streaming.sinks import commit_batches
 
 PAIRS = "reading_pairs"
 TRANSITIONS = "alarm_transitions"
+TARGETS_PER_SHARE = 64
 
 
 def pair_readings(
@@ -28,22 +31,40 @@ def pair_readings(
     """
 
     def update(commit: Transaction, batch: DataFrame, label: str) -> None:
-        readings = Journal(commit, f"{table}_input", batch, label, "log_datetime")
-        recent = readings.since(readings.earliest - within).distinct()
-        revise(commit, table, _pairs(recent, within), "target_logged_at", readings.earliest)
+        journal = TimedTable(commit, f"{table}_input", "log_datetime")
+        runs = Affected(journal.add(batch, label), ["table_id", "run_id"], F.col("log_datetime"))
+        pairs = reading_pairs(journal.rows_of(runs, within).distinct(), within)
+        TimedTable(commit, table, "target_logged_at").revise(runs, pairs, label)
 
     is_target = (F.col("environment") == target_server).alias("is_target")
     narrow = log.select("table_id", "run_id", *READING_ORDER, "total", is_target)
     return commit_batches(narrow, lake, table, update)
 
 
-def _pairs(readings: DataFrame, within: timedelta) -> DataFrame:
-    """Joining on the period too keeps a reading from meeting any that are far from it in time."""
+def reading_pairs(readings: DataFrame, within: timedelta) -> DataFrame:
+    """Each target reading with every source reading of its table and run from ``within`` before.
+
+    Joining on the period too keeps a reading from meeting any that are far from it in time. The
+    targets of a crowded period are dealt into shares, each of which gets all its sources, so the
+    pairs are made by many tasks.
+    """
+    group = ["table_id", "run_id", "period"]
     period = period_number(F.col("log_datetime"), within)
+    targets = readings.where("is_target").withColumn("period", period)
     own_and_next = F.explode(F.array(period, period + 1))
-    targets = readings.where("is_target").withColumn("period", period).alias("t")
-    sources = readings.where("NOT is_target").withColumn("period", own_and_next).alias("s")
-    same = [F.col(f"t.{key}") == F.col(f"s.{key}") for key in ("table_id", "run_id", "period")]
+    sources = readings.where("NOT is_target").withColumn("period", own_and_next)
+    sizes = targets.groupBy(*group).agg(F.ceil(F.count("*") / TARGETS_PER_SHARE).alias("shares"))
+    crowded, shares = Lookup(sizes.where("shares > 1")), F.coalesce("shares", F.lit(1))
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, share: Column) -> DataFrame:
+        salted = crowded.join(side, group, "left").withColumn("share", share)
+        # Few readings can make many pairs, so these tasks must not be merged for being small.
+        return salted.repartition(tasks, *group, "share") if crowded.row_count else salted
+
+    targets = dealt(targets, F.pmod(F.xxhash64("job_id"), shares)).alias("t")
+    sources = dealt(sources, F.explode(F.sequence(F.lit(0), shares - 1))).alias("s")
+    same = [F.col(f"t.{key}") == F.col(f"s.{key}") for key in (*group, "share")]
     head_start = F.col("t.log_datetime") - F.col("s.log_datetime")
     is_near = head_start.between(interval(timedelta()), interval(within))
     return targets.join(sources, [*same, is_near], "left").select(
@@ -67,17 +88,17 @@ def notify_staleness(
     """
 
     def update(commit: Transaction, batch: DataFrame, label: str) -> None:
-        readings = Journal(commit, f"{table}_input", batch, label, "log_datetime")
-        since = readings.earliest
-        replayed = readings.since(since)
-        if stored := commit.warehouse.tables().get(table):
-            earlier = stored.read().where(F.col("log_datetime") < moment(since))
-            states = newest(earlier, ["table_id"], READING_ORDER)
+        journal = TimedTable(commit, f"{table}_input", "log_datetime")
+        tables = Affected(journal.add(batch, label), ["table_id"], F.col("log_datetime"))
+        replayed = journal.rows_of(tables)
+        if table in commit.table_names:
+            earlier = tables.among(commit.table(table).read()).where("log_datetime < since")
+            states = newest(earlier.drop("since"), ["table_id"], READING_ORDER)
             states = states.withColumn("is_stale", F.col("transition") == "raised")
             replayed = replayed.unionByName(states.drop("transition"))
         transition = F.when(F.col("is_stale"), "raised").otherwise("cleared")
-        changes = staleness_changes(replayed).withColumn("transition", transition)
-        revise(commit, table, changes.drop("is_stale"), "log_datetime", since)
+        changes = staleness_changes(Staged(replayed).rows).withColumn("transition", transition)
+        TimedTable(commit, table, "log_datetime").revise(tables, changes.drop("is_stale"), label)
 
     judged = with_staleness(log, catalog, target_server)
     narrow = judged.select("table_id", "job_id", "log_datetime", "lag_minutes", "is_stale")

@@ -11,19 +11,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.frames import Lookup
-from quayline.functions.times import interval, moment, period_number
-from quayline.jobs.load import stage_screened
+from quayline.functions.times import interval, period_number
+from quayline.jobs.load import load_good_records, stage_screened
 from quayline.jobs.merge import KeyedTable, merge_landed
-from quayline.jobs.stage import route_records
-from quayline.model import Entity
+from quayline.jobs.stage import DEAD_LETTERS, route_records
+from quayline.model import Entity, Run
 from quayline.operators.shaping import screen
+from quayline.session import concurrently
 from quayline.sources.lake import Lake
 from quayline.sources.warehouse import Transaction
-from quayline.streaming.sinks import Journal, commit_batches, revise
+from quayline.streaming.revisions import Affected, TimedTable
+from quayline.streaming.sinks import commit_batches
 
 SESSIONS = "landing_sessions"
 
 
+def follow_landing(lake: Lake, entity: Entity) -> DataStreamWriter:
+    """Load each run of an entity as soon as its extraction has finished, bad records to quarantine.
+
+    Files of stopped jobs are never read. A run that is landed again is loaded again in its own
+    place, and for the same reason a repeated batch or a lost checkpoint doubles nothing.
+    """
+
+    def load(notices: DataFrame, _: int) -> None:
+        runs = (Run(run_id) for (run_id,) in notices.distinct().toLocalIterator())
+        concurrently(lambda run: load_good_records(lake, entity, run), runs)
+
+    checkpoint = lake.checkpoint(f"{entity.target} from {entity.server}")
+    writer = lake.landing.arrivals(entity).writeStream.foreachBatch(load)
+    return writer.option("checkpointLocation", checkpoint)
+
+
 def append_landed(
     landed: DataFrame, lake: Lake, entity: Entity, keep: Sequence[str] = ()
 ) -> DataStreamWriter:
@@ -34,7 +52,7 @@ def append_landed(
         commit.put(entity.target, good)
         commit.put(entity.quarantine, bad)
 
-    return commit_batches(screen(landed, entity, keep), lake, f"append_{entity.target}", append)
+    return commit_batches(screen(landed, entity, keep), lake, entity.target, append)
 
 
 def upsert_landed(
@@ -45,7 +63,7 @@ def upsert_landed(
     def merge(commit: Transaction, batch: DataFrame, label: str) -> None:
         merge_landed(commit, table, entity, batch, label, keep)
 
-    return commit_batches(landed, lake, f"upsert_{table.name}", merge)
+    return commit_batches(landed, lake, table.name, merge)
 
 
 def route_staged(staged: DataFrame, lake: Lake, entities: Sequence[str]) -> DataStreamWriter:
@@ -54,7 +72,7 @@ def route_staged(staged: DataFrame, lake: Lake, entities: Sequence[str]) -> Data
     def route(commit: Transaction, batch: DataFrame, label: str) -> None:
         route_records(commit, batch, entities, label)
 
-    return commit_batches(staged, lake, "route_staged", route)
+    return commit_batches(staged, lake, DEAD_LETTERS, route)
 
 
 def track_sessions(
@@ -72,13 +90,14 @@ def track_sessions(
             F.max("landed_at").alias("last_landed_at"),
             F.count("*").alias("record_count"),
         )
-        arrivals = Journal(commit, f"{table}_input", new, label, "first_landed_at")
-        earliest, since = arrivals.earliest, arrivals.earliest - quiet
-        if stored := commit.warehouse.tables().get(table):
-            within_reach = stored.read().where(F.col("last_landed_at") >= moment(since))
-            (reopened,) = within_reach.agg(F.min("first_landed_at")).first()
-            earliest = min(earliest, reopened or earliest)
-        revise(commit, table, _sessions(arrivals.since(earliest), quiet), "last_landed_at", since)
+        journal = TimedTable(commit, f"{table}_input", "first_landed_at")
+        sessions, start = TimedTable(commit, table, "last_landed_at"), F.col("first_landed_at")
+        new = journal.add(new, label).select("entity", start)
+        entities = Affected(new, ["entity"], start)
+        if table in commit.table_names:
+            reopened = sessions.rows_of(entities, quiet).select("entity", start)
+            entities = Affected(new.union(reopened), ["entity"], start)
+        sessions.revise(entities, _sessions(journal.rows_of(entities), quiet), label)
 
     return commit_batches(staged.select("entity", "file_path", "landed_at"), lake, table, update)
 

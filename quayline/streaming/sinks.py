@@ -1,87 +1,46 @@
 """Committing micro-batches to the warehouse exactly once."""
 
+import json
 from collections.abc import Callable
-from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.errors import CommitConflict
-from quayline.functions.times import moment, month_label
 from quayline.sources.lake import Lake
+from quayline.sources.locations import Location
 from quayline.sources.warehouse import Transaction
 
 # Gets the open transaction, the batch's rows and a label that is unique to the batch.
 BatchStep = Callable[[Transaction, DataFrame, str], None]
 
-_FAR_FUTURE = datetime(9999, 12, 31)
 
+def commit_batches(stream: DataFrame, lake: Lake, table: str, step: BatchStep) -> DataStreamWriter:
+    """A writer that applies ``step`` to each batch in a transaction of the stream's main table.
 
-def commit_batches(stream: DataFrame, lake: Lake, name: str, step: BatchStep) -> DataStreamWriter:
-    """A writer that applies ``step`` to each batch in a transaction of its own.
-
-    Spark repeats a batch if it stops after our commit but before its own. The batch's number is
-    therefore committed along with its changes, and a batch that is in already is passed over.
-    ``name`` identifies the stream's progress, so use it for one source only.
+    Spark repeats a batch if it stops after our commit but before its own. The query's id and the
+    batch's number are therefore committed along with its changes, and a batch that is in already
+    is passed over. A checkpoint that was lost or set back stops the stream, because its batch
+    numbers no longer mean the same rows. A table can be fed by one stream.
     """
-    warehouse = lake.warehouse
+    checkpoint = Location(lake.spark, lake.checkpoint(table))
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        committed = warehouse.last_batch(name)
-        if number < committed:
-            raise CommitConflict(f"the checkpoint of {name!r} is behind the warehouse or was lost")
-        if number == committed:
-            # Stateful steps save their state only if the batch is read.
-            batch.write.format("noop").mode("append").save()
-            return
-        with warehouse.transaction() as commit:
-            step(commit, batch, f"{name}/{number}")
-            commit.record_batch(name, number)
+        query = json.loads((checkpoint / "metadata").read_text())["id"]
+        with lake.warehouse.transaction(table) as commit:
+            last_query, last_number = commit.swap_note("batch", [query, number]) or (query, -1)
+            if query != last_query or number < last_number:
+                raise CommitConflict(f"the checkpoint of {table!r} is behind the warehouse or new")
+            if number > last_number:
+                step(commit, batch, f"batch-{number}")
+            else:
+                # Stateful steps save their state only if the batch is read.
+                batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.foreachBatch(commit_batch)
-    return writer.option("checkpointLocation", lake.checkpoint(name))
+    return writer.option("checkpointLocation", checkpoint.path)
 
 
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived and stop, as a scheduled job does."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-class Journal:
-    """The table of a stream's input so far, opened by adding a batch to it.
-
-    ``earliest`` is the batch's earliest time, or the far future if it has no rows. Each part's
-    label starts with its latest time, so looking back opens only the batches that matter.
-    """
-
-    def __init__(
-        self, commit: Transaction, table: str, batch: DataFrame, label: str, time: str
-    ) -> None:
-        staged = commit.warehouse.stage(batch, label)
-        earliest, latest = staged.read().agg(F.min(time), F.max(time)).first()
-        folders = {f"{latest} {label}": staged.folders[label]} if latest else {}
-        commit.put(table, replace(staged, folders=folders))
-        self.earliest = earliest or _FAR_FUTURE
-        self._parts, self._time = commit.preview(table), time
-
-    def since(self, start: datetime) -> DataFrame:
-        """All rows so far whose time is not before ``start``."""
-        recent = self._parts.only(label for label in self._parts.labels if label >= str(start))
-        return recent.read().where(F.col(self._time) >= moment(start))
-
-
-def revise(commit: Transaction, table: str, rows: DataFrame, time: str, since: datetime) -> None:
-    """Make ``rows`` the content of a table from ``since`` on. Earlier months are not touched.
-
-    A watermark would drop the rows that arrive too late. The streams that depend on order
-    instead work out their results again from the earliest time that a batch affects, so that a
-    late row costs more work but is never lost.
-    """
-    warehouse, first_month = commit.warehouse, f"{since.year:04}-{since.month:02}"
-    stored = warehouse.table(table, rows.schema)
-    is_revised = F.col(time) >= moment(since)
-    kept = stored.only([first_month]).read().where(~is_revised)
-    staged = warehouse.stage(kept.unionByName(rows.where(is_revised)), month_label(F.col(time)))
-    commit.put(table, staged, dropping=(month for month in stored.labels if month >= first_month))

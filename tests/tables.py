@@ -8,7 +8,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-_DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+_DUCKDB_TYPES = {
+    "varchar": "string",
+    "varchar[]": "array<string>",
+    "integer": "int",
+    "timestamp": "timestamp_ntz",
+}
 
 
 def data_folder(scale: str) -> str:

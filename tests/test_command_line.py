@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from quayline import cli
 from quayline.config import EntityConfig, declared_type
-from tests.support import CATALOG_SCHEMA, entry, rows
+from quayline.jobs.configured_extract import extract_entities
+from quayline.sources.sql import SparkSql
+from tests.support import CATALOG_SCHEMA, RUN, entry, rows
 
 BOUNDS = "id > {lower_watermark_value} AND id <= {upper_watermark_value}"
 
@@ -144,7 +146,7 @@ def test_a_collection_is_extracted_and_loaded_whole(command, lake, frame, tables
     schema = "_id string, at timestamp_ntz, tag string"
     frame(notes, schema).write.parquet(str(tables / "notes.parquet"))
     source = {"entity": "notes", "source_schema": "notes", "date_field": "at", "previous_x_days": 2}
-    document = {"source": {**source, "additional_filter": [{"tag": {"$ne": "y"}}]}}
+    document = {"source": {**source, "additional_filter": ["tag <> 'y'"], "incremental": True}}
     assert command("extract", document, "r") == command("load", document, "r") == 0
     ((text,),) = rows(lake.warehouse.read("notes").select(F.to_json("document")))
     assert json.loads(text) == {
@@ -164,7 +166,11 @@ def test_a_health_check_covers_all_servers_and_fails_if_told_to(command, lake, f
     ]
     frame(catalog, CATALOG_SCHEMA).write.parquet(str(tables / "checks.parquet"))
     document = config(
-        source={"extraction_type": "health_check", "health_check_threshold_table": "checks"},
+        source={
+            "extraction_type": "health_check",
+            "health_check_threshold_table": "checks",
+            "extraction_steps": [],
+        },
         target={
             "health_check_target_server_label": "warehouse",
             "health_check_fail_on_alarm": True,
@@ -190,3 +196,54 @@ def test_sql_spellings_of_types_are_understood():
     spellings = ["VARCHAR(50)", "NUMBER(12, 2)", "NUMBER", "DATETIME2(3)", "bigint", "GEOGRAPHY"]
     expected = ["string", "decimal(12,2)", "decimal(38,0)", "timestamp", "bigint", "GEOGRAPHY"]
     assert list(map(declared_type, spellings)) == expected
+    rich = ["VARIANT", "VARBINARY(max)", "TIME(7)", "TIMESTAMP(6) WITH TIME ZONE"]
+    assert list(map(declared_type, rich)) == ["variant", "binary", "time", "timestamp_tz"]
+
+
+@pytest.mark.parametrize("mode", ["incremental", "full"])
+def test_servers_keep_out_of_each_others_rows(command, lake, mode):
+    bounds = BOUNDS if mode == "incremental" else "id < 4"
+    for server, run_id, keys in (("a", "1", "id >= 2"), ("b", "2", "id < 2")):
+        document = config([f"SELECT * FROM items WHERE {bounds} AND {keys}"], {"extraction_type": mode})
+        for name in ("extract", "load"):
+            assert command(name, document, run_id, "--server", server) == 0
+    assert rows(lake.warehouse.read("history.loaded_items").select("id")) == list(zip(range(4)))
+
+
+@pytest.mark.parametrize(
+    ("items", "declared"),
+    [("id AS \"I d\", at AS at", {}), ("id, date_trunc('day', at) AS at", {"column": "id"})],
+)
+def test_a_row_wise_range_query_is_one_scan(command, lake, monkeypatch, items, declared):
+    chunk = {"size": 2, "max_source_watermark_offset": 6, **declared}
+    document, asked = config([f"SELECT {items} FROM items WHERE {BOUNDS}"], {"chunk": chunk}), []
+    monkeypatch.setattr(SparkSql, "query", lambda *call: asked.append(call) or SparkSql.run(*call))
+    assert command("extract", document, "r") == 0
+    assert landed_rows(lake, document, "r", "ID", "iteration") == [(str(n), n // 2) for n in range(6)]
+    assert sum("FROM items" in statement for _, statement, _ in asked) == 1
+
+
+def test_a_broken_config_fails_alone(spark, lake):
+    full = {"extraction_type": "full"}
+    good = config(["SELECT 1 AS id, 2 AS at"], full)
+    broken = config(source=full | {"output_path_format": "{system/{entity}/x.csv"})
+    configs = [EntityConfig("broken", broken), EntityConfig("good", good)]
+    outcomes = extract_entities(lake, configs, RUN, "erp", lambda: SparkSql(spark))
+    assert rows(outcomes) == [("broken", "failed", 0, 0), ("good", "landed", 1, 1)]
+
+
+def test_chunks_see_a_temporary_table_and_leave_none_behind(command, lake, database, as_file):
+    declare = "DECLARE GLOBAL TEMPORARY TABLE T (ID INT) ON COMMIT PRESERVE ROWS NOT LOGGED"
+
+    def extract(run_id, fill):
+        source = {"extraction_preparation_steps": steps(declare, fill)}
+        query, target = f"SELECT ID FROM SESSION.T WHERE {BOUNDS}", {"target_column_list": {"id": "int"}}
+        document = config([query], source, target)
+        command("extract", document, run_id, "--source-connection", as_file({"url": database.url}))
+        return landed_rows(lake, document, run_id, "ID", "iteration")
+
+    assert extract("good", "INSERT INTO SESSION.T VALUES 0, 3, 5") == [("0", 0), ("3", 1)]
+    with pytest.raises(Exception, match="NOWHERE"):
+        extract("bad", "INSERT INTO NOWHERE VALUES 1")
+    assert not (lake.root / "landing/shop/erp/items/landed_run=bad").names("landed_batch")
+    assert database.query("SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'").isEmpty()

@@ -132,7 +132,12 @@ def test_a_live_store_is_sent_the_range_and_the_filters_unchanged(frame):
     reader.option.return_value.load.return_value = answer
     own_language = {"subject": {"$regex": "^x"}}
     selection = replace(ONE_DAY, filters=(own_language, "_id = 'a'"))
-    assert DocumentStore(session, {"collection": "notes"}).select(selection).count() == 1
+    store = DocumentStore(session, {"collection": "notes"}, NOTE_SCHEMA)
+    assert store.select(selection).count() == 1
+    with pytest.raises(ConfigError, match="document_schema"):
+        replace(store, schema=None)
+    with pytest.raises(ConfigError, match="live document store"):
+        TypedCollection(answer, "_id").select(selection)
 
     name, pipeline = reader.option.call_args.args
     bounds = {"$gte": {"$date": "2024-01-02T00:00:00Z"}, "$lt": {"$date": "2024-01-03T00:00:00Z"}}
@@ -168,3 +173,39 @@ def test_loading_documents_again_changes_nothing(spark, lake, plan):
 
     first = state()
     assert state() == first and first[1]["row_counts"] == 1
+
+
+def test_sql_filters_see_the_fields_of_schemaless_documents(frame):
+    created = {"created": {"$date": "2024-01-02T05:00:00Z"}}
+    values = [{"n": 1e21, "by": {"id": "a"}}, {"n": 2, "by": {"id": "a"}}, {"n": 5, "by": None}, {}]
+    notes = JsonCollection(frame([(json.dumps(created | v),) for v in values], "body string"), "body")
+    selected = notes.select(replace(ONE_DAY, filters=("n >= 3", "by.id = 'a'")))
+    assert [json.loads(row.text) for row in selected.collect()] == [created | values[0]]
+
+
+def test_array_files_load_once_per_document_with_the_rest_set_aside(frame, lake, tmp_path, caplog):
+    def note(key, version):
+        return {"_id": {"$oid": key}, "version": version, "big": 2**63 + 1, "none": None}
+
+    # The files after the second are damaged on purpose.
+    contents = [
+        json.dumps([note("x", 1), note("x", 2), note("X", 1), 7, {"_id": {"$oid": 1}}], indent=1),
+        json.dumps([note("x", 0)]),
+        json.dumps(note("y", 1)),
+        '[{"_id": {"$oid": "y"}, "a": 1, "a": 2}]',
+        "",
+    ]
+    folder = tmp_path / "landed files"
+    folder.mkdir()
+    for number, content in enumerate(contents):
+        (folder / f"{number}.json").write_text(content)
+    listed = [(n, f"{n}.json", "ab"[n > 1], at(9 - n)) for n in range(len(contents))]
+    files = frame(listed, "file_id long, file_path string, run_id string, landed_at timestamp_ntz")
+    for selection in ("true", "run_id = 'a'"):
+        jobs.load_array_files(lake.warehouse, NOTES, RUN, str(folder), files.where(selection))
+        stored = rows(lake.warehouse.read("notes").select("copies", F.to_json("document")))
+        assert [(n, json.loads(text)) for n, text in stored] == [(1, note("X", 1)), (3, note("x", 2))]
+        reasons = lake.warehouse.read(NOTES.quarantine).groupBy("run_id", "reject_reason").count()
+        assert rows(reasons) == [("a", "no_id", 1), ("a", "no_object", 1), ("b", "unreadable", 3)]
+        counts = lake.warehouse.read("row_counts").select("run_id", "total_rows_loaded")
+        assert rows(counts) == [("a", 2), ("b", 0)] and "1 runs loaded no rows" in caplog.text

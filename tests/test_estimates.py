@@ -136,8 +136,11 @@ def test_a_readings_inputs_do_not_depend_on_itself_or_on_later_ones(frame):
     assert inputs(CLOCK, CLOCK + day, CLOCK + 2 * day) == inputs(CLOCK, None)
 
 
-def test_without_history_the_baseline_is_the_score(frame, lake):
+def test_a_model_is_saved_even_without_history_or_with_one_outcome(frame, lake):
     log = frame([(1, "warehouse", "r", f"j{n}", CLOCK, 1, None) for n in range(2)], LOG_SCHEMA)
     examples = stale_risk.examples(log, frame([entry(1, "target")], CATALOG_SCHEMA), "warehouse")
-    scores = stale_risk.train_and_score(lake.warehouse, examples, CLOCK.date(), "unused")
-    assert rows(scores.select("job_id", "risk")) == [("j0", 0.0), ("j1", 1.0)]
+    for days in (0, 1):
+        path = lake.new_model_path("risk")
+        stale_risk.train_and_score(lake.warehouse, examples, CLOCK.date() + timedelta(days), path)
+        risks = [row.risk for row in stale_risk.score(examples, path).collect()]
+        assert min(risks) > 0.5 if days else risks == [0.5, 0.5]

@@ -6,7 +6,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from quayline.errors import ColumnMismatch, ConfigError, UnfinishedRun
+from quayline.functions.landed_text import column_list, restoring_sql
 from quayline.jobs.extract import extract, extract_resumably, read_back
+from quayline.jobs.load import load_run
 from quayline.operators.increments import Increment
 from quayline.sources.landing import read_foreign_runs
 from tests.support import (
@@ -163,3 +165,38 @@ def test_a_database_does_not_show_its_secrets(database):
     # The password is made up for the test.
     secret = replace(database, url="jdbc:x:;password=hunter2", options={"password": "hunter2"})
     assert "hunter2" not in f"{secret} {secret!r}"
+
+
+@pytest.mark.parametrize("in_chunks", [False, True])
+def test_columns_named_like_the_helpers_come_back(frame, lake, in_chunks):
+    source = frame([(1, "own", 7)], "id bigint, source_file string, iteration bigint")
+    entity = replace(ITEMS, columns=column_list(source.schema), file_type="csv")
+    landed = extract(lake, entity, RUN, Increment(-1, 5, 1).take(source, "id") if in_chunks else source)
+    load_run(lake, entity, RUN)
+    assert rows(lake.warehouse.read("items").select(*source.columns)) == [(1, "own", 7)]
+    assert landed.chunks == [read_back(landed, entity).first()[-1]] == [int(in_chunks)]
+
+
+@pytest.mark.parametrize("file_type", ["csv", "json", "parquet"])
+def test_nested_values_bytes_times_and_instants_come_back(spark, lake, file_type):
+    # Both instants are at half past two in the session's zone, as summer time ends between them.
+    source = spark.sql(
+        """VALUES (1L, TIMESTAMP_LTZ '2023-10-29 00:30:00.000001Z', X'', parse_json('[null, "é"]'),
+                   INTERVAL '23:59:59.999999' HOUR TO SECOND),
+                  (2, TIMESTAMP_LTZ '2023-10-29 01:30:00Z', X'00FF', parse_json('{"a": []}'),
+                   INTERVAL '00:00:00' HOUR TO SECOND),
+                  (3, NULL, NULL, NULL, NULL) AS t(id, instant, bytes, nested, time)"""
+    )
+    entity = replace(ITEMS, columns=column_list(source.schema), file_type=file_type)
+    landed = extract(lake, entity, RUN, source)
+    by_sql = (restoring_sql(f"nullif({n}, 'NULL_VALUE')", t) for n, t in entity.columns.items())
+    shown = ("id", "unix_micros(instant)", "bytes", "to_json(nested)", "time")
+    for typed in (read_back(landed, entity), landed.read().selectExpr(*by_sql).toDF(*source.columns)):
+        assert typed.dtypes[:5] == source.dtypes
+        assert rows(typed.selectExpr(*shown)) == rows(source.selectExpr(*shown))
+
+
+def test_gathering_gives_one_file_per_chunk(lake, items):
+    scattered = Increment(0, 30, 10).take(items, "id").repartition(4)
+    landed = extract(lake, replace(ITEMS, gather=True), RUN, scattered)
+    assert len(data_files(landed.folder.path)) == 3 and len(keys(landed)) == 30

@@ -4,7 +4,9 @@ from datetime import timedelta
 import pytest
 
 from quayline.errors import HealthCheckFailed
-from quayline.jobs.health import HealthCheck, SharedTableProber, StatementProber
+from quayline.jobs import probes
+from quayline.jobs.health import HealthCheck
+from quayline.jobs.probes import SharedTableProber, StatementProber
 from quayline.operators import health
 from quayline.sources.sql import SparkSql
 from tests.support import CATALOG_SCHEMA, CLOCK, LOG_SCHEMA, RUN, entry, rows
@@ -93,7 +95,8 @@ def test_the_history_is_saved_before_the_job_fails_and_never_doubled(frame, lake
     assert rows(lake.warehouse.read("alarms")) == rows(report.alarms)
     assert rows(lake.warehouse.read("alert_history")) == history
     assert lake.warehouse.read("measurement_log").count() == 5
-    assert "could not be probed: {'table_id': 4" in caplog.text and "COVERAGE" in caplog.text
+    assert rows(lake.warehouse.read("unprobed_entries").select("table_id")) == [(4,)]
+    assert "1 entries could not be probed" in caplog.text and "2 alarms" in caplog.text
 
 
 def test_a_run_that_measured_nothing_is_not_healthy(frame, lake, prober):
@@ -119,3 +122,24 @@ def test_a_probe_that_fails_in_any_way_stops_no_other(spark, frame):
     readings = StatementProber(SparkSql(spark, {"items": lambda: spark.range(2)}))(entries)
     measured = rows(readings.select("table_id", "total", "max_datetime"))
     assert measured == [(0, 2, CLOCK), (1, None, None)]
+
+
+def test_every_unprobed_entry_can_be_read_back(frame, lake, prober, caplog):
+    catalog = frame([entry(n, "source", table="unknown") for n in range(50)], CATALOG_SCHEMA)
+    HealthCheck(catalog, "warehouse").extract_sources(lake, RUN, prober)
+    assert rows(lake.warehouse.read("unprobed_entries").select("table_id")) == list(zip(range(50)))
+    assert "50 entries could not be probed" in caplog.text
+
+
+def test_probes_of_the_usual_form_share_one_query_per_page(spark, frame, monkeypatch):
+    monkeypatch.setattr(probes, "ENTRIES_PER_PAGE", 20)
+    table = frame([("0", CLOCK), ("0", None), ("1", None)], "db string, at timestamp_ntz")
+    engine, asked = SparkSql(spark, {"items": lambda: table}), []
+    monkeypatch.setattr(engine, "query", lambda sql: asked.append(sql) or engine.run(sql))
+    probe = "SELECT COUNT(*) AS TOTAL, MAX(at) AS MAX_DATETIME FROM items WHERE db = '{}'"
+    catalog = [entry(n, "source", sql=probe.format(n)) for n in range(49)]
+    catalog.append(entry(49, "source", sql=probe.format(0) + " OR true"))
+    readings = StatementProber(engine)(frame(catalog, CATALOG_SCHEMA))
+    expected = [(0, 2, CLOCK), (1, 1, None), *((n, 0, None) for n in range(2, 49)), (49, 3, CLOCK)]
+    assert rows(readings.select("table_id", "total", "max_datetime")) == expected
+    assert len(asked) == 3 + 1

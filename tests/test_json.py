@@ -7,14 +7,13 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quayline.errors import ConfigError
 from quayline.functions import json_text
 from quayline.functions.extended_json import tagged_date
-from quayline.functions.store_filters import matches
 from quayline.jobs.documents import read_typed_documents
 from quayline.operators.documents import readable, tagged_values
 from quayline.operators.json_tree import TreeWalk
 from quayline.sources.documents import TypedCollection
+from quayline.sources.json_files import read_json_documents
 from tests.support import rows
 
 FLAT = ["{}", ' {"a" : null}\n', '{"b":"\\u00e9\\"","a":""}', json.dumps({"a": '"\\' * 50_000})]
@@ -162,37 +161,29 @@ def test_a_walk_finds_every_value_at_any_depth(frame, documents):
     assert sorted(found) == sorted(node for key, value in members for node in walked(value, key))
 
 
-FILTERED = [
-    {"status": "open", "n": 3, "tags": ["a", "b"], "at": {"$date": "2024-01-02T00:00:00Z"}},
-    {"status": None, "n": "3", "parts": [{"n": 1}, {"n": 5}], "ok": True},
-    {"n": {"$numberDecimal": "2.5"}, "_id": {"$oid": "c"}, "ok": 1},
-]
-
-
-@pytest.mark.parametrize(
-    ("conditions", "expected"),
-    [
-        ({}, [0, 1, 2]),
-        ({"status": "open", "tags": "b"}, [0]),
-        ({"status": None}, [1, 2]),
-        ({"status": {"$ne": "open"}}, [1, 2]),
-        ({"status": {"$exists": False}}, [2]),
-        ({"n": {"$gt": 2, "$lte": 3}}, [0, 2]),
-        ({"parts.n": {"$in": [5, 6]}}, [1]),
-        ({"at": {"$lt": {"$date": "2024-01-02T01:00:01+01:00"}}}, [0]),
-        ({"$or": [{"ok": True}, {"_id": {"$oid": "c"}}]}, [1, 2]),
-        ({"$nor": [{"ok": True}, {"tags": {"$nin": ["a"]}}]}, [0]),
-    ],
-)
-def test_store_filters_select_as_the_store_does(frame, conditions, expected):
-    texts = map(json.dumps, FILTERED)
-    verdicts = apply(frame, texts, lambda text: matches(F.parse_json(text), conditions))
-    assert verdicts == [number in expected for number in range(len(FILTERED))]
+def test_document_files_are_read_in_any_layout_and_nothing_is_dropped(spark, tmp_path):
+    # Some of the texts are damaged on purpose.
+    contents = {
+        "array 1%.json": '[{"n": 1}, 7,\n {"n": 2}]',
+        "pretty.json": '{\n  "n": 3,\n  "parts": [\n    {"n": 0}\n  ]\n}\n',
+        "lines.json": '{"n": \n\n{"n": 4}\n{"n": 5}\n',
+        "cut.json": '[{"n": 0}, {"n"',
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    found = read_json_documents(spark, str(tmp_path))
+    numbers = found.select(F.variant_get("document", "$.n", "int").alias("n"), "position")
+    assert rows(numbers.where("n >= 0")) == [(1, 0), (2, 2), (3, None), (4, None), (5, None)]
+    assert rows(found.select("reject_reason", "rejected_text").dropna("all")) == [
+        ("no_object", "7"),
+        ("unreadable", contents["cut.json"]),
+        ("unreadable", '{"n": '),
+    ]
 
 
-@pytest.mark.parametrize(
-    "conditions", [{"$where": "true"}, {"a": {"$regex": "x"}}, {"a.0": 1}, {"a": [1]}]
-)
-def test_other_store_filters_are_refused(spark, conditions):
-    with pytest.raises(ConfigError, match="live document store"):
-        matches(F.col("document"), conditions)
+def test_a_zoned_time_is_written_in_utc_and_comes_back(spark):
+    instant = "TIMESTAMP_LTZ '2023-10-29 01:30:00Z'"
+    notes = spark.sql(f"SELECT 'a' AS _id, {instant} AS at")
+    lines = notes.select(TypedCollection(notes, "_id").text.alias("text"))
+    assert json.loads(lines.first().text)["at"] == {"$date": "2023-10-29T01:30:00Z"}
+    assert read_typed_documents(lines, notes.schema, "_id").where(f"at = {instant}").count() == 1

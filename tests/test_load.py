@@ -76,7 +76,7 @@ def test_bad_records_are_set_aside_and_a_repeat_changes_nothing(lake, frame, cap
         assert stored(lake) == [(1, "a"), (1, "a")] and logged(lake) == [("a", 2), ("b", 0)]
         quarantined = lake.warehouse.read(ITEMS.quarantine).select("rejected_record.*")
         assert rows(quarantined) == records[2:]
-    assert "a run loaded no rows" in caplog.text
+    assert "1 runs loaded no rows" in caplog.text
 
 
 def test_a_strict_load_refuses_a_whole_run_and_says_why(lake, frame, caplog):
@@ -167,3 +167,28 @@ def test_looking_back_loads_late_rows_once(lake, frame):
     later = [(1, CLOCK - day), (2, CLOCK - 3 * day), (3, CLOCK - 4 * day), (4, CLOCK), (5, None)]
     assert look_back("b", later) == look_back("b", later) == [(2, True), (4, False)]
     assert stored(lake) == [(1, "a"), (2, "b"), (4, "b")]
+
+
+def test_each_server_resumes_from_its_own_rows(lake, items):
+    cursor = Cursor("id", -1, size=100, offset=100)
+    ingest(lake, replace(ITEMS, server="a"), RUN, items(50, 60), cursor)
+    ingest(lake, replace(ITEMS, server="a/b"), RUN, items(1, 2, 70), cursor)
+    later = ingest(lake, replace(ITEMS, server="a"), replace(RUN, run_id="2"), items(60, 61), cursor)
+    assert later.start == 60 and [key for key, _ in stored(lake)] == [1, 2, 50, 60, 61, 70]
+
+
+def test_a_snapshot_replaces_only_its_own_servers_rows(lake, items):
+    for server, run_id, keys in (("a", "1", [1, 2]), ("b", "1", [3]), ("a", "2", [4])):
+        entity = replace(ITEMS, server=server, server_column="server")
+        extract(lake, entity, replace(RUN, run_id=run_id), items(*keys))
+        load.load_run(lake, entity, replace(RUN, run_id=run_id), replace_table=True)
+    assert rows(lake.warehouse.read("items").select("id", "server")) == [(3, "b"), (4, "a")]
+
+
+def test_every_empty_run_can_be_read_back_and_no_entry_is_rewritten(lake, frame, caplog):
+    records = [landed("bad", run_id=f"run {number}") for number in range(50)]
+    load.load_runs(lake.warehouse, ITEMS, RUN, frame(records, LANDED_SCHEMA))
+    assert "50 runs loaded no rows" in caplog.text and len(logged(lake)) == 50
+    before = lake.warehouse.table("row_counts").folders
+    load.load_runs(lake.warehouse, ITEMS, RUN, frame([landed(1)], LANDED_SCHEMA))
+    assert before.items() < lake.warehouse.table("row_counts").folders.items()

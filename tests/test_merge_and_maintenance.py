@@ -4,7 +4,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from quayline.jobs import maintenance, merge
+from quayline import Entity
+from quayline.errors import CommitConflict
+from quayline.jobs import load, maintenance, merge
+from quayline.jobs.extract import extract
 from tests.support import (
     ITEM_SCHEMA,
     ITEMS,
@@ -27,11 +30,11 @@ def warehouse(lake):
 
 @pytest.fixture
 def table(spark):
-    return merge.KeyedTable("t", ["id"], merge.key_ranges("id", 10))
+    return merge.KeyedTable("t", ["id"])
 
 
 def merge_in(warehouse, table, changes):
-    with warehouse.transaction() as commit:
+    with warehouse.transaction(table.name) as commit:
         table.merge(commit, changes)
 
 
@@ -44,13 +47,29 @@ def test_the_order_of_merges_does_not_matter(frame, warehouse, table):
         assert rows(warehouse.read(name)) == [(-1, 0, 2), (1, 2, 3), (25, 1, 1)]
 
 
-def test_a_merge_rewrites_only_the_parts_that_it_changes(frame, warehouse, table):
-    table.fill(warehouse, frame([(1, "old"), (2, "old"), (11, "old")], ITEM_SCHEMA))
-    before = warehouse.table("t").folders
-    merge_in(warehouse, table, frame([(2, "new")], ITEM_SCHEMA))
-    after = warehouse.table("t").folders
-    assert after["1"] == before["1"] and after["0"] != before["0"]
-    assert rows(warehouse.read("t")) == [(1, "old"), (2, "new"), (11, "old")]
+@pytest.mark.parametrize("key", ["(id - 9) * abs(id - 9)", "format_string('é %06d', id)"])
+def test_parts_grow_with_the_table_and_a_merge_rewrites_only_its_own(spark, warehouse, table, key):
+    def named_rows(start, end, name):
+        return spark.range(start, end).selectExpr(f"{key} AS id", f"'{name}' AS name")
+
+    table.fill(warehouse, named_rows(0, 20_000, "old"))
+    parts_at_first = len(warehouse.table("t").labels)
+    merge_in(warehouse, table, named_rows(10_000, 200_000, "old"))
+    before = warehouse.table("t")
+    assert len(before.labels) > 2 * parts_at_first
+
+    merge_in(warehouse, table, named_rows(199_990, 200_010, "new"))
+    after = warehouse.table("t")
+    rewritten = after.only(label for label, _ in after.folders.items() - before.folders.items())
+    assert rewritten.read().count() < 0.2 * 200_000
+    assert rows(after.read().groupBy("name").count()) == [("new", 20), ("old", 199_990)]
+
+
+def test_the_later_of_two_merges_at_once_is_refused(frame, warehouse, table):
+    with pytest.raises(CommitConflict), warehouse.transaction("t") as slower:
+        table.merge(slower, frame([(1, "slow")], ITEM_SCHEMA))
+        merge_in(warehouse, table, frame([(2, "quick")], ITEM_SCHEMA))
+    assert rows(warehouse.read("t")) == [(2, "quick")]
 
 
 def test_a_failed_upsert_changes_no_table(frame, warehouse, table, monkeypatch):
@@ -88,17 +107,18 @@ def test_a_rollback_touches_only_the_parts_that_hold_the_run(frame, warehouse):
     warehouse.put("t", frame([(1, "bad 1%"), (2, "good")], schema), "mixed")
     warehouse.put("t", frame([(3, "bad 1%"), (4, "good")], schema), F.col("run_id"))
     untouched = warehouse.table("t").folders["good"]
-    assert rows(maintenance.roll_back(warehouse, "t", "bad 1%").select("id")) == [(1,), (3,)]
+    removed = maintenance.roll_back(warehouse, Entity("t"), "bad 1%")
+    assert rows(removed.select("id")) == [(1,), (3,)]
     after = warehouse.table("t")
     assert after.labels == {"mixed", "good"} and after.folders["good"] == untouched
     assert rows(after.read()) == [(2, "good"), (4, "good")]
-    assert maintenance.roll_back(warehouse, "t", "bad 1%").isEmpty()
+    assert maintenance.roll_back(warehouse, Entity("t"), "bad 1%").isEmpty()
     assert warehouse.table("t") == after
 
 
 def test_a_rewrite_that_fails_leaves_the_table_readable(spark, warehouse, monkeypatch):
     warehouse.replace("t", spark.range(4).withColumn("name", F.lit("n")))
-    monkeypatch.setattr(maintenance, "without_copies", lambda table: failing_at(table, 2))
+    monkeypatch.setattr(maintenance, "without_copies", lambda table, _: failing_at(table, 2))
     with pytest.raises(Exception, match="connection lost"):
         maintenance.remove_copies(warehouse, "t")
     assert warehouse.read("t").count() == 4
@@ -119,10 +139,22 @@ def test_copies_go_and_versions_stay(frame, warehouse):
     assert rows(maintenance.remove_copies(warehouse, "t").select("copies")) == [(1,), (1,)]
 
 
-def test_consolidating_keeps_the_rows_in_one_part(spark, warehouse):
-    warehouse.put("t", spark.range(3), F.col("id"))
-    maintenance.consolidate(warehouse, "t")
-    assert len(warehouse.table("t").labels) == 1 and warehouse.read("t").count() == 3
+def test_a_retry_after_cleaning_doubles_nothing(frame, lake, warehouse):
+    extract(lake, ITEMS, RUN, frame([(1, "n"), (1, "n"), (2, "n")], ITEM_SCHEMA))
+    load.load_run(lake, ITEMS, RUN)
+    assert maintenance.remove_copies(warehouse, "items").count() == 2
+    load.load_run(lake, ITEMS, RUN)
+    assert rows(warehouse.read("items").select("id")) == [(1,), (1,), (2,)]
+
+
+def test_a_rolled_back_run_no_longer_counts_as_loaded_nor_loads_again(frame, lake, warehouse):
+    for run_id in ("run-1", "run-10"):
+        extract(lake, ITEMS, replace(RUN, run_id=run_id), frame([(1, "n")], ITEM_SCHEMA))
+    load.load_waiting_runs(lake, ITEMS, RUN)
+    maintenance.roll_back(warehouse, ITEMS, "run-1")
+    counts = warehouse.read("row_counts").select("run_id", "total_rows_loaded", "rolled_back")
+    assert rows(counts) == [("run-1", 0, True), ("run-10", 1, False)]
+    assert load.load_waiting_runs(lake, ITEMS, RUN) == {}
 
 
 def test_archiving_again_adds_only_new_records_and_bounds_the_files(frame, warehouse):

@@ -91,6 +91,7 @@ def odd_dir(tmp_path_factory):
 def small_keys_count_as_heavy():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(timelines, "HEAVY_ROWS", 200)
+        patch.setattr(timelines, "BLOCK_ROWS", 20)
         yield
 
 
@@ -115,3 +116,18 @@ def test_the_hot_key_is_spread_over_many_blocks_and_no_other_is(spark, odd_dir):
 
     sizes = timelines.along_timelines(group_sizes, payments, "payment_id", ["job_run_at"], heavy)
     assert max(size for (size,) in sizes.collect()) < 25
+
+
+def test_a_burst_of_equal_rows_is_split_and_gives_what_one_window_gives(spark):
+    burst = spark.range(300).selectExpr("1 AS key", "id div 200 AS time")
+
+    def numbered(timeline, rows):
+        scanned = timeline.scan(rows, previous=["time"], totals={"n": F.lit(1)})
+        return scanned.select("n", "time", "previous.time", F.lit(timeline.block)).toDF(*"abcd")
+
+    plain, split = (
+        sorted(timelines.along_timelines(numbered, burst, "key", ["time"], heavy).collect())
+        for heavy in ([], [1])
+    )
+    assert [row[:3] for row in plain] == [row[:3] for row in split]
+    assert len({block for *_, block in split}) == 300 // 20

@@ -31,13 +31,14 @@ WITHOUT_SQL = {
     "extraction.configured_entities",
     "health.land_custom_probes",
     "health.staleness_risk",
-    *(name for name in PLANS if name.startswith("estimates.")),
+    *(name for name in PLANS if name.startswith(("configured.", "estimates."))),
 }
 
 # Plans that change a table, where doing the work twice would show in the result.
 REPEATED = [
     "health.health_check",
     "loading.append_landed_runs",
+    "loading.consolidate_servers",
     "loading.ingest_late_payments",
     "loading.ingest_payments",
     "loading.merge_payments",

@@ -1,11 +1,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayline.config import Step
 from quayline.errors import ConfigError
 from quayline.jobs.sql_steps import load_into_database, persisted_result, transform
-from quayline.sources.sql import Fragment, SparkSql, render
+from quayline.sources.sql import Fragment, Name, SparkSql, render
 from tests.support import rows
 
 # Made-up values that would change a statement if they were pasted into it.
@@ -16,7 +17,12 @@ HOSTILE = ["it's", "x' OR '1'='1", "\\", "\\'; DROP VIEW t; --", '"', "${env:HOM
     ("template", "value", "expected"),
     [
         ("a = '{v}%'", "it's", "a = 'it''s%'"),
-        ("FROM {v}", "dbo.items", "FROM dbo.items"),
+        ("FROM {v:name}", "dbo.items", "FROM dbo.items"),
+        ("FROM {v}", Name("dbo.items"), "FROM dbo.items"),
+        ("FROM {v}", Name('odd "name'), 'FROM "odd ""name"'),
+        ("country = {v}", "country", "country = 'country'"),
+        ("{v} LIMIT {v:number}", "007", "'007' LIMIT 007"),
+        ("IN ({v})", ["a", 1], "IN ('a', 1)"),
         ("a = {v}", "1 OR true", "a = '1 OR true'"),
         ("a = 1-{v}", -1, "a = 1- -1"),
         ('"{v}"', 'a"b', '"a""b"'),
@@ -32,6 +38,8 @@ def test_placeholders_are_filled_by_their_place(template, value, expected):
 def test_a_placeholder_without_a_value_is_refused():
     with pytest.raises(ConfigError, match="missing"):
         render("SELECT {missing}", {})
+    with pytest.raises(ConfigError, match="plain name"):
+        render("FROM {v:name}", {"v": "a; DROP VIEW a"})
 
 
 def test_a_parameter_stays_a_value_in_spark(spark):
@@ -81,7 +89,7 @@ def test_load_steps_see_each_other_and_commit_together(spark, lake):
             Step(1, "FROM stage", into="history.{name}", append=True, counted=True),
             Step(2, last_statement, into="report"),
         ]
-        with lake.warehouse.transaction() as commit:
+        with lake.warehouse.transaction("history.items") as commit:
             transform(commit, label, steps, {"stage": lambda: spark.range(3)}, {"name": "items"})
 
     for label in ("run-1", "run-2", "run-2"):
@@ -93,7 +101,7 @@ def test_load_steps_see_each_other_and_commit_together(spark, lake):
 
 
 def test_a_counted_command_gives_the_sum_of_its_rows_loaded(lake, caplog):
-    with lake.warehouse.transaction() as commit:
+    with lake.warehouse.transaction("history.items") as commit:
         per_file = Step(1, "SELECT explode(array(2, 3)) AS ROWS_LOADED", counted=True)
         assert transform(commit, "run-1", [per_file], {}, {}) == 5
         assert transform(commit, "run-1", [Step(1, "SELECT 1", counted=True)], {}, {}) == 0
@@ -105,10 +113,32 @@ def test_steps_in_a_database_roll_back_together(spark, database, autocommit, lef
     database.execute("CREATE TABLE ITEMS (ID BIGINT)")
     insert = Step(1, "INSERT INTO ITEMS SELECT ID FROM {STAGE}", counted=True)
     items = spark.range(3).toDF("ID")
-    assert load_into_database(database, [insert], items, {}) == 3
+    assert load_into_database(database, [insert], lambda: items, {}) == 3
     with pytest.raises(Exception, match="NOWHERE"):
         steps = [insert, Step(2, "INSERT INTO NOWHERE VALUES ({total_rows_loaded})")]
-        load_into_database(database, steps, items, {}, autocommit)
+        load_into_database(database, steps, lambda: items, {}, autocommit)
     assert database.query("SELECT * FROM ITEMS").count() == left
     tables = database.query("SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'")
     assert rows(tables) == [("ITEMS",)]
+
+
+def test_inserts_and_deletes_change_parts_and_a_retry_starts_afresh(spark, lake):
+    statements = [
+        "INSERT INTO shop.items (id) FROM stage ANTI JOIN shop.items USING (id) SELECT id;",
+        "delete from Shop.Items where id = 1 OR 'shop.items' <> lower('SHOP' || '.ITEMS')",
+    ]
+    steps = [Step(n, statement, counted=n == 0) for n, statement in enumerate(statements)]
+    lake.warehouse.put("shop.items", spark.range(2), F.col("id"))
+    untouched = lake.warehouse.table("shop.items").folders["0"]
+    for expected_total in (2, 3):
+        with lake.warehouse.transaction("shop.items") as commit:
+            total = transform(commit, "run", steps, {"stage": lambda: spark.range(4)}, {})
+        stored = lake.warehouse.table("shop.items")
+        assert rows(stored.read()) == [(0,), (2,), (3,)] and total == expected_total
+        assert stored.folders["0"] == untouched
+
+
+def test_a_database_that_reads_the_files_itself_is_sent_no_rows(database):
+    database.execute("CREATE TABLE FOLDERS (PATH VARCHAR(100))")
+    step = Step(1, "INSERT INTO FOLDERS VALUES {landed_folders}", counted=True)
+    assert load_into_database(database, [step], lambda: 1 / 0, {"landed_folders": ["a", "b"]}) == 2

@@ -26,7 +26,7 @@ def records(frame):
     return build
 
 
-def test_files_are_judged_by_their_normalised_names_and_order(records):
+def test_files_are_judged_by_their_normalised_names_and_order(lake, records):
     files = records(
         {"a b": "", "ß": "", "RUN_ID": ""}, {"SS": "", "AB": ""}, {"z": "", "AB": ""}, {}
     )
@@ -40,9 +40,10 @@ def test_files_are_judged_by_their_normalised_names_and_order(records):
         ("parts", "Z,AB", "different", "SS", "Z"),
         ("x", "", "no_config", None, None),
     ]
-    with pytest.raises(ColumnMismatch, match=r"missing \[SS\], extra \[Z\]"):
-        staged.require_matching_columns(verdicts)
-    staged.require_matching_columns(verdicts.where("verdict = 'match'"))
+    with pytest.raises(ColumnMismatch, match=r"^4 .* missing \[AB,SS\] and extra \[Z\]"):
+        stage.require_matching_columns(lake.warehouse, verdicts)
+    assert rows(lake.warehouse.read(stage.MISMATCHES)) == rows(verdicts.where("verdict <> 'match'"))
+    stage.require_matching_columns(lake.warehouse, verdicts.where("verdict = 'match'"))
 
 
 def test_a_type_fits_from_exactly_95_percent_on(records):
@@ -63,7 +64,7 @@ def test_each_file_loads_once_by_its_entitys_column_list(lake, records, caplog):
     first = first.union(records({}, entity="unlisted"))
     report = stage.load_entities(lake.warehouse, [PARTS], RUN, first)
     assert rows(report) == [("parts", "a", 1, 2, 0), ("unlisted", "a", 0, 1, 0)]
-    assert "a run loaded no rows" in caplog.text
+    assert "1 runs loaded no rows" in caplog.text
 
     grown = first.union(records({"partid": "2"}, file="late"))
     report = stage.load_entities(lake.warehouse, [PARTS], RUN, grown)

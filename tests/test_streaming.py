@@ -1,16 +1,31 @@
+from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from quayline.jobs.merge import KeyedTable, key_ranges
+from quayline.jobs.extract import extract
+from quayline.jobs.merge import KeyedTable
 from quayline.model import LINEAGE
 from quayline.sources.formats import stream_text_files
-from quayline.streaming import documents, health, loading
+from quayline.streaming import documents, health, loading, revisions
 from quayline.streaming.sinks import drain
-from tests.support import CATALOG_SCHEMA, ITEMS, LANDED_SCHEMA, LOG_SCHEMA, entry, landed, rows
+from tests.support import (
+    CATALOG_SCHEMA,
+    ITEM_SCHEMA,
+    ITEMS,
+    LANDED_SCHEMA,
+    LOG_SCHEMA,
+    RUN,
+    entry,
+    failing_at,
+    landed,
+    rows,
+)
 
 MINUTE = timedelta(minutes=1)
 
@@ -52,7 +67,7 @@ def test_each_landed_file_is_loaded_once(spark, lake, tmp_path):
 
 
 def test_a_repeated_batch_is_not_merged_twice(lake, deliver):
-    table = KeyedTable("newest", ["id"], key_ranges("id", 10), rank=["name"], totals=["seen"])
+    table = KeyedTable("newest", ["id"], rank=["name"], totals=["seen"])
     job = partial(loading.upsert_landed, lake=lake, entity=ITEMS, table=table)
     deliver(job, LANDED_SCHEMA, [landed(1, "b"), landed(1, "b")])
     forget_last_commit(lake)
@@ -60,11 +75,28 @@ def test_a_repeated_batch_is_not_merged_twice(lake, deliver):
     assert rows(lake.warehouse.read("newest").select("id", "name", "seen")) == [(1, "b", 3)]
 
 
-def test_a_stream_that_has_lost_its_checkpoint_stops_rather_than_skip_rows(lake, deliver):
-    with lake.warehouse.transaction() as commit:
-        commit.record_batch("append_items", 5)
-    with pytest.raises(Exception, match="behind the warehouse"):
-        deliver(partial(loading.append_landed, lake=lake, entity=ITEMS), LANDED_SCHEMA, [landed(1)])
+def test_a_stream_that_has_lost_its_checkpoint_stops_rather_than_skip_rows(
+    lake, deliver, monkeypatch, tmp_path
+):
+    job = partial(loading.append_landed, lake=lake, entity=ITEMS)
+    deliver(job, LANDED_SCHEMA, [landed(1)])
+    monkeypatch.setattr(lake, "checkpoint", lambda _: str(tmp_path / "new checkpoint"))
+    with pytest.raises(Exception, match="behind the warehouse or new"):
+        deliver(job, LANDED_SCHEMA, [landed(2)])
+
+
+def test_a_stream_loads_what_extractions_land_exactly_once(frame, lake):
+    def loaded_after(run_id, keys, lost_at=99):
+        source = failing_at(frame([(key, "n") for key in keys], ITEM_SCHEMA), lost_at)
+        with suppress(PySparkException):
+            extract(lake, ITEMS, replace(RUN, run_id=run_id), source)
+        drain(loading.follow_landing(lake, ITEMS))
+        return [key for (key,) in rows(lake.warehouse.read("items").select("id"))]
+
+    drain(loading.follow_landing(lake, ITEMS))
+    assert loaded_after("a", [1, 2]) == loaded_after("b", [3, 4], lost_at=4) == [1, 2]
+    assert loaded_after("b", [3, 4]) == [1, 2, 3, 4]
+    assert loaded_after("a", [2]) == [2, 3, 4]
 
 
 def test_redeliveries_are_remembered_across_a_crash(lake, deliver):
@@ -126,3 +158,34 @@ def test_alarm_state_outlives_the_stream_and_takes_in_late_readings(frame, lake,
     assert transitions_after(stale=[4], fresh=[5]) == [(1, "raised"), (5, "cleared")]
     revised = transitions_after(fresh=[2])
     assert revised == [(1, "raised"), (2, "cleared"), (4, "raised"), (5, "cleared")]
+
+
+def test_a_late_reading_touches_no_other_tables_results(lake, deliver):
+    job = partial(health.pair_readings, lake=lake, target_server="warehouse", within=60 * MINUTE)
+    for table_id in (1, 2):
+        deliver(job, LOG_SCHEMA, [(table_id, "warehouse", "r", "t", START, 1, None)])
+    (_, of_second) = lake.warehouse.table(health.PAIRS).folders.values()
+    deliver(job, LOG_SCHEMA, [(1, "erp", "r", "late", START - MINUTE, 1, None)])
+    pairs = lake.warehouse.table(health.PAIRS)
+    assert of_second in pairs.folders.values()
+    assert rows(pairs.read().select("table_id", "source_job_id")) == [(1, "late"), (2, None)]
+
+
+def test_a_crowded_group_is_paired_whole_by_many_tasks(frame):
+    table = [(1, "r", START, str(n), 1, n < 1000) for n in range(1200)]
+    schema = "table_id long, run_id string, log_datetime timestamp_ntz, job_id string, total long"
+    pairs = health.reading_pairs(frame(table, f"{schema}, is_target boolean"), 60 * MINUTE)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000 * 200 and max(per_task) < sum(per_task) / 3
+
+
+def test_the_parts_of_many_batches_are_folded_into_days(frame, lake, monkeypatch):
+    monkeypatch.setattr(revisions, "MAX_BATCH_PARTS", 1)
+    times = [START + minutes * MINUTE for minutes in (0, 70, 10, 20, 80)]
+    for number, time in enumerate(times):
+        with lake.warehouse.transaction("t") as commit:
+            table = revisions.TimedTable(commit, "t", "at")
+            added = table.add(frame([(1, time)], "key int, at timestamp_ntz"), str(number))
+    assert len(lake.warehouse.table("t").labels) == 3
+    recent = table.rows_of(revisions.Affected(added, ["key"], F.col("at")), 60 * MINUTE)
+    assert rows(recent) == [(1, time) for time in sorted(times)[2:]]

@@ -8,6 +8,8 @@ from quayline import Lake, frames
 from quayline.errors import ColumnMismatch, CommitConflict, ConfigError, MissingTable
 from quayline.session import concurrently
 from quayline.sources.locations import folder_name, scratch
+from quayline.sources.manifest import Manifest
+from quayline.sources.warehouse import LABEL
 from tests.support import ITEM_SCHEMA, data_files, plan_of, rows
 
 
@@ -25,10 +27,10 @@ def test_a_label_that_is_put_again_replaces_only_its_own_rows(spark, warehouse):
 
 def test_tables_change_together_or_not_at_all(spark, warehouse):
     warehouse.replace("old", spark.range(1))
-    with pytest.raises(ZeroDivisionError), warehouse.transaction() as commit:
+    with pytest.raises(ZeroDivisionError), warehouse.transaction("old") as commit:
         commit.replace("old", warehouse.stage(spark.range(5)))
         commit.put("new", warehouse.stage(spark.range(5)))
-        assert commit.preview("old").read().count() == 5
+        assert commit.table("old").read().count() == 5
         raise ZeroDivisionError
     assert rows(warehouse.read("old")) == [(0,)]
     assert len(warehouse.unreferenced()) == 2
@@ -37,14 +39,14 @@ def test_tables_change_together_or_not_at_all(spark, warehouse):
 
 
 def test_with_autocommit_each_change_stays(spark, warehouse):
-    with pytest.raises(ZeroDivisionError), warehouse.transaction(autocommit=True) as commit:
+    with pytest.raises(ZeroDivisionError), warehouse.transaction("t", autocommit=True) as commit:
         commit.put("t", warehouse.stage(spark.range(1)))
         raise ZeroDivisionError
     assert rows(warehouse.read("t")) == [(0,)]
 
 
 def test_the_later_of_two_changes_to_one_part_is_refused(spark, warehouse):
-    with pytest.raises(CommitConflict), warehouse.transaction() as slower:
+    with pytest.raises(CommitConflict), warehouse.transaction("t") as slower:
         slower.put("t", warehouse.stage(spark.range(5), "part"))
         warehouse.put("t", spark.range(1), "part")
     assert rows(warehouse.read("t")) == [(0,)]
@@ -74,6 +76,7 @@ def test_any_text_can_be_a_label(frame, warehouse):
     assert warehouse.table("t").labels == set(labels)
     assert rows(warehouse.read("t")) == list(enumerate(labels))
     assert rows(warehouse.table("t").only(["*"]).read()) == [(5, "*")]
+    assert rows(warehouse.table("t").labelled().select("id", LABEL)) == list(enumerate(labels))
 
 
 def test_an_adopted_dataset_is_never_changed(spark, warehouse, tmp_path):
@@ -116,8 +119,42 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, monkeypatch):
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
-def test_settings_that_have_grown_like_data_are_not_fetched(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_SETTINGS_ROWS", 3)
-    assert len(frames.collect_settings(spark.range(3), "things")) == 3
-    with pytest.raises(ConfigError, match="more than 3 things"):
-        frames.collect_settings(spark.range(4), "things")
+def test_one_owners_commit_reads_no_other_owners_manifest(spark, lake):
+    def load(owner):
+        warehouse = Lake(spark, lake.root.path).warehouse
+        with warehouse.transaction(owner) as commit:
+            commit.put(owner, warehouse.stage(spark.range(2), "run"))
+            commit.put("counts", warehouse.stage(spark.range(1), "run"))
+
+    load("a")
+    load("b")
+    assert lake.warehouse.read("counts").count() == 2
+    with pytest.raises(CommitConflict):
+        lake.warehouse.replace("counts", spark.range(1))
+    # The manifest is damaged on purpose.
+    next(Path(lake.root.path).glob("warehouse/commits/a/*.json")).write_text("{")
+    load("b")
+
+
+def test_a_manifest_stores_little_more_than_its_changes(lake):
+    expected = {}
+    for number in range(64):
+        expected = {k: v for k, v in expected.items() if k != str(number - 5 * (number % 2))}
+        expected[str(number)] = "x" * 100
+        Manifest(lake.root).update(lambda _: expected)
+        assert Manifest(lake.root).read() == expected
+    assert lake.root.size() < 4 * 64 * 120
+
+
+def test_a_log_needs_no_manifest_and_takes_an_entry_once(spark, lake, warehouse):
+    for entry in ("first", "second", "first"):
+        warehouse.append("log", spark.range(1), entry)
+    assert warehouse.read("log").count() == 2 and (lake.root / "warehouse").names() == ["logs"]
+
+
+def test_numbering_is_gapless_across_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = session.range(1000).withColumn("kind", F.when(F.col("id") % 10 > 0, "common"))
+    found = frames.numbered(table, ["kind"], ["id"], "n").select("id", "n")
+    assert rows(found) == [(n, n - n // 10 - 1 if n % 10 else n // 10) for n in range(1000)]
