@@ -12,7 +12,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -86,13 +86,15 @@ def close_fingerprints(distinct: Staged, max_distance: int) -> DataFrame:
     tasks = max(needed, int(distinct.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     own = F.col("fingerprint")
     prints = distinct.rows.select(own).repartition(tasks, own)
-    inner, outer = (constant(masks, "array<bigint>") for masks in (ball, ball + rim))
-    inside, emitted = (
-        prints.select(own, F.explode(masks).alias("mask"))
-        .select(own, own.bitwiseXOR(F.col("mask")).alias("variant"))
-        .repartition(tasks, "variant")
-        for masks in (inner, F.when(F.bit_count(own) % 2 == 0, outer).otherwise(inner))
-    )
+    variant = own.bitwiseXOR(F.get(constant(ball + rim, "array<bigint>"), F.col("mask")))
+
+    def variants(count: Column) -> DataFrame:
+        # In the shuffle a variant is its fingerprint and the small number of its mask.
+        numbered = prints.select(own, F.explode(F.sequence(F.lit(0), count - 1)).alias("mask"))
+        return numbered.repartition(tasks, variant).select(own, variant.alias("variant"))
+
+    inside = variants(F.lit(len(ball)))
+    emitted = variants(len(ball) + (1 - F.bit_count(own) % 2) * len(rim))
     hubs = inside.groupBy("variant").agg(F.min(own).alias("hub"))
     collisions = emitted.join(hubs.hint("shuffle_hash"), "variant").where(own != F.col("hub"))
     pairs = collisions.select(own, "hub").distinct()
