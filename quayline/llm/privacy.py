@@ -181,16 +181,19 @@ def _revealing_terms(texts: DataFrame, holders: DataFrame, policy: PrivacyPolicy
     spellings = spellings.groupBy("term").count()
     vocabulary = spellings.groupBy(F.lower("term").alias("term")).agg(F.sum("count").alias("total"))
     broader = policy.generalise(F.col("term")).cast("string")
-    vocabulary = Lookup(vocabulary.withColumn("broader", broader))
-    corpus_size = vocabulary.rows.agg(or_zero(F.sum("total"))).first()[0]
+    vocabulary = Staged(vocabulary.withColumn("broader", broader)).rows
+    corpus_size = vocabulary.agg(or_zero(F.sum("total"))).first()[0]
 
+    # The vocabulary grows with the corpus, so only what stands near an entity is looked up in it.
     pairs = Staged(_co_occurrences(holders, policy)).rows
+    terms = Lookup(Lookup(pairs.select("term").distinct()).join(vocabulary, "term", "left_semi"))
     entities = Lookup(pairs.groupBy("entity").agg(F.sum("near").alias("around")))
-    pairs = entities.join(vocabulary.join(pairs, "term"), "entity")
-    prior, posterior = F.col("around") / corpus_size, F.col("near") / F.col("total")
-    discloses = F.try_divide(F.log(posterior) - F.log(prior), -F.log(prior)) >= policy.max_disclosure
+    pairs = entities.join(terms.join(pairs, "term"), "entity")
+    prior, posterior = F.log(F.col("around") / corpus_size), F.log(F.col("near") / F.col("total"))
+    discloses = F.try_divide(posterior - prior, -prior) >= policy.max_disclosure
 
-    classes = Lookup(vocabulary.rows.groupBy("broader").agg(F.sum("total").alias("total")))
+    classes = vocabulary.groupBy("broader").agg(F.sum("total").alias("total"))
+    classes = Lookup(classes.join(terms.rows.select("broader").distinct(), "broader"))
     class_pairs = pairs.groupBy("entity", "around", "broader").agg(F.sum("near").alias("near"))
     safe = classes.join(class_pairs, "broader").groupBy("broader")
     safe = Lookup(safe.agg((~F.bool_or(discloses)).alias("is_safe")))
