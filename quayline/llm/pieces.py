@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from quayline.llm.corpus import bounded_slices, ids_and_texts, spread, text_batches
-from quayline.llm.word_cache import WordCache, adjacent_bytes
+from quayline.llm.word_cache import IDS, WordCache, adjacent_bytes
 
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
@@ -144,7 +144,10 @@ class PieceModel:
         return path[::-1]
 
     def new_cache(self) -> WordCache:
-        return WordCache(lambda words: [self._encode_word(word) for word in words], self._cuts)
+        def encode_words(words: pa.Array) -> pa.Array:
+            return pa.array([self._encode_word(word) for word in words.to_pylist()], IDS)
+
+        return WordCache(encode_words, self._cuts)
 
     def encode(self, texts: pa.Array, cache: WordCache) -> pa.LargeListArray:
         normalised = (self._processor.normalize(text) for text in texts.to_pylist())

@@ -3,6 +3,7 @@
 import os
 import string
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -11,11 +12,14 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from quayline.llm.corpus import text_batches
-from quayline.llm.word_cache import WordCache, adjacent_bytes
+from quayline.llm.word_cache import IDS, WordCache, adjacent_bytes, as_bytes, as_texts
 
 # How ids are laid out in binary columns: unsigned, 32 bits, little-endian.
 ID_TYPE = np.dtype("<u4")
-WORDS_PER_CALL = 512
+WORDS_PER_TEXT = 128
+TEXTS_PER_CALL = 16
+
+_AFFIXES = ("continuing_subword_prefix", "end_of_word_suffix")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -34,8 +38,8 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _safe_cuts(self._tokenizer)
-        self.end_id = end_id
-        self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
+        self._token_bytes = _token_bytes(self._tokenizer)
+        self.end_id, self.largest_id = end_id, max(end_id, len(self._token_bytes) - 1)
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]
@@ -50,12 +54,32 @@ class DocumentEncoder:
             ids = np.insert(encoded.values.to_numpy().view(ID_TYPE), bounds[1:], self.end_id)
             yield doc_ids, ids, bounds + np.arange(len(bounds))
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        return [
-            encoding.ids
-            for some in batched(words, WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """The tokenizer's cost per text is high, so words that it would part anyway are joined.
+
+        The tokens' lengths then say which tokens belong to which word.
+        """
+        if not self._cuts.any():
+            return self._encode_texts(words)
+        content, bounds = as_bytes(words)
+        is_kept = np.arange(len(bounds)) % WORDS_PER_TEXT == 0
+        is_kept[1:-1] |= ~self._cuts[content[bounds[1:-1] - 1], content[bounds[1:-1]]]
+        is_kept[-1] = True
+        ids = self._encode_texts(as_texts(content, bounds[is_kept])).values
+        token_ends = np.cumsum(self._token_bytes[ids])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, bounds, "right"), ids)
+
+    def _encode_texts(self, texts: pa.Array) -> pa.LargeListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        batches = batched(texts.to_pylist(), TEXTS_PER_CALL)
+        return pa.array([encoding.ids for batch in batches for encoding in encode(batch)], IDS)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id stands for. A byte-level vocabulary has a character for each byte."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {n: len(t.content.encode()) for n, t in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
 def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
@@ -71,6 +95,8 @@ def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and tokenizer.get_vocab().keys() >= set(ByteLevel.alphabet())
+        and not any(getattr(tokenizer.model, affix, None) for affix in _AFFIXES)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     ):
         space_ends = {char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()}

@@ -17,6 +17,18 @@ def adjacent_bytes(texts: Iterable[str]) -> np.ndarray:
     return table
 
 
+def as_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, in the texts' own memory, and the bounds of each text in them."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def as_texts(content: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+    """The inverse of ``as_bytes``, for any bounds between characters."""
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, content)))
+
+
 class WordCache:
     """Encodes batches of texts from the ids of their words.
 
@@ -25,7 +37,7 @@ class WordCache:
     rest is done by Arrow. The cache starts afresh when it outgrows ``CACHE_BYTES``.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list], cuts: np.ndarray) -> None:
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], cuts: np.ndarray) -> None:
         self._encode_words = encode_words
         self._cuts = cuts.ravel()
         self._forget()
@@ -38,8 +50,7 @@ class WordCache:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = numbered.dictionary
-        new_ids = pa.array(self._encode_words(self._words[known:].to_pylist()), IDS)
-        self._ids = pa.concat_arrays([self._ids, new_ids])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
         by_word = self._ids.take(numbered.indices[known:])
         return pa.LargeListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
@@ -47,13 +58,10 @@ class WordCache:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], IDS)
 
     def _split(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-        """The words of all texts, in the texts' own memory, and where each text's words begin."""
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-        content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+        """The words of all texts, and where each text's words begin."""
+        content, bounds = as_bytes(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[1:-1] = self._cuts[content[:-1].astype(np.uint16) << 8 | content[1:]]
-        is_cut[bounds - bounds[0]] = True
-        cuts = np.flatnonzero(is_cut) + bounds[0]
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-        return words, np.searchsorted(cuts, bounds)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return as_texts(content, cuts), np.searchsorted(cuts, bounds)
