@@ -273,11 +273,15 @@ def _day(text: str) -> date:
 
 
 def _folders(path_format: str | None, entity: Entity) -> tuple[str, ...]:
-    """The folders of a path template that depend on nothing but the entity's identity."""
+    """The folders of a path template that depend on nothing but the entity's identity.
+
+    Its name and server are added if the template lacks them, so that no two share a folder.
+    """
     names = [
         part.format_map(entity.identity)
         for part in (path_format or "").split("://")[-1].split("/")[:-1]
         if set(re.findall(r"\{(\w*)\}", part)) <= entity.identity.keys()
     ]
     names = tuple(filter(None, names))
-    return names if not names or entity.name in names else (*names, entity.name)
+    lacking = (own for own in (entity.name, entity.server) if own and own not in names)
+    return (*names, *lacking) if names else ()

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from quayline.sources.locations import scratch, without_wildcards
 
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
@@ -43,6 +43,11 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return left.unionByName(right, allowMissingColumns=fill_missing)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of tasks per shuffle. Naming it keeps small tasks from being merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """Count rows while they are being written. Call the second result after the write."""
     observation = Observation()
@@ -50,7 +55,7 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
 
 
 class Staged:
-    """Rows that are computed once, counted, and kept in shared scratch space until the end.
+    """Rows that are computed once, counted, and kept in shared scratch space.
 
     What reads them no longer depends on the plan or on the executors that made them.
     """
@@ -59,7 +64,7 @@ class Staged:
         self.folder = scratch(rows.sparkSession, "staged")
         observed, row_count = counted(rows)
         observed.write.options(**options or {}).parquet(self.folder.path)
-        self.folder.remove_at_exit()
+        self.folder.remove_later()
         reader = rows.sparkSession.read.schema(rows.schema)
         self.rows = reader.parquet(without_wildcards(self.folder.path))
         self.row_count = row_count()

@@ -116,8 +116,9 @@ def parse(text: Column, declared: str, marker: str = NULL_MARKER) -> Column:
 
 def restoring_sql(text: str, declared: str) -> str:
     """Spark SQL that turns the landed text in an expression into its type, or fails."""
+    default_zone = f"if({text} RLIKE '({_OFFSET})$', '', 'Z')"
     special = {
-        "timestamp_tz": f"CAST({text} || if({text} RLIKE '({_OFFSET})$', '', 'Z') AS TIMESTAMP_LTZ)",
+        "timestamp_tz": f"CAST({text} || {default_zone} AS TIMESTAMP_LTZ)",
         "binary": f"to_binary({text}, 'hex')",
         "variant": f"parse_json({text})",
     }

@@ -82,7 +82,7 @@ def start_shared_target(warehouse: Warehouse, entity: Entity, rows: DataFrame) -
     with warehouse.transaction(entity.target) as commit:
         if entity.target not in commit.table_names:
             parts = warehouse.stage(rows, named(entity.server_column))
-            by_server = parts.relabelled(lambda server: replace(entity, server=server).run_label(""))
+            by_server = parts.relabelled(lambda name: replace(entity, server=name).run_label(""))
             commit.put(entity.target, by_server)
 
 

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.frames import Lookup, union_all
+from quayline.frames import Lookup, shuffle_partitions, union_all
 from quayline.functions.columns import or_zero
 from quayline.functions.times import MINUTE, elapsed, moment
 from quayline.operators.versions import newest
@@ -182,6 +182,7 @@ def unmeasured(log: DataFrame, catalog: DataFrame, target_server: str) -> DataFr
 
     Runs are not joined with all entries. They are hashed into pages of about a thousand ids, and
     each entry subtracts the runs that compared it from each page, so only findings become rows.
+    Those pairs of entry and page are dealt over all tasks, however few bytes they are.
     """
     runs = log.select("run_id").distinct()
     page_count = runs.count() // _RUNS_PER_PAGE + 1
@@ -208,6 +209,7 @@ def unmeasured(log: DataFrame, catalog: DataFrame, target_server: str) -> DataFr
         .select("table_id", full_table_name().alias("table_name"))
         .join(sources, "table_id", "left")
         .withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(page_count - 1))))
+        .repartition(shuffle_partitions(log.sparkSession), "table_id", "page")
         .join(measured, ["table_id", "page"], "left")
     )
     return (

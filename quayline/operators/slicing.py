@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.errors import ConfigError
-from quayline.frames import literal_rows
+from quayline.frames import literal_rows, shuffle_partitions
 from quayline.functions.columns import all_of, any_of, quotient
 from quayline.functions.slices import (
     DAY_MINUTES,
@@ -117,7 +117,7 @@ def number_batches(sliced: DataFrame, identity: str, batch_size: int) -> DataFra
     are spread by a hash of ``identity``, and each share continues the count of the one before.
     """
     check_batch_size(batch_size)
-    shares = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    shares = shuffle_partitions(sliced.sparkSession) * 4
     in_slice = Timeline(SLICE, [identity], F.pmod(F.xxhash64(identity), F.lit(shares)))
     number = quotient(F.col("_position") - 1, F.lit(batch_size)).cast("int")
     return (

@@ -133,7 +133,7 @@ def shipments_as_table(spark: SparkSession, data_dir: str, lake: Lake | None = N
     source = _shipments(spark, data_dir).rows.withColumns(times)
 
     def loaded(file_type: str) -> DataFrame:
-        entity = Entity(f"shipments_{file_type}", column_list(source.schema), file_type, "object_id")
+        entity = Entity(f"shipments_{file_type}", column_list(source.schema), file_type)
         extract(lake, entity, RUN, source)
         load_run(lake, entity, RUN)
         return lake.warehouse.read(entity.target).withColumn("file_type", F.lit(file_type))

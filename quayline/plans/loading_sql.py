@@ -154,7 +154,8 @@ WITH homes AS (
            CASE WHEN entity = 'payments' THEN coalesce(
                max(key) FILTER (is_stored) OVER (PARTITION BY entity, source_server), -1
            ) END AS start_watermark,
-           NOT is_stored AND (key - start_watermark BETWEEN 1 AND 6000000000) IS NOT FALSE AS is_new,
+           NOT is_stored AND (key - start_watermark BETWEEN 1 AND 6000000000) IS NOT FALSE
+               AS is_new,
            is_new OR (is_stored AND entity = 'payments') AS stays
     FROM (SELECT 'payments' AS entity, tenant_db, true AS is_stored, payment_id AS key
           FROM wh_payments

@@ -15,6 +15,8 @@ from quayline.sources.locations import path_of_uri, without_wildcards
 
 REJECTED_TEXT = "rejected_text"
 
+_IN_BRACES = r"(?s)\A\s*+\{.*\}\s*+\z"
+
 
 def read_json_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row for each line that is not blank. Large files are split over many tasks.
@@ -63,7 +65,7 @@ def read_json_documents(spark: SparkSession, folder: str) -> DataFrame:
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     lines = lines.where(F.col("value").rlike(r"\S")).select(
         F.col("_metadata.file_path").alias("file"),
-        F.struct(place, F.col("value").rlike(r"(?s)\A\s*+\{.*\}\s*+\z").alias("whole")).alias("line"),
+        F.struct(place, F.col("value").rlike(_IN_BRACES).alias("whole")).alias("line"),
     )
     layouts = lines.groupBy("file").agg(F.min("line")["whole"] | F.max("line")["whole"])
     paths = {True: [], False: []}
@@ -83,7 +85,8 @@ def filled_files(spark: SparkSession, folder: str) -> DataFrame:
 def _texts(spark: SparkSession, paths: list[str], **options: str) -> DataFrame:
     reader = spark.read.format("text").options(recursiveFileLookup=True, **options)
     file = path_of_uri(F.col("_metadata.file_path")).alias(SOURCE_FILE)
-    return reader.load(list(map(without_wildcards, paths))).select(file, F.col("value").alias("text"))
+    texts = reader.load(list(map(without_wildcards, paths)))
+    return texts.select(file, F.col("value").alias("text"))
 
 
 def _as_documents(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from urllib.parse import unquote
 from uuid import uuid4
@@ -11,6 +14,8 @@ from pyspark.sql import functions as F
 
 from quayline.errors import ConfigError
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def folder_name(value: str) -> str:
     """Escape a value so that it names exactly one visible folder, whatever it holds."""
@@ -98,9 +103,20 @@ class Scratch(Location):
     def __init__(self, parent: Location, purpose: str) -> None:
         super().__init__(parent.spark, f"{parent.path}/{folder_name(purpose)}-{uuid4().hex}")
 
-    def remove_at_exit(self) -> None:
-        """Have the folder, once it is written, removed when the application ends."""
-        self._file_system.deleteOnExit(self._hadoop_path)
+    def remove_later(self) -> None:
+        """Have the written folder removed when its ``scratch_scope`` or the application ends."""
+        if scope := _SCOPE.get():
+            scope.callback(self._file_system.delete, self._hadoop_path, True)
+        else:
+            self._file_system.deleteOnExit(self._hadoop_path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block whose intermediate results are not needed after it, such as a stream's batch."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def scratch(spark: SparkSession, purpose: str) -> Scratch:

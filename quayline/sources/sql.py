@@ -114,7 +114,8 @@ class SparkSql:
     """
 
     def __init__(self, spark: SparkSession, views: Views | None = None) -> None:
-        self._unopened = dict(views or {})
+        self.views = {name.lower(): view for name, view in (views or {}).items()}
+        self._unopened = dict(self.views)
         self._dotted = {name for name in self._unopened if "." in name}
         self._opening = Lock()
         self._session = spark.newSession()
@@ -130,7 +131,7 @@ class SparkSql:
         rows.createGlobalTempView(carrier)
         self._session.table(f"{database}.{carrier}").createOrReplaceTempView(f"`{name}`")
         self._session.catalog.dropGlobalTempView(carrier)
-        self._unopened.pop(name, None)
+        self._unopened.pop(name.lower(), None)
         if "." in name:
             self._dotted = self._dotted | {name}
 
@@ -151,7 +152,7 @@ class SparkSql:
         }
         mentioned = f"{text} {markers}".lower()
         with self._opening:
-            for name in [name for name in self._unopened if name.lower() in mentioned]:
+            for name in [name for name in self._unopened if name in mentioned]:
                 self.register(name, self._unopened[name]())
         return self._session.sql(text, markers or None)
 

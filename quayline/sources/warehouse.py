@@ -113,7 +113,11 @@ class Warehouse:
         shares = self.shares(name)
         if len(shares) < 2:
             return next(iter(shares.values()), None) or _absent(self.spark, name, default_schema)
-        folders = {f"{k} of {owner}": v for owner in shares for k, v in shares[owner].folders.items()}
+        folders = {
+            f"{label} of {owner}": folder
+            for owner, parts in shares.items()
+            for label, folder in parts.folders.items()
+        }
         return Parts(self.spark, reduce(_widened, (p.schema for p in shares.values())), folders)
 
     def read(self, name: str) -> DataFrame:
@@ -284,7 +288,7 @@ class Transaction:
             self._base, self._changes, self._schemas = self._applied_to(self._base), {}, {}
 
     def _applied_to(self, manifest: dict) -> dict:
-        """A manifest maps ``table`` to its schema, ``table/label`` to a folder, ``/name`` to a note."""
+        """The keys are ``table`` for a schema, ``table/label`` for a part, ``/name`` for a note."""
         for key, value in self._changes.items():
             if manifest.get(key) != self._base.get(key) and (value or key in manifest):
                 raise CommitConflict(f"another job changed {key!r} in the meantime")
@@ -318,7 +322,8 @@ def _widened(stored: StructType, added: StructType) -> StructType:
     """One schema for old and new parts. A part reads the columns that it lacks as null."""
     columns = {column.name.lower(): column for column in stored}
     for column in added:
-        known, new = (c.dataType.jsonValue() for c in (columns.get(column.name.lower(), column), column))
+        known = columns.get(column.name.lower(), column).dataType.jsonValue()
+        new = column.dataType.jsonValue()
         if isinstance(known, str) and known != new:
             raise ColumnMismatch(f"{column.name} is stored as {known}, not as {new}")
         columns[column.name.lower()] = column

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayline.frames import Lookup, Staged
+from quayline.frames import Lookup, Staged, shuffle_partitions
 from quayline.functions.times import interval, period_number
 from quayline.operators.health import READING_ORDER
 from quayline.operators.health_trends import staleness_changes, with_staleness
@@ -55,7 +55,7 @@ def reading_pairs(readings: DataFrame, within: timedelta) -> DataFrame:
     sources = readings.where("NOT is_target").withColumn("period", own_and_next)
     sizes = targets.groupBy(*group).agg(F.ceil(F.count("*") / TARGETS_PER_SHARE).alias("shares"))
     crowded, shares = Lookup(sizes.where("shares > 1")), F.coalesce("shares", F.lit(1))
-    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(readings.sparkSession)
 
     def dealt(side: DataFrame, share: Column) -> DataFrame:
         salted = crowded.join(side, group, "left").withColumn("share", share)

@@ -67,7 +67,7 @@ class TimedTable:
         return recent.where(time >= F.col("since") - interval(lead)).drop("since")
 
     def revise(self, affected: Affected, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the affected keys' rows from their starts on. Other parts are not touched."""
+        """Make ``rows`` the affected keys' rows from their starts on. Other parts stay."""
         fresh = affected.mark(rows, self.time).where(DOOMED).select(*rows.columns)
         recent = self._since(affected.earliest, fresh.schema)
         self.commit.delete(self.name, recent, lambda stored: affected.mark(stored, self.time))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayline.errors import CommitConflict
 from quayline.sources.lake import Lake
-from quayline.sources.locations import Location
+from quayline.sources.locations import Location, scratch_scope
 from quayline.sources.warehouse import Transaction
 
 # Gets the open transaction, the batch's rows and a label that is unique to the batch.
@@ -27,7 +27,7 @@ def commit_batches(stream: DataFrame, lake: Lake, table: str, step: BatchStep) -
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         query = json.loads((checkpoint / "metadata").read_text())["id"]
-        with lake.warehouse.transaction(table) as commit:
+        with scratch_scope(), lake.warehouse.transaction(table) as commit:
             last_query, last_number = commit.swap_note("batch", [query, number]) or (query, -1)
             if query != last_query or number < last_number:
                 raise CommitConflict(f"the checkpoint of {table!r} is behind the warehouse or new")

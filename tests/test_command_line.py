@@ -204,7 +204,8 @@ def test_sql_spellings_of_types_are_understood():
 def test_servers_keep_out_of_each_others_rows(command, lake, mode):
     bounds = BOUNDS if mode == "incremental" else "id < 4"
     for server, run_id, keys in (("a", "1", "id >= 2"), ("b", "2", "id < 2")):
-        document = config([f"SELECT * FROM items WHERE {bounds} AND {keys}"], {"extraction_type": mode})
+        query = f"SELECT * FROM items WHERE {bounds} AND {keys}"
+        document = config([query], {"extraction_type": mode})
         for name in ("extract", "load"):
             assert command(name, document, run_id, "--server", server) == 0
     assert rows(lake.warehouse.read("history.loaded_items").select("id")) == list(zip(range(4)))
@@ -219,7 +220,8 @@ def test_a_row_wise_range_query_is_one_scan(command, lake, monkeypatch, items, d
     document, asked = config([f"SELECT {items} FROM items WHERE {BOUNDS}"], {"chunk": chunk}), []
     monkeypatch.setattr(SparkSql, "query", lambda *call: asked.append(call) or SparkSql.run(*call))
     assert command("extract", document, "r") == 0
-    assert landed_rows(lake, document, "r", "ID", "iteration") == [(str(n), n // 2) for n in range(6)]
+    expected = [(str(key), key // 2) for key in range(6)]
+    assert landed_rows(lake, document, "r", "ID", "iteration") == expected
     assert sum("FROM items" in statement for _, statement, _ in asked) == 1
 
 
@@ -237,8 +239,8 @@ def test_chunks_see_a_temporary_table_and_leave_none_behind(command, lake, datab
 
     def extract(run_id, fill):
         source = {"extraction_preparation_steps": steps(declare, fill)}
-        query, target = f"SELECT ID FROM SESSION.T WHERE {BOUNDS}", {"target_column_list": {"id": "int"}}
-        document = config([query], source, target)
+        target = {"target_column_list": {"id": "int"}}
+        document = config([f"SELECT ID FROM SESSION.T WHERE {BOUNDS}"], source, target)
         command("extract", document, run_id, "--source-connection", as_file({"url": database.url}))
         return landed_rows(lake, document, run_id, "ID", "iteration")
 

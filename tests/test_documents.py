@@ -178,7 +178,8 @@ def test_loading_documents_again_changes_nothing(spark, lake, plan):
 def test_sql_filters_see_the_fields_of_schemaless_documents(frame):
     created = {"created": {"$date": "2024-01-02T05:00:00Z"}}
     values = [{"n": 1e21, "by": {"id": "a"}}, {"n": 2, "by": {"id": "a"}}, {"n": 5, "by": None}, {}]
-    notes = JsonCollection(frame([(json.dumps(created | v),) for v in values], "body string"), "body")
+    texts = [(json.dumps(created | fields),) for fields in values]
+    notes = JsonCollection(frame(texts, "body string"), "body")
     selected = notes.select(replace(ONE_DAY, filters=("n >= 3", "by.id = 'a'")))
     assert [json.loads(row.text) for row in selected.collect()] == [created | values[0]]
 
@@ -204,7 +205,8 @@ def test_array_files_load_once_per_document_with_the_rest_set_aside(frame, lake,
     for selection in ("true", "run_id = 'a'"):
         jobs.load_array_files(lake.warehouse, NOTES, RUN, str(folder), files.where(selection))
         stored = rows(lake.warehouse.read("notes").select("copies", F.to_json("document")))
-        assert [(n, json.loads(text)) for n, text in stored] == [(1, note("X", 1)), (3, note("x", 2))]
+        assert {n: json.loads(text) for n, text in stored} == {1: note("X", 1), 3: note("x", 2)}
+        assert len(stored) == 2
         reasons = lake.warehouse.read(NOTES.quarantine).groupBy("run_id", "reject_reason").count()
         assert rows(reasons) == [("a", "no_id", 1), ("a", "no_object", 1), ("b", "unreadable", 3)]
         counts = lake.warehouse.read("row_counts").select("run_id", "total_rows_loaded")

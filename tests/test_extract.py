@@ -171,7 +171,8 @@ def test_a_database_does_not_show_its_secrets(database):
 def test_columns_named_like_the_helpers_come_back(frame, lake, in_chunks):
     source = frame([(1, "own", 7)], "id bigint, source_file string, iteration bigint")
     entity = replace(ITEMS, columns=column_list(source.schema), file_type="csv")
-    landed = extract(lake, entity, RUN, Increment(-1, 5, 1).take(source, "id") if in_chunks else source)
+    taken = Increment(-1, 5, 1).take(source, "id") if in_chunks else source
+    landed = extract(lake, entity, RUN, taken)
     load_run(lake, entity, RUN)
     assert rows(lake.warehouse.read("items").select(*source.columns)) == [(1, "own", 7)]
     assert landed.chunks == [read_back(landed, entity).first()[-1]] == [int(in_chunks)]
@@ -191,7 +192,8 @@ def test_nested_values_bytes_times_and_instants_come_back(spark, lake, file_type
     landed = extract(lake, entity, RUN, source)
     by_sql = (restoring_sql(f"nullif({n}, 'NULL_VALUE')", t) for n, t in entity.columns.items())
     shown = ("id", "unix_micros(instant)", "bytes", "to_json(nested)", "time")
-    for typed in (read_back(landed, entity), landed.read().selectExpr(*by_sql).toDF(*source.columns)):
+    restored_by_sql = landed.read().selectExpr(*by_sql).toDF(*source.columns)
+    for typed in (read_back(landed, entity), restored_by_sql):
         assert typed.dtypes[:5] == source.dtypes
         assert rows(typed.selectExpr(*shown)) == rows(source.selectExpr(*shown))
 

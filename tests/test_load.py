@@ -173,7 +173,8 @@ def test_each_server_resumes_from_its_own_rows(lake, items):
     cursor = Cursor("id", -1, size=100, offset=100)
     ingest(lake, replace(ITEMS, server="a"), RUN, items(50, 60), cursor)
     ingest(lake, replace(ITEMS, server="a/b"), RUN, items(1, 2, 70), cursor)
-    later = ingest(lake, replace(ITEMS, server="a"), replace(RUN, run_id="2"), items(60, 61), cursor)
+    second = replace(RUN, run_id="run-2")
+    later = ingest(lake, replace(ITEMS, server="a"), second, items(60, 61), cursor)
     assert later.start == 60 and [key for key, _ in stored(lake)] == [1, 2, 50, 60, 61, 70]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quayline import Lake, frames
 from quayline.errors import ColumnMismatch, CommitConflict, ConfigError, MissingTable
 from quayline.session import concurrently
-from quayline.sources.locations import folder_name, scratch
+from quayline.sources.locations import folder_name, scratch, scratch_scope
 from quayline.sources.manifest import Manifest
 from quayline.sources.warehouse import LABEL
 from tests.support import ITEM_SCHEMA, data_files, plan_of, rows
@@ -103,6 +103,14 @@ def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):
     assert path.startswith(shared) and path != scratch(spark, "x").path
 
 
+def test_a_scope_removes_only_what_was_staged_in_it(spark):
+    outside = frames.Staged(spark.range(1))
+    with scratch_scope():
+        inside = frames.Staged(outside.rows)
+        assert inside.rows.count() == 1
+    assert outside.folder.exists() and not inside.folder.exists()
+
+
 def test_a_cluster_gets_no_machine_local_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):

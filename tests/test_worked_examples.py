@@ -29,8 +29,8 @@ def test_a_key_on_one_side_is_deleted_missed_or_pending(frame):
 def test_a_differing_row_gets_its_cause(frame):
     source = [(1, "b", D4), (2, "b", D3), (3, "a ", D1), (4, "NULL_VALUE", D3), (5, "only", D1)]
     target = [*((key, "a", D1, D1, "j") for key in (1, 2, 3)), (4, None, D3, D3, "j")]
-    found = comparison.value_differences(frame(source, SOURCE), frame(target, TARGET), "id", "at", D1)
-    assert rows(found) == [
+    sides = frame(source, SOURCE), frame(target, TARGET)
+    assert rows(comparison.value_differences(*sides, "id", "at", D1)) == [
         (1, "name,at", "pending"),
         (2, "name,at", "missed_update"),
         (3, "name", "silent_change"),
@@ -53,8 +53,9 @@ def test_totals_balance_only_if_rows_and_money_both_do(frame):
 def test_a_spot_check_looks_only_at_its_sample(frame):
     # The MD5 of 27, 60 and 63 starts with 0, and that of 1 does not.
     source = frame([(key, "db", D2) for key in (1, 27, 60, 63)], SOURCE)
-    target = frame([(27, "db", D1, D1, "j"), (27, "db", D2, D2, "j"), (60, "db", D1, D1, "j")], TARGET)
-    assert rows(comparison.spot_check(source, target, "id", "name", ["at"])) == [("db", 3, 1, 1, 2 / 3)]
+    target = [(27, "db", D1, D1, "j"), (27, "db", D2, D2, "j"), (60, "db", D1, D1, "j")]
+    found = comparison.spot_check(source, frame(target, TARGET), "id", "name", ["at"])
+    assert rows(found) == [("db", 3, 1, 1, 2 / 3)]
 
 
 def test_orphans_are_counted_per_kind_of_child_and_explained(frame):
@@ -88,11 +89,13 @@ def test_a_profile_counts_nulls_distinct_and_lossy_values(frame):
 def test_a_job_is_traced_as_far_as_its_rows_got(frame):
     ids = "run_id string, job_id string"
     audited = [("r", "empty", "erp", D1, '{"CONFIG_PARAMETER_01": "x"}')]
-    audit = frame(audited, f"{ids}, source_server string, created_at timestamp_ntz, data_json string")
+    details = "source_server string, created_at timestamp_ntz, data_json string"
+    audit = frame(audited, f"{ids}, {details}")
     landed = frame([("r", "waiting"), ("r", "once")], ids)
     target = frame([("r", "once", 1), ("r", "twice", 1), ("r", "twice", 1)], f"{ids}, id bigint")
     traced = lineage.trace_jobs(audit, landed, target, "id")
-    assert rows(traced.select("job_id", "parameter_01", "landed_rows", "loaded_rows", "job_state")) == [
+    shown = ("job_id", "parameter_01", "landed_rows", "loaded_rows", "job_state")
+    assert rows(traced.select(*shown)) == [
         ("empty", "x", 0, 0, "no_data"),
         ("once", None, 1, 1, "loaded"),
         ("twice", None, 0, 2, "loaded_with_repeats"),
@@ -117,7 +120,7 @@ def test_moving_counts_are_named(frame):
 
 def test_growth_is_a_least_squares_line(frame):
     readings = [(1, -2, 0), (1, -1, 10), (1, -1, 10), (1, 0, 50), (2, 0, 7)]
-    log = [(table, "erp", "r", str(n), CLOCK + n * DAY, total, None) for table, n, total in readings]
+    log = [(key, "erp", "r", str(n), CLOCK + n * DAY, total, None) for key, n, total in readings]
     first, second = rows(health_trends.growth_forecast(frame(log, LOG_SCHEMA), "wh", CLOCK, 3))
     assert first == pytest.approx((1, 3, 25, 120)) and second == (2, 1, None, None)
 
