@@ -16,9 +16,9 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` with the smallest node it can reach, its ``root``. Roots have no row.
 
-    ``links`` has two columns of nodes. In each round every task contracts its share of the links
+    ``links`` has two columns of nodes. In each step every task contracts its share of the links
     to stars, and then every link moves up to the smallest root of its root. The links never get
-    more, a chain needs a logarithmic number of rounds, and links are never grouped by their root,
+    more, a chain needs a logarithmic number of steps, and links are never grouped by their root,
     so a component of any size stays spread over all tasks.
     """
     staged = Staged(links.toDF("node", "root"))

@@ -37,12 +37,15 @@ def near_duplicate_vectors(
     window: int = 256,
     recall: float = 0.999,
     seed: int = 0,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id``, ``kept``.
 
     Vectors link at a cosine of ``threshold`` or more, in double precision. There are enough passes
     to find a lone pair at that cosine with probability ``recall``; closer pairs are found more
     surely. ``component_id`` is the smallest id reachable over links, and that row is ``kept``.
+    Counting links takes time with the square of a large component that is not tight. Without
+    ``count_links`` the work stays in proportion to the passes, and ``n_links`` is left out.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and vectors of different lengths do not link. Equal vectors, repeated rows included, are
@@ -71,11 +74,16 @@ def near_duplicate_vectors(
         .where(F.isnotnull("root") | (F.col("copies") > 1))
         .withColumn("root", F.coalesce("root", "node"))
     )
-    counts = Lookup(_count_links(Staged(members).rows, threshold, window * WINDOWS_PER_BLOCK))
+    members = Staged(members).rows
+    names = Lookup(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    counts = [or_zero("n_links").alias("n_links")] if count_links else []
+    if count_links:
+        members = _with_link_counts(members, threshold, window * WINDOWS_PER_BLOCK)
+    found = Lookup(names.join(members, "root").select("embedding", *counts, "component_id"))
     component = F.coalesce("component_id", "vec_id")
-    return counts.join(rows, "embedding", "left").select(
+    return found.join(rows, "embedding", "left").select(
         "vec_id",
-        or_zero("n_links").alias("n_links"),
+        *counts,
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
@@ -132,8 +140,8 @@ def _window_links(
     return placed.groupBy("pass", "length", "block").applyInArrow(compare, LINK_SCHEMA).distinct()
 
 
-def _count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Each member's ``embedding`` with its ``n_links`` and ``component_id``."""
+def _with_link_counts(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Each member's ``embedding`` and ``root`` with its ``n_links``."""
     sums = members.select("root", F.posexplode(_unit(F.col("embedding"))))
     sums = sums.groupBy("root", "pos").agg(F.sum("col").alias("total"))
     centre = _unit(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"])
@@ -145,7 +153,6 @@ def _count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFr
 
     components = Lookup(
         members.groupBy("root").agg(
-            F.min("first_id").alias("component_id"),
             F.sum(F.when(F.col("is_central"), F.col("copies"))).alias("central_rows"),
             F.count_if(~F.col("is_central")).alias("outer_members"),
             F.count("*").alias("members"),
@@ -155,7 +162,7 @@ def _count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFr
     compared = _outer_links(members.where("outer_members > 0"), threshold, tile_size)
     certain = F.when(F.col("is_central"), F.col("central_rows")).otherwise(F.col("copies")) - 1
     return members.join(compared, "node", "left").select(
-        "embedding", (certain + or_zero("links")).alias("n_links"), "component_id"
+        "embedding", "root", (certain + or_zero("links")).alias("n_links")
     )
 
 

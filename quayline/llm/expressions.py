@@ -1,6 +1,5 @@
 """Column expressions over arrays and spans of text. Offsets count code points, ends excluded."""
 
-import json
 import operator
 from collections.abc import Callable
 
@@ -17,11 +16,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def constant(value: list, data_type: str) -> Column:
-    """A nested constant as one literal, instead of one expression per element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of an array of numbers that are not negative.
 
@@ -29,9 +23,9 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     takes a logarithmic number of passes.
     """
 
-    def widen(partial: Column, step: Column) -> Column:
+    def widen(done: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(partial, lambda own, at: combine(own, or_zero(F.get(partial, at - reach))))
+        return F.transform(done, lambda own, at: combine(own, or_zero(F.get(done, at - reach))))
 
     def scan(start: Column) -> Column:
         last_step = F.log2(F.greatest(F.size(start), F.lit(1))).cast("int")

@@ -102,7 +102,9 @@ class LicenseScanner:
                     found += self._confirm(template, saved, words, places)
         return sorted(_apart(sorted(found, key=Notice.rank), len(text)))
 
-    def winners(self, words: list[str], templates: Iterable[Template]) -> list[tuple[int, Template]]:
+    def winners(
+        self, words: list[str], templates: Iterable[Template]
+    ) -> list[tuple[int, Template]]:
         """The templates that save enough bytes on these words, with the bytes, best first."""
         block = " ".join(words).encode()
         alone = len(self._plain.compress(block))
@@ -138,12 +140,13 @@ class LicenseScanner:
         wording = self._words[template]
         for first, end in _passages(wording, words, int(self._max_difference * len(wording))):
             missing, added = _differences(wording, words[first:end])
-            span, shared = (places[first].start(), places[end - 1].end()), len(wording) - len(missing)
+            span = places[first].start(), places[end - 1].end()
             lead_in = places[first].string[max(span[0] - LEAD_IN_CHARS, 0) : span[0]]
             is_negated = NEGATIONS & {*missing, *added} or DENIAL.search(lead_in)
             lacks_name = set(_words(template.name)) - FILLERS - set(words[first:end])
             names_another = self._names & set(added) - set(wording)
             confirmed = not (is_negated or lacks_name or names_another)
+            shared = len(wording) - len(missing)
             yield Notice(*span, template.license, confirmed, saved, shared, missing, added)
 
 

@@ -158,11 +158,12 @@ def _with_spans(docs: DataFrame, policy: PrivacyPolicy) -> DataFrame:
 
 def _mentions(text: Column, detector: Detector) -> Column:
     def mention(match: Column) -> Column:
+        entity = F.concat(F.lit(f"{detector.kind}:"), detector.canonical(match["value"]))
         return F.struct(
             F.lit(detector.kind).alias("kind"),
             match["start"].alias("start"),
             match["end"].alias("end"),
-            F.concat(F.lit(f"{detector.kind}:"), detector.canonical(match["value"])).alias("entity"),
+            entity.alias("entity"),
         )
 
     valid = F.filter(matches(text, detector.pattern), lambda m: detector.is_valid(m["value"]))

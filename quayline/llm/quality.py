@@ -12,7 +12,7 @@ stratum from labels, using only Spark functions:
 3. Of the certified cutoffs, the one that misjudges the fewest held-out documents is used.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.frames import Lookup, Staged
-from quayline.functions.columns import named, or_zero
+from quayline.functions.columns import constant, named, or_zero
 from quayline.llm.corpus import row_key, spread
-from quayline.llm.expressions import constant, let
+from quayline.llm.expressions import let
 
 WORD = r"[^\x20\x09-\x0D]+"
 MIN_WORDS = 20
@@ -102,7 +102,9 @@ def assess_quality(
     )
 
 
-def keep_quality(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
+def keep_quality(
+    docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()
+) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
     verdicts, _ = _judge(docs, labels, policy)
     rejected = Lookup(verdicts.where(~F.col("kept")).select("key", "stratum"))
@@ -292,7 +294,7 @@ def _repeated_words(words: Column) -> Column:
         start = suspect.bitwiseAND(2**32 - 1).cast("int")
         return F.struct(F.array_join(window(start), " ").alias("words"), start.alias("start"))
 
-    def with_twin(items: Column, identity) -> Column:
+    def with_twin(items: Column, identity: Callable[[Column], Column]) -> Column:
         def neighbours(ordered: Column) -> Column:
             def is_twin(item: Column, at: Column) -> Column:
                 before, after = identity(F.get(ordered, at - 1)), identity(F.get(ordered, at + 1))

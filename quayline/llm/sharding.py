@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.frames import Staged, numbered
-from quayline.functions.columns import named
-from quayline.llm.expressions import constant, let
+from quayline.functions.columns import constant, named
+from quayline.llm.expressions import let
 
 _LEVELS = 3
 _LEAVES = "array<struct<name string, weight double, number int>>"
@@ -84,7 +84,9 @@ def assign_shards(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id")
     return slots.select("row.*", "shard", "slot")
 
 
-def write_shards(rows: DataFrame, shards: Sequence[Shard], folder: str, key: str = "doc_id") -> None:
+def write_shards(
+    rows: DataFrame, shards: Sequence[Shard], folder: str, key: str = "doc_id"
+) -> None:
     """Write the rows as Parquet to a new folder, with files of even size under ``shard=<n>``."""
     placed = rows.withColumn("shard", shard_of(named(key), shards))
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)

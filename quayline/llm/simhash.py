@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quayline.frames import Lookup, Staged
+from quayline.frames import Lookup, Staged, shuffle_partitions
+from quayline.functions.columns import constant
 from quayline.llm.components import connected_components
 from quayline.llm.corpus import keyed, row_key, spread
-from quayline.llm.expressions import constant
 
 BITS = 64
 HASH_SEED = 42
@@ -83,7 +83,7 @@ def close_fingerprints(distinct: Staged, max_distance: int) -> DataFrame:
     rim = [mask for bits in halves for mask in _masks(bits, half + 1)] if is_odd else []
 
     needed = distinct.row_count * (len(ball) + len(rim) // 2) // VARIANTS_PER_TASK + 1
-    tasks = max(needed, int(distinct.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(needed, shuffle_partitions(distinct.rows.sparkSession))
     own = F.col("fingerprint")
     prints = distinct.rows.select(own).repartition(tasks, own)
     variant = own.bitwiseXOR(F.get(constant(ball + rim, "array<bigint>"), F.col("mask")))

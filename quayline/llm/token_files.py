@@ -147,7 +147,8 @@ def write_token_files(
     ``ids/`` holds the files, each with whole documents and about ``ids_per_file`` ids at most.
     The Parquet table ``documents/`` gives each document's ``start`` among all ids, ``n_tokens``,
     ``file`` and ``position`` in that file. It is written last and names only the files of tasks
-    that succeeded, so what a lost executor leaves behind is never read.
+    that succeeded, so what a lost executor leaves behind is never read. The folder must be on a
+    file system that Arrow can open too: a mounted one, HDFS or a cloud's object store.
 
     A null or empty text is just the end id, and a long one spans blocks. Null ids come first, tied
     ids are ordered by a hash of the text, and a repeated row is written again. An empty table
@@ -229,4 +230,5 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | str = "tr
 
 
 def _files_uri(folder: Location) -> str:
-    return quote((folder / "ids").qualified_path(), safe="/:@")
+    """Tasks reach the files through Arrow, which has its own name for Hadoop's S3 scheme."""
+    return quote((folder / "ids").qualified_path(), safe="/:@").replace("s3a://", "s3://", 1)

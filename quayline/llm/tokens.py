@@ -30,11 +30,13 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class DocumentEncoder:
     """Encodes whole documents without special tokens, and ends each with ``end_id``.
 
-    The vocabulary is read where the job is started and travels with it.
+    The vocabulary is read where the job is started and travels with it. A text that spells out a
+    special token gets that token's id, unless ``specials_as_text`` is set.
     """
 
-    def __init__(self, tokenizer_path: str, end_id: int = 0) -> None:
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
+    def __init__(self, path: str, end_id: int = 0, specials_as_text: bool = False) -> None:
+        self._specials_as_text = specials_as_text
+        self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _safe_cuts(self._tokenizer)
@@ -47,6 +49,8 @@ class DocumentEncoder:
         """For some documents at a time: their ``doc_id``, all their ids, and each one's bounds."""
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # This setting does not travel with the tokenizer.
+        self._tokenizer.encode_special_tokens = self._specials_as_text
         cache = WordCache(self._encode_words, self._cuts)
         for doc_ids, texts in text_batches(batches):
             encoded = cache.encode(texts)

@@ -5,7 +5,7 @@ from collections.abc import Hashable, Iterable
 from functools import partial
 
 DOCS_SCHEMA = "doc_id bigint, text string"
-CLASHING_COLUMNS = ["key", "row", "count", "fingerprint", "spans", "stratum", "kept", "range", "a.b"]
+CLASHING_COLUMNS = "key row count fingerprint spans stratum kept range a.b".split()
 
 # Nulls, empty and very long texts, a repeated row and a repeated id.
 ODD_ROWS = [

@@ -42,7 +42,8 @@ def test_lone_pairs_at_the_threshold_reach_the_recall(frame):
     vectors = list(draw.normal(size=(3000, 64)))
     vectors += [turned(vectors[at], 0.9001 if at < 500 else 0.8999, draw) for at in range(1000)]
     rows = frame([(at, vector.tolist()) for at, vector in enumerate(vectors)], SCHEMA)
-    dropped = near_duplicate_vectors(rows, window=32, recall=0.97).where("NOT kept").collect()
+    found = near_duplicate_vectors(rows, window=32, recall=0.97, count_links=False)
+    dropped = found.where("NOT kept").collect()
     assert all(row.component_id == row.vec_id - 3000 < 500 for row in dropped)
     assert len(dropped) >= 0.95 * 500
 

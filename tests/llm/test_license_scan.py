@@ -73,7 +73,8 @@ def test_neighbouring_and_repeated_notices_are_all_found():
 
 def test_own_templates_need_a_cue():
     own = [Template("Acme-1.0", "May be shared among Acme staff.", "Acme")]
-    assert confirmed("It may be shared among Acme staff", LicenseScanner(own, "acme")) == ["Acme-1.0"]
+    scanner = LicenseScanner(own, cues="acme")
+    assert confirmed("It may be shared among Acme staff", scanner) == ["Acme-1.0"]
     with pytest.raises(ValueError):
         LicenseScanner(own)
 

@@ -66,6 +66,10 @@ def spans_of(result):
     return in_any_order((r.doc_id, [span[:3] for span in r.spans]) for r in result.collect())
 
 
+def sanitised(docs, policy=PrivacyPolicy()):
+    return dict(sanitise(docs, policy).select("doc_id", "text").collect())
+
+
 def letters(count=4):
     """Texts in which a name always stands beside an address, among texts that have neither."""
     signed = "{} Ask Quillfeather, Dunmarrow: zq@example.org {}"
@@ -96,7 +100,7 @@ def test_tangled_candidates_match_plain_patterns(corpus):
 def test_long_runs_and_many_mentions_are_read_whole(corpus):
     runs = "1" * 100_000 + " and " + "a" * 100_000 + " x@" + "b." * 30_000 + "c +" + "1." * 50
     many = "📦 10.0.0.1, " * 20_000
-    found = dict(find_personal_data(corpus([(1, runs), (2, many)])).select("doc_id", "text").collect())
+    found = sanitised(corpus([(1, runs), (2, many)]))
     assert found[1] == runs[:200_006] + "[EMAIL] +" + "[IP]." * 12 + "1.1."
     assert found[2] == "📦 [IP], " * 20_000
 
@@ -118,7 +122,7 @@ def test_revealing_terms_match_plain_counting(corpus):
 def test_a_term_is_generalised_unless_that_reveals_as_much(corpus):
     texts = letters()
     texts[0] += " quillfeather"
-    found = dict(sanitise(corpus(list(enumerate(texts)))).select("doc_id", "text").collect())
+    found = sanitised(corpus(enumerate(texts)))
     hidden = (re.sub("(?i)quillfeather", "[REMOVED]", text) for text in texts)
     assert found == {n: re.sub(r"Dun.*?\.org", "d*: [EMAIL]", t) for n, t in enumerate(hidden)}
 
@@ -136,7 +140,7 @@ def test_phrases_can_be_protected_and_a_taxonomy_given(corpus):
         detectors=[phrase_detector("illness", ["grey fever"])],
         generalise=lambda term: F.when(term.isin("zolvatrex", "aspirin"), "medicine"),
     )
-    found = dict(sanitise(corpus(list(enumerate(texts))), policy).select("doc_id", "text").collect())
+    found = sanitised(corpus(enumerate(texts)), policy)
     assert found[0] == f"{prose(0, 24)} took medicine for [ILLNESS]." and found[3] == texts[3]
 
 

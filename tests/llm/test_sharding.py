@@ -33,7 +33,8 @@ def test_shares_follow_the_weights_whatever_the_order(spark):
 
 
 def test_a_shard_in_a_new_region_takes_rows_only_into_itself(spark):
-    moved = {p: n for p, n in moves(spark, regular_tree(8), regular_tree(9)).items() if p[0] != p[1]}
+    counts = moves(spark, regular_tree(8), regular_tree(9))
+    moved = {(before, after): n for (before, after), n in counts.items() if before != after}
     assert {after for _, after in moved} == {8}
     assert sum(moved.values()) == pytest.approx(KEYS / 9, rel=0.05)
 

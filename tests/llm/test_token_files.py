@@ -60,6 +60,12 @@ def test_a_full_cache_starts_afresh(encoder, token_ids, monkeypatch):
     assert encoded(encoder, texts[:2], texts[2:]) == list(map(token_ids, texts))
 
 
+def test_a_special_token_can_be_taken_as_text(encoder):
+    as_text = DocumentEncoder(vocabulary_path("byte_bpe_50k.json"), specials_as_text=True)
+    assert encoded(encoder, ["<|endoftext|>"]) == [[50256, 0]]
+    assert encoded(as_text, ["<|endoftext|>"]) == [[27, 91, 437, 1659, 5239, 91, 29, 0]]
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path, text = vocabulary_path("word_bpe_49k.json"), "It's  A test, isn't it?"
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
