@@ -1,13 +1,18 @@
 """From raw documents to packed training sequences: filter, deduplicate, sanitise and pack.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. The first
-three return the columns they were given, whatever those are called, and an empty table passes
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. The
+first three return the columns they were given, whatever those are called, and an empty table passes
 through all four.
+
+    python corpus_pipeline.py <folder with documents and labels> <new folder for the result>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline import build_session
 from quayline.frames import Staged
 from quayline.llm import plans
 from quayline.llm.packing import pack_documents
@@ -49,8 +54,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared Parquet and read again."""
+    """Apply the stages to ``documents``. Each result goes through Parquet in scratch space."""
     docs = Dataset(spark, sf_dir)["documents"]
     for _, stage in STAGES:
         docs = Staged(stage(spark, docs, sf_dir)).rows
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
