@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quayline.frames import Lookup, Staged
 from quayline.functions.columns import evaluated_once, or_zero
 from quayline.llm.corpus import keyed, row_key, spread
-from quayline.llm.expressions import excerpt, in_blocks, let, matches, replace_spans
+from quayline.llm.expressions import excerpt, in_blocks, let, matches, replace_spans, running
 
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 TERM = f"{TERM_CHARACTER}++"
@@ -125,10 +125,19 @@ def find_personal_data(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy())
     )
 
 
-def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFrame:
-    """All rows and columns, with the texts of ``find_personal_data``."""
-    cleaned = F.col("row").withField("text", _sanitised()).alias("row")
-    return _with_spans(docs, policy).select(cleaned).select("row.*")
+def sanitise(
+    docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy(), length_column: str | None = None
+) -> DataFrame:
+    """All rows and columns, with the texts of ``find_personal_data``.
+
+    ``length_column`` names a count of characters to correct in the rows that change.
+    """
+    row = F.col("row").withField("text", F.col("cleaned"))
+    if length_column:
+        length = F.when(F.isnull("spans"), F.col("row")[length_column])
+        row = row.withField(length_column, length.otherwise(F.length("cleaned")))
+    cleaned = _with_spans(docs, policy).withColumn("cleaned", evaluated_once(_sanitised()))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def _sanitised() -> Column:
@@ -150,12 +159,28 @@ def _with_spans(docs: DataFrame, policy: PrivacyPolicy) -> DataFrame:
         terms.select("key", F.lit(TERM_KIND), "start", "end", "replacement")
     )
     kinds = F.lit([*(detector.kind for detector in policy.detectors), TERM_KIND])
+    rank = F.array_position(kinds, F.col("kind")).alias("rank")
     span = F.struct("kind", "start", "end", "replacement").alias("span")
-    listed = F.sort_array(F.collect_set(F.struct(F.array_position(kinds, F.col("kind")), span)))
-    by_row = Lookup(spans.groupBy("key").agg(listed["span"].alias("spans")))
+    in_text_order = F.sort_array(F.collect_set(F.struct("start", rank, span)))
+    by_row = Lookup(spans.groupBy("key").agg(let(in_text_order, _listed).alias("spans")))
     return by_row.join(keyed(docs), "key", "left")
 
 
+def _listed(found: Column) -> Column:
+    """A text's spans by ``rank``, without the terms that lie inside the span of an entity."""
+
+    def is_entity(item: Column) -> Column:
+        return item["span"]["kind"] != TERM_KIND
+
+    def uncovered(covered: Column) -> Column:
+        return F.filter(found, lambda it, at: is_entity(it) | (it["span"]["end"] > covered[at]))
+
+    ends = F.transform(found, lambda it: F.when(is_entity(it), it["span"]["end"]).otherwise(0))
+    kept = let(running(ends, F.greatest), uncovered)
+    by_rank = F.transform(kept, lambda it: F.struct(it["rank"], it["span"].alias("span")))
+    return F.sort_array(by_rank)["span"]
+
+
 def _mentions(text: Column, detector: Detector) -> Column:
     def mention(match: Column) -> Column:
         entity = F.concat(F.lit(f"{detector.kind}:"), detector.canonical(match["value"]))

@@ -111,8 +111,10 @@ def test_revealing_terms_match_plain_counting(corpus):
     revealing = plain_revealing_terms(texts, policy)
 
     def expected(text):
+        entities = plain_spans(text)
         terms = (m.span() for m in re.finditer(r"[^\W_]+", text.lower()) if m[0] in revealing)
-        return plain_spans(text) and [*plain_spans(text), *(("term", *span) for span in terms)]
+        free = [(a, b) for a, b in terms if not any(c <= a and b <= d for _, c, d in entities)]
+        return entities and [*entities, *(("term", *span) for span in free)]
 
     found = find_personal_data(corpus(list(enumerate(texts))), policy)
     assert {"quillfeather", "dunmarrow"} < revealing and "ask" not in revealing
