@@ -10,7 +10,6 @@ through all four.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayline import build_session
 from quayline.frames import Staged
@@ -35,9 +34,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and the terms that reveal it, and count the characters anew.
 
-    No row is dropped, and a null text stays null.
+    No row is dropped, and one without personal data stays as it is, a null text included.
     """
-    return sanitise(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return sanitise(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
