@@ -222,10 +222,10 @@ class EntityConfig:
             dates = DateRange.resolve(today, trailing_days=trailing_days)
         hours = source.get("hours_interval")
         return DocumentSelection(
-            tuple(filter(None, [source.get("date_field"), *source.get("date_fields", [])])),
+            tuple(filter(None, [source.get("date_field"), *(source.get("date_fields") or [])])),
             dates,
             source.get("minutes_interval", 60) if hours is None else hours * 60,
-            tuple(source.get("additional_filter", [])),
+            tuple(source.get("additional_filter") or []),
             source.get("batch_size", BATCH_SIZE),
         )
 

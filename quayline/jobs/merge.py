@@ -91,6 +91,9 @@ class KeyedTable:
         winners = newest(rows, keys, [*self.rank, _INCOMING], sums).drop(_INCOMING)
         winners = winners.withColumn(LABEL, after.number()).hint("rebalance", LABEL)
         carried = changed.join(touched.read(), keys, "left_anti").withColumn(LABEL, after.number())
+        if not changed.is_small:
+            # The join has scattered these rows, which would give a file per task and range.
+            carried = carried.hint("rebalance", LABEL)
         rows = winners.unionByName(carried, allowMissingColumns=True)
         staged = commit.warehouse.stage(rows, F.col(LABEL)).relabelled(after.label)
         commit.put(self.name, staged, dropping=touched.labels)

@@ -75,9 +75,10 @@ def read_json_documents(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(found, fill_missing=True)
 
 
-def filled_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``source_file`` of every file below a folder that is not empty. None is opened."""
-    files = spark.read.load(without_wildcards(folder), "binaryFile", recursiveFileLookup=True)
+def filled_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The ``source_file`` of every file below these folders that is not empty. None is opened."""
+    paths = list(map(without_wildcards, folders))
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     file = path_of_uri(F.col("_metadata.file_path"))
     return files.where("length > 0").select(file.alias(SOURCE_FILE))
 

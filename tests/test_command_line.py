@@ -249,3 +249,15 @@ def test_chunks_see_a_temporary_table_and_leave_none_behind(command, lake, datab
         extract("bad", "INSERT INTO NOWHERE VALUES 1")
     assert not (lake.root / "landing/shop/erp/items/landed_run=bad").names("landed_batch")
     assert database.query("SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'").isEmpty()
+
+
+def test_a_load_step_can_name_the_landed_folders_and_their_fields(command, lake, database, as_file):
+    database.execute("CREATE TABLE COPIES (FOLDER VARCHAR(999), FIELDS VARCHAR(999))")
+    copy = steps("INSERT INTO COPIES VALUES ({landed_folders}, '{variant_target_columns}')")
+    document = config(target={"load_steps": copy, "landed_field": "$1:{}"})
+    assert command("extract", document, "r") == 0
+    connection = as_file({"url": database.url})
+    assert command("load", document, "r", "--target-connection", connection) == 0
+    ((folder, fields),) = rows(database.query("SELECT * FROM COPIES"))
+    assert lake.spark.read.csv(folder, header=True).count() == 4
+    assert fields.startswith("CAST(NULLIF($1:ID, 'NULL_VALUE') AS INTEGER), ")

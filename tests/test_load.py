@@ -193,3 +193,11 @@ def test_every_empty_run_can_be_read_back_and_no_entry_is_rewritten(lake, frame,
     before = lake.warehouse.table("row_counts").folders
     load.load_runs(lake.warehouse, ITEMS, RUN, frame([landed(1)], LANDED_SCHEMA))
     assert before.items() < lake.warehouse.table("row_counts").folders.items()
+
+
+def test_new_runs_are_found_among_any_number_of_runs(spark, lake):
+    def runs(count):
+        return spark.range(count).selectExpr("CAST(id AS STRING) AS run_id")
+
+    lake.warehouse.replace("items", runs(150_000))
+    assert rows(load.unloaded_runs(lake.warehouse, ITEMS, runs(150_001))) == [("150000",)]
