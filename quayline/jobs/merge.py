@@ -1,5 +1,6 @@
 """Tables with one row per key, kept up to date by merging."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -23,6 +24,7 @@ from quayline.sources.warehouse import LABEL, Transaction, Warehouse
 # a size of some hundred megabytes.
 ROWS_PER_PART_AND_PART = 512
 MAX_ROWS_PER_PART = 2_000_000
+SAMPLES_PER_PART = 16
 
 _FIRST, _FROM = "first", "from "
 _INCOMING = "_is_incoming"
@@ -32,9 +34,26 @@ class KeyRanges:
     """The ranges into which labelled first keys cut the values of a column."""
 
     def __init__(self, column: StructField, labels: set[str]) -> None:
-        order = Decimal if isinstance(column.dataType, NumericType) else str
-        self._starts = sorted((label.removeprefix(_FROM) for label in labels - {_FIRST}), key=order)
-        self._column = column
+        self._column, self._labels = column, labels
+        self._order = Decimal if isinstance(column.dataType, NumericType) else str
+        starts = (label.removeprefix(_FROM) for label in labels - {_FIRST})
+        self._starts = sorted(starts, key=self._order)
+
+    def split(self, keys: DataFrame, part_rows: int) -> "KeyRanges":
+        """Cut the ranges that hold twice ``part_rows`` of these keys or more, by a hash sample.
+
+        What is fetched is a few keys for each part that is about to be written.
+        """
+        draw = F.pmod(F.xxhash64(*map(named, keys.columns)), F.lit(part_rows))
+        sample = keys.where(draw < SAMPLES_PER_PART).distinct()
+        by_range, labels = defaultdict(list), set(self._labels)
+        for number, key in sample.select(self.number(), sample[0].cast("string")).collect():
+            by_range[number].append(key)
+        for found in by_range.values():
+            found.sort(key=self._order)
+            parts = len(found) // SAMPLES_PER_PART
+            labels |= {_FROM + found[len(found) * cut // parts] for cut in range(1, parts)}
+        return KeyRanges(self._column, labels)
 
     def label(self, number: int | str) -> str:
         return _FROM + self._starts[int(number) - 1] if int(number) else _FIRST
@@ -59,8 +78,8 @@ class KeyedTable:
     The row with the greatest ``rank`` columns wins, nulls being lowest, and on a tie the incoming
     one. The columns in ``totals`` are summed over all rows of the key.
 
-    The table is divided into ranges of the first key column. A key starts a new range if its hash
-    is small enough, so ranges split as they fill, however the keys are spread, without a sort.
+    The table is divided into ranges of the first key column. A range is split when it has
+    grown to twice the size that parts aim at, however the keys are spread.
     """
 
     name: str
@@ -77,12 +96,14 @@ class KeyedTable:
         keys, column = list(self.keys), changes.schema[self.keys[0]]
         stored = commit.table(self.name, changes.schema)
         changed = Lookup(changes.select(*map(named, keys)).distinct())
-        before = KeyRanges(column, stored.labels)
-        start = self._new_start(len(stored.labels), changed.row_count)
-        # One row for each range that is touched and for each that is started.
-        hits = changed.rows.select(before.number(), start).distinct().collect()
-        touched = stored.only(before.label(number) for number, _ in hits)
-        after = KeyRanges(column, stored.labels | {label for _, label in hits if label})
+        before, touched = KeyRanges(column, stored.labels), stored
+        if stored.labels:
+            hits = changed.rows.select(before.number()).distinct().take(len(stored.labels) + 1)
+            touched = stored.only(before.label(number) for (number,) in hits)
+        table_rows = ROWS_PER_PART_AND_PART * len(stored.labels) ** 2 + changed.row_count + 1
+        part_rows = min(isqrt(ROWS_PER_PART_AND_PART * table_rows), MAX_ROWS_PER_PART)
+        written_keys = changed.rows.union(touched.read().select(*map(named, keys)))
+        after = before.split(written_keys, part_rows)
 
         rows = changes.withColumn(_INCOMING, F.lit(True))
         rivals = changed.join(touched.read(), keys, "left_semi").withColumn(_INCOMING, F.lit(False))
@@ -106,13 +127,6 @@ class KeyedTable:
             if self.name not in commit.table_names:
                 self.merge(commit, rows)
 
-    def _new_start(self, parts: int, changed_keys: int) -> Column:
-        """The label of the range that a row's key starts, if it starts one."""
-        table_rows = ROWS_PER_PART_AND_PART * parts**2 + changed_keys + 1
-        part_rows = min(isqrt(ROWS_PER_PART_AND_PART * table_rows), MAX_ROWS_PER_PART)
-        is_start = F.shiftrightunsigned(F.xxhash64(*map(named, self.keys)), 2) < 2**62 // part_rows
-        return F.when(is_start, F.concat(F.lit(_FROM), named(self.keys[0]).cast("string")))
-
 
 def merge_landed(
     commit: Transaction,

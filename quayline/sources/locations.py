@@ -60,6 +60,10 @@ class Location:
         """The one spelling that all ways of naming this location share."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    def uri(self) -> str:
+        """This location as Spark reports it, with its special characters escaped."""
+        return self._hadoop_path.toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from quayline.errors import ColumnMismatch, CommitConflict, MissingTable
 from quayline.frames import literal_rows, no_rows
 from quayline.functions.columns import named
-from quayline.sources.locations import Location, folder_name, path_of_uri, without_wildcards
+from quayline.sources.locations import Location, folder_name, without_wildcards
 from quayline.sources.manifest import Manifest
 
 WHOLE_TABLE = "*"
@@ -64,23 +64,24 @@ class Parts:
         return self.select(*(name for name in self.schema.names if name not in columns))
 
     def read(self, file_column: str | None = None) -> DataFrame:
-        """The rows of all parts, optionally with a column for the file that each is stored in."""
+        """The rows of all parts, optionally with a column for the URI of each row's file."""
         if self.folders:
             paths = map(without_wildcards, self.folders.values())
             rows = self.spark.read.schema(self.schema).parquet(*paths)
-            file = path_of_uri(F.col("_metadata.file_path"))
+            file = F.col("_metadata.file_path")
         else:
             rows, file = no_rows(self.spark, self.schema), F.lit("")
         return rows.withColumn(file_column, file) if file_column else rows
 
     def labelled(self) -> DataFrame:
         """The rows of all parts, each with its part's label in the column ``LABEL``."""
+        uris = {label: Location(self.spark, path).uri() for label, path in self.folders.items()}
+        labels = literal_rows(self.spark, uris.items(), f"{LABEL} string, {_ROUTE} string")
         file = F.col(_ROUTE)
+        folder = F.left(file, F.length(file) - F.length(F.substring_index(file, "/", -1)) - 1)
         # An adopted part can be a single file.
-        is_part = file == self.folders.get(WHOLE_TABLE, "")
-        folder = F.when(is_part, file).otherwise(F.regexp_replace(file, "/[^/]*+$", ""))
-        labels = literal_rows(self.spark, self.folders.items(), f"{LABEL} string, {_ROUTE} string")
-        return self.read(_ROUTE).withColumn(_ROUTE, folder).join(labels, _ROUTE).drop(_ROUTE)
+        part = F.when(file == uris.get(WHOLE_TABLE, ""), file).otherwise(folder)
+        return self.read(_ROUTE).withColumn(_ROUTE, part).join(labels, _ROUTE, "left").drop(_ROUTE)
 
 
 class Warehouse:

@@ -8,6 +8,7 @@ from quayline import Entity
 from quayline.errors import CommitConflict
 from quayline.jobs import load, maintenance, merge
 from quayline.jobs.extract import extract
+from quayline.sources.warehouse import LABEL
 from tests.support import (
     ITEM_SCHEMA,
     ITEMS,
@@ -56,7 +57,8 @@ def test_parts_grow_with_the_table_and_a_merge_rewrites_only_its_own(spark, ware
     parts_at_first = len(warehouse.table("t").labels)
     merge_in(warehouse, table, named_rows(10_000, 200_000, "old"))
     before = warehouse.table("t")
-    assert len(before.labels) > 2 * parts_at_first
+    sizes = [size for _, size in before.labelled().groupBy(LABEL).count().collect()]
+    assert len(sizes) > 2 * parts_at_first and max(sizes) < 3 * sum(sizes) / len(sizes)
 
     merge_in(warehouse, table, named_rows(199_990, 200_010, "new"))
     after = warehouse.table("t")
