@@ -2,7 +2,8 @@
 
 A pass gives each vector a key of 64 random hyperplane signs and sorts all vectors by it. Close
 vectors share long prefixes, so each is compared only with the next few in that order. The
-verified pairs of all passes are united into components.
+verified pairs of all passes are united into components. The planes go through the mean of the unit
+vectors, because embeddings often share a direction, in which planes through zero would part few.
 
 A window cannot see all partners of a vector in a crowd, so links are then counted exactly inside
 each component. Vectors within half the limiting angle of the component's centre are all linked
@@ -62,9 +63,10 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    passes = range(passes_needed(distinct.row_count, threshold, window, recall))
+    mean = _mean_direction(distinct)
+    passes = range(passes_needed(distinct.row_count, threshold, window, recall, mean @ mean))
     links = union_all(
-        Staged(_window_links(distinct.rows, some, threshold, window, seed)).rows
+        Staged(_window_links(distinct.rows, mean, some, threshold, window, seed)).rows
         for some in batched(passes, PASSES_PER_SHUFFLE)
     )
     roots = connected_components(links)
@@ -89,18 +91,30 @@ def near_duplicate_vectors(
     )
 
 
-def passes_needed(vectors: int, threshold: float, window: int, recall: float) -> int:
-    """How many passes find a pair at the threshold with this probability among spread vectors.
+def passes_needed(
+    vectors: int, threshold: float, window: int, recall: float, mean_cosine: float = 0.0
+) -> int:
+    """How many passes find a pair at the threshold with this probability.
 
-    A pass finds a pair whose keys share a prefix that no more than a window of vectors has.
+    A pass finds a pair whose keys share a prefix that no more than a window of vectors has. The
+    more alike all vectors are, the wider the pair's angle is as seen from their mean. It is taken
+    to be 60 degrees at most: beyond that the table is one crowd rather than lone pairs.
     """
+    cosine = min(threshold, max(1 - (1 - threshold) / max(1 - mean_cosine, ROUNDING_MARGIN), 0.5))
     prefix_bits = math.log2(max(vectors / window, 1))
-    missed = 1 - (1 - math.acos(threshold) / math.pi) ** prefix_bits
+    missed = 1 - (1 - math.acos(cosine) / math.pi) ** prefix_bits
     return math.ceil(math.log(1 - recall, missed)) if missed else 1
 
 
+def _mean_direction(vectors: Staged) -> np.ndarray:
+    """The mean unit vector, rounded so that the order in which tasks add up does not show."""
+    values = vectors.rows.select(F.posexplode(_unit(F.col("embedding"))))
+    sums = sorted(values.groupBy("pos").sum("col").collect())
+    return np.array([total / vectors.row_count for _, total in sums]).round(6)
+
+
 def _window_links(
-    vectors: DataFrame, passes: tuple[int, ...], threshold: float, window: int, seed: int
+    vectors: DataFrame, mean: np.ndarray, passes: tuple, threshold: float, window: int, seed: int
 ) -> DataFrame:
     """Links that connect every verified pair at most ``window`` apart in one of these passes."""
     block_size = window * WINDOWS_PER_BLOCK
@@ -109,10 +123,11 @@ def _window_links(
         for batch in batches:
             for length in pc.unique(batch["length"]).to_pylist():
                 alike = batch.filter(pc.equal(batch["length"], length))
-                units, labels = _unit_matrix(alike["embedding"]), alike.drop_columns("embedding")
+                centred = _unit_matrix(alike["embedding"]) - mean[:length]
+                labels = alike.drop_columns("embedding")
                 for number in passes:
                     planes = np.random.default_rng([seed, number]).normal(size=(length, KEY_BITS))
-                    keys = np.packbits(units @ planes > 0).view(">i8").astype(np.int64)
+                    keys = np.packbits(centred @ planes > 0).view(">i8").astype(np.int64)
                     numbers = pa.array(np.full(len(keys), number, np.int32))
                     yield labels.append_column("pass", numbers).append_column("key", pa.array(keys))
 
@@ -121,8 +136,8 @@ def _window_links(
         units, nodes = _unit_matrix(block["embedding"]), block["node"].to_numpy()
         pairs = []
         for start in range(0, min(len(units), block_size), window):
-            is_close = units[start : start + window] @ units[start : start + 2 * window].T
-            in_reach = np.tril(np.triu(is_close >= threshold, 1), window)
+            cosines = units[start : start + window] @ units[start : start + 2 * window].T
+            in_reach = np.tril(np.triu(cosines >= threshold, 1), window)
             pairs.append(np.argwhere(in_reach) + start)
         return spanning_stars(*nodes[np.concatenate(pairs).T])
 

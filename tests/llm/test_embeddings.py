@@ -37,9 +37,10 @@ def test_crowds_chains_and_copies_match_all_pairs(frame):
     assert tuples(found) == all_pairs(np.array(vectors))
 
 
-def test_lone_pairs_at_the_threshold_reach_the_recall(frame):
+@pytest.mark.parametrize("shared_direction", [0, 1])
+def test_lone_pairs_at_the_threshold_reach_the_recall(frame, shared_direction):
     draw = np.random.default_rng(1)
-    vectors = list(draw.normal(size=(3000, 64)))
+    vectors = list(draw.normal(shared_direction, size=(3000, 64)))
     vectors += [turned(vectors[at], 0.9001 if at < 500 else 0.8999, draw) for at in range(1000)]
     rows = frame([(at, vector.tolist()) for at, vector in enumerate(vectors)], SCHEMA)
     found = near_duplicate_vectors(rows, window=32, recall=0.97, count_links=False)
