@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from quayline.frames import literal_rows
 from quayline.functions.columns import named, target_name
 from quayline.jobs.extract import extract
-from quayline.jobs.load import earlier_parts, load_new_versions, load_run
+from quayline.jobs.load import earlier_parts, load_new_versions, load_run, own_rows
 from quayline.model import Entity, Run
 from quayline.operators.increments import Increment, Position, high_watermark, literal
 from quayline.session import concurrently
@@ -156,7 +156,7 @@ def _resume_position(lake: Lake, entity: Entity, run: Run, cursor: Cursor) -> Po
     labels = list(target.folders)
     column, found = target_name(cursor.column), None
     for some in filter(None, (labels[-1:], labels[:-1])):
-        rows = target.only(some).read()
+        rows = own_rows(target.only(some), entity)
         candidates = rows if found is None else rows.where(named(column) > literal(found))
         found = high_watermark(candidates, column, found)
     return cursor.default if found is None else found

@@ -19,7 +19,7 @@ from quayline.jobs.logs import log_row_count, log_row_counts, logged_totals
 from quayline.model import Entity, Run
 from quayline.operators.shaping import REJECT_REASON, REJECTED_RECORD, bad_values, retype, screen
 from quayline.sources.lake import Lake
-from quayline.sources.warehouse import Parts, Warehouse
+from quayline.sources.warehouse import DOOMED, Parts, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -42,8 +42,9 @@ def load_run(lake: Lake, entity: Entity, run: Run, replace_table: bool = False)
             f"landed {landed_count()} and would load {loaded}"
         )
     with lake.warehouse.transaction(entity.target) as commit:
-        stored = commit.table(entity.target, staged.schema).labels if replace_table else set()
-        commit.put(entity.target, staged, dropping=stored - entity.other_servers(stored))
+        if replace_table:
+            _remove_own_rows(commit, entity, commit.table(entity.target, staged.schema))
+        commit.put(entity.target, staged)
         log_row_count(commit, entity, run, loaded)
     return loaded
 
@@ -73,6 +74,11 @@ def earlier_parts(warehouse: Warehouse, entity: Entity, run_id: str) -> Parts:
     return target.without([*entity.other_servers(target.labels), entity.run_label(run_id)])
 
 
+def own_rows(parts: Parts, entity: Entity) -> DataFrame:
+    """The rows of such parts, without those that an adopted part says are another server's."""
+    return parts.read().where(_is_own(parts, entity))
+
+
 def load_new_versions(
     lake: Lake, entity: Entity, run: Run, version: Sequence[str], overlap: Column
 ) -> int:
@@ -85,7 +91,7 @@ def load_new_versions(
     label = entity.run_label(run.run_id)
     with lake.warehouse.transaction(entity.target) as commit:
         others = replace(earlier_parts(lake.warehouse, entity, run.run_id), schema=rows.schema)
-        known = others.read().where(overlap).select(*version).distinct()
+        known = own_rows(others, entity).where(overlap).select(*version).distinct()
         new, row_count = counted(rows.join(known, list(version), "left_anti").select(*rows.columns))
         commit.put(entity.target, lake.warehouse.stage(new, label))
         log_row_count(commit, entity, run, row_count())
@@ -184,6 +190,22 @@ def run_labels(entity: Entity) -> Column:
     return F.concat(F.lit(entity.run_label("")), "run_id")
 
 
+def _is_own(parts: Parts, entity: Entity) -> Column:
+    if entity.server_column not in parts.schema.names:
+        return F.lit(True)
+    return F.coalesce(named(entity.server_column) == entity.server, F.lit(True))
+
+
+def _remove_own_rows(commit: Transaction, entity: Entity, stored: Parts) -> None:
+    """Parts go whole, unless they are not one server's and their rows tell whose they are."""
+    stored = stored.without(entity.other_servers(stored.labels))
+    tells = entity.server_column in stored.schema.names
+    mixed = [part for part in stored.labels if tells and not part.startswith(entity.run_label(""))]
+    commit.put(entity.target, stored.only([]), dropping=stored.without(mixed).labels)
+    is_own = _is_own(stored, entity)
+    commit.delete(entity.target, stored.only(mixed), lambda rows: rows.withColumn(DOOMED, is_own))
+
+
 def _with_server(rows: DataFrame, entity: Entity) -> DataFrame:
     column = entity.server_column
     return rows.withColumn(column, F.lit(entity.server)) if column else rows

@@ -6,11 +6,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.config import Step, read_configs
+from quayline.config import EntityConfig, Step, read_configs
 from quayline.frames import Lookup, literal_rows, union_all
 from quayline.functions.columns import money_sum, or_zero
 from quayline.functions.landed_text import column_list
 from quayline.jobs import ingest, load, stage
+from quayline.jobs.configured_extract import Extraction
+from quayline.jobs.configured_load import load_entity
 from quayline.jobs.extract import extract
 from quayline.jobs.merge import KeyedTable, upsert
 from quayline.jobs.sql_steps import persisted_result, transform
@@ -72,6 +74,44 @@ COUNTRY_TURNOVER_STEPS = (
     ),
 )
 
+# The usual hand-written upsert: delete the keys that arrive again, then insert the run.
+DELETE_AND_INSERT = {
+    "source": {
+        "extraction_type": "incremental",
+        "output_file_type": "parquet",
+        "chunk": {"size": 7, "max_source_watermark_offset": 35},
+        "extraction_steps": [
+            {
+                "statement": """SELECT * FROM src_payments
+                                WHERE modified_at > '{lower_watermark_value}'
+                                  AND modified_at <= '{upper_watermark_value}'"""
+            }
+        ],
+    },
+    "watermark_start": {
+        "statement": "SELECT max(modified_at) FROM wh_payments",
+        "type": "datetime",
+        "default": str(FIRST_TIME),
+    },
+    "target": {
+        "target_table": "payments_upserted",
+        "target_column_list": PAYMENTS.columns,
+        "load_steps": [
+            {
+                "statement": """DELETE FROM {target_table} WHERE payment_id IN
+                                (SELECT CAST(PAYMENT_ID AS BIGINT) FROM {landed_files})"""
+            },
+            {
+                "statement": """INSERT INTO {target_table}
+                                SELECT {variant_target_columns}, RUN_ID, JOB_ID,
+                                       CAST(JOB_RUN_AT AS TIMESTAMP)
+                                FROM {landed_files}""",
+                "check_rows_loaded": True,
+            },
+        ],
+    },
+}
+
 
 def _lake_with(data: Dataset, lake: Lake | None, entity: Entity) -> Lake:
     lake = lake or Lake.scratch(data.spark)
@@ -116,6 +156,17 @@ def merge_payments(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     return warehouse.read(table.name).drop("record_id")
 
 
+def upsert_by_steps(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Replace all stored versions of the changed payments by SQL steps, in one commit."""
+    data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
+    config, engine = EntityConfig(PAYMENTS.name, DELETE_AND_INSERT), SparkSql(spark, data.views())
+    table = config.target_entity().target
+    lake.warehouse.adopt(table, data.path("wh_payments"))
+    Extraction(config, RUN, PAYMENTS.server, engine, engine).land_in(lake)
+    load_entity(lake, config, RUN, PAYMENTS.server, engine)
+    return lake.warehouse.read(table)
+
+
 def load_clean_runs(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load only the landed runs that have no bad record, and show what became of each run."""
     warehouse = (lake or Lake.scratch(spark)).warehouse

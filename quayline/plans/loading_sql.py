@@ -2,11 +2,13 @@
 
 from quayline.plans.ledger_sql import (
     ACCOUNT_AFTER_LANDING,
+    CLOCK,
     COLUMN_LISTS,
     CURRENT_PAYMENTS,
     FIRST_TIME,
     FORMS,
     LINEAGE,
+    PAYMENT_AFTER_LANDING,
     PAYMENT_COLUMNS,
     STAGED,
     TYPED_PAYMENTS,
@@ -169,3 +171,15 @@ SELECT entity, source_server, start_watermark, count(*) FILTER (is_stored) AS ro
        max(key) FILTER (stays) AS max_key
 FROM keys GROUP BY ALL
 """
+
+UPSERT_BY_STEPS = f"""
+WITH bounds AS (
+    SELECT coalesce(max(modified_at), {FIRST_TIME}) AS lo, lo + INTERVAL 35 DAY AS horizon,
+           if(horizon > {CLOCK}, {CLOCK} + INTERVAL 1 DAY, horizon) AS hi
+    FROM wh_payments
+), changed AS (
+    SELECT {PAYMENT_AFTER_LANDING}, {LINEAGE}
+    FROM src_payments SEMI JOIN bounds ON modified_at > lo AND modified_at <= hi
+)
+FROM wh_payments ANTI JOIN changed USING (payment_id) UNION ALL FROM changed
+"""

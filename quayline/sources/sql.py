@@ -69,8 +69,8 @@ def render(template: str, values: Values, backslash_escapes: bool = False) -> st
         if isinstance(value, list):
             return ", ".join(standing_alone(item, kind) for item in value)
         text = _as_text(value)
-        if isinstance(value, Fragment):
-            return text
+        if isinstance(value, Fragment) or value is None:
+            return "NULL" if value is None else text
         if isinstance(value, Name) and not re.fullmatch(_PLAIN["name"], text):
             return '"' + text.replace('"', '""') + '"'
         if kind and not re.fullmatch(_PLAIN[kind], text):

@@ -62,7 +62,7 @@ class TimedTable:
 
     def rows_of(self, affected: Affected, lead: timedelta = timedelta()) -> DataFrame:
         """The rows of the affected keys, each key's from ``lead`` before its own start on."""
-        start, time = affected.earliest - lead, F.col(self.time)
+        start, time = max(affected.earliest, datetime.min + lead) - lead, F.col(self.time)
         recent = affected.among(self._since(start).read().where(time >= moment(start)))
         return recent.where(time >= F.col("since") - interval(lead)).drop("since")
 

@@ -201,3 +201,12 @@ def test_new_runs_are_found_among_any_number_of_runs(spark, lake):
 
     lake.warehouse.replace("items", runs(150_000))
     assert rows(load.unloaded_runs(lake.warehouse, ITEMS, runs(150_001))) == [("150000",)]
+
+
+def test_servers_find_their_own_rows_in_a_part_that_they_share(lake, frame, items):
+    lake.warehouse.replace("items", frame([(5, "a"), (90, "b")], "id bigint, server string"))
+    entity = replace(ITEMS, server="a", server_column="server")
+    assert ingest(lake, entity, RUN, items(5, 6), Cursor("id", -1, size=9, offset=9)).start == 5
+    extract(lake, entity, replace(RUN, run_id="full"), items(7))
+    load.load_run(lake, entity, replace(RUN, run_id="full"), replace_table=True)
+    assert rows(lake.warehouse.read("items").select("id", "server")) == [(7, "a"), (90, "b")]

@@ -22,7 +22,7 @@ HOSTILE = ["it's", "x' OR '1'='1", "\\", "\\'; DROP VIEW t; --", '"', "${env:HOM
         ("FROM {v}", Name('odd "name'), 'FROM "odd ""name"'),
         ("country = {v}", "country", "country = 'country'"),
         ("{v} LIMIT {v:number}", "007", "'007' LIMIT 007"),
-        ("IN ({v})", ["a", 1], "IN ('a', 1)"),
+        ("IN ({v})", ["a", 1, None], "IN ('a', 1, NULL)"),
         ("a = {v}", "1 OR true", "a = '1 OR true'"),
         ("a = 1-{v}", -1, "a = 1- -1"),
         ('"{v}"', 'a"b', '"a""b"'),
