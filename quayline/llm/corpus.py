@@ -6,15 +6,17 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from quayline.sources.locations import Location
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 8 * 2**20
 SMALL_INPUT_BYTES = 64 * 2**20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def row_key() -> Column:
     """What ties a result to its row: the id, and a hash of the text in case ids repeat or lack."""
@@ -37,8 +39,18 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower Spark's limit of 64 MB per Arrow batch, unless the session has a limit of its own.
+
+    A batch is held several times on its way to Python, by every core.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES // 2)
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """The two columns that ``text_batches`` reads, with the empty text in place of null."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
 
 
@@ -53,6 +65,8 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array,
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
             yield batch["doc_id"][rows], batch["text"][rows]
+    # The worker outlives its task, and should not sit on the memory while Spark needs it.
+    pa.default_memory_pool().release_unused()
 
 
 def scan_texts(

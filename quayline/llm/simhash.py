@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from quayline.frames import Lookup, Staged, shuffle_partitions
 from quayline.functions.columns import constant
 from quayline.llm.components import connected_components
-from quayline.llm.corpus import keyed, row_key, spread
+from quayline.llm.corpus import keyed, row_key, spread, use_small_batches
 
 BITS = 64
 HASH_SEED = 42
@@ -121,6 +121,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
+    use_small_batches(docs.sparkSession)
     of_text = partial(fingerprint, shingle_words=shingle_words)
 
     @F.arrow_udf("bigint")
