@@ -51,7 +51,7 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and vectors of different lengths do not link. Equal vectors, repeated rows included, are
     searched once and all link with each other. A null id never names a component that has another
-    id. An empty table gives an empty result.
+    id. An empty table gives an empty result. Other columns are ignored, whatever they are called.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and window >= 1):
         raise ValueError("needs 0 < threshold <= 1, 0 < recall < 1 and a window of 1 or more")

@@ -156,7 +156,7 @@ def find_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> Dat
     Texts are read whole and may hold any number of notices; null and empty ones have none. Where
     notices overlap, a confirmed one wins, then the closer wording, the greater saving and the
     smaller licence id. Rows that repeat or lack an id are scanned like any other. An empty table
-    gives an empty result.
+    gives an empty result. Other columns are ignored, whatever they are called.
     """
     return scan_texts(docs, (scanner or LicenseScanner()).scan, "notices", NOTICES)
 

@@ -121,7 +121,7 @@ def pack_documents(
 
     A null or empty text is just the end id. Null ids and repeated rows are packed like any other
     row. An empty table gives no sequence. A task orders its documents, so a task that is run again
-    gives the same sequences.
+    gives the same sequences. Other columns are ignored, whatever they are called.
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one id")

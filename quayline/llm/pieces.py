@@ -187,7 +187,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     does not know, or on the character that it uses for a space. Texts are encoded whole, and null
     and empty ones have no ids. Of paths with equal scores, the one whose last piece is longest
     wins. Rows that repeat or lack an id are encoded like any other, and an empty table gives an
-    empty result.
+    empty result. Other columns are ignored, whatever they are called.
     """
 
     def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -118,7 +118,7 @@ def find_personal_data(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy())
 
     Texts are read whole. Null and empty ones have no spans and stay as they are. Rows that repeat
     or lack an id are treated like any other, but copies of a text support a term only once. An
-    empty table gives an empty result.
+    empty table gives an empty result. Other columns are ignored, whatever they are called.
     """
     return _with_spans(docs.select("doc_id", "text"), policy).select(
         "row.doc_id", _sanitised().alias("text"), F.coalesce("spans", F.array()).alias("spans")

@@ -93,7 +93,7 @@ def assess_quality(
     conflicting labels is bad, and copies of a text count as one piece of evidence. A stratum
     without labels or without a certified cutoff is judged by the fixed rules alone. A severity
     equal to the cutoff passes. Rows that repeat or lack an id are judged like any other, and empty
-    tables give empty results.
+    tables give empty results. Other columns are ignored, whatever they are called.
     """
     verdicts, cutoffs = _judge(docs, labels, policy)
     return Assessment(

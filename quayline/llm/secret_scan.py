@@ -105,7 +105,8 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
     The kinds are those of ``KNOWN_FORMS`` and ``random``; spans of different kinds may overlap.
     Texts are read whole, and null and empty ones have no spans. Rows that repeat or lack an id are
-    scanned like any other. An empty table gives an empty result.
+    scanned like any other. An empty table gives an empty result. Other columns are ignored,
+    whatever they are called.
     """
     return scan_texts(docs, scanner.scan, "spans", SPANS)
 

@@ -34,7 +34,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     smallest id that a row reaches over links, its own included. Null and empty texts have the
     fingerprint zero and link like any other. Texts of any length are read whole. Repeated rows
     each get their result. A null id never names a component, so a component whose ids are all
-    null is named null. An empty table gives an empty result.
+    null is named null. An empty table gives an empty result. Other columns are ignored, whatever
+    they are called.
     """
     prints = _fingerprints(docs, shingle_words)
     grouped = _leaders(prints, max_distance).join(prints, "fingerprint", "left")

@@ -152,7 +152,7 @@ def write_token_files(
 
     A null or empty text is just the end id, and a long one spans blocks. Null ids come first, tied
     ids are ordered by a hash of the text, and a repeated row is written again. An empty table
-    gives an empty ``documents/`` and no file.
+    gives an empty ``documents/`` and no file. Other columns are ignored, whatever they are called.
     """
     if plane_bits not in (1, 8) or block_ids < 1:
         raise ValueError("a plane holds 1 or 8 bits of each id, and a block at least one id")
