@@ -20,7 +20,7 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# Spark's own TIME type is still switched off by default, so a time is the span since midnight.
+# A time of day is held as the span since midnight, which any session can store in Parquet.
 TIME_OF_DAY = "interval hour to second"
 
 

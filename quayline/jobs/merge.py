@@ -34,10 +34,11 @@ class KeyRanges:
     """The ranges into which labelled first keys cut the values of a column."""
 
     def __init__(self, column: StructField, labels: set[str]) -> None:
-        self._column, self._labels = column, labels
+        self._column = column
         self._order = Decimal if isinstance(column.dataType, NumericType) else str
-        starts = (label.removeprefix(_FROM) for label in labels - {_FIRST})
+        starts = (label.removeprefix(_FROM) for label in labels if label.startswith(_FROM))
         self._starts = sorted(starts, key=self._order)
+        self.labels = set(map(self.label, range(len(self._starts) + 1)))
 
     def split(self, keys: DataFrame, part_rows: int) -> "KeyRanges":
         """Cut the ranges that hold twice ``part_rows`` of these keys or more, by a hash sample.
@@ -46,7 +47,7 @@ class KeyRanges:
         """
         draw = F.pmod(F.xxhash64(*map(named, keys.columns)), F.lit(part_rows))
         sample = keys.where(draw < SAMPLES_PER_PART).distinct()
-        by_range, labels = defaultdict(list), set(self._labels)
+        by_range, labels = defaultdict(list), set(self.labels)
         for number, key in sample.select(self.number(), sample[0].cast("string")).collect():
             by_range[number].append(key)
         for found in by_range.values():
@@ -99,7 +100,8 @@ class KeyedTable:
         before, touched = KeyRanges(column, stored.labels), stored
         if stored.labels:
             hits = changed.rows.select(before.number()).distinct().take(len(stored.labels) + 1)
-            touched = stored.only(before.label(number) for (number,) in hits)
+            # A part that is no range, such as an adopted one, can hold any key.
+            touched = stored.without(before.labels - {before.label(number) for (number,) in hits})
         table_rows = ROWS_PER_PART_AND_PART * len(stored.labels) ** 2 + changed.row_count + 1
         part_rows = min(isqrt(ROWS_PER_PART_AND_PART * table_rows), MAX_ROWS_PER_PART)
         written_keys = changed.rows.union(touched.read().select(*map(named, keys)))

@@ -81,7 +81,9 @@ class Parts:
         folder = F.left(file, F.length(file) - F.length(F.substring_index(file, "/", -1)) - 1)
         # An adopted part can be a single file.
         part = F.when(file == uris.get(WHOLE_TABLE, ""), file).otherwise(folder)
-        return self.read(_ROUTE).withColumn(_ROUTE, part).join(labels, _ROUTE, "left").drop(_ROUTE)
+        rows = self.read(_ROUTE).withColumn(_ROUTE, part).join(labels, _ROUTE, "left")
+        unknown = F.raise_error(F.concat(F.lit("no part is stored in "), file))
+        return rows.withColumn(LABEL, F.coalesce(LABEL, unknown)).drop(_ROUTE)
 
 
 class Warehouse:

@@ -67,6 +67,12 @@ def test_parts_grow_with_the_table_and_a_merge_rewrites_only_its_own(spark, ware
     assert rows(after.read().groupBy("name").count()) == [("new", 20), ("old", 199_990)]
 
 
+def test_a_table_that_was_loaded_whole_can_be_merged_into(frame, warehouse, table):
+    warehouse.replace("t", frame([(1, "old"), (2, "old")], ITEM_SCHEMA))
+    merge_in(warehouse, table, frame([(2, "new")], ITEM_SCHEMA))
+    assert rows(warehouse.read("t")) == [(1, "old"), (2, "new")]
+
+
 def test_the_later_of_two_merges_at_once_is_refused(frame, warehouse, table):
     with pytest.raises(CommitConflict), warehouse.transaction("t") as slower:
         table.merge(slower, frame([(1, "slow")], ITEM_SCHEMA))
