@@ -125,10 +125,11 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one id")
+    shared = encoder.broadcast(docs.sparkSession)
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Piece]]:
         packer = LevelPacker(capacity)
-        for doc_ids, ids, bounds in encoder.encode(batches):
+        for doc_ids, ids, bounds in shared.value.encode(batches):
             for doc_id, (first, end) in zip(doc_ids.to_pylist(), pairwise(bounds.tolist())):
                 document = Piece(doc_id, end - first, 0, ids[first:end])
                 for start in range(0, end - first, capacity):

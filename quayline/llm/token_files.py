@@ -161,10 +161,11 @@ def write_token_files(
         raise FileExistsError(f"{folder} is not empty")
     uri = _files_uri(target)
     layout = Layout(block_ids, (encoder.largest_id.bit_length() + 7) // 8, plane_bits)
+    shared = encoder.broadcast(docs.sparkSession)
 
     def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(uri)
-        part, before, encoded = TaskContext.get().partitionId(), 0, encoder.encode(batches)
+        part, before, encoded = TaskContext.get().partitionId(), 0, shared.value.encode(batches)
         for number, opening in enumerate(encoded):
             files.create_dir(path)
             name = f"{part:06}-{number:04}-{uuid4().hex}.planes"

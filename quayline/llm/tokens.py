@@ -3,11 +3,13 @@
 import os
 import string
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -43,6 +45,13 @@ class DocumentEncoder:
         self._token_bytes = _token_bytes(self._tokenizer)
         self.end_id, self.largest_id = end_id, max(end_id, len(self._token_bytes) - 1)
 
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """One copy for each Python worker, which then keeps its known words from task to task.
+
+        Its size is that of the vocabulary, whatever the corpus.
+        """
+        return spark.sparkContext.broadcast(_WithCode(self))
+
     def encode(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -51,13 +60,16 @@ class DocumentEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         # This setting does not travel with the tokenizer.
         self._tokenizer.encode_special_tokens = self._specials_as_text
-        cache = WordCache(self._encode_words, self._cuts)
         for doc_ids, texts in text_batches(batches):
-            encoded = cache.encode(texts)
+            encoded = self._cache.encode(texts)
             bounds = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy().view(ID_TYPE), bounds[1:], self.end_id)
             yield doc_ids, ids, bounds + np.arange(len(bounds))
 
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache(self._encode_words, self._cuts)
+
     def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
         """The tokenizer's cost per text is high, so words that it would part anyway are joined.
 
@@ -79,6 +91,16 @@ class DocumentEncoder:
         return pa.array([encoding.ids for batch in batches for encoding in encode(batch)], IDS)
 
 
+class _WithCode:
+    """Has a broadcast value travel with its code, as the functions of a job do."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     """How many bytes each id stands for. A byte-level vocabulary has a character for each byte."""
     sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}

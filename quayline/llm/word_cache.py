@@ -49,8 +49,8 @@ class WordCache:
         words, first_words = self._split(texts.cast(pa.large_string()))
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
+        new_ids = self._encode_words(numbered.dictionary[known:])
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
         by_word = self._ids.take(numbered.indices[known:])
         return pa.LargeListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
