@@ -3,7 +3,8 @@
 import os
 import string
 from collections.abc import Iterable, Iterator
-from functools import cached_property, partial
+from copy import copy
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -38,6 +39,7 @@ class DocumentEncoder:
 
     def __init__(self, path: str, end_id: int = 0, specials_as_text: bool = False) -> None:
         self._specials_as_text = specials_as_text
+        self._lasting_cache: WordCache | None = None
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -48,9 +50,11 @@ class DocumentEncoder:
     def broadcast(self, spark: SparkSession) -> Broadcast:
         """One copy for each Python worker, which then keeps its known words from task to task.
 
-        Its size is that of the vocabulary, whatever the corpus.
+        That saves time but holds memory between tasks. What is sent is only the vocabulary.
         """
-        return spark.sparkContext.broadcast(_WithCode(self))
+        lasting = copy(self)
+        lasting._lasting_cache = WordCache(lasting._encode_words, self._cuts)
+        return spark.sparkContext.broadcast(_WithCode(lasting))
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]
@@ -60,16 +64,13 @@ class DocumentEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         # This setting does not travel with the tokenizer.
         self._tokenizer.encode_special_tokens = self._specials_as_text
+        cache = self._lasting_cache or WordCache(self._encode_words, self._cuts)
         for doc_ids, texts in text_batches(batches):
-            encoded = self._cache.encode(texts)
+            encoded = cache.encode(texts)
             bounds = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy().view(ID_TYPE), bounds[1:], self.end_id)
             yield doc_ids, ids, bounds + np.arange(len(bounds))
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_words, self._cuts)
-
     def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
         """The tokenizer's cost per text is high, so words that it would part anyway are joined.
 
