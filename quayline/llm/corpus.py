@@ -30,6 +30,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def spread(docs: DataFrame) -> DataFrame:
     """Deal a corpus of a few small files over all cores. Any other input stays where it is."""
+    if docs.isStreaming:
+        return docs
     # Unlike inputFiles(), this does not copy a long list of files into Python to count it.
     spark, files = docs.sparkSession, docs._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.frames import Lookup, Staged
-from quayline.functions.columns import constant, named, or_zero
+from quayline.functions.columns import constant, evaluated_once, named, or_zero
 from quayline.llm.corpus import row_key, spread
 from quayline.llm.expressions import let
 
@@ -95,21 +95,41 @@ def assess_quality(
     equal to the cutoff passes. Rows that repeat or lack an id are judged like any other, and empty
     tables give empty results. Other columns are ignored, whatever they are called.
     """
-    verdicts, cutoffs = _judge(docs, labels, policy)
-    return Assessment(
-        verdicts.select("key.doc_id", "*").drop("key", "stratum"),
-        cutoffs.withColumn("stratum", F.col("stratum.name")),
-    )
+    measured = Staged(_measure(docs, row_key().alias("key"), policy)).rows
+    cutoffs = _calibrate(_examples(measured, _known(labels), policy), policy)
+    verdicts = _judge(measured, cutoffs, policy)
+    return Assessment(verdicts.select("key.doc_id", "*").drop("key", "stratum"), cutoffs)
 
 
 def keep_quality(
     docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
-    verdicts, _ = _judge(docs, labels, policy)
-    rejected = Lookup(verdicts.where(~F.col("kept")).select("key", "stratum"))
-    rows = docs.select(*_identity(policy), F.struct("*").alias("row"))
-    return rejected.join(rows, ["key", "stratum"], "left_anti").select("row.*")
+    return apply_cutoffs(docs, fit_cutoffs(docs, labels, policy), policy)
+
+
+def fit_cutoffs(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
+    """The ``cutoffs`` of ``assess_quality``, as a table that can be stored for ``apply_cutoffs``.
+
+    Labels that fit a broadcast pick their texts before those are measured. More labels than that
+    are joined to the counts of all texts, so the join never shuffles a text.
+    """
+    known = _known(labels)
+    labelled = known.join(docs, "doc_id", "left_semi") if known.is_small else docs
+    measured = Staged(_measure(labelled, row_key().alias("key"), policy)).rows
+    return _calibrate(_examples(measured, known, policy), policy)
+
+
+def apply_cutoffs(
+    docs: DataFrame, cutoffs: DataFrame, policy: RiskPolicy = RiskPolicy()
+) -> DataFrame:
+    """The rows that pass the fixed rules and the cutoffs that were fitted under this ``policy``.
+
+    Each row is judged where it is read, as in ``assess_quality``, so ``docs`` may be a stream. The
+    guarantee carries over to texts of the same kind as the labelled ones.
+    """
+    measured = _measure(docs, F.struct("*").alias("row"), policy)
+    return _judge(measured, cutoffs, policy).where("kept").select("row.*")
 
 
 def text_counts(text: Column) -> Column:
@@ -159,29 +179,30 @@ def allowed_rejections(trials: Column, rate: float, level: float) -> Column:
     return F.aggregate(batches, state(none, none, F.lit(-1).cast("bigint")), add_batch)["allowed"]
 
 
-def _identity(policy: RiskPolicy) -> list[Column]:
-    """A row's key and stratum. As structs they also join where they hold null."""
-    stratum = F.struct(named(policy.stratum).cast("string").alias("name"))
-    return [row_key().alias("key"), stratum.alias("stratum")]
+def _stratum(name: Column) -> Column:
+    """As a struct, a stratum also joins where its name is null."""
+    return F.struct(name.cast("string").alias("name")).alias("stratum")
 
 
-def _judge(docs: DataFrame, labels: DataFrame, policy: RiskPolicy) -> tuple[DataFrame, DataFrame]:
-    counts = text_counts(F.coalesce("text", F.lit(""))).alias("counts")
-    counted = Staged(spread(docs).select(*_identity(policy), counts)).rows
+def _measure(docs: DataFrame, carried: Column, policy: RiskPolicy) -> DataFrame:
+    """The ``carried`` column of each row, its ``stratum``, its counts and ``base_failed``."""
+    counts = evaluated_once(text_counts(F.coalesce("text", F.lit("")))).alias("counts")
+    counted = spread(docs).select(carried, _stratum(named(policy.stratum)), counts)
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
-    measured = counted.select("key", "stratum", "counts.*").withColumn("base_failed", base_failed)
+    return counted.select("*", "counts.*").drop("counts").withColumn("base_failed", base_failed)
 
-    cutoffs = Lookup(_calibrate(_examples(measured, labels, policy), policy))
+
+def _judge(measured: DataFrame, cutoffs: DataFrame, policy: RiskPolicy) -> DataFrame:
+    limits = Lookup(cutoffs.select(_stratum(F.col("stratum")), "norms", "cutoff"))
     worst = _worst_rule(_signals(policy), policy)
     is_severe = (worst["severity"] > F.col("cutoff")).eqNullSafe(True)
-    verdicts = cutoffs.join(measured, "stratum", "left").select(
+    return limits.join(measured, "stratum", "left").select(
         *measured.columns,
         (~F.col("base_failed") & ~is_severe).alias("kept"),
         worst["severity"].alias("severity"),
         F.when(F.isnotnull("norms"), worst["rule"]).alias("worst_rule"),
     )
-    return verdicts, cutoffs.rows
 
 
 def _signals(policy: RiskPolicy) -> Column:
@@ -199,13 +220,17 @@ def _worst_rule(signals: Column, policy: RiskPolicy) -> Column:
     return F.array_max(F.array(*(excess(at, rule) for at, rule in enumerate(policy.rules))))
 
 
-def _examples(measured: DataFrame, labels: DataFrame, policy: RiskPolicy) -> DataFrame:
-    """One row per distinct labelled text of a stratum that passes the fixed rules."""
+def _known(labels: DataFrame) -> Lookup:
+    """Whether each labelled ``doc_id`` ``is_good`` by all its labels."""
     is_good = F.min(F.col("quality") == 1).alias("is_good")
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(is_good)
+    return Lookup(labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(is_good))
+
+
+def _examples(measured: DataFrame, known: Lookup, policy: RiskPolicy) -> DataFrame:
+    """One row per distinct labelled text of a stratum that passes the fixed rules."""
     candidates = measured.where(~F.col("base_failed"))
     candidates = candidates.select("key.*", "stratum", _signals(policy).alias("signals"))
-    texts = candidates.join(known, "doc_id").groupBy("stratum", "text_hash", "signals")
+    texts = known.join(candidates, "doc_id").groupBy("stratum", "text_hash", "signals")
     texts = texts.agg(F.min("is_good").alias("is_good"))
     return Staged(texts.withColumn("is_held_out", F.pmod("text_hash", F.lit(4)) > 0)).rows
 
@@ -249,7 +274,7 @@ def _calibrate(examples: DataFrame, policy: RiskPolicy) -> DataFrame:
     choice = let(allowed, lambda most: _best_certified(ladder, F.col("histogram"), most))
     chosen = Lookup(holdouts.select("group", "norms", "good", "bad", choice.alias("choice")))
     return chosen.join(groups.rows, "group").select(
-        "stratum", "group.pooled", "norms", "good", "bad", "choice.*"
+        F.col("stratum.name").alias("stratum"), "group.pooled", "norms", "good", "bad", "choice.*"
     )
 
 

@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from quayline import frames
 from quayline.llm.plans import document_encoder
 from quayline.llm.tokens import vocabulary_path
 from tests.llm.corpora import CLASHING_COLUMNS, DOCS_SCHEMA
@@ -25,6 +26,18 @@ def documents(data_dir):
     return dict(zip(table["doc_id"], table["text"]))
 
 
+@pytest.fixture
+def stop_broadcasts(spark, monkeypatch):
+    """A call after which every join is planned as it is for tables too large to broadcast."""
+
+    def stop():
+        monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    yield stop
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def encoder():
     return document_encoder()

@@ -7,9 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quayline import frames
 from quayline.llm import plans
-from quayline.llm.quality import RiskPolicy, allowed_rejections, assess_quality, keep_quality
+from quayline.llm.quality import (
+    RiskPolicy,
+    allowed_rejections,
+    apply_cutoffs,
+    assess_quality,
+    fit_cutoffs,
+    keep_quality,
+)
 from tests.llm.corpora import ODD_ROWS, in_any_order, prose, tuples
+from tests.support import plan_of
 
 LABELS = "doc_id bigint, quality int"
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
@@ -108,6 +117,30 @@ def test_too_few_labels_certify_nothing_unless_strata_are_pooled(corpus, frame):
     assert sorted(row.doc_id for row in kept.collect()) == [1, *(n for n in range(160) if n % 7)]
 
 
+def test_texts_are_not_shuffled_however_many_are_labelled_or_rejected(
+    corpus, frame, stop_broadcasts, monkeypatch
+):
+    stop_broadcasts()
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 5)
+    docs = corpus([(n, with_symbols(n, n % 7 == 0)) for n in range(160)])
+    kept = keep_quality(docs, frame([(n, int(n % 7 > 0)) for n in range(160)], LABELS))
+    assert not re.search(r"\bExchange", plan_of(kept))
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(160) if n % 7]
+
+
+def test_stored_cutoffs_filter_a_stream_of_new_documents(spark, corpus, frame, tmp_path):
+    rows = [(n, with_symbols(n, n % 7 == 0)) for n in range(200)]
+    labels = frame([(n, int(n % 7 > 0)) for n in range(160)], LABELS)
+    stored, inbox, output, state = (str(tmp_path / n) for n in ("cutoffs", "in", "out", "state"))
+    fit_cutoffs(corpus(rows[:160]), labels).write.parquet(stored)
+    (new := corpus(rows[160:])).write.parquet(inbox)
+
+    arriving = spark.readStream.schema(new.schema).parquet(inbox)
+    kept = apply_cutoffs(arriving, spark.read.parquet(stored)).writeStream
+    kept.trigger(availableNow=True).start(output, checkpointLocation=state).awaitTermination()
+    assert tuples(spark.read.parquet(output)) == tuples(new.where("doc_id % 7 > 0"))
+
+
 def test_copies_are_one_piece_of_evidence(corpus, frame):
     docs = corpus([(n, prose(n % 12)) for n in range(600)])
     cutoffs = assess_quality(docs, frame([(n, 1) for n in range(600)], LABELS)).cutoffs
