@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.frames import Lookup, Staged
-from quayline.functions.columns import evaluated_once, or_zero
+from quayline.functions.columns import any_of, evaluated_once, or_zero
 from quayline.llm.corpus import keyed, row_key, spread
 from quayline.llm.expressions import excerpt, in_blocks, let, matches, replace_spans, running
 
@@ -31,7 +31,7 @@ REMOVED = "[REMOVED]"
 
 
 class Detector(NamedTuple):
-    """A kind of personal data. Texts without the ``hint`` pattern are not searched."""
+    """A kind of personal data. Only texts with the ``hint`` pattern are searched or shuffled."""
 
     kind: str
     hint: str
@@ -67,12 +67,12 @@ def _is_phone(value: Column) -> Column:
 DETECTORS = (
     Detector(
         "email",
-        "@",
+        r"@[A-Za-z0-9-]++\.[A-Za-z0-9-]",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     ),
-    Detector("ip", r"\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address),
-    Detector("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++", _is_card, _digits),
-    Detector("phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, _digits),
+    Detector("ip", r"\.[0-9]++\.[0-9]++\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address),
+    Detector("card", r"[0-9](?:[\x20-]?[0-9]){15}", r"[0-9](?:[\x20-]?[0-9])++", _is_card, _digits),
+    Detector("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, _digits),
 )
 
 
@@ -81,7 +81,8 @@ def phrase_detector(kind: str, phrases: Sequence[str]) -> Detector:
     if not phrases or not all(phrases):
         raise ValueError("needs phrases, none of them empty")
     choice = "|".join(map(re.escape, sorted(phrases, key=len, reverse=True)))
-    return Detector(kind, "", f"(?iu)(?<!{TERM_CHARACTER})(?:{choice})(?!{TERM_CHARACTER})")
+    pattern = f"(?iu)(?<!{TERM_CHARACTER})(?:{choice})(?!{TERM_CHARACTER})"
+    return Detector(kind, pattern, pattern)
 
 
 def initial(term: Column) -> Column:
@@ -145,7 +146,11 @@ def _sanitised() -> Column:
 
 
 def _with_spans(docs: DataFrame, policy: PrivacyPolicy) -> DataFrame:
-    """Each ``row`` with its ``spans``, which are null if it holds no personal data."""
+    """Each ``row`` with its ``spans``, which are null if it holds no personal data.
+
+    Rows without any hint of it take no part in the join, so they stay where they are even when the
+    spans are too many to broadcast.
+    """
     texts = spread(docs.select("doc_id", "text"))
     found = F.concat(*(_mentions(F.col("text"), detector) for detector in policy.detectors))
     searched = texts.select("*", evaluated_once(found).alias("mentions"))
@@ -163,7 +168,11 @@ def _with_spans(docs: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     span = F.struct("kind", "start", "end", "replacement").alias("span")
     in_text_order = F.sort_array(F.collect_set(F.struct("start", rank, span)))
     by_row = Lookup(spans.groupBy("key").agg(let(in_text_order, _listed).alias("spans")))
-    return by_row.join(keyed(docs), "key", "left")
+
+    hints = (F.col("text").rlike(detector.hint) for detector in policy.detectors)
+    is_suspect = any_of(hints).eqNullSafe(True)
+    suspects = by_row.join(keyed(docs.where(is_suspect)), "key", "left")
+    return suspects.unionByName(keyed(docs.where(~is_suspect)), allowMissingColumns=True)
 
 
 def _listed(found: Column) -> Column:

@@ -146,6 +146,17 @@ def test_phrases_can_be_protected_and_a_taxonomy_given(corpus):
     assert found[0] == f"{prose(0, 24)} took medicine for [ILLNESS]." and found[3] == texts[3]
 
 
+def test_rows_without_a_hint_stay_in_their_task_when_spans_cannot_be_broadcast(
+    corpus, stop_broadcasts
+):
+    stop_broadcasts()
+    texts = [f"write to n{n}@b.example" if n % 2 else f"page {n}.5 + 2 @ 7" for n in range(200)]
+    found = sanitise(corpus(enumerate(texts)).coalesce(1)).select("doc_id", "text").collect()
+    # A shuffle by the rows' keys would have mixed them with the others.
+    assert found[100:] == list(enumerate(texts))[::2]
+    assert sorted(found[:100]) == [(n, "write to [EMAIL]") for n in range(1, 200, 2)]
+
+
 def test_odd_rows_keep_their_columns(corpus):
     private = [(None, "a@b.example"), (9005, "+1 10.20.30.40 9"), (3, "1.1.1.1"), (3, "1.1.1.1")]
     cleaned = [(None, "[EMAIL]"), (9005, "[PHONE]"), (3, "[IP]"), (3, "[IP]")]
