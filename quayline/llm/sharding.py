@@ -4,6 +4,9 @@ At each level every child draws a straw from a hash of the row's key and its own
 weight, and the longest straw wins. A child wins in proportion to its weight, and its straw does not
 depend on its siblings. When a weight changes, rows therefore move only into or out of the subtrees
 above that shard, never between subtrees whose weights stay. Only Spark functions are used.
+
+Rows that a region gains that way are dealt over all its shards. To move the least possible instead,
+new shards can form a generation, whose share of each region and rack draws a straw of its own.
 """
 
 from collections.abc import Sequence
@@ -30,13 +33,14 @@ class Shard(NamedTuple):
     rack: str
     number: int
     weight: float = 1.0
+    generation: int = 0
 
 
 def regular_tree(count: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> list[Shard]:
     """Shards of equal weight, numbered from 0, that fill one rack and region after the other.
 
     A shard that opens a region takes rows only into itself. Any other new shard also draws some
-    rows from elsewhere into the rest of its rack and region.
+    rows from elsewhere into the rest of its rack and region, unless it is added by ``expanded``.
     """
     racks = (number // shards_per_rack for number in range(count))
     return [
@@ -45,6 +49,12 @@ def regular_tree(count: int, shards_per_rack: int = 2, racks_per_region: int = 2
     ]
 
 
+def expanded(shards: Sequence[Shard], added: Sequence[Shard]) -> list[Shard]:
+    """The tree with a new generation of shards, in any racks. Rows move only into those shards."""
+    generation = max((shard.generation + 1 for shard in shards), default=0)
+    return [*shards, *(shard._replace(generation=generation) for shard in added)]
+
+
 def shard_of(key: Column, shards: Sequence[Shard]) -> Column:
     """The number of a key's shard. It depends on the key and the tree alone; null is a key too."""
     if len({shard.number for shard in shards}) < len(shards):
@@ -60,7 +70,8 @@ def shard_of(key: Column, shards: Sequence[Shard]) -> Column:
         winner = let(F.transform(children, straw), lambda s: F.array_position(s, F.array_max(s)))
         return F.element_at(children, winner.cast("int"))
 
-    region = draw(constant(_subtrees(sorted(s for s in shards if s.weight), 1), _REGIONS))
+    in_use = sorted((shard for shard in shards if shard.weight), key=_path)
+    region = draw(constant(_subtrees(in_use, 1), _REGIONS))
     rack = let(region["children"], draw)
     return let(rack["children"], draw)["number"]
 
@@ -92,10 +103,15 @@ def write_shards(
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 
 
+def _path(shard: Shard) -> tuple[str, str, int]:
+    region = f"{shard.region}@{shard.generation}" if shard.generation else shard.region
+    return region, shard.rack, shard.number
+
+
 def _subtrees(shards: list[Shard], depth: int) -> list[dict]:
     """The nodes at this depth over sorted shards. A node's name is its whole path."""
     nodes = []
-    for path, members in groupby(shards, lambda shard: shard[:depth]):
+    for path, members in groupby(shards, lambda shard: _path(shard)[:depth]):
         below = list(members)
         node = {"name": "/".join(map(str, path)), "weight": sum(shard.weight for shard in below)}
         if depth == _LEVELS:

@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayline.llm import plans
-from quayline.llm.sharding import Shard, assign_shards, regular_tree, shard_of, write_shards
+from quayline.llm.sharding import (
+    Shard,
+    assign_shards,
+    expanded,
+    regular_tree,
+    shard_of,
+    write_shards,
+)
 from tests.llm.corpora import ODD_ROWS, in_any_order
 
 KEYS = 60_000
@@ -39,6 +46,16 @@ def test_a_shard_in_a_new_region_takes_rows_only_into_itself(spark):
     assert sum(moved.values()) == pytest.approx(KEYS / 9, rel=0.05)
 
 
+@pytest.mark.parametrize("count", [1, 3, 6])
+def test_new_generations_take_rows_only_into_themselves_in_any_rack(spark, count):
+    tree = regular_tree(count)
+    for added in (regular_tree(count + 1)[count:], regular_tree(count + 4)[count + 1 :]):
+        counts = moves(spark, tree, tree := expanded(tree, added))
+        moved = {(before, after): n for (before, after), n in counts.items() if before != after}
+        assert {after for _, after in moved} == {shard.number for shard in added}
+        assert sum(moved.values()) == pytest.approx(KEYS * len(added) / len(tree), rel=0.05)
+
+
 def test_rows_move_only_into_subtrees_that_gained_weight(spark):
     tree = regular_tree(12)
     for before, after in moves(spark, tree, [tree[0]._replace(weight=3), *tree[1:]]):
