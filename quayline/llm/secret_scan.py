@@ -2,12 +2,13 @@
 
 A vocabulary that was learned from natural text and code spends one token on three or four
 characters of anything that people write, but can do little with a random string. A long string
-with few characters per token is therefore reported, unless it has the form of a digest or an
-identifier, which are as hard to compress but not secret.
+with few characters per token is therefore reported, unless its form, its label or a given list
+shows it to be a digest or an identifier, which are as hard to compress but not secret.
 """
 
 import base64
 import re
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -50,6 +51,20 @@ DIGESTS_AND_IDS = re.compile(
     """,
     re.VERBOSE | re.IGNORECASE,
 )
+# What stands just before such a string when its form does not tell.
+PUBLIC_LABEL = re.compile(
+    r"""
+    (?:
+        (?<![a-z])
+        (?:md5|sha-?[0-9]+|h1|checksum|digest|etag|(?:request|trace|correlation)[_-]?id)
+        ["']?\x20*[:=]\x20*["']?
+      | ssh-(?:rsa|dss|ed25519)\x20                                     # public keys
+      | data:(?:image|font|audio|video)/[\w.+-]+;base64,                # embedded media
+    )\Z
+    """,
+    re.VERBOSE | re.IGNORECASE,
+)
+LABEL_CHARS = 48
 # One part of a name or path: a word in one case or in camel case, a number, or both.
 NAME_PART = re.compile(r"(?:[A-Z]++|[a-z]*+(?:[A-Z][a-z]{2,}+)*+)[0-9]*+")
 
@@ -58,7 +73,8 @@ class SecretScanner:
     """Finds the spans of secrets in texts. ``ranks_path`` is a tiktoken vocabulary.
 
     A string of at least ``min_length`` key characters is random if it has fewer than
-    ``min_chars_per_token`` characters per token.
+    ``min_chars_per_token`` characters per token. ``public`` lists strings that are known not to be
+    secret, such as a site's own public ids; it travels with every task.
     """
 
     def __init__(
@@ -67,6 +83,7 @@ class SecretScanner:
         min_length: int = 20,
         min_chars_per_token: float = 1.9,
         split_pattern: str = SPLIT_PATTERN,
+        public: Iterable[str] = (),
     ) -> None:
         lines = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
@@ -75,6 +92,7 @@ class SecretScanner:
         )
         self._patterns = KNOWN_FORMS | {RANDOM_KIND: f"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}"}
         self._min_chars_per_token = min_chars_per_token
+        self._public = frozenset(value.rstrip("=") for value in public)
 
     def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """The spans of each text, by start and then by kind."""
@@ -94,7 +112,7 @@ class SecretScanner:
     def _holds(self, kind: str, match: re.Match) -> bool:
         if kind == RANDOM_KIND:
             candidate = match[0].rstrip("=")
-            if _is_identifier(candidate):
+            if candidate in self._public or _has_public_label(match) or _is_identifier(candidate):
                 return False
             return self.chars_per_token(candidate) < self._min_chars_per_token
         return kind != "assign" or len(match[1]) >= MIN_ASSIGNED
@@ -116,6 +134,11 @@ def mask_secrets(text: Column, spans: Column) -> Column:
     return replace_spans(text, spans, lambda _: F.lit("[SECRET]"))
 
 
+def _has_public_label(match: re.Match) -> bool:
+    start = match.start()
+    return bool(PUBLIC_LABEL.search(match.string, max(start - LABEL_CHARS, 0), start))
+
+
 def _is_identifier(candidate: str) -> bool:
     """Whether a string is a digest or an id, or a name or path made of those and of words."""
     return bool(DIGESTS_AND_IDS.fullmatch(candidate)) or all(

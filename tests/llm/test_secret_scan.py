@@ -84,6 +84,17 @@ def test_digests_ids_and_names_are_not_random(scanner):
     assert not any(s[0] == "random" for found in scanner.scan(pa.array(harmless)) for s in found)
 
 
+def test_a_label_or_a_list_shows_a_random_string_to_be_public(scanner):
+    value = "Zx8Qp2LmV7rT4kWy9BnHq3Jd0sXcU6vE1oGfK5aRw+M="
+    public = ["sha256: ", '"ETag": "', "v1.2 h1:", "x-request-id=", "data:image/png;base64,"]
+    private = ["", "key: ", "auth1: ", "digest: none, Bearer ", "data:text/plain;base64,"]
+    found = scanner.scan(pa.array([label + value for label in public + private]))
+    assert [bool(spans) for spans in found] == [False] * len(public) + [True] * len(private)
+
+    listing = SecretScanner(vocabulary_path("byte_bpe_50k.tiktoken"), public=[value])
+    assert listing.scan(pa.array([value, f"token={value}"])) == [[], [("assign", 0, 50)]]
+
+
 def test_the_stored_corpus_matches_plain_patterns(spark, data_dir, documents):
     found = plans.document_secrets(spark, data_dir).collect()
     for row in found:
