@@ -89,9 +89,10 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files, and checksum each document as it is read back."""
-    folder = scratch(spark, "tokens").path
-    write_token_files(Dataset(spark, sf_dir)["documents"], document_encoder(), folder)
-    stored = read_token_files(spark, folder)
+    folder = scratch(spark, "tokens")
+    write_token_files(Dataset(spark, sf_dir)["documents"], document_encoder(), folder.path)
+    folder.remove_later()
+    stored = read_token_files(spark, folder.path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
