@@ -27,6 +27,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the session's zone, so the tests use one with summer time.
             "spark.sql.session.timeZone": "Europe/Berlin",
+            # Some tests take a job's shuffle files away again and again.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.ui.showConsoleProgress": "false",
