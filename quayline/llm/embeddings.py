@@ -5,6 +5,11 @@ vectors share long prefixes, so each is compared only with the next few in that
 verified pairs of all passes are united into components. The planes go through the mean of the unit
 vectors, because embeddings often share a direction, in which planes through zero would part few.
 
+In a dense topic it takes a longer prefix before all vectors that have it fit a window. Every pass
+measures that length for each vector, which tells how many passes the vector needs. A pair is
+covered once either of its vectors has had enough. The others get further passes among themselves
+while that is the cheaper way, and all that are still left are compared exactly, in bounded tiles.
+
 A window cannot see all partners of a vector in a crowd, so links are then counted exactly inside
 each component. Vectors within half the limiting angle of the component's centre are all linked
 with one another, which takes no comparison. Only pairs with a vector further out are compared, in
@@ -18,17 +23,24 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.frames import Lookup, Staged, numbered, union_all
+from quayline.frames import Lookup, Staged, numbered, shuffle_partitions, union_all
 from quayline.functions.columns import or_zero, quotient
 from quayline.llm.components import LINK_SCHEMA, connected_components, spanning_stars
 from quayline.llm.expressions import let
 
 KEY_BITS = 64
+BIT_VALUES = np.uint64(1) << np.arange(KEY_BITS, dtype=np.uint64)
 WINDOWS_PER_BLOCK = 8
+WINDOWS_PER_TILE = 32
 PASSES_PER_SHUFFLE = 32
+# Even without dense topics, some prefixes are several times as common as the average one.
+SPARE_BITS = 2
+# Roughly what moving a vector through a pass costs, in comparisons. It does not affect the recall.
+PASS_COST = 4096
 ROUNDING_MARGIN = 1e-9
 
 
@@ -43,10 +55,11 @@ def near_duplicate_vectors(
     """One row per row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id``, ``kept``.
 
     Vectors link at a cosine of ``threshold`` or more, in double precision. There are enough passes
-    to find a lone pair at that cosine with probability ``recall``; closer pairs are found more
-    surely. ``component_id`` is the smallest id reachable over links, and that row is ``kept``.
+    to find a pair at that cosine with probability ``recall``; closer pairs are found more surely.
+    That also holds inside a dense topic, where the time can grow with the square of its size.
+    ``component_id`` is the smallest id reachable over links, and that row is ``kept``.
     Counting links takes time with the square of a large component that is not tight. Without
-    ``count_links`` the work stays in proportion to the passes, and ``n_links`` is left out.
+    ``count_links`` that is skipped, and ``n_links`` is left out.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and vectors of different lengths do not link. Equal vectors, repeated rows included, are
@@ -63,13 +76,7 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    mean = _mean_direction(distinct)
-    passes = range(passes_needed(distinct.row_count, threshold, window, recall, mean @ mean))
-    links = union_all(
-        Staged(_window_links(distinct.rows, mean, some, threshold, window, seed)).rows
-        for some in batched(passes, PASSES_PER_SHUFFLE)
-    )
-    roots = connected_components(links)
+    roots = _components(distinct, threshold, window, recall, seed)
     linked = roots.union(roots.select("root", "root").distinct())
     members = (
         distinct.rows.join(linked, "node", "left")
@@ -91,19 +98,80 @@ def near_duplicate_vectors(
     )
 
 
-def passes_needed(
-    vectors: int, threshold: float, window: int, recall: float, mean_cosine: float = 0.0
-) -> int:
-    """How many passes find a pair at the threshold with this probability.
+def passes_needed(vectors: int, threshold: float, window: int, recall: float) -> int:
+    """How many passes find a pair at the threshold with this probability, if keys spread evenly.
 
-    A pass finds a pair whose keys share a prefix that no more than a window of vectors has. The
-    more alike all vectors are, the wider the pair's angle is as seen from their mean. It is taken
-    to be 60 degrees at most: beyond that the table is one crowd rather than lone pairs.
+    A pass finds a pair whose keys share a prefix that no more than a window of vectors has.
     """
-    cosine = min(threshold, max(1 - (1 - threshold) / max(1 - mean_cosine, ROUNDING_MARGIN), 0.5))
-    prefix_bits = math.log2(max(vectors / window, 1))
-    missed = 1 - (1 - math.acos(cosine) / math.pi) ** prefix_bits
-    return math.ceil(math.log(1 - recall, missed)) if missed else 1
+    prefix_bits = math.log2(vectors / window) + SPARE_BITS if vectors > window else 0
+    return max(math.ceil(_passes_to_share(prefix_bits, math.acos(threshold), recall)), 1)
+
+
+def _passes_to_share(bits: ArrayLike, angle: ArrayLike, recall: float) -> np.ndarray:
+    """How many passes give a pair at this angle a common prefix with probability ``recall``."""
+    with np.errstate(divide="ignore", over="ignore"):
+        return math.log1p(-recall) / np.log1p(-((1 - angle / math.pi) ** bits))
+
+
+def _measured_needs(
+    units: np.ndarray,
+    keys: np.ndarray,
+    mean: np.ndarray,
+    threshold: float,
+    window: int,
+    recall: float,
+) -> np.ndarray:
+    """The passes that each of these sorted vectors needs, if all passes are like this one."""
+    differing = (keys[:-window] ^ keys[window:]).view(np.uint64)
+    shared = KEY_BITS - np.searchsorted(BIT_VALUES, differing, side="right")
+    # One bit more than is shared with the vectors a window away leaves only those within reach.
+    bits = np.zeros(len(keys), np.int64)
+    bits[:-window] = shared + 1
+    bits[window:] = np.maximum(bits[window:], shared + 1)
+
+    # Two bounds on the angle between a vector and any partner, as seen from the mean.
+    chord, radius = math.sqrt(2 - 2 * threshold), np.linalg.norm(units - mean, axis=1)
+    angle = np.full(len(keys), math.pi)
+    angle[radius > chord] = np.arcsin(chord / radius[radius > chord])
+    angle = np.minimum(angle, math.acos(threshold) + 2 * math.asin(min(np.linalg.norm(mean), 1)))
+    return np.where(bits > KEY_BITS, math.inf, _passes_to_share(bits, angle, recall))
+
+
+def _components(
+    vectors: Staged, threshold: float, window: int, recall: float, seed: int
+) -> DataFrame:
+    """Each linked ``node`` with its ``root``. Roots have no row."""
+    mean, found = _mean_direction(vectors), []
+    passes = range(passes_needed(vectors.row_count, threshold, window, recall))
+    while passes:
+        found += [
+            Staged(_window_links(vectors.rows, mean, some, threshold, window, recall, seed)).rows
+            for some in batched(passes, PASSES_PER_SHUFFLE)
+        ]
+        searched = union_all(found)
+        roots = connected_components(searched.where(F.isnotnull("root")).select("node", "root"))
+        short = searched.where(F.col("needs") > passes.stop)
+        short = short.groupBy("node").agg(F.max("needs").alias("needs"))
+        crowded = vectors.rows.select("node", "first_id", "embedding").join(short, "node")
+        crowded = crowded.join(roots, "node", "left")
+        vectors = Staged(crowded.withColumn("root", F.coalesce("root", "node")))
+        if vectors.row_count < 2:
+            return roots
+        passes = range(passes.stop, _cheapest_passes(vectors, passes.stop))
+    exact = _exact_links(vectors.rows, threshold, window)
+    return connected_components(roots.union(exact))
+
+
+def _cheapest_passes(crowded: Staged, done: int) -> int:
+    """The total of passes that costs least, if vectors that need more are compared exactly."""
+    level = F.ceil(F.least(F.log2("needs"), F.lit(KEY_BITS)))
+    needs = {2**power: count for power, count in crowded.rows.groupBy(level).count().collect()}
+    sizes = crowded.rows.groupBy("root").count()
+    costs = {done: (crowded.row_count**2 - sizes.agg(F.sum(F.pow("count", 2))).first()[0]) / 2}
+    for total in sorted(needs):
+        left = sum(count for passes, count in needs.items() if passes > total)
+        costs[total] = (total - done) * crowded.row_count * PASS_COST + left**2 / 2
+    return min(costs, key=costs.get)
 
 
 def _mean_direction(vectors: Staged) -> np.ndarray:
@@ -114,9 +182,18 @@ def _mean_direction(vectors: Staged) -> np.ndarray:
 
 
 def _window_links(
-    vectors: DataFrame, mean: np.ndarray, passes: tuple, threshold: float, window: int, seed: int
+    vectors: DataFrame,
+    mean: np.ndarray,
+    passes: tuple,
+    threshold: float,
+    window: int,
+    recall: float,
+    seed: int,
 ) -> DataFrame:
-    """Links that connect every verified pair at most ``window`` apart in one of these passes."""
+    """Links that connect every verified pair at most ``window`` apart in one of these passes.
+
+    A row without a ``root`` tells that its ``node`` ``needs`` more passes than it has had so far.
+    """
     block_size = window * WINDOWS_PER_BLOCK
 
     def sort_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +216,11 @@ def _window_links(
             cosines = units[start : start + window] @ units[start : start + 2 * window].T
             in_reach = np.tril(np.triu(cosines >= threshold, 1), window)
             pairs.append(np.argwhere(in_reach) + start)
-        return spanning_stars(*nodes[np.concatenate(pairs).T])
+        links = spanning_stars(*nodes[np.concatenate(pairs).T])
+        keys, centre = block["key"].to_numpy(), mean[: units.shape[1]]
+        needs = _measured_needs(units, keys, centre, threshold, window, recall)
+        short = pa.table({"node": nodes, "needs": needs}).filter(needs > passes[-1] + 1)
+        return pa.concat_tables([links, short], promote_options="default")
 
     keys = vectors.select("node", "first_id", F.size("embedding").alias("length"), "embedding")
     keys = keys.withColumn("first_id", F.col("first_id").cast("bigint")).mapInArrow(
@@ -151,8 +232,41 @@ def _window_links(
     reaches_back = (own > 0) & (F.col("position") % block_size < window)
     blocks = F.explode(F.sequence(own - reaches_back.cast("int"), own)).alias("block")
     placed = order.join(vectors.select("node", "embedding"), "node")
-    placed = placed.select("pass", "length", blocks, "position", "node", "embedding")
-    return placed.groupBy("pass", "length", "block").applyInArrow(compare, LINK_SCHEMA).distinct()
+    placed = placed.select("pass", "length", blocks, "position", "key", "node", "embedding")
+    schema = f"{LINK_SCHEMA}, needs double"
+    found = placed.groupBy("pass", "length", "block").applyInArrow(compare, schema)
+    return found.groupBy("node", "root").agg(F.max("needs").alias("needs"))
+
+
+def _exact_links(vectors: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Links that connect the ``root`` of each vector with those of all its partners among these.
+
+    Blocks follow the roots, and a tile that lies within one component is left out. The members of
+    a crowd that is connected already are therefore not compared with one another.
+    """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        units = _unit_matrix(tile["embedding"])
+        roots, blocks = tile["root"].to_numpy(), tile["block"].to_numpy()
+        left, right = np.flatnonzero(blocks == blocks.min()), blocks == blocks.max()
+        others, other_roots, links = units[right].T, roots[right], []
+        for some in np.split(left, range(window, len(left), window)):
+            linked = (units[some] @ others >= threshold) & (roots[some, None] != other_roots)
+            own, other = np.nonzero(linked)
+            links.append(spanning_stars(roots[some[own]], other_roots[other]))
+        return pa.concat_tables(links)
+
+    sized = vectors.select(F.size("embedding").alias("length"), "root", "node", "embedding")
+    block = quotient(F.col("position"), F.lit(window * WINDOWS_PER_TILE))
+    placed = numbered(sized, ["length"], ["root", "node"], "position").withColumn("block", block)
+    ends = Staged(placed.groupBy("length", "block").agg(F.min("root"), F.max("root"))).rows
+    lows = ends.toDF("length", "low", "first", "last").drop("last")
+    highs = ends.toDF("length", "high", "first", "last").drop("first")
+    tiles = lows.join(highs, "length").where("low <= high AND first != last")
+    sides = F.explode(F.array_distinct(F.array("low", "high"))).alias("block")
+    dealt = Lookup(tiles.select("length", "low", "high", sides)).join(placed, ["length", "block"])
+    dealt = dealt.repartition(shuffle_partitions(vectors.sparkSession), "length", "low", "high")
+    return dealt.groupBy("length", "low", "high").applyInArrow(compare, LINK_SCHEMA).distinct()
 
 
 def _with_link_counts(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:

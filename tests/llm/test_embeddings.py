@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from quayline.llm import plans
+from quayline.llm import embeddings, plans
 from quayline.llm.embeddings import near_duplicate_vectors, passes_needed
 from tests.llm.corpora import groups, in_any_order, tuples
 
@@ -49,6 +49,23 @@ def test_lone_pairs_at_the_threshold_reach_the_recall(frame, shared_direction):
     assert len(dropped) >= 0.95 * 500
 
 
+@pytest.mark.parametrize("topic_cosine, has_cheap_passes", [(0.8, False), (0.75, True)])
+def test_pairs_inside_a_dense_topic_match_all_pairs(
+    frame, monkeypatch, topic_cosine, has_cheap_passes
+):
+    if has_cheap_passes:
+        # As in a far larger table, further passes pay off before the rest is compared exactly.
+        monkeypatch.setattr(embeddings, "PASS_COST", 1, raising=False)
+    draw = np.random.default_rng(2)
+    centre, *vectors = draw.normal(size=(2401, 128))
+    topic = [turned(centre, math.sqrt(topic_cosine), draw) for _ in range(800)]
+    vectors += topic + [turned(vector, 0.905, draw) for vector in topic[:400]]
+    rows = frame([(at, vector.tolist()) for at, vector in enumerate(vectors)], SCHEMA)
+    found, expected = tuples(near_duplicate_vectors(rows, window=8)), all_pairs(np.array(vectors))
+    assert sum(not kept for *_, kept in found) == 400
+    assert found == expected
+
+
 def test_odd_vectors_link_with_nothing(frame):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, -0.0])]
