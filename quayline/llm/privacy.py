@@ -1,14 +1,15 @@
 """Removing personal data, and the terms that would give it away, with Spark functions only.
 
 Patterns find email and IP addresses and card and phone numbers. Each distinct value is a protected
-entity. Hiding it achieves little if the words around it point to it just as surely, so the corpus
-is asked what each term ``t`` tells about each entity ``e``:
+entity. Hiding it achieves little if other words of its text point to it just as surely, so the
+corpus is asked what each term ``t`` tells about each entity ``e``:
 
     disclosure = PMI(e; t) / IC(e) = log(p(e | t) / p(e)) / -log p(e)
 
-``p(e)`` is the share of all terms of the corpus that stand near ``e``, and ``p(e | t)`` that share
-among the occurrences of ``t``. Disclosure is 0 for an unrelated term and 1 for one that occurs
-nowhere else. A term over the limit is generalised, or removed if its generalisation is over it too.
+``p(e)`` is the share of all documents that hold ``e``, and ``p(e | t)`` that share among those that
+hold ``t``, however far from ``e`` and however often. Disclosure is 0 for an unrelated term and 1
+for one that occurs nowhere else; no term tells anything about an entity that is in every document.
+A term over the limit is generalised, or removed if its generalisation is over it too.
 """
 
 import re
@@ -20,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.frames import Lookup, Staged
-from quayline.functions.columns import any_of, evaluated_once, or_zero
+from quayline.functions.columns import any_of, evaluated_once
 from quayline.llm.corpus import keyed, row_key, spread
-from quayline.llm.expressions import excerpt, in_blocks, let, matches, replace_spans, running
+from quayline.llm.expressions import let, matches, replace_spans, running
 
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 TERM = f"{TERM_CHARACTER}++"
@@ -94,20 +95,19 @@ def initial(term: Column) -> Column:
 class PrivacyPolicy:
     """What is protected and how much a term may tell about it.
 
-    A term is near an entity within ``reach`` characters. It is revealing if its disclosure is
-    ``max_disclosure`` or more and it is near the entity in ``min_support`` different texts.
+    A term is revealing if its disclosure is ``max_disclosure`` or more and it occurs with the
+    entity in ``min_support`` different texts, anywhere in them.
     ``generalise`` maps a lower-case term to a broader one, or to null if there is none.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.95
-    min_support: int = 3
-    reach: int = 120
+    min_support: int = 2
     generalise: Callable[[Column], Column] = initial
 
     def __post_init__(self) -> None:
-        if not (0 < self.max_disclosure <= 1 and self.reach >= 0 and self.detectors):
-            raise ValueError("needs a disclosure in (0, 1], a reach of 0 or more and a detector")
+        if not (0 < self.max_disclosure <= 1 and self.detectors):
+            raise ValueError("needs a disclosure in (0, 1] and a detector")
 
 
 def find_personal_data(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFrame:
@@ -210,63 +210,71 @@ def _placed_terms(holders: DataFrame) -> DataFrame:
     return terms.select("key", F.lower("value").alias("term"), "start", "end")
 
 
+def _distinct_terms(texts: DataFrame, policy: PrivacyPolicy, *kept: str) -> DataFrame:
+    """Each ``term`` of a text once, and once each of their generalisations, as ``is_broader``."""
+
+    def with_broader(terms: Column) -> Column:
+        broader = F.transform(terms, lambda term: policy.generalise(term).cast("string"))
+        return F.array(terms, F.array_compact(F.array_distinct(broader)))
+
+    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), 0))
+    lists = let(F.array_distinct(F.transform(spellings, F.lower)), with_broader)
+    levels = texts.select(*kept, F.posexplode(lists))
+    is_broader = (F.col("pos") == 1).alias("is_broader")
+    return levels.select(*kept, is_broader, F.explode("col").alias("term"))
+
+
 def _revealing_terms(texts: DataFrame, holders: DataFrame, policy: PrivacyPolicy) -> Lookup:
     """Each ``term`` that discloses too much of some entity, with its ``replacement``."""
-    spellings = texts.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), 0)).alias("term"))
-    spellings = spellings.groupBy("term").count()
-    vocabulary = spellings.groupBy(F.lower("term").alias("term")).agg(F.sum("count").alias("total"))
-    broader = policy.generalise(F.col("term")).cast("string")
-    vocabulary = Staged(vocabulary.withColumn("broader", broader)).rows
-    corpus_size = vocabulary.agg(or_zero(F.sum("total"))).first()[0]
-
-    # The vocabulary grows with the corpus, so only what stands near an entity is looked up in it.
-    pairs = Staged(_co_occurrences(holders, policy)).rows
-    terms = Lookup(Lookup(pairs.select("term").distinct()).join(vocabulary, "term", "left_semi"))
-    entities = Lookup(pairs.groupBy("entity").agg(F.sum("near").alias("around")))
-    pairs = entities.join(terms.join(pairs, "term"), "entity")
-    prior, posterior = F.log(F.col("around") / corpus_size), F.log(F.col("near") / F.col("total"))
-    discloses = F.try_divide(posterior - prior, -prior) >= policy.max_disclosure
-
-    classes = vocabulary.groupBy("broader").agg(F.sum("total").alias("total"))
-    classes = Lookup(classes.join(terms.rows.select("broader").distinct(), "broader"))
-    class_pairs = pairs.groupBy("entity", "around", "broader").agg(F.sum("near").alias("near"))
-    safe = classes.join(class_pairs, "broader").groupBy("broader")
-    safe = Lookup(safe.agg((~F.bool_or(discloses)).alias("is_safe")))
-
-    revealing = pairs.where(discloses & (F.col("support") >= policy.min_support))
-    revealing = safe.join(revealing.select("term", "broader").distinct(), "broader", "left")
-    replacement = F.when(F.col("is_safe"), F.col("broader")).otherwise(REMOVED)
+    corpus_size, term_key = texts.count(), ["is_broader", "term"]
+
+    def discloses(with_both: Column) -> Column:
+        prior = F.log(F.col("with_entity") / corpus_size)
+        posterior = F.log(with_both / F.col("with_term"))
+        return F.try_divide(posterior - prior, -prior) >= policy.max_disclosure
+
+    entities = _recurring_entities(holders, policy)
+    hosts = entities.join(holders.select("key.text_hash", "text"), "text_hash", "left_semi")
+    present = Staged(_distinct_terms(hosts.distinct(), policy, "text_hash")).rows
+
+    # The vocabulary grows with the corpus, so only what recurs with entities is looked up in it.
+    support = F.count("*").alias("support")
+    is_supported = F.col("is_broader") | (F.col("support") >= policy.min_support)
+    wanted = Lookup(present.groupBy(term_key).agg(support).where(is_supported).select(term_key))
+    vocabulary = _distinct_terms(texts, policy).groupBy(term_key)
+    vocabulary = vocabulary.agg(F.count("*").alias("with_term"))
+    terms = Lookup(wanted.join(vocabulary, term_key))
+
+    # A pair need not be counted if it stays under the limit even when it meets as often as it can.
+    pairs = entities.join(Staged(terms.join(present, term_key)).rows, "text_hash")
+    pairs = pairs.where(discloses(F.least("with_entity", "with_term")))
+    pairs = pairs.groupBy("entity", "with_entity", *term_key, "with_term")
+    pairs = pairs.agg(F.sum("copies").alias("with_both"), support)
+    telling = pairs.where(discloses(F.col("with_both")) & is_supported)
+    telling = Staged(telling.select(term_key).distinct()).rows
+
+    unsafe = Lookup(telling.where("is_broader").toDF("is_unsafe", "broader"))
+    broader = policy.generalise(F.col("term")).cast("string").alias("broader")
+    revealing = telling.where("NOT is_broader").select("term", broader)
+    replacement = F.coalesce(F.when(F.isnull("is_unsafe"), F.col("broader")), F.lit(REMOVED))
+    revealing = unsafe.join(revealing, "broader", "left")
     return Lookup(revealing.select("term", replacement.alias("replacement")))
 
 
-def _co_occurrences(holders: DataFrame, policy: PrivacyPolicy) -> DataFrame:
-    """How often a ``term`` stands ``near`` an ``entity``, and its ``support`` in distinct texts.
+def _recurring_entities(holders: DataFrame, policy: PrivacyPolicy) -> Lookup:
+    """Each ``entity`` and ``text_hash``, the text's ``copies``, and the documents ``with_entity``.
 
-    Only the surroundings of a mention are paired with it, so the pairs grow with the mentions.
-    Entities in too few texts to support any term are left out first.
+    Entities in too few texts to support any term are left out. Those in exactly the same texts are
+    disclosed by the same terms, so one stands for all, and a long list does not multiply the pairs.
     """
-
-    def surroundings(blocks: Column, mention: Column) -> Column:
-        # One character more on each side shows whether a term at the edge is whole.
-        first = F.greatest(mention["start"] - policy.reach, F.lit(0))
-        passage = excerpt(blocks, first, mention["end"] + policy.reach + 2)
-        entity = mention["entity"].alias("entity")
-        return F.struct(entity, first.alias("first"), passage.alias("passage"))
-
-    spread_of = holders.select("key.text_hash", F.explode("mentions.entity").alias("entity"))
-    spread_of = spread_of.groupBy("entity").agg(F.count_distinct("text_hash").alias("texts"))
-    recurring = Lookup(spread_of.where(F.col("texts") >= policy.min_support).select("entity"))
-
-    passages = let(
-        in_blocks(F.concat(F.lit(" "), "text", F.lit(" "))),
-        lambda blocks: F.transform("mentions", lambda mention: surroundings(blocks, mention)),
-    )
-    near = recurring.join(holders.select("key", F.inline(passages)), "entity")
-    near = near.select("*", F.length("passage").alias("size"))
-    near = near.select("key", "entity", "first", "size", F.inline(matches(F.col("passage"), TERM)))
-    whole = near.where((F.col("start") > 0) & (F.col("end") < F.col("size")))
-    places = F.size(F.collect_set(F.col("first") + F.col("start"))).alias("places")
-    per_text = whole.groupBy("entity", F.lower("value").alias("term"), "key").agg(places)
-    return per_text.groupBy("entity", "term").agg(
-        F.sum("places").alias("near"), F.count_distinct("key.text_hash").alias("support")
+    held = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    places = holders.select("key.text_hash", held).groupBy("entity", "text_hash")
+    places = Staged(places.agg(F.count("*").alias("copies"))).rows
+    spread_of = places.groupBy("entity").agg(
+        F.count("*").alias("texts"),
+        F.sum("copies").alias("with_entity"),
+        F.bit_xor("text_hash").alias("texts_hash"),
     )
+    recurring = spread_of.where(F.col("texts") >= policy.min_support)
+    alike = recurring.groupBy("texts_hash", "with_entity").agg(F.min("entity").alias("entity"))
+    return Lookup(Lookup(alike.drop("texts_hash")).join(places, "entity"))

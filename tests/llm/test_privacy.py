@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayline.llm import plans
@@ -40,23 +42,19 @@ def plain_spans(text):
 
 
 def plain_revealing_terms(texts, policy):
-    total, near, support = Counter(), defaultdict(Counter), defaultdict(set)
+    with_term, with_entity, with_both, support = Counter(), Counter(), Counter(), defaultdict(set)
     for text in texts:
-        terms = list(re.finditer(r"[^\W_]+", text.lower()))
-        total.update(term[0] for term in terms)
-        places = {
-            (text[start:end], term.start(), term[0])
-            for _, start, end in plain_spans(text)
-            for term in terms
-            if start - policy.reach <= term.start() and term.end() <= end + policy.reach
-        }
-        for entity, _, term in places:
-            near[entity][term] += 1
-            support[entity, term].add(text)
+        terms = set(re.findall(r"[^\W_]+", text.lower()))
+        entities = {text[start:end] for _, start, end in plain_spans(text)}
+        with_term.update(terms)
+        with_entity.update(entities)
+        for pair in product(entities, terms):
+            with_both[pair] += 1
+            support[pair].add(text)
 
     def disclosure(entity, term):
-        prior = near[entity].total() / total.total()
-        return math.log(near[entity][term] / total[term] / prior) / -math.log(prior)
+        prior = with_entity[entity] / len(texts)
+        return math.log(with_both[entity, term] / with_term[term] / prior) / -math.log(prior)
 
     supported = (pair for pair, found in support.items() if len(found) >= policy.min_support)
     return {pair[1] for pair in supported if disclosure(*pair) >= policy.max_disclosure}
@@ -107,7 +105,7 @@ def test_long_runs_and_many_mentions_are_read_whole(corpus):
 
 def test_revealing_terms_match_plain_counting(corpus):
     texts = [*letters(6), *(f"{prose(n, 30)} 10.1.2.3 {prose(0, 30)}" for n in (1, 2, 3, 3))]
-    policy = PrivacyPolicy(max_disclosure=0.7, min_support=2, reach=40)
+    policy = PrivacyPolicy(max_disclosure=0.7, min_support=2)
     revealing = plain_revealing_terms(texts, policy)
 
     def expected(text):
@@ -129,6 +127,18 @@ def test_a_term_is_generalised_unless_that_reveals_as_much(corpus):
     assert found == {n: re.sub(r"Dun.*?\.org", "d*: [EMAIL]", t) for n, t in enumerate(hidden)}
 
 
+@pytest.mark.parametrize("count, closing", [(3, "Quillfeather"), (2, "")])
+def test_a_name_far_from_the_address_is_hidden(corpus, count, closing):
+    signed = "Quillfeather, {} Quillfeather {} {} zq@example.org"
+    texts = [signed.format(prose(n, 200), prose(50 + n, 200), closing) for n in range(count)]
+    # The letters' other words also occur without the address, so only the name points to it.
+    unsigned = [f"{prose(n, 200)} {prose(50 + n, 200)}" for n in range(count)]
+    rows = [*enumerate(texts + unsigned + letters(0)), *[(0, texts[0])] * 3]
+    hidden = {n: text.replace("Quillfeather", "[REMOVED]") for n, text in rows}
+    found = sanitised(corpus(rows))
+    assert found == {n: text.replace("zq@example.org", "[EMAIL]") for n, text in hidden.items()}
+
+
 def test_copies_of_one_text_reveal_nothing(corpus):
     texts = letters(1) + letters(1)[:1] * 20
     kinds = find_personal_data(corpus(list(enumerate(texts)))).select(F.explode("spans.kind"))
