@@ -65,8 +65,9 @@ PUBLIC_LABEL = re.compile(
     re.VERBOSE | re.IGNORECASE,
 )
 LABEL_CHARS = 48
-# One part of a name or path: a word in one case or in camel case, a number, or both.
-NAME_PART = re.compile(r"(?:[A-Z]++|[a-z]*+(?:[A-Z][a-z]{2,}+)*+)[0-9]*+")
+# One part of a name or path: a word in one case or in camel case, a number, or both. A run of more
+# than 15 letters may as well be a key, so its tokens decide.
+NAME_PART = re.compile(r"(?:[A-Z]{1,15}+|[a-z]{0,15}+(?:[A-Z][a-z]{2,14}+)*+)[0-9]*+")
 
 
 class SecretScanner:
@@ -80,7 +81,7 @@ class SecretScanner:
     def __init__(
         self,
         ranks_path: str,
-        min_length: int = 20,
+        min_length: int = 16,
         min_chars_per_token: float = 1.9,
         split_pattern: str = SPLIT_PATTERN,
         public: Iterable[str] = (),

@@ -63,6 +63,20 @@ def test_random_strings_are_found(scanner, alphabet):
     assert random_share(scanner, keys) >= 0.95
 
 
+@pytest.mark.parametrize(
+    "alphabet, length",
+    [
+        (string.ascii_lowercase, 32),
+        (string.ascii_uppercase, 32),
+        (string.ascii_letters + string.digits, 16),
+    ],
+)
+def test_short_keys_and_keys_in_one_case_are_found(scanner, alphabet, length):
+    draw = random.Random(0)
+    keys = ["".join(draw.choices(alphabet, k=length)) for _ in range(1000)]
+    assert random_share(scanner, keys) >= 0.95
+
+
 def test_digests_ids_and_names_are_not_random(scanner):
     digest = sha256(b"made up").hexdigest()
     harmless = [
