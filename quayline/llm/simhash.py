SimHash near-dedup (op2): shuffle fingerprints, not variants

Symptom: Finding near-duplicate documents shuffled 1156 MB for 0.51 GB of input, 2.27 times what it read.
Evidence: 1144 MB of that were 147 million variant rows, about 625 per distinct fingerprint, and joining them took 50 of 92 JVM CPU seconds.
Fix: Variants are grouped into cells by bit parities, with more cells as the corpus grows. A fingerprint is sent once to each cell it reaches and emits the same variants there, so the same pairs collide.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 546 -> 359 s, shuffle 2.00 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 107 -> 72 MB; at 6 GB of input CPU 2630 -> 1426 s, shuffle 19.68 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.29 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 269 -> 134 MB; with hot keys, at 0.6 GB of input CPU 477 -> 285 s, shuffle 1.59 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 106 -> 72 MB.

@@ -2,17 +2,22 @@
 
 Two fingerprints within ``r`` bits of each other share a variant that is about ``r / 2`` bits from
 both. Every distinct fingerprint therefore emits its variants within half the radius, and those
-that collide in the shuffle are linked. The search is exact. It has no hot keys either, because
-only a bounded number of distinct fingerprints lie that close to any one variant.
+that collide are linked. The search is exact.
+
+The variants are never shuffled. Each lies in a cell, named by the parities of a few groups of its
+bits, and the hundreds of variants of a fingerprint share a few cells. The fingerprint is sent once
+to each of those and emits its variants there. Any one differing bit changes the cell, so even a
+crowd of near copies is spread over many.
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -22,9 +27,14 @@ from quayline.llm.components import connected_components
 from quayline.llm.corpus import keyed, row_key, spread, use_small_batches
 
 BITS = 64
+HALVES = range(BITS // 2), range(BITS // 2, BITS)
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 65_535
 VARIANTS_PER_TASK = 16_000_000
+VARIANTS_PER_CELL = 1_000_000
+MIN_PARITY_GROUPS = 8
+
+MasksByStep = dict[int, list[int]]
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -79,27 +89,32 @@ def close_fingerprints(distinct: Staged, max_distance: int) -> DataFrame:
     if max_distance < 0:
         raise ValueError("max_distance must not be negative")
     half, is_odd = divmod(max_distance, 2)
-    halves = range(BITS // 2), range(BITS // 2, BITS)
     ball = [mask for flips in range(half + 1) for mask in _masks(range(BITS), flips)]
-    rim = [mask for bits in halves for mask in _masks(bits, half + 1)] if is_odd else []
+    rim = [mask for bits in HALVES for mask in _masks(bits, half + 1)] if is_odd else []
 
-    needed = distinct.row_count * (len(ball) + len(rim) // 2) // VARIANTS_PER_TASK + 1
-    tasks = max(needed, shuffle_partitions(distinct.rows.sparkSession))
-    own = F.col("fingerprint")
-    prints = distinct.rows.select(own).repartition(tasks, own)
-    variant = own.bitwiseXOR(F.get(constant(ball + rim, "array<bigint>"), F.col("mask")))
+    variants = distinct.row_count * (len(ball) + len(rim) // 2)
+    tasks = max(variants // VARIANTS_PER_TASK + 1, shuffle_partitions(distinct.rows.sparkSession))
+    groups = _parity_groups(variants)
+    ball_steps, rim_steps = _by_step(ball, groups), _by_step(rim, groups)
 
-    def variants(count: Column) -> DataFrame:
-        # In the shuffle a variant is its fingerprint and the small number of its mask.
-        numbered = prints.select(own, F.explode(F.sequence(F.lit(0), count - 1)).alias("mask"))
-        return numbered.repartition(tasks, variant).select(own, variant.alias("variant"))
-
-    inside = variants(F.lit(len(ball)))
-    emitted = variants(len(ball) + (1 - F.bit_count(own) % 2) * len(rim))
-    hubs = inside.groupBy("variant").agg(F.min(own).alias("hub"))
-    collisions = emitted.join(hubs.hint("shuffle_hash"), "variant").where(own != F.col("hub"))
-    pairs = collisions.select(own, "hub").distinct()
-    return pairs.where(F.bit_count(own.bitwiseXOR(F.col("hub"))) <= max_distance)
+    own = F.col("fingerprint")
+    home = sum(F.bit_count(own.bitwiseAND(group)) % 2 * 2**at for at, group in enumerate(groups))
+    is_even = F.bit_count(own) % 2 == 0
+    steps = F.when(is_even, constant(list(ball_steps | rim_steps), "array<bigint>"))
+    steps = steps.otherwise(constant(list(ball_steps), "array<bigint>"))
+    collisions = (
+        distinct.rows.select(own)
+        .repartition(tasks, own)
+        .select(own, F.explode(steps).alias("step"))
+        .select(own, home.bitwiseXOR(F.col("step")).alias("cell"))
+        .repartition(tasks, "cell")
+        .withColumns({"step": home.bitwiseXOR(F.col("cell")), "is_even": is_even})
+        .groupBy("cell")
+        .applyInArrow(
+            lambda cell: _collisions(cell, ball_steps, rim_steps), "fingerprint bigint, hub bigint"
+        )
+    )
+    return collisions.distinct().where(F.bit_count(own.bitwiseXOR(F.col("hub"))) <= max_distance)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -150,7 +165,58 @@ def _leaders(prints: DataFrame, max_distance: int) -> Lookup:
     return Lookup(leaders.join(members, "root").select("fingerprint", "leader"))
 
 
+def _collisions(cell: pa.Table, ball: MasksByStep, rim: MasksByStep) -> pa.Table:
+    """Each ``fingerprint`` with the ``hub`` of each of its variants in this cell, unless itself."""
+    prints, steps, is_even = (cell[name].to_numpy() for name in ("fingerprint", "step", "is_even"))
+
+    def emit(masks: MasksByStep, emits: np.ndarray | bool = True) -> Iterator[tuple]:
+        for step, some in masks.items():
+            owners = prints[emits & (steps == step)]
+            yield np.repeat(owners, len(some)), np.bitwise_xor.outer(owners, some).ravel()
+
+    owners, inside = map(np.concatenate, zip(*emit(ball)))
+    if not len(inside):
+        return pa.table({"fingerprint": owners, "hub": owners})
+    inside, places = np.unique(inside, return_inverse=True)
+    hubs = np.full(len(inside), owners.max())
+    np.minimum.at(hubs, places, owners)
+
+    def paired(owners: np.ndarray, places: np.ndarray) -> pa.Table:
+        is_other = owners != hubs[places]
+        return pa.table({"fingerprint": owners[is_other], "hub": hubs[places[is_other]]})
+
+    pairs = [paired(owners, places)]
+    for owners, variants in emit(rim, is_even):
+        places = np.searchsorted(inside[:-1], variants)
+        collides = inside[places] == variants
+        pairs.append(paired(owners[collides], places[collides]))
+    return pa.concat_tables(pairs).combine_chunks()
+
+
+def _parity_groups(variants: int) -> list[int]:
+    """Masks that share out all bits, enough of them to keep the cells of so many variants small.
+
+    No group spans both halves of the word, so the further variants reach as few cells as possible.
+    """
+    count = max((variants // VARIANTS_PER_CELL).bit_length(), MIN_PARITY_GROUPS)
+    shares = zip(HALVES, (count // 2, count - count // 2))
+    return [_mask(bits[first::share]) for bits, share in shares for first in range(share)]
+
+
+def _by_step(masks: list[int], groups: list[int]) -> MasksByStep:
+    """The masks by their step: the parities that they flip, and so the cell that they lead to."""
+    by_step = defaultdict(list)
+    for mask in masks:
+        flips = (((mask & group) % 2**BITS).bit_count() for group in groups)
+        by_step[sum(count % 2 * 2**at for at, count in enumerate(flips))].append(mask)
+    return dict(by_step)
+
+
 def _masks(bits: Iterable[int], flips: int) -> list[int]:
-    """Every choice of ``flips`` of these bits, as signed 64-bit numbers."""
-    masks = [sum(1 << bit for bit in chosen) for chosen in combinations(bits, flips)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    """Every choice of ``flips`` of these bits."""
+    return [_mask(chosen) for chosen in combinations(bits, flips)]
+
+
+def _mask(bits: Iterable[int]) -> int:
+    """The signed 64-bit number in which these bits are set."""
+    return np.uint64(sum(1 << bit for bit in bits)).view(np.int64).item()

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quayline.frames import Staged
-from quayline.llm import plans
+from quayline.llm import plans, simhash
 from quayline.llm.simhash import (
     close_fingerprints,
     drop_near_duplicates,
@@ -15,6 +16,7 @@ from quayline.llm.simhash import (
     near_duplicates,
 )
 from tests.llm.corpora import ODD_ROWS, groups, in_any_order, prose, tuples
+from tests.support import shuffled_rows
 
 
 def plain_fingerprint(text):
@@ -72,6 +74,37 @@ def test_balls_meet_exactly_within_the_radius(frame, radius):
     assert groups(prints, pairs) == groups(prints, close)
 
 
+@pytest.mark.parametrize("variants_per_cell, most_copies", [(1_000_000, 20), (500, 30)])
+def test_fingerprints_are_shuffled_instead_of_their_variants(
+    frame, monkeypatch, variants_per_cell, most_copies
+):
+    # With few variants to a cell, there are as many cells as in a far larger corpus.
+    monkeypatch.setattr(simhash, "VARIANTS_PER_CELL", variants_per_cell, raising=False)
+    draw = random.Random(0)
+    lone = [draw.getrandbits(64) for _ in range(1000)]
+    close = [(p, p ^ sum(1 << bit for bit in draw.sample(range(64), 3))) for p in lone[:200]]
+    prints = [(p - 2**63,) for p in (*lone, *(partner for _, partner in close))]
+    pairs = close_fingerprints(Staged(frame(prints, "fingerprint bigint")), 3)
+    assert len(prints) < sum(shuffled_rows(pairs)) < most_copies * len(prints)
+    assert {frozenset(p + 2**63 for p in pair) for pair in pairs.collect()} == {
+        frozenset(pair) for pair in close
+    }
+
+
+def test_a_crowd_of_near_copies_is_spread_over_the_cells():
+    draw, parity_groups = random.Random(0), simhash._parity_groups(10**10)
+    centre, unsteady = draw.getrandbits(64), draw.sample(range(64), 24)
+    crowd = {centre ^ sum(1 << bit for bit in draw.sample(unsteady, 5)) for _ in range(20_000)}
+    cells = Counter(tuple((p & group).bit_count() % 2 for group in parity_groups) for p in crowd)
+    assert max(cells.values()) < 0.02 * len(crowd)
+
+
+def test_null_texts_and_rows_that_come_twice_match_all_pairs(corpus):
+    rows = [*ODD_ROWS[:9], (None, None), *((n, prose(1, 3000)[15 * n :]) for n in range(8))] * 2
+    found = [(i, p % 2**64, c) for i, p, c in near_duplicates(corpus(rows)).collect()]
+    assert in_any_order(found) == in_any_order(all_pairs_components(rows))
+
+
 def test_exactly_one_row_of_each_group_stays(corpus):
     long = prose(1, 3000)
     copies = [(20 + n, long + " extra" * (n % 3)) for n in range(60)] + [(None, long)]

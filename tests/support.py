@@ -86,3 +86,19 @@ def failing_at(source: DataFrame, key: int) -> DataFrame:
 def plan_of(result: DataFrame) -> str:
     utilities = result.sparkSession._jvm.PythonSQLUtils
     return utilities.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Run a query, and tell how many rows each of its shuffles wrote."""
+
+    def below(node) -> list[int]:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children, metrics = node.children(), node.metrics()
+        counts = [count for at in range(children.size()) for count in below(children.apply(at))]
+        if node.nodeName() == "Exchange":
+            counts.append(metrics.apply("shuffleRecordsWritten").value())
+        return counts
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
