@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from quayline.functions import json_text
 from quayline.functions.extended_json import tagged_date
 from quayline.jobs.documents import read_typed_documents
-from quayline.operators.documents import readable, tagged_values
+from quayline.operators.documents import readable, schema_profile, tagged_values
 from quayline.operators.json_tree import TreeWalk
 from quayline.sources.documents import TypedCollection
 from quayline.sources.json_files import read_json_documents
-from tests.support import rows
+from tests.support import rows, shuffled_rows
 
 FLAT = ["{}", ' {"a" : null}\n', '{"b":"\\u00e9\\"","a":""}', json.dumps({"a": '"\\' * 50_000})]
 NESTED = ['{"a":1}', '{"a":true}', '{"a":{"b":"c"}}', '{"a":["b"]}']
@@ -37,6 +37,9 @@ UNREADABLE = [
     '{"a":[{"b":1,"b":2}]}',
 ]
 
+FETCH_SCHEMA = "id string, fetched_at timestamp_ntz, text string"
+MONDAY, TUESDAY = datetime(2024, 1, 1), datetime(2024, 1, 2)
+
 TYPED_SCHEMA = (
     "id string, at timestamp_ntz, price decimal(20,8), blob binary, "
     "parts array<struct<weight:double>>, prices map<string,decimal(3,1)>"
@@ -161,6 +164,49 @@ def test_a_walk_finds_every_value_at_any_depth(frame, documents):
     assert sorted(found) == sorted(node for key, value in members for node in walked(value, key))
 
 
+def test_a_profile_shuffles_each_fetch_once_and_not_its_values(frame):
+    text = json.dumps({f"field_{n}": n for n in range(10)})
+    fetches = frame([(str(n), MONDAY, text) for n in range(2000)], FETCH_SCHEMA)
+    profile = schema_profile(fetches, "id", "text")
+    assert 2000 <= sum(shuffled_rows(profile)) < 2500
+    assert rows(profile) == [(f"field_{n}", "number", 2000, 2000, MONDAY) for n in range(10)]
+
+
+@pytest.mark.parametrize("copies", [1, 2, 1000])
+def test_a_profile_counts_odd_fetches_once(frame, copies):
+    # Made up for the test, with one text that is cut off on purpose.
+    fetches = [
+        ("a", MONDAY, '{"n": [1, 2]}'),
+        ("a", MONDAY, '{"n": [1,2]}'),
+        ("a", TUESDAY, '{"n": [1, 2]}'),
+        ("a", MONDAY, None),
+        ("b", None, '{"n": [3], "x.y": null, "x": {"y": null}}'),
+        ("c", MONDAY, '{"n": '),
+        ("d", MONDAY, "{}"),
+        (None, TUESDAY, '{"n": [4], "z": true}'),
+    ]
+    assert rows(schema_profile(frame(fetches * copies, FETCH_SCHEMA), "id", "text")) == [
+        ("n", "array", 5, 2, MONDAY),
+        ("n[]", "number", 8, 2, MONDAY),
+        ("x", "object", 1, 1, None),
+        ("x.y", "null", 2, 1, None),
+        ("z", "boolean", 1, 0, TUESDAY),
+    ]
+
+
+@pytest.mark.parametrize("hot_id, documents", [("hot", 101), (None, 100)])
+def test_a_profile_does_not_send_a_hot_document_to_one_task(frame, hot_id, documents):
+    fetches = [(str(n), TUESDAY, '{"n": 1}') for n in range(100)]
+    fetches += [(hot_id, MONDAY, json.dumps({"n": n % 3})) for n in range(3000)]
+    profile = schema_profile(frame(fetches, FETCH_SCHEMA).coalesce(4), "id", "text")
+    assert max(shuffled_rows(profile)) < 200
+    assert rows(profile) == [("n", "number", 103, documents, MONDAY)]
+
+
+def test_no_fetches_give_an_empty_profile(frame):
+    assert schema_profile(frame([], FETCH_SCHEMA), "id", "text").isEmpty()
+
+
 def test_document_files_are_read_in_any_layout_and_nothing_is_dropped(spark, tmp_path):
     # Some of the texts are damaged on purpose.
     contents = {
