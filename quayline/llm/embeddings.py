Embedding near-dedup (op3): compare windows in thin strips

Symptom: Finding near-duplicate vectors took 668 Python CPU seconds a GB.
Evidence: The stage that compares windows was the dearest, with 16 task seconds of which 5 were JVM. It computed two windows of cosines per vector, then masked and searched whole matrices for a few hits.
Fix: Thin strips cover the band of pairs within reach, and only the hits are tested for their distance. The same pairs are compared, still in double precision.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 462 -> 422 s, shuffle 0.87 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 143 -> 75 MB; at 6 GB of input CPU 1942 -> 1047 s, shuffle 19.63 -> 17.22 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.96 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 203 -> 109 MB; with hot keys, at 0.6 GB of input CPU 350 -> 261 s, shuffle 0.68 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 105 -> 71 MB.

@@ -36,6 +36,7 @@ KEY_BITS = 64
 BIT_VALUES = np.uint64(1) << np.arange(KEY_BITS, dtype=np.uint64)
 WINDOWS_PER_BLOCK = 8
 WINDOWS_PER_TILE = 32
+STRIP_ROWS = 48
 PASSES_PER_SHUFFLE = 32
 # Even without dense topics, some prefixes are several times as common as the average one.
 SPARE_BITS = 2
@@ -209,16 +210,11 @@ def _window_links(
                     yield labels.append_column("pass", numbers).append_column("key", pa.array(keys))
 
     def compare(block: pa.Table) -> pa.Table:
-        block = block.sort_by("position")
-        units, nodes = _unit_matrix(block["embedding"]), block["node"].to_numpy()
-        pairs = []
-        for start in range(0, min(len(units), block_size), window):
-            cosines = units[start : start + window] @ units[start : start + 2 * window].T
-            in_reach = np.tril(np.triu(cosines >= threshold, 1), window)
-            pairs.append(np.argwhere(in_reach) + start)
-        links = spanning_stars(*nodes[np.concatenate(pairs).T])
-        keys, centre = block["key"].to_numpy(), mean[: units.shape[1]]
-        needs = _measured_needs(units, keys, centre, threshold, window, recall)
+        in_order = np.argsort(block["position"].to_numpy())
+        units = _unit_matrix(block["embedding"])[in_order]
+        nodes, keys = (block[name].to_numpy()[in_order] for name in ("node", "key"))
+        links = spanning_stars(*nodes[_close_pairs(units, block_size, threshold, window)])
+        needs = _measured_needs(units, keys, mean[: units.shape[1]], threshold, window, recall)
         short = pa.table({"node": nodes, "needs": needs}).filter(needs > passes[-1] + 1)
         return pa.concat_tables([links, short], promote_options="default")
 
@@ -238,6 +234,25 @@ def _window_links(
     return found.groupBy("node", "root").agg(F.max("needs").alias("needs"))
 
 
+def _close_pairs(units: np.ndarray, rows: int, threshold: float, window: int) -> np.ndarray:
+    """The places of each of the first ``rows`` vectors and of its partners in the next window.
+
+    Those pairs are a band of the matrix of cosines, and thin strips cover it with little waste.
+    """
+    pairs, rows = [], min(rows, len(units))
+    for start in range(0, rows, STRIP_ROWS):
+        stop = min(start + STRIP_ROWS, rows)
+        own, other = _places(units[start:stop] @ units[start : stop + window].T >= threshold)
+        in_reach = (own < other) & (other <= own + window)
+        pairs.append(np.stack([own[in_reach], other[in_reach]]) + start)
+    return np.hstack(pairs)
+
+
+def _places(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``np.nonzero`` gives, which is several times as slow for a matrix as for a vector."""
+    return np.divmod(np.flatnonzero(matrix), matrix.shape[1])
+
+
 def _exact_links(vectors: DataFrame, threshold: float, window: int) -> DataFrame:
     """Links that connect the ``root`` of each vector with those of all its partners among these.
 
@@ -252,7 +267,7 @@ def _exact_links(vectors: DataFrame, threshold: float, window: int) -> DataFrame
         others, other_roots, links = units[right].T, roots[right], []
         for some in np.split(left, range(window, len(left), window)):
             linked = (units[some] @ others >= threshold) & (roots[some, None] != other_roots)
-            own, other = np.nonzero(linked)
+            own, other = _places(linked)
             links.append(spanning_stars(roots[some[own]], other_roots[other]))
         return pa.concat_tables(links)
 
@@ -344,4 +359,5 @@ def _unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """``_unit`` for vectors of one length, as the rows of a matrix."""
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix

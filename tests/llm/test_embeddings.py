@@ -66,6 +66,26 @@ def test_pairs_inside_a_dense_topic_match_all_pairs(
     assert found == expected
 
 
+@pytest.mark.parametrize("size, rows, window", [(1, 8, 1), (9, 8, 1), (70, 64, 8), (300, 512, 64)])
+def test_a_block_gives_all_close_pairs_within_a_window(size, rows, window):
+    angles = np.random.default_rng(3).uniform(0, 2, size)
+    units = np.column_stack([np.cos(angles), np.sin(angles)])
+    expected = np.argwhere(np.tril(np.triu(units @ units.T >= 0.9, 1), window)[:rows])
+    assert embeddings._close_pairs(units, rows, 0.9, window).T.tolist() == expected.tolist()
+
+
+def test_a_block_computes_few_cosines_beyond_its_windows():
+    cosines = []
+
+    class Counting(np.ndarray):
+        def __matmul__(self, other):
+            cosines.append(len(self) * other.shape[1])
+            return np.asarray(self) @ np.asarray(other)
+
+    embeddings._close_pairs(np.eye(2304, 16).view(Counting), 2048, 0.9, 256)
+    assert 2048 * 256 <= sum(cosines) < 1.25 * 2048 * 256
+
+
 def test_odd_vectors_link_with_nothing(frame):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, -0.0])]
