Embedding near-dedup (op3): search vectors where they are sorted

Symptom: Finding near-duplicate vectors took 1375 JVM CPU seconds a GB, three times the Python time that does the arithmetic.
Evidence: All 1.4 million keys of the passes were staged, sorted, staged again, joined back to their vectors and sorted once more. The query read 6.4 million rows for 51,282 vectors.
Fix: Vectors are sorted once with their keys and compared in the batches they arrive in. Only the first and last window of a batch are numbered and joined, so the same pairs are compared.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 462 -> 422 s, shuffle 0.87 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 143 -> 75 MB; at 6 GB of input CPU 1942 -> 1047 s, shuffle 19.63 -> 17.22 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.96 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 203 -> 109 MB; with hot keys, at 0.6 GB of input CPU 350 -> 261 s, shuffle 0.68 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 105 -> 71 MB.

@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayline.frames import Lookup, Staged, numbered, shuffle_partitions, union_all
 from quayline.functions.columns import or_zero, quotient
@@ -44,6 +45,12 @@ SPARE_BITS = 2
 PASS_COST = 4096
 ROUNDING_MARGIN = 1e-9
 
+# A link (``root``), a lack of passes (``needs``), or a vector at an end of its ``stretch``.
+_SEARCHED = pa.schema(
+    dict.fromkeys(["node", "root", "series", "stretch", "place", "key"], pa.int64())
+    | {"needs": pa.float64()}
+)
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -194,46 +201,92 @@ def _window_links(
     """Links that connect every verified pair at most ``window`` apart in one of these passes.
 
     A row without a ``root`` tells that its ``node`` ``needs`` more passes than it has had so far.
+
+    A series is one pass over the vectors of one length. It is sorted once, and each stretch of it
+    that arrives in one batch is searched on the spot. Only the first and last window of a stretch
+    can reach into another, so only those are numbered and brought together again.
     """
     block_size = window * WINDOWS_PER_BLOCK
 
     def sort_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for length in pc.unique(batch["length"]).to_pylist():
-                alike = batch.filter(pc.equal(batch["length"], length))
-                centred = _unit_matrix(alike["embedding"]) - mean[:length]
-                labels = alike.drop_columns("embedding")
-                for number in passes:
-                    planes = np.random.default_rng([seed, number]).normal(size=(length, KEY_BITS))
-                    keys = np.packbits(centred @ planes > 0).view(">i8").astype(np.int64)
-                    numbers = pa.array(np.full(len(keys), number, np.int32))
-                    yield labels.append_column("pass", numbers).append_column("key", pa.array(keys))
-
-    def compare(block: pa.Table) -> pa.Table:
-        in_order = np.argsort(block["position"].to_numpy())
-        units = _unit_matrix(block["embedding"])[in_order]
-        nodes, keys = (block[name].to_numpy()[in_order] for name in ("node", "key"))
-        links = spanning_stars(*nodes[_close_pairs(units, block_size, threshold, window)])
+        for alike in _split_by(batches, "length"):
+            length = alike["length"][0].as_py()
+            centred = _unit_matrix(alike["embedding"]) - mean[:length]
+            keys = np.empty((len(alike), len(passes)), np.int64)
+            for at, number in enumerate(passes):
+                planes = np.random.default_rng([seed, number]).normal(size=(length, KEY_BITS))
+                keys[:, at] = np.packbits(centred @ planes > 0).view(">i8")
+            yield alike.append_column("keys", pa.array(list(keys)))
+
+    def compare(block: pa.RecordBatch | pa.Table, apart_in: str) -> pa.Table:
+        units = _unit_matrix(block["embedding"])
+        nodes, keys, sides = (block[name].to_numpy() for name in ("node", "key", apart_in))
+        own, other = _close_pairs(units, block_size, threshold, window)
+        apart = sides[own] != sides[other]
+        links = spanning_stars(nodes[own[apart]], nodes[other[apart]])
         needs = _measured_needs(units, keys, mean[: units.shape[1]], threshold, window, recall)
         short = pa.table({"node": nodes, "needs": needs}).filter(needs > passes[-1] + 1)
         return pa.concat_tables([links, short], promote_options="default")
 
-    keys = vectors.select("node", "first_id", F.size("embedding").alias("length"), "embedding")
-    keys = keys.withColumn("first_id", F.col("first_id").cast("bigint")).mapInArrow(
-        sort_keys, "node bigint, first_id bigint, length int, pass int, key bigint"
-    )
-    order = numbered(Staged(keys).rows, ["pass", "length"], ["key", "first_id"], "position")
+    def inside_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _split_by(batches, "series"):
+            found = [_SEARCHED.empty_table(), _ends(stretch, window)]
+            for start in range(0, len(stretch), block_size):
+                found.append(compare(stretch.slice(start, block_size + window), apart_in="node"))
+            yield from pa.concat_tables(found, promote_options="permissive").to_batches()
+
+    def between_stretches(block: pa.Table) -> pa.Table:
+        return compare(block.sort_by("position"), apart_in="stretch")
+
+    keyed = vectors.select("node", "first_id", F.size("embedding").alias("length"), "embedding")
+    keyed = keyed.withColumn("first_id", F.col("first_id").cast("bigint"))
+    keyed = keyed.mapInArrow(sort_keys, f"{keyed.schema.toDDL()}, keys array<bigint>")
+    inside = _sorted_series(keyed).mapInArrow(inside_stretches, from_arrow_schema(_SEARCHED))
+    inside = Staged(inside).rows
+
+    ends = inside.where(F.isnotnull("stretch")).drop("root", "needs")
+    order = numbered(ends, ["series"], ["place"], "position")
     own = quotient(F.col("position"), F.lit(block_size))
     # The first window of a block is also the end of the block before it.
     reaches_back = (own > 0) & (F.col("position") % block_size < window)
     blocks = F.explode(F.sequence(own - reaches_back.cast("int"), own)).alias("block")
     placed = order.join(vectors.select("node", "embedding"), "node")
-    placed = placed.select("pass", "length", blocks, "position", "key", "node", "embedding")
+    placed = placed.select("series", blocks, "position", "stretch", "key", "node", "embedding")
     schema = f"{LINK_SCHEMA}, needs double"
-    found = placed.groupBy("pass", "length", "block").applyInArrow(compare, schema)
+    between = placed.groupBy("series", "block").applyInArrow(between_stretches, schema)
+    found = inside.where(F.isnull("stretch")).select(between.columns).union(between)
     return found.groupBy("node", "root").agg(F.max("needs").alias("needs"))
 
 
+def _sorted_series(keyed: DataFrame) -> DataFrame:
+    """Each vector once for each of its ``keys``, with a ``place`` that grows along its series."""
+    rows = keyed.select("*", F.posexplode("keys").alias("pass", "key"))
+    series = (F.col("length").cast("bigint") * PASSES_PER_SHUFFLE + F.col("pass")).alias("series")
+    # Spark sorts fast only while its first column decides. This one grows with series and key.
+    lead = F.col("series") + F.col("key") / 2.0 ** (KEY_BITS + 1)
+    return (
+        rows.select(series, "key", "first_id", "node", "embedding")
+        .repartitionByRange("series", "key", "first_id")
+        .sortWithinPartitions(lead, "key", "first_id")
+        .withColumn("place", F.monotonically_increasing_id())
+        .drop("first_id")
+    )
+
+
+def _split_by(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch that have the same value in this column, in their order."""
+    for batch in batches:
+        for value in pc.unique(batch[column]):
+            yield batch.filter(pc.equal(batch[column], value))
+
+
+def _ends(stretch: pa.RecordBatch, window: int) -> pa.Table:
+    """The first and last window, without vectors. The first place names their ``stretch``."""
+    at = np.arange(len(stretch))
+    ends = pa.table(stretch.drop_columns("embedding")).filter(np.minimum(at, at[::-1]) < window)
+    return ends.append_column("stretch", pa.repeat(ends["place"][0], len(ends)))
+
+
 def _close_pairs(units: np.ndarray, rows: int, threshold: float, window: int) -> np.ndarray:
     """The places of each of the first ``rows`` vectors and of its partners in the next window.
 

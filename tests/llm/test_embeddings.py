@@ -1,13 +1,17 @@
 import math
+from itertools import product
 
 import numpy as np
 import pytest
 
+from quayline.frames import literal_rows
 from quayline.llm import embeddings, plans
 from quayline.llm.embeddings import near_duplicate_vectors, passes_needed
 from tests.llm.corpora import groups, in_any_order, tuples
+from tests.support import shuffled_rows
 
 SCHEMA = "vec_id bigint, embedding array<double>"
+NODE_SCHEMA = "node bigint, first_id bigint, embedding array<double>"
 
 
 def all_pairs(matrix):
@@ -24,6 +28,18 @@ def turned(vector, cosine, draw):
     return cosine * unit + math.sqrt(1 - cosine**2) * other / np.linalg.norm(other)
 
 
+def plain_pass(vectors, number, window):
+    """The links and needs of one pass over vectors of one length, given by their nodes."""
+    units = np.array([vector / np.linalg.norm(vector) for vector in vectors.values()])
+    planes = np.random.default_rng([0, number]).normal(size=(units.shape[1], 64))
+    keys = np.packbits(units @ planes > 0).view(">i8").astype(np.int64)
+    order = np.argsort(keys, kind="stable")
+    nodes, units, keys = np.array(list(vectors))[order], units[order], keys[order]
+    links = nodes[np.argwhere(np.tril(np.triu(units @ units.T >= 0.9, 1), window))]
+    needs = embeddings._measured_needs(units, keys, np.zeros(units.shape[1]), 0.9, window, 0.999)
+    return links.tolist(), dict(zip(nodes.tolist(), needs))
+
+
 def test_crowds_chains_and_copies_match_all_pairs(frame):
     draw = np.random.default_rng(0)
     vectors = list(draw.normal(size=(200, 24)))
@@ -86,6 +102,42 @@ def test_a_block_computes_few_cosines_beyond_its_windows():
     assert 2048 * 256 <= sum(cosines) < 1.25 * 2048 * 256
 
 
+@pytest.mark.parametrize("batch_rows", [3, 11, 10_000])
+def test_passes_find_the_same_however_their_rows_are_cut(spark, batch_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    draw, passes, window = np.random.default_rng(4), (5, 6), 4
+    vectors = [*draw.normal(size=(600, 8)), *draw.normal(size=(50, 5)), np.ones(2)]
+    vectors += [scale * vectors[0] for scale in range(2, 20)]
+    links, needs = [], dict.fromkeys(range(len(vectors)), 0)
+    for number, length in product(passes, (2, 5, 8)):
+        alike = {node: vector for node, vector in enumerate(vectors) if len(vector) == length}
+        pass_links, pass_needs = plain_pass(alike, number, window)
+        links += pass_links
+        needs |= {node: max(needs[node], value) for node, value in pass_needs.items()}
+
+    rows = literal_rows(session, [(n, n, v.tolist()) for n, v in enumerate(vectors)], NODE_SCHEMA)
+    found = embeddings._window_links(rows, np.zeros(8), passes, 0.9, window, 0.999, 0).collect()
+    assert groups(needs, (row[:2] for row in found if row.root is not None)) == groups(needs, links)
+    assert {row.node: row.needs for row in found if row.root is None} == pytest.approx(
+        {node: value for node, value in needs.items() if value > passes[-1] + 1}
+    )
+
+
+def test_only_the_ends_of_sorted_batches_are_joined_to_their_vectors(frame):
+    vectors, passes = np.random.default_rng(5).normal(size=(2000, 32)), tuple(range(10))
+    rows = frame([(n, n, vector.tolist()) for n, vector in enumerate(vectors)], NODE_SCHEMA)
+    links = embeddings._window_links(rows, np.zeros(32), passes, 0.9, 8, 0.999, 0)
+    assert max(shuffled_rows(links)) < len(vectors) * len(passes) / 2
+
+
+def test_null_ids_and_rows_that_come_twice_keep_their_links(frame):
+    rows = [(1, [1.0, 0.0]), (None, [1.0, 0.1]), (2, [0.0, 1.0]), (2, [-1.0, 0.0]), (3, None)] * 2
+    expected = [(1, 3, 1, True), (None, 3, 1, False), *[(2, 1, 2, True)] * 2, (3, 0, 3, True)] * 2
+    assert tuples(near_duplicate_vectors(frame(rows, SCHEMA), window=1)) == in_any_order(expected)
+
+
 def test_odd_vectors_link_with_nothing(frame):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, -0.0])]
