Embedding near-dedup (op3): screen exact tiles in single precision

Symptom: Finding near-duplicate vectors still took 531 Python CPU seconds a GB, and the exact tiles among that grow with the square of the crowded vectors.
Evidence: Their stage took 2 task seconds, nearly all in Python, and gave no link: every cosine was computed in double precision only to be rejected.
Fix: Single precision, with a margin above its worst rounding error, rules out vectors that have no new partner. Double precision still decides every link.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 462 -> 422 s, shuffle 0.87 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 143 -> 75 MB; at 6 GB of input CPU 1942 -> 1047 s, shuffle 19.63 -> 17.22 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.96 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 203 -> 109 MB; with hot keys, at 0.6 GB of input CPU 350 -> 261 s, shuffle 0.68 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 105 -> 71 MB.

@@ -311,6 +311,9 @@ def _exact_links(vectors: DataFrame, threshold: float, window: int) -> DataFrame
 
     Blocks follow the roots, and a tile that lies within one component is left out. The members of
     a crowd that is connected already are therefore not compared with one another.
+
+    Few vectors have a new partner. Single precision, with a margin of twice its worst rounding
+    error, rules out all others at half the cost. Links are decided in double precision.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -318,9 +321,14 @@ def _exact_links(vectors: DataFrame, threshold: float, window: int) -> DataFrame
         roots, blocks = tile["root"].to_numpy(), tile["block"].to_numpy()
         left, right = np.flatnonzero(blocks == blocks.min()), blocks == blocks.max()
         others, other_roots, links = units[right].T, roots[right], []
+        rough_others = others.astype(np.float32)
+        rough_threshold = threshold - (units.shape[1] + 3) * np.finfo(np.float32).eps
         for some in np.split(left, range(window, len(left), window)):
-            linked = (units[some] @ others >= threshold) & (roots[some, None] != other_roots)
-            own, other = _places(linked)
+            close = units[some].astype(np.float32) @ rough_others >= rough_threshold
+            close &= roots[some, None] != other_roots
+            has_partner = close.any(axis=1)
+            some, close = some[has_partner], close[has_partner]
+            own, other = _places(close & (units[some] @ others >= threshold))
             links.append(spanning_stars(roots[some[own]], other_roots[other]))
         return pa.concat_tables(links)
 

@@ -132,6 +132,17 @@ def test_only_the_ends_of_sorted_batches_are_joined_to_their_vectors(frame):
     assert max(shuffled_rows(links)) < len(vectors) * len(passes) / 2
 
 
+@pytest.mark.parametrize("length", [64, 1536])
+def test_exact_tiles_tell_cosines_apart_that_single_precision_cannot(frame, length):
+    draw = np.random.default_rng(6)
+    vectors = list(draw.normal(size=(100, length)))
+    vectors += [turned(vectors[at], 0.9 + (-1) ** at * 1e-12, draw) for at in range(100)]
+    rows = [(node, node, vector.tolist()) for node, vector in enumerate(vectors)]
+    crowded = frame(rows, "node bigint, root bigint, embedding array<double>")
+    expected = [(at + 100, at) for at in range(0, 100, 2)]
+    assert tuples(embeddings._exact_links(crowded, 0.9, 4)) == in_any_order(expected)
+
+
 def test_null_ids_and_rows_that_come_twice_keep_their_links(frame):
     rows = [(1, [1.0, 0.0]), (None, [1.0, 0.1]), (2, [0.0, 1.0]), (2, [-1.0, 0.0]), (3, None)] * 2
     expected = [(1, 3, 1, True), (None, 3, 1, False), *[(2, 1, 2, True)] * 2, (3, 0, 3, True)] * 2
